@@ -1,0 +1,42 @@
+"""Pack sizes and shelf unit prices, parsed into comparable numbers."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from aislemill.functions.lookup import lookup
+from aislemill.functions.text import without_spaces
+
+_NUMBER = r"([0-9]+(?:\.[0-9]+)?)"
+_PACK_SIZE = rf"\A(?:([0-9]+)x)?{_NUMBER}(g|kg|ml|l|pack)\z"
+_UNIT_PRICE = rf"\A\${_NUMBER}/{_NUMBER}(g|kg|ml|l|ea)\z"
+
+
+def _shifted(digits: Column, exponent: Column) -> Column:
+    """Read decimal digits times a power of ten.
+
+    Shifting the text makes the number whole before it becomes a double, so 1.1kg and 1100g come
+    out exactly equal and a quotient is rounded only once.
+    """
+    return F.when(digits != "", F.concat(digits, exponent).try_cast("double"))
+
+
+def pack_size(text: Column | str) -> tuple[Column, Column]:
+    """The amount and measure (g, ml or ea) of a size such as 6x250mL; nulls for other text."""
+    compact = F.regexp_replace(without_spaces(F.lower(text)), r"\Aeach\z", "1pack")
+    multiplier, number, unit = (F.regexp_extract(compact, _PACK_SIZE, group) for group in (1, 2, 3))
+    millionths = _shifted(number, F.when(unit.isin("kg", "l"), "e9").otherwise("e6"))
+    packs = F.when(multiplier != "", multiplier.try_cast("double")).otherwise(1.0)
+    measure = lookup(unit, {"g": "g", "kg": "g", "ml": "ml", "l": "ml", "pack": "ea"})
+    return packs * millionths / 1e6, measure
+
+
+def unit_price(text: Column | str) -> tuple[Column, Column]:
+    """The price and base unit (kg, l or ea) of a label such as $1.25 / 100G; nulls for other text."""
+    compact = F.replace(without_spaces(F.lower(text)), F.lit(","), F.lit(""))
+    price, quantity, unit = (F.regexp_extract(compact, _UNIT_PRICE, group) for group in (1, 2, 3))
+    dividend = _shifted(price, F.when(unit.isin("g", "ml"), "e9").otherwise("e6"))
+    divisor = _shifted(quantity, F.lit("e6"))
+    base_unit = lookup(unit, {"g": "kg", "kg": "kg", "ml": "l", "l": "l", "ea": "ea"})
+    return F.try_divide(dividend, divisor), F.when(divisor > 0, base_unit)

@@ -1,0 +1,149 @@
+"""Joins on Jaccard similarity that compare only sets which share a signature."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from aislemill.operators.evaluation import with_evaluated
+from aislemill.operators.groups import Groups
+from aislemill.session import shuffle_partitions
+from aislemill.storage import materialize
+
+# The left rows of one signature that a single task joins.
+TILE_ROWS = 256
+
+# Larger sets are signed by single tokens, because their pairs of tokens would be too many.
+PAIR_SIGNED_TOKENS = 16
+
+HASHES_PER_BAND = 5
+MISS_PROBABILITY = 0.001
+
+# The items of one set that a single row holds while two sets are compared.
+CHUNK_ITEMS = 20_000
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str) -> DataFrame:
+    """A many-to-many join in which a frequent key is shared out over as many tasks as it needs.
+
+    Adaptive execution only sees the size of a join's input, but here it is the output that grows.
+    """
+    tiles = left.groupBy(key).agg(F.ceil(F.count("*") / TILE_ROWS).alias("_tiles"))
+    tiles = materialize(tiles.where("_tiles > 1"))
+    one_tile = F.expr(f"pmod(xxhash64({left_id}), coalesce(_tiles, 1))")
+    every_tile = F.expr("explode(sequence(0, coalesce(_tiles, 1) - 1))")
+    tasks = shuffle_partitions(left.sparkSession)
+
+    def tiled(rows: DataFrame, tile: Column) -> DataFrame:
+        rows = rows.join(tiles, key, "left").withColumn("_tile", tile).drop("_tiles")
+        return rows.repartition(tasks, key, "_tile")
+
+    return tiled(left, one_tile).join(tiled(right, every_tile), [key, "_tile"]).drop(key, "_tile")
+
+
+def similar_token_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """Every pair of a left and a right set in one block that is at least ``threshold`` similar.
+
+    This is exact prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). With all tokens in
+    one order, the first two tokens that similar sets share lie near the front of both. So only
+    sets that share such a signature are compared, and each pair is kept at its first one.
+
+    Args:
+        left: The columns ``block`` and ``tokens``, a non-empty array without repeats, and others.
+        right: The same two columns, and others. Both inputs are read more than once.
+
+    Returns:
+        The paired rows as the structs ``left`` and ``right``, and their ``similarity``.
+    """
+    limit = PAIR_SIGNED_TOKENS
+    # A left set is signed by pairs, unless it is large or one shared token might be enough.
+    lefts = _signed(left, "left", threshold, f"n <= {limit}", f"n > {limit}")
+    rights = _signed(
+        right, "right", threshold, f"n * {threshold} <= {limit}", f"n > {limit} * {threshold}"
+    )
+    candidates = tiled_join(lefts, rights, "signature", "`left`.tokens")
+    shared = F.array_intersect("left_sorted", "right_sorted")
+    similarity = "size(shared) / (size(left_sorted) + size(right_sorted) - size(shared))"
+    width = f"if(size(left_sorted) > {limit}, 1, 2)"
+    return (
+        with_evaluated(candidates.where("`left`.block = `right`.block"), shared=shared)
+        .where(f"left_signed = right_signed AND left_signed = slice(shared, 1, {width})")
+        .selectExpr("`left`", "`right`", f"{similarity} AS similarity")
+        .where(F.col("similarity") >= threshold)
+    )
+
+
+def _signed(sets: DataFrame, side: str, threshold: float, by_pairs: str, by_singles: str) -> DataFrame:
+    """One row per signature of each set. The two conditions on its size ``n`` choose the kinds."""
+    ordered = with_evaluated(
+        sets,
+        n=F.size("tokens"),
+        sorted=F.expr("sort_array(transform(tokens, token -> struct(xxhash64(token), token))).token"),
+    )
+    prefix = f"cast(n - ceil(n * {threshold}) + 1 AS INT)"
+    singles = f"transform(slice(sorted, 1, {prefix}), token -> array(token))"
+    pairs = f"""flatten(transform(slice(sorted, 1, {prefix}), (token, i) ->
+        transform(slice(sorted, i + 2, {prefix} - i), other -> array(token, other))))"""
+    signatures = f"""concat(
+        if({by_singles} OR n * {threshold} <= 1, {singles}, array()),
+        if({by_pairs}, {pairs}, array()))"""
+    signed = ordered.select(
+        F.struct(*sets.columns).alias(side),
+        F.col("sorted").alias(f"{side}_sorted"),
+        F.explode(F.expr(signatures)).alias(f"{side}_signed"),
+    )
+    return signed.withColumn("signature", F.xxhash64(f"{side}.block", f"{side}_signed"))
+
+
+def similar_large_sets(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets that are at least ``threshold`` similar, for sets of any size.
+
+    MinHash bands propose the pairs, missing a qualifying one with ``MISS_PROBABILITY`` at most and
+    equal sets never. Each proposed pair is then measured exactly.
+
+    Args:
+        members: The integer columns ``set_id`` and ``item``; repeats don't matter.
+
+    Returns:
+        ``a`` and the greater ``b``, the number of items they have ``shared``, and ``jaccard``.
+    """
+    members = materialize(members.select("set_id", "item").distinct())
+    candidates = materialize(_banded_candidates(members, threshold))
+    largest = candidates.agg(F.max(F.greatest("size_a", "size_b"))).first()[0] or 1
+    chunk = F.pmod(F.xxhash64("item"), F.lit(math.ceil(largest / CHUNK_ITEMS))).alias("chunk")
+    involved = candidates.selectExpr("explode(array(a, b)) AS set_id").distinct()
+    chunks = (
+        Groups.measure(members, ["set_id"])
+        .join(members, involved, "left_semi")
+        .groupBy("set_id", chunk)
+        .agg(F.collect_list("item").alias("items"))
+    )
+    return (
+        candidates.join(chunks.toDF("a", "chunk", "items_a"), "a")
+        .join(chunks.toDF("b", "chunk", "items_b"), ["b", "chunk"])
+        .groupBy("a", "b", "size_a", "size_b")
+        .agg(F.sum(F.size(F.array_intersect("items_a", "items_b"))).alias("shared"))
+        .selectExpr("a", "b", "shared", "shared / (size_a + size_b - shared) AS jaccard")
+        .where(F.col("jaccard") >= threshold)
+    )
+
+
+def _banded_candidates(members: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of sets that agree on a whole band of MinHashes and are close enough in size."""
+    band_miss = max(1 - threshold**HASHES_PER_BAND, MISS_PROBABILITY)
+    bands = math.ceil(math.log(MISS_PROBABILITY) / math.log(band_miss))
+    minima = [f"min(xxhash64(item, band, {seed}))" for seed in range(HASHES_PER_BAND)]
+    signed = materialize(
+        members.withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
+        .groupBy("set_id", "band")
+        .agg(F.expr(f"xxhash64({', '.join(minima)}) AS signature"), F.count("*").alias("size"))
+        .drop("band")
+    )
+    left, right = signed.toDF("a", "signature", "size_a"), signed.toDF("b", "signature", "size_b")
+    return (
+        tiled_join(left, right, "signature", "a")
+        .where(f"a < b AND least(size_a, size_b) >= {threshold} * greatest(size_a, size_b)")
+        .distinct()
+    )
