@@ -61,6 +61,7 @@ from aislemill.plans.pricing.history import (
     pack_shrinkage,
     price_history,
     price_index,
+    snapshot_diff,
     weekly_price_panel,
 )
 from aislemill.plans.pricing.offers import discount_rollup, promotion_spells, was_price_check
@@ -188,6 +189,7 @@ __all__ = [
     "compare_by_barcode",
     "rival_price_asof",
     "price_history",
+    "snapshot_diff",
     "weekly_price_panel",
     "price_index",
     "pack_shrinkage",

@@ -14,6 +14,9 @@ SAMPLE_FRACTION = 0.005
 MIN_HOT_ROWS = 20_000
 MAX_HOT_GROUPS = 10_000
 
+# A group is hot if it would fill more than this share of an average task.
+HOT_TASK_SHARE = 0.5
+
 
 @dataclass(frozen=True)
 class Groups:
@@ -29,8 +32,7 @@ class Groups:
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
         """Find the hot groups from a sample of the key columns.
 
-        A group is hot if it would fill more than half of an average task. At most
-        ``MAX_HOT_GROUPS`` are named, so any other group holds under 0.01% of the rows.
+        At most ``MAX_HOT_GROUPS`` are named, so one that is left out holds under 0.01% of the rows.
         """
         sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
         counts = (
@@ -42,8 +44,8 @@ class Groups:
             .limit(MAX_HOT_GROUPS + 1)
         )
         sizes = dict(counts.collect())
-        task_share = sizes.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-        return cls(tuple(keys), tuple(key for key, size in sizes.items() if 2 * size > task_share))
+        limit = HOT_TASK_SHARE * sizes.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+        return cls(tuple(keys), tuple(key for key, size in sizes.items() if size > limit))
 
     def refine(self, rows: DataFrame, more_keys: Sequence[str]) -> Groups:
         """The finer groups by additional keys, which can only be hot inside a hot group."""

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aislemill.feeds import RESULTS
+from aislemill.functions.prices import is_price
 from aislemill.functions.quantities import pack_size
 from aislemill.functions.times import week_of
+from aislemill.operators.changes import successive_changes
 from aislemill.operators.evaluation import with_evaluated
 from aislemill.operators.groups import Groups
 from aislemill.operators.latest import latest
 from aislemill.operators.ordered import OrderedGroups, adjacent, number_stretches
 from aislemill.sinks.namespace import Namespace
-from aislemill.sources.listings import SHELF_KEY, shelf_prices
+from aislemill.sources.listings import SHELF_KEY, feed_listings, shelf_prices
 
 
 def price_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -39,6 +42,23 @@ def price_history(spark: SparkSession, data_dir: str, target: str | None = None)
     return Namespace.for_job(spark, "pricing", target).replace("price_history", periods)
 
 
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results products added, removed and repriced since a category's previous load."""
+    price = F.when(is_price(F.col("price")), F.col("price")).alias("price")
+    series = ["store_id", "slug"]
+    listed = feed_listings(spark, data_dir, RESULTS).select(*series, "run_at", "product_key", price)
+    changes = successive_changes(listed, series, ["run_at"], "product_key", "price", "repriced")
+    return changes.selectExpr(
+        *series,
+        "run_at",
+        "product_key AS product_id",
+        "previous.run_at AS previous_run_at",
+        "change",
+        "old_value AS old_price",
+        "new_value AS new_price",
+    )
+
+
 def weekly_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free weekly price of each store's product, carrying the last one over missed weeks."""
     closing = F.expr("max(struct(run_at, -price AS negated)) AS closing")

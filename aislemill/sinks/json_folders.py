@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemill.functions.json_values import json_with_nulls
+from aislemill.session import no_rows
+from aislemill.storage import Location
 
 
 def write_json_folders(rows: DataFrame, path: str) -> None:
@@ -22,6 +24,8 @@ def write_json_folders(rows: DataFrame, path: str) -> None:
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each unparsed ``line`` of the folders under ``path``, with its folder's ``slug``."""
+    if not any(name.startswith("slug=") for name in Location(spark, path).children()):
+        return no_rows(spark, "slug STRING, line STRING")
     lines = spark.read.schema("value STRING, slug STRING").text(path)
     # Spark reads the folder of the empty slug as null.
     return lines.selectExpr("url_decode(coalesce(slug, '')) AS slug", "value AS line")
