@@ -51,7 +51,7 @@ class Feed:
 
 BUNDLED = Feed(
     name="bundled",
-    categories_path="$.ListTopLevelPiesCategories.Categories",
+    categories_path="ListTopLevelPiesCategories.Categories",
     slug_key="UrlFriendlyName",
     label_key="Description",
     node_key="NodeId",
@@ -59,8 +59,8 @@ BUNDLED = Feed(
     excluded_slugs=("specials", "front-of-store", "mother-s-day"),
     method="POST",
     page_size=24,
-    total_path="$.TotalRecordCount",
-    items_path="$.Bundles",
+    total_path="TotalRecordCount",
+    items_path="Bundles",
     bundle_key="Products",
     product_key="Stockcode",
     product_type=None,
@@ -72,7 +72,7 @@ BUNDLED = Feed(
 
 RESULTS = Feed(
     name="results",
-    categories_path="$.catalogGroupView",
+    categories_path="catalogGroupView",
     slug_key="seoToken",
     label_key="name",
     node_key=None,
@@ -80,8 +80,8 @@ RESULTS = Feed(
     excluded_slugs=("dropped-locked", "back-to-school"),
     method="GET",
     page_size=48,
-    total_path="$.pageProps.searchResults.noOfResults",
-    items_path="$.pageProps.searchResults.results",
+    total_path="pageProps.searchResults.noOfResults",
+    items_path="pageProps.searchResults.results",
     bundle_key=None,
     product_key="id",
     product_type="PRODUCT",

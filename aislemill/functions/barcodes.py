@@ -10,23 +10,32 @@ from aislemill.functions.text import without_spaces
 GTIN_DIGITS = 14
 
 
-def padded_code(column: str) -> Column:
-    """The code in ``column`` without spaces, with leading zeros up to 14 digits."""
-    return F.lpad(without_spaces(column), GTIN_DIGITS, "0")
+def code_number(code: Column | str) -> Column:
+    """The value of a code that, without its spaces, has 8, 12, 13 or 14 digits; else null."""
+    digits = F.regexp_extract(without_spaces(code), r"\A(?:[0-9]{12,14}|[0-9]{8})\z", 0)
+    return F.when(digits != "", digits.cast("long"))
 
 
-def barcode_verdict(column: str) -> Column:
-    """The first that applies of missing, malformed, placeholder, bad_check and valid."""
-    code = without_spaces(F.coalesce(column, F.lit("")))
-    number = f"try_cast(replace(`{column}`, ' ', '') AS BIGINT)"
+def is_valid_gtin(number: str) -> Column:
+    """Whether the :func:`code_number` in a column is not zero and has the right check digit."""
     # From the check digit leftwards, the digits weigh 1, 3, 1, 3 and so on.
     weighted = " + ".join(
-        f"{number} div {10**place} % 10 * {3 if place % 2 else 1}" for place in range(GTIN_DIGITS)
+        f"`{number}` div {10**place} % 10 * {3 if place % 2 else 1}" for place in range(GTIN_DIGITS)
     )
+    return F.expr(f"`{number}` > 0 AND ({weighted}) % 10 = 0")
+
+
+def gtin14(number: str) -> Column:
+    """The 14-digit form of the :func:`code_number` in a column."""
+    return F.lpad(F.col(number).cast("string"), GTIN_DIGITS, "0")
+
+
+def barcode_verdict(code: str, number: str) -> Column:
+    """The first that applies of missing, malformed, placeholder, bad_check and valid."""
     return (
-        F.when(code == "", "missing")
-        .when(~code.rlike(r"\A(?:[0-9]{8}|[0-9]{12,14})\z"), "malformed")
-        .when(F.expr(f"{number} = 0"), "placeholder")
-        .when(F.expr(f"({weighted}) % 10 != 0"), "bad_check")
-        .otherwise("valid")
+        F.when(F.isnull(code) | (without_spaces(code) == ""), "missing")
+        .when(F.isnull(number), "malformed")
+        .when(F.col(number) == 0, "placeholder")
+        .when(is_valid_gtin(number), "valid")
+        .otherwise("bad_check")
     )

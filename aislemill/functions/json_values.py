@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,15 +60,6 @@ def _only(value: Column | str, path: str, data_type: str) -> Column:
     return F.when(found == data_type.upper(), F.try_variant_get(value, path, data_type))
 
 
-def locate(value: Column | str, keys: Sequence[str]) -> tuple[Column | str, str]:
-    """A value and a path that together address nested ``keys``, whatever characters they hold."""
-    if all(re.fullmatch(r"\w+", key) for key in keys):
-        return value, ".".join(["$", *keys])
-    for key in keys:
-        value = F.try_element_at(members(value), F.lit(key))
-    return value, "$"
-
-
 def with_member(value: Column | str, key: str, member: Column) -> Column:
     """The object ``value`` as a map, with ``key`` set to the variant ``member``."""
     others = F.map_filter(members(value), lambda name, _: name != key)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def lookup(key: Column | str, table: Mapping[str, str | int]) -> Column:
+def lookup(key: Column | str, table: Mapping[str, str]) -> Column:
     """The table's value for each key; null for a key that it lacks."""
-    entries = [F.lit(item) for pair in table.items() for item in pair]
-    return F.try_element_at(F.create_map(*entries), key)
+    return F.try_element_at(F.from_json(F.lit(json.dumps(table)), "map<string, string>"), key)

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The path of the parsed text within a sealed JSON value.
+SEALED_ROOT = "$[0]"
+
 
 def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed exactly once per row.
@@ -12,23 +15,30 @@ def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a plain column's expression into every later filter on it. The output of a
     generator is never copied, and a one-element generator stays inside whole-stage codegen.
     """
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select("*", F.inline_outer(F.array(values)))
+    names = ", ".join(f"`{name}`" for name in columns)
+    generated = f"inline_outer(array(struct({names})))"
+    return rows.withColumns(columns).selectExpr(f"* EXCEPT ({names})", generated)
 
 
-def with_json(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
-    """Add ``text`` parsed as a variant; null unless it is exactly one complete JSON value.
+def with_sealed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the SQL expression ``text`` parsed as a variant, in which it lies at ``SEALED_ROOT``.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as the first element of an array whose second element must be the text's own hash.
-    Repeated keys are valid JSON, so the session is told to let the last one win.
+    The column is null unless the text is exactly one complete JSON value. Spark's parser stops
+    after the first value and ignores what follows, so the text is parsed as the first element of
+    an array whose second element must be the text's own hash. Repeated keys are valid JSON, so the
+    session is told to let the last one win.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    value = F.when(intact, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return with_evaluated(with_evaluated(rows, _sealed=sealed), **{name: value}).drop("_sealed")
+    sealed = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
+    intact = f"try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64({text})"
+    checked = {name: F.expr(f"if({intact}, _sealed, NULL)")}
+    return with_evaluated(with_evaluated(rows, _sealed=sealed), **checked).drop("_sealed")
+
+
+def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Like :func:`with_sealed_json`, but copies the value out, so that its paths start at ``$``."""
+    value = F.try_variant_get("_parsed", SEALED_ROOT, "variant")
+    return with_evaluated(with_sealed_json(rows, text, "_parsed"), **{name: value}).drop("_parsed")
 
 
 def spread(scan: DataFrame) -> DataFrame:

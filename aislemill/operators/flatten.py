@@ -36,37 +36,39 @@ def json_leaves(
     """
     carried = [name for name in rows.columns if name != record]
     if mark_records:
-        filled = f"if(size({record}) > 0, array(NULL, {record}), array(NULL))"
-        rows = rows.withColumn(record, F.explode(F.expr(filled)))
-    opened = rows.select(*carried, F.explode_outer(record).alias("path", "value"))
-    inner_path = F.coalesce(F.concat("path", F.lit(separator), "_key"), "path").alias("path")
-    inner_value = F.coalesce("_member", "value").alias("value")
-    remainder = F.when(is_object("value"), _deep_members(F.col("value"), separator))
-    for _ in range(_COMPILED_LEVELS):
-        opened = opened.select("*", F.explode_outer(members("value")).alias("_key", "_member"))
-        opened = opened.select(*carried, inner_path, inner_value)
-    opened = opened.withColumn("_deep", remainder).select("*", F.inline_outer("_deep"))
-    opened = with_evaluated(opened.select(*carried, inner_path, inner_value), kind=json_kind("value"))
-    is_leaf = F.expr("kind NOT IN ('object', 'null')")
-    return opened.where(is_leaf | F.isnull("path") if mark_records else is_leaf)
-
-
-def _deep_members(value: Column, separator: str) -> Column:
-    """An object's non-object values with their paths, opening one level per brace in its text."""
-
-    def entry(key: Column, member: Column) -> Column:
-        return F.struct(key.alias("_key"), member.alias("_member"))
-
-    def opened(parent: Column) -> Column:
-        children = F.transform(
-            F.map_entries(members(parent["_member"])),
-            lambda child: entry(F.concat_ws(separator, parent["_key"], child.key), child.value),
+        copies = f"if(size({record}) > 0, array(NULL, {record}), array(NULL))"
+        rows = rows.withColumn(record, F.expr(f"explode({copies})"))
+
+    def descend(values: DataFrame, inner: str) -> DataFrame:
+        return values.selectExpr("*", f"{inner} AS (_key, _member)").selectExpr(
+            *carried,
+            f"coalesce(path || '{separator}' || _key, path) AS path",
+            "coalesce(_member, value) AS value",
         )
-        return F.coalesce(children, F.array(parent))
 
-    root = F.array(entry(F.lit(None).cast("string"), value))
-    braces = F.split(F.to_json(value), r"\{")
-    return F.aggregate(braces, root, lambda entries, _: F.flatten(F.transform(entries, opened)))
+    opened = rows.selectExpr(*carried, f"explode_outer({record}) AS (path, value)")
+    for _ in range(_COMPILED_LEVELS):
+        opened = descend(opened, f"explode_outer({_members('value')})")
+    remainder = F.when(is_object("value"), _deep_members(separator))
+    opened = descend(opened.withColumn("_deep", remainder), "inline_outer(_deep)")
+    leaves = with_evaluated(opened, kind=json_kind("value"))
+    return leaves.where(f"kind NOT IN ('object', 'null') OR ({mark_records} AND path IS NULL)")
+
+
+def _members(value: str) -> str:
+    return f"try_variant_get({value}, '$', 'map<string, variant>')"
+
+
+def _deep_members(separator: str) -> Column:
+    """The paths and non-object values inside ``value``, opening one level per brace in its text."""
+    opened = f"""coalesce(
+        transform(map_entries({_members("parent.member")}), child -> named_struct(
+            'path', concat_ws('{separator}', parent.path, child.key), 'member', child.value)),
+        array(parent))"""
+    return F.expr(f"""aggregate(
+        split(to_json(value), '[{{]'),
+        array(named_struct('path', cast(NULL AS STRING), 'member', value)),
+        (entries, brace) -> flatten(transform(entries, parent -> {opened})))""")
 
 
 def flatten_structs(rows: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislemill.session import shuffle_partitions
+from aislemill.storage import materialize
 
 SAMPLE_FRACTION = 0.005
 MIN_HOT_ROWS = 20_000
@@ -17,6 +18,9 @@ MAX_HOT_GROUPS = 10_000
 # A group is hot if it would fill more than this share of an average task.
 HOT_TASK_SHARE = 0.5
 
+# The most that is ever broadcast, measured as JSON text.
+BROADCAST_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class Groups:
@@ -29,12 +33,15 @@ class Groups:
     hot_hashes: tuple[int, ...] = ()
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
+    def measure(
+        cls, rows: DataFrame, keys: Sequence[str], derived: Mapping[str, Column] | None = None
+    ) -> Groups:
         """Find the hot groups from a sample of the key columns.
 
         At most ``MAX_HOT_GROUPS`` are named, so one that is left out holds under 0.01% of the rows.
+        Keys that are costly to compute can be given as ``derived``, for the sampled rows alone.
         """
-        sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+        sample = rows.sample(SAMPLE_FRACTION, seed=0).withColumns(dict(derived or {}))
         counts = (
             sample.select(F.xxhash64(*keys).alias("hash"))
             .rollup("hash")
@@ -79,3 +86,18 @@ class Groups:
         hot = self.is_hot
         in_place = rows.where(hot).join(F.broadcast(per_group.where(hot)), keys, how)
         return rows.where(~hot).join(per_group, keys, how).unionByName(in_place)
+
+
+def join_per_group(
+    rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join wide ``rows`` to a table with at most one row per key, if possible without moving them.
+
+    That table is computed first and weighed. It is broadcast if it is small, and otherwise only
+    its rows for hot groups are.
+    """
+    per_group = materialize(per_group)
+    (size,) = per_group.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(per_group), list(keys), how)
+    return Groups.measure(rows, keys).join(rows, per_group, how)

@@ -113,8 +113,10 @@ class OrderedGroups:
                 name: fold.merge(F.col(name), F.col(f"_carried.{name}"))
                 for name, (fold, _) in folds.items()
             }
-            frame = frame.join(F.broadcast(self._carried(folds)), keys, "left")
-            frame = frame.withColumns(merged).drop("_carried")
+            # Structs are equal even where their fields are null, as a window's keys are.
+            own_slice = F.struct(*keys) == F.col("_heir")
+            frame = frame.join(F.broadcast(self._carried(folds)), own_slice, "left")
+            frame = frame.withColumns(merged).drop("_heir", "_carried")
         return replace(self, frame=frame)
 
     def _carried(self, folds: Mapping[str, tuple[Fold, bool]]) -> DataFrame:
@@ -130,7 +132,7 @@ class OrderedGroups:
             .agg(*summaries)
             .withColumns(inherited)
             .where(" OR ".join(f"`{name}` IS NOT NULL" for name in folds))
-            .select(*self.keys, _SLICE, F.struct(*folds).alias("_carried"))
+            .select(F.struct(*self.keys, _SLICE).alias("_heir"), F.struct(*folds).alias("_carried"))
         )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemill.feeds import BUNDLED, RESULTS, Feed
-from aislemill.functions.barcodes import barcode_verdict, padded_code
+from aislemill.functions.barcodes import code_number, is_valid_gtin
 from aislemill.functions.text import without_spaces, words
 from aislemill.operators.components import connected_components
 from aislemill.operators.evaluation import with_evaluated
@@ -27,9 +27,9 @@ def product_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     products share stays a single node, and only products with several barcodes make any edge.
     """
     listed = all_listings(spark, data_dir).where("product_key IS NOT NULL")
-    valid = F.when(barcode_verdict("code") == "valid", padded_code("code")).cast("long")
-    codes = listed.select(*PRODUCT_KEY, "code").distinct().select(*PRODUCT_KEY, valid.alias("gtin"))
-    codes = materialize(codes)
+    codes = with_evaluated(listed.select(*PRODUCT_KEY, "code").distinct(), gtin=code_number("code"))
+    valid = F.when(is_valid_gtin("gtin"), F.col("gtin")).alias("gtin")
+    codes = materialize(codes.select(*PRODUCT_KEY, valid))
     anchors = codes.groupBy(*PRODUCT_KEY).agg(F.min("gtin").alias("node"))
     links = Groups.measure(codes, PRODUCT_KEY).join(codes, anchors).where("gtin != node")
     linked = connected_components(materialize(links.selectExpr("node AS a", "gtin AS b").distinct()))

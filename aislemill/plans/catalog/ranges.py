@@ -11,6 +11,7 @@ from aislemill.operators.similarity import similar_large_sets
 from aislemill.sinks.namespace import Namespace
 from aislemill.sources.listings import all_listings
 from aislemill.sources.tables import read_table
+from aislemill.storage import materialize
 
 TOP_BRANDS = 5
 RANGE_SIMILARITY = 0.75
@@ -29,7 +30,7 @@ def category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     Products are first counted by their combination of categories, so pairs are only formed from
     the few distinct combinations and never from products.
     """
-    listed = _stocked(spark, data_dir).select("stockcode", "slug").distinct()
+    listed = materialize(_stocked(spark, data_dir).select("stockcode", "slug").distinct())
     sizes = listed.groupBy("slug").count()
     shared = (
         listed.groupBy("stockcode")
@@ -59,7 +60,7 @@ def brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five brands with the most products in each retailer's categories, and their shares."""
     category = ["feed", "slug"]
     listings = all_listings(spark, data_dir).where("product_key IS NOT NULL")
-    listed = listings.select(*category, "brand", "product_key").distinct()
+    listed = materialize(listings.select(*category, "brand", "product_key").distinct())
     products = F.count_distinct("product_key")
     sizes = listed.groupBy(*category).agg(products.alias("size"))
     # Spark applies a limit on row numbers in every task before it shuffles.

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemill.feeds import Feed, across_feeds
-from aislemill.functions.json_values import integer_only
 from aislemill.functions.paging import COUNT_PAGE
 from aislemill.operators.evaluation import spread
 from aislemill.operators.groups import Groups
@@ -116,16 +115,14 @@ def paging_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products served more than once in a category of a crawl: the listing moved while paging."""
 
     def sightings(feed: Feed) -> DataFrame:
-        record_type = f"struct<_type: string, `{feed.product_key}`: variant>"
-        keys = F.transform(
-            F.flatten(F.array_compact(record_lists(feed, record_type))),
-            lambda record: F.when(
-                is_product(feed, record["_type"]), integer_only(record[feed.product_key], "$")
-            ),
-        )
+        key = f"record.{feed.product_key}"
+        counted = f"{is_product(feed, 'record._type')} AND schema_of_variant({key}) = 'BIGINT'"
+        keys = f"transform(flatten(array_compact(lists)), record -> if({counted}, {key}::BIGINT, NULL))"
         pages = _captures(spark, data_dir, feed).where(F.col("page") > COUNT_PAGE)
-        keyed = check_responses(pages, feed).select(
-            *REQUEST_KEY, "response_id", F.when(F.col("verdict") == "ok", keys).alias("keys")
+        keyed = (
+            check_responses(pages, feed)
+            .withColumn("lists", record_lists(feed, f"struct<_type: string, {feed.product_key}: variant>"))
+            .selectExpr(*REQUEST_KEY, "response_id", f"if(verdict = 'ok', {keys}, NULL) AS keys")
         )
         return final_attempts(keyed).select(*REQUEST_KEY, F.explode("keys").alias("product_key"))
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from aislemill.feeds import BUNDLED
 from aislemill.functions.paging import COUNT_PAGE
-from aislemill.operators.evaluation import spread, with_evaluated, with_json
-from aislemill.operators.groups import Groups
+from aislemill.operators.evaluation import spread, with_evaluated, with_sealed_json
+from aislemill.operators.groups import join_per_group
 from aislemill.plans.crawl.requests import expand_to_pages, read_templates
 from aislemill.plans.extract.products import RECORD_KEY
 from aislemill.session import run_concurrently
@@ -32,7 +32,7 @@ from aislemill.sources.responses import (
 )
 from aislemill.sources.tables import read_table
 from aislemill.sources.templates import scan_templates
-from aislemill.storage import materialize
+from aislemill.storage import materialize, stage
 
 BUNDLE_KEY = [*REQUEST_KEY, "bundle_pos"]
 
@@ -52,11 +52,11 @@ def write_dump(template_files: DataFrame, responses: DataFrame, output: Namespac
     needed = expand_to_pages(counts.select(*CATEGORY_KEY, "page_count")).drop("page_count")
     answered = needed.join(final_pages(responses), REQUEST_KEY, "left")
     verdict = "if(response_id IS NULL, 'missing', verdict) AS verdict"
-    pages = materialize(check_responses(answered, BUNDLED).selectExpr(*answered.columns, verdict))
+    pages = stage(check_responses(answered, BUNDLED).selectExpr(*answered.columns, verdict))
 
     cancelled = pages.where(is_malformed()).select(*CATEGORY_KEY).distinct()
     good = pages.where("verdict = 'ok'")
-    dumped = Groups.measure(responses, CATEGORY_KEY).join(good, cancelled, "left_anti")
+    dumped = join_per_group(good, cancelled, CATEGORY_KEY, "left_anti")
     bundles = scan_bundles(with_document(dumped)).select(*BUNDLE_KEY, "bundle")
     problems = pages.unionByName(counts.select(*pages.columns)).where("verdict != 'ok'")
     problems = problems.withColumn("cancels_dump", is_malformed() | (F.col("page") == COUNT_PAGE))
@@ -101,7 +101,7 @@ def load_dump(folder: str, output: Namespace) -> DataFrame:
     """
     spark = output.spark
     schema = f"{_ENTRY_KEY}, bundle STRUCT<Products: ARRAY<{BUNDLED_RECORD}>>"
-    lines = with_json(read_json_lines(spark, folder), "line", "document")
+    lines = with_sealed_json(read_json_lines(spark, folder), "line", "document")
     lines = with_evaluated(lines, entry=F.from_json("line", schema, STRICT_NUMBERS))
     required = ["document", "entry.crawl_id", "entry.page", "entry.bundle_pos", "entry.bundle"]
     readable = " AND ".join(f"{name} IS NOT NULL" for name in required)

@@ -14,7 +14,7 @@ from aislemill.sinks.namespace import Namespace
 from aislemill.sources.records import bundled_products, results_products
 from aislemill.sources.responses import REQUEST_KEY, check_responses, final_pages, usable
 from aislemill.sources.tables import read_table
-from aislemill.storage import materialize
+from aislemill.storage import stage
 
 RECORD_KEY = [*REQUEST_KEY, "bundle_pos", "item_pos"]
 
@@ -65,7 +65,7 @@ def canonical_catalog(spark: SparkSession, data_dir: str, target: str | None = N
     output = Namespace.for_job(spark, "canonical", target)
     folder = f"{output.location}/products"
     final = final_pages(read_table(spark, data_dir, "bundled_pages"))
-    pages = materialize(check_responses(final, BUNDLED).select(*final.columns, "verdict"))
+    pages = stage(check_responses(final, BUNDLED).select(*final.columns, "verdict"))
     records = canonical_records(bundled_products(pages.where("verdict = 'ok'")))
     run_concurrently(
         spark,

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from aislemill.feeds import BUNDLED, Feed, across_feeds
 from aislemill.functions.naming import IDENTIFIER_BYTES, abbreviate
-from aislemill.operators.columns import discover_fields, infer_types, name_columns
+from aislemill.operators.columns import discover_fields, fields_to_columns, infer_types, name_columns
 from aislemill.operators.flatten import json_leaves, quoted
 from aislemill.plans.extract.products import RECORD_KEY
 from aislemill.sinks.namespace import Namespace
 from aislemill.sources.records import OPEN_RECORD, scan_records
-from aislemill.sources.responses import check_responses, final_pages, usable, with_document
+from aislemill.sources.responses import final_pages, usable
 from aislemill.sources.tables import read_table
 from aislemill.storage import materialize
 
@@ -111,17 +111,14 @@ def union_drifting_pages(spark: SparkSession, data_dir: str, target: str | None
 
     Columns are named by their dotted paths. Returns the columns that are known to drift.
     """
-    final = final_pages(read_table(spark, data_dir, "bundled_pages"))
-    checked = check_responses(final, BUNDLED).where("verdict = 'ok'")
-    pages = with_document(materialize(checked.select(*final.columns)))
+    pages = usable(final_pages(read_table(spark, data_dir, "bundled_pages")), BUNDLED)
     found = discover_fields(scan_records(pages, BUNDLED, OPEN_RECORD), "record", F.lit("products"))
     fields = [
         replace(field, column_type="string") if field.path in CODE_FIELDS else field
         for field in found["products"]
     ]
     names = name_columns(fields, reserved=RECORD_KEY)
-    columns = [field.read("record").alias(names[field.address]) for field in fields]
-    wide = scan_records(pages, BUNDLED).select(*RECORD_KEY, *columns)
+    wide = fields_to_columns(scan_records(pages, BUNDLED), "record", RECORD_KEY, fields, names)
     stored = Namespace.for_job(spark, "stacked", target).replace("products", wide)
     by_path = {field.path: quoted(names[field.address]) for field in fields}
     drifting = [

@@ -53,11 +53,16 @@ def predict_category(spark: SparkSession, data_dir: str, target: str | None = No
     A bundled product's label is the category in which it was listed most often.
     """
     listings = all_listings(spark, data_dir).where("product_key IS NOT NULL")
-    listings = listings.select(*PRODUCT_KEY, *RECENCY, "slug", "name").distinct()
-    per_slug = latest(listings, [*PRODUCT_KEY, "slug"], RECENCY, records=F.count("*"))
-    usual = F.expr(f"min_by(slug, struct(-records, slug)) FILTER (WHERE feed = '{BUNDLED.name}')")
+    names = latest(listings.select(*PRODUCT_KEY, *RECENCY, "name"), PRODUCT_KEY, RECENCY)
+    labels = (
+        listings.where(F.col("feed") == BUNDLED.name)
+        .groupBy(*PRODUCT_KEY, "slug")
+        .agg(F.count_distinct("record_id").alias("records"))
+        .groupBy(*PRODUCT_KEY)
+        .agg(F.expr("min_by(slug, struct(-records, slug)) AS label"))
+    )
     held_out = f"label IS NOT NULL AND product_key % {HOLD_OUT_EVERY} = 0 AS held_out"
-    products = latest(per_slug, PRODUCT_KEY, RECENCY, label=usual)
+    products = names.join(labels, PRODUCT_KEY, "left")
     products = materialize(products.selectExpr(*PRODUCT_KEY, "label", held_out, "name"))
     training = products.where("label IS NOT NULL AND NOT held_out")
     if training.isEmpty():

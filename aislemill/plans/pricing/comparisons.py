@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemill.feeds import BUNDLED, FEEDS, RESULTS
-from aislemill.functions.barcodes import barcode_verdict, padded_code
+from aislemill.functions.barcodes import code_number, gtin14, is_valid_gtin
 from aislemill.functions.prices import is_price
 from aislemill.functions.times import offer_week_of
 from aislemill.operators.evaluation import with_evaluated
@@ -39,21 +39,22 @@ def store_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _coded_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both feeds' usable prices that have a code, padded to ``gtin14`` but not yet checked."""
-    listings = all_listings(spark, data_dir).where(is_price(F.col("price")) & (F.col("code") != ""))
-    padded = listings.withColumn("gtin14", padded_code("code"))
-    return padded.where(F.col("gtin14") != "0" * 14)
+    """Both feeds' usable prices that have a valid barcode, with its number as ``gtin``."""
+    priced = all_listings(spark, data_dir).where(is_price(F.col("price")))
+    return with_evaluated(priced, gtin=code_number("code")).where(is_valid_gtin("gtin"))
 
 
-def _with_valid_code(prices: DataFrame) -> DataFrame:
-    return with_evaluated(prices, verdict=barcode_verdict("code")).where("verdict = 'valid'")
+def _barcode_groups(spark: SparkSession, data_dir: str, *more_keys: str) -> Groups:
+    derived = {"gtin": code_number("code"), "offer_week": offer_week_of("run_at")}
+    coded = all_listings(spark, data_dir).where("code != ''")
+    return Groups.measure(coded, ["gtin", *more_keys], derived)
 
 
 def compare_by_barcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each retailer's median store price for the same barcode and offer week, and who is cheaper."""
     prices = _coded_prices(spark, data_dir).withColumn("offer_week", offer_week_of("run_at"))
-    offers = Groups.measure(prices, ["gtin14", "offer_week", "feed"])
-    stores = _with_valid_code(offers.gather(prices)).groupBy(*offers.keys, "store_id")
+    offers = _barcode_groups(spark, data_dir, "offer_week", "feed")
+    stores = offers.gather(prices).groupBy(*offers.keys, "store_id")
     medians = ranked_values(stores.agg(F.min("price").alias("price")), offers, "price").agg(
         at_rank(LOWER_MEDIAN).alias("price"), F.max("n").alias("stores")
     )
@@ -67,7 +68,7 @@ def compare_by_barcode(spark: SparkSession, data_dir: str) -> DataFrame:
         WHEN bundled_price > results_price THEN 'results'
         ELSE 'same' END"""
     return (
-        medians.groupBy("gtin14", "offer_week")
+        medians.groupBy(gtin14("gtin").alias("gtin14"), "offer_week")
         .agg(*side_by_side)
         .dropna(subset=["bundled_price", "results_price"])
         .withColumn("cheaper", F.expr(cheaper))
@@ -76,12 +77,14 @@ def compare_by_barcode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rival_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bundled price with the other retailer's latest known price for its barcode at the time."""
-    prices = _coded_prices(spark, data_dir)
-    barcodes = Groups.measure(prices, ["gtin14"])
-    valid = _with_valid_code(prices)
-    own = valid.where(F.col("feed") == BUNDLED.name).select("record_id", "gtin14", "run_at", "price")
-    rival = valid.where(F.col("feed") == RESULTS.name).groupBy("gtin14", "run_at")
+    prices, barcodes = _coded_prices(spark, data_dir), _barcode_groups(spark, data_dir)
+    own = prices.where(F.col("feed") == BUNDLED.name).select("record_id", "gtin", "run_at", "price")
+    rival = prices.where(F.col("feed") == RESULTS.name).groupBy("gtin", "run_at")
     rival = rival.agg(F.min("price").alias("price"))
-    return asof_join(own.distinct(), rival, barcodes, "run_at", RIVAL_PRICE_AGE).selectExpr(
-        "record_id", "gtin14", "price", "event.run_at AS rival_at", "event.price AS rival_price"
+    return asof_join(own.distinct(), rival, barcodes, "run_at", RIVAL_PRICE_AGE).select(
+        "record_id",
+        gtin14("gtin").alias("gtin14"),
+        "price",
+        F.expr("event.run_at AS rival_at"),
+        F.expr("event.price AS rival_price"),
     )

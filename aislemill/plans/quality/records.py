@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislemill.functions.barcodes import barcode_verdict, padded_code
+from aislemill.functions.barcodes import barcode_verdict, code_number, gtin14, is_valid_gtin
 from aislemill.functions.prices import is_price
 from aislemill.operators.evaluation import with_evaluated
 from aislemill.operators.flatten import nans_to_nulls
-from aislemill.operators.groups import Groups
+from aislemill.operators.groups import Groups, join_per_group
 from aislemill.operators.ordered import OrderedGroups, highest, total
 from aislemill.operators.ranks import LOWER_MEDIAN, at_rank, ranked_values
 from aislemill.sinks.namespace import Namespace
@@ -96,9 +96,13 @@ def barcode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*PRODUCT_KEY, F.expr("coalesce(code, '') AS raw_code"))
         .agg(F.count_distinct("record_id").alias("records"))
     )
-    gtin14 = F.when(F.col("verdict") == "valid", padded_code("raw_code")).alias("gtin14")
-    checked = with_evaluated(codes, verdict=barcode_verdict("raw_code"))
-    return checked.select(*PRODUCT_KEY, "raw_code", "verdict", gtin14, "records")
+    return with_evaluated(codes, gtin=code_number("raw_code")).select(
+        *PRODUCT_KEY,
+        "raw_code",
+        barcode_verdict("raw_code", "gtin").alias("verdict"),
+        F.when(is_valid_gtin("gtin"), gtin14("gtin")).alias("gtin14"),
+        "records",
+    )
 
 
 def price_outliers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -118,7 +122,7 @@ def price_outliers(spark: SparkSession, data_dir: str, target: str | None = None
         .when(price > median * OUTLIER_FACTOR, "high")
         .when(price < median / OUTLIER_FACTOR, "low")
     )
-    suspects = products.join(records, medians, "left").withColumn("reason", reason)
+    suspects = join_per_group(records, medians, ["stockcode"], "left").withColumn("reason", reason)
     suspects = suspects.where("reason IS NOT NULL").dropDuplicates(["record_id"])
     stored = Namespace.for_job(spark, "quality", target).replace("suspect_prices", suspects)
     return stored.select(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from aislemill.feeds import BUNDLED, FEEDS, RESULTS, Feed, across_feeds
 from aislemill.functions import naming, products, text
-from aislemill.functions.json_values import as_text
 from aislemill.functions.paging import COUNT_PAGE
 from aislemill.operators.evaluation import spread
 from aislemill.operators.flatten import flatten_structs, nans_to_nulls
@@ -16,7 +15,7 @@ from aislemill.operators.union import union_drifting
 from aislemill.plans.extract.products import RECORD_KEY, canonical_records, scan_products_bundled
 from aislemill.sources import responses
 from aislemill.sources.categories import kept_categories
-from aislemill.sources.records import bundled_products, scan_bundles, scan_records
+from aislemill.sources.records import RECORD_TYPE, bundled_products, scan_bundles, scan_records
 from aislemill.sources.responses import CATEGORY_KEY, REQUEST_KEY
 from aislemill.sources.tables import read_table
 
@@ -42,7 +41,7 @@ def scan_bundles_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results feed's records without advertising, each whole, as JSON."""
     records = scan_records(_usable_pages(spark, data_dir, RESULTS), RESULTS)
-    kept = records.where(responses.is_product(RESULTS, as_text("record", "$._type")))
+    kept = records.where(responses.is_product(RESULTS, RECORD_TYPE))
     return kept.select(*REQUEST_KEY, "item_pos", F.to_json("record").alias("record"))
 
 

@@ -11,25 +11,27 @@ from aislemill.storage import Location
 
 
 class CommitNote:
-    """Two files in a table's folder, written in turn, so that the last whole one always remains."""
+    """Two files in a table's folder, written in turn, so that the last whole one always remains.
+
+    Attributes:
+        content: The newest whole note; empty if the table was never committed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._files = [Location(spark, f"{folder}/_commit_{turn}.json") for turn in (0, 1)]
-
-    def read(self) -> dict[str, Any]:
-        """The newest whole note; empty if the table was never committed."""
-        notes = [self._parse(file.read_text()) for file in self._files if file.exists()]
-        return max(notes, key=lambda note: note.get("version", -1), default={})
-
-    def write(self, previous: dict[str, Any], **content: Any) -> dict[str, Any]:
-        """Commit ``content`` as the successor of the ``previous`` note."""
-        note = {**content, "version": previous.get("version", -1) + 1}
-        self._files[note["version"] % 2].write_text(json.dumps(note))
-        return note
-
-    @staticmethod
-    def _parse(text: str) -> dict[str, Any]:
-        try:
-            return json.loads(text)
-        except json.JSONDecodeError:
-            return {}
+        notes = [_parse(file) for file in self._files if file.exists()]
+        self.content: dict[str, Any] = max(notes, key=lambda note: note.get("version", -1), default={})
+
+    def commit(self, **content: Any) -> None:
+        """Make ``content`` the newest note."""
+        version = self.content.get("version", -1) + 1
+        note = {**content, "version": version}
+        self._files[version % 2].write_text(json.dumps(note))
+        self.content = note
+
+
+def _parse(file: Location) -> dict[str, Any]:
+    try:
+        return json.loads(file.read_text())
+    except json.JSONDecodeError:
+        return {}

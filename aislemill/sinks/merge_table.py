@@ -32,14 +32,13 @@ class MergeTable:
         self.path = path
         self.schema = schema
         self._locality = locality
-        self._commits = CommitNote(spark, path)
-        self._note = self._commits.read()
-        self.buckets = self._note.get("buckets") or buckets or spark.sparkContext.defaultParallelism
+        self._note = CommitNote(spark, path)
+        self.buckets = self._note.content.get("buckets", buckets or spark.sparkContext.defaultParallelism)
 
     @property
     def last_batch(self) -> int:
         """The number of the last committed batch, or -1."""
-        return self._note.get("batch", -1)
+        return self._note.content.get("batch", -1)
 
     @property
     def columns(self) -> list[str]:
@@ -83,9 +82,7 @@ class MergeTable:
         free = {bucket: 1 - slots.pop(bucket, 1) for bucket in buckets}
         if free:
             slots |= {bucket: free[bucket] for bucket in self._write(rows, free)}
-        self._note = self._commits.write(
-            self._note, batch=batch_id, buckets=self.buckets, slots=list(slots.items())
-        )
+        self._note.commit(batch=batch_id, buckets=self.buckets, slots=list(slots.items()))
 
     def _write(self, rows: DataFrame, free: dict[int, int]) -> list[int]:
         """Write each bucket's rows to its free slot, and return the buckets that have rows."""
@@ -103,7 +100,7 @@ class MergeTable:
         return F.expr(f"pmod(xxhash64({self._locality}), {self.buckets})")
 
     def _slots(self) -> dict[int, int]:
-        return dict(self._note.get("slots", ()))
+        return dict(self._note.content.get("slots", ()))
 
     def _folder(self, bucket: int, slot: int) -> str:
         return f"{self.path}/bucket={bucket}/slot={slot}"

@@ -63,9 +63,11 @@ class Namespace:
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
         self.name = catalog_name(name)
-        self.location = str(location).rstrip("/")
+        self.location = Location(spark, str(location)).uri
         literal = self.location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.name}` LOCATION '{literal}'")
+        self._notes: dict[str, CommitNote] = {}
+        self._register_stored_tables()
 
     @classmethod
     def for_job(cls, spark: SparkSession, label: str, target: str | None = None) -> Namespace:
@@ -78,43 +80,37 @@ class Namespace:
         return f"`{self.name}`.`{catalog_name(table)}`"
 
     def exists(self, table: str) -> bool:
-        return bool(self._note(table).read())
+        return bool(self._note(table).content)
 
     def properties(self, table: str) -> dict[str, Any]:
         """What was stored with the table's current version; empty if there is no such table."""
-        return self._note(table).read().get("properties", {})
+        return self._note(table).content.get("properties", {})
 
     def read(self, table: str) -> DataFrame:
         """The rows that the table holds now. Later appends don't show in the returned frame."""
-        note = self._note(table).read()
-        if not note:
+        if not self.exists(table):
             raise KeyError(f"there is no table {table} in {self.location}")
-        schema = StructType.fromJson(note["schema"])
-        return self.spark.read.schema(schema).parquet(self._slot(table, note["slot"]))
+        rows = self.spark.read.schema(self._schema(table)).parquet(self._current_folder(table))
+        return rows.limit(0) if self.properties(table).get("never_written") else rows
 
     def replace(self, table: str, rows: DataFrame, **properties: Any) -> DataFrame:
         """Make ``rows`` the table's rows and schema, even if there are none, and read them back."""
-        note = self._note(table).read()
-        rows.write.mode("overwrite").parquet(self._slot(table, _free_slot(note)))
-        self._commit(table, note, rows.schema, properties)
+        rows.write.mode("overwrite").parquet(self._next_folder(table))
+        self._switch(table, rows.schema, properties)
         return self.read(table)
 
-    def load(
-        self, table: str, rows: DataFrame, load_method: str = "overwrite", **properties: Any
-    ) -> int:
+    def load(self, table: str, rows: DataFrame, load_method: str = "overwrite", **properties: Any) -> int:
         """Replace the table's rows and schema and count them. No rows leave it as it was."""
         check_load_method(load_method)
-        note = self._note(table).read()
-        written = self._write_counted(table, note, rows)
+        written = self._write_counted(table, rows)
         if written:
-            self._commit(table, note, rows.schema, properties)
+            self._switch(table, rows.schema, properties)
         return written
 
     def report(self, table: str, problems: DataFrame) -> int:
         """Store rows that need attention, and log a warning that points to them."""
-        note = self._note(table).read()
-        written = self._write_counted(table, note, problems)
-        self._commit(table, note, problems.schema, {})
+        written = self._write_counted(table, problems)
+        self._switch(table, problems.schema, {})
         if written:
             logger.warning("%d rows were set aside in %s", written, self.identifier(table))
         return written
@@ -130,83 +126,82 @@ class Namespace:
 
         ``tables`` must be the distinct values of the column. All other tables are left alone.
         """
-        notes = {table: self._note(table).read() for table in tables}
-        slots = {table: _free_slot(note) for table, note in notes.items()}
+        slots = {table: str(self._free_slot(table)) for table in tables}
         routes = {"table": catalog_name_of(column, tables), "slot": lookup(column, slots)}
         writer = rows.withColumns(routes).drop(column).hint("rebalance", "table").write
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*routes).parquet(self.location)
         schema = rows.drop(column).schema
-        commits = [partial(self._commit, table, notes[table], schema, {}) for table in tables]
-        run_concurrently(self.spark, commits)
+        run_concurrently(self.spark, [partial(self._switch, table, schema, {}) for table in tables])
 
     def read_routed(self, column: str, tables: Sequence[str]) -> DataFrame:
         """Read tables of one schema in a single scan, with each row's table in ``column``."""
-        notes = {table: self._note(table).read() for table in tables}
-        schema = StructType.fromJson(notes[tables[0]]["schema"]).add("table", "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.location)
-        rows = reader.parquet(*[self._slot(table, note["slot"]) for table, note in notes.items()])
+        reader = self.spark.read.schema(self._schema(tables[0]).add("table", "string"))
+        rows = reader.option("basePath", self.location).parquet(*map(self._current_folder, tables))
         names = lookup("table", {catalog_name(table): table for table in tables})
         return rows.withColumn(column, names).drop("table", "slot")
 
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty table, unless it exists."""
-        note = self._note(table).read()
-        if note:
-            self._register(table, note)
-        else:
-            Location(self.spark, self._slot(table, _free_slot(note))).make_folder()
-            self._commit(table, note, schema, {})
+        if not self.exists(table):
+            Location(self.spark, self._next_folder(table)).make_folder()
+            self._switch(table, schema, {"never_written": True})
 
     def append_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose ``key`` isn't stored yet, so a repeated delivery adds nothing.
 
         The table is created if absent. Keys must be unique within ``rows`` and may hold nulls.
         """
-        if not self.exists(table):
-            self.create(table, rows.schema)
-        stored = self.read(table)
-        if stored.inputFiles():
-            same = [rows[name].eqNullSafe(stored[name]) for name in key]
-            rows = rows.join(stored, same, "left_anti")
-        note = self._note(table).read()
-        rows.to(stored.schema).write.mode("append").parquet(self._slot(table, note["slot"]))
-        self._register(table, note)
+        self.create(table, rows.schema)
+        stored, note = self.read(table), self._note(table)
+        same_key = " AND ".join(f"offered.`{name}` <=> kept.`{name}`" for name in key)
+        new = rows.alias("offered").join(stored.alias("kept"), F.expr(same_key), "left_anti")
+        if self.properties(table).get("never_written"):
+            note.commit(**note.content | {"properties": {}})
+        new.to(stored.schema).write.mode("append").parquet(self._current_folder(table))
+        self.spark.catalog.refreshTable(self.identifier(table))
 
-    def _folder(self, table: str) -> str:
-        return f"{self.location}/table={catalog_name(table)}"
+    def _note(self, table: str) -> CommitNote:
+        name = catalog_name(table)
+        if name not in self._notes:
+            self._notes[name] = CommitNote(self.spark, f"{self.location}/table={name}")
+        return self._notes[name]
 
-    def _slot(self, table: str, slot: int) -> str:
-        return f"{self._folder(table)}/slot={slot}"
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._note(table).content["schema"])
 
-    def _note(self, table: str) -> CommitNote:
-        return CommitNote(self.spark, self._folder(table))
+    def _free_slot(self, table: str) -> int:
+        return 1 - self._note(table).content.get("slot", 1)
+
+    def _current_folder(self, table: str) -> str:
+        return f"{self.location}/table={catalog_name(table)}/slot={1 - self._free_slot(table)}"
+
+    def _next_folder(self, table: str) -> str:
+        return f"{self.location}/table={catalog_name(table)}/slot={self._free_slot(table)}"
 
-    def _write_counted(self, table: str, note: dict[str, Any], rows: DataFrame) -> int:
+    def _write_counted(self, table: str, rows: DataFrame) -> int:
         written = Observation()
-        counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("overwrite").parquet(self._slot(table, _free_slot(note)))
+        counted = rows.observe(written, F.expr("count(*) AS `rows`"))
+        counted.write.mode("overwrite").parquet(self._next_folder(table))
         return written.get["rows"]
 
-    def _commit(
-        self, table: str, previous: dict[str, Any], schema: StructType, properties: dict[str, Any]
-    ) -> None:
-        note = self._note(table).write(
-            previous, slot=_free_slot(previous), schema=schema.jsonValue(), properties=properties
-        )
-        self._register(table, note)
+    def _switch(self, table: str, schema: StructType, properties: dict[str, Any]) -> None:
+        slot = self._free_slot(table)
+        self._note(table).commit(name=table, slot=slot, schema=schema.jsonValue(), properties=properties)
+        self._register(table)
 
-    def _register(self, table: str, note: dict[str, Any]) -> None:
+    def _register(self, table: str) -> None:
         """Point the catalog at the committed slot. The table is external, so no file is removed."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)}")
-        self.spark.catalog.createTable(
-            self.identifier(table),
-            path=self._slot(table, note["slot"]),
-            source="parquet",
-            schema=StructType.fromJson(note["schema"]),
-            description=table,
-        )
-
-
-def _free_slot(note: dict[str, Any]) -> int:
-    return 1 - note.get("slot", 1)
+        catalog, identifier = self.spark.catalog, self.identifier(table)
+        if catalog.tableExists(identifier):
+            if catalog.getTable(identifier).tableType != "EXTERNAL":
+                raise ValueError(f"the catalog has a table {identifier} that was not made here")
+            self.spark.sql(f"DROP TABLE {identifier}")
+        description = self._note(table).content["name"]
+        catalog.createTable(identifier, self._current_folder(table), "parquet", self._schema(table), description)
+
+    def _register_stored_tables(self) -> None:
+        folders = Location(self.spark, self.location).children()
+        for table in (name.removeprefix("table=") for name in folders if name.startswith("table=")):
+            if self.exists(table):
+                self._register(table)

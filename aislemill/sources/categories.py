@@ -9,14 +9,14 @@ from aislemill.feeds import Feed
 from aislemill.functions.json_values import as_text, elements
 from aislemill.functions.naming import table_name
 from aislemill.operators.evaluation import with_evaluated
-from aislemill.sources.responses import verdict, with_document
+from aislemill.sources.responses import document_path, verdict, with_document
 
 
 def parse_lists(lists: DataFrame, feed: Feed) -> DataFrame:
     """The feed's lists with a ``verdict`` and, if that is ok, their top-level ``nodes``."""
     parsed = with_document(lists.where(F.col("feed") == feed.name))
-    parsed = with_evaluated(parsed, nodes=elements("document", feed.categories_path))
-    return parsed.withColumn("verdict", verdict(F.isnotnull("nodes"))).drop("document")
+    parsed = with_evaluated(parsed, nodes=elements("document", document_path(feed.categories_path)))
+    return parsed.withColumn("verdict", verdict("nodes IS NOT NULL")).drop("document")
 
 
 def scan_categories(lists: DataFrame, feed: Feed, keep_empty: bool = False) -> DataFrame:

@@ -9,6 +9,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime, timezone
+from http import HTTPStatus
 from typing import Any
 
 import pyarrow as pa
@@ -35,6 +36,8 @@ def http_transport(
 ) -> Transport:
     """A transport that sends requests over HTTP. A request without an answer gives two nulls.
 
+    It also reads ``file:`` addresses, so a crawl can be rehearsed on saved answers.
+
     Args:
         headers: The request headers for each feed, such as its API key. They are never stored.
         timeout: The seconds to wait for the connection, and for each read from it.
@@ -57,7 +60,7 @@ def http_transport(
             except urllib.error.HTTPError as refusal:
                 response = refusal
             with response:
-                return response.status, response.read().decode(errors="replace")
+                return response.status or HTTPStatus.OK.value, response.read().decode(errors="replace")
         except (OSError, http.client.HTTPException):
             return None, None
 
@@ -76,8 +79,8 @@ def http_transport(
 def fetch(requests: DataFrame, transport: Transport, connections: int) -> DataFrame:
     """Add ``status``, ``body``, ``fetched_at`` and ``received_at`` by sending each request.
 
-    At most ``connections`` requests are in flight; each connection works through its share in the
-    order of the leading columns. Every action on the result sends the requests again, so write it
+    At most ``connections`` requests are in flight; each connection works through an equal range
+    of the leading columns. Every action on the result sends the requests again, so write it
     once and read it back.
     """
 
@@ -96,5 +99,5 @@ def fetch(requests: DataFrame, transport: Transport, connections: int) -> DataFr
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER_COLUMNS)])
-    queues = requests.repartition(connections, *requests.columns)
+    queues = requests.repartitionByRange(connections, *requests.columns)
     return queues.sortWithinPartitions(*requests.columns).mapInArrow(answer, schema)

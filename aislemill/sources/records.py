@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from aislemill.feeds import BUNDLED, RESULTS, Feed
 from aislemill.functions.json_values import as_text, elements
-from aislemill.sources.responses import is_product, record_lists
+from aislemill.sources.responses import document_path, is_product, record_lists
 
 # The record type for flattening: its top-level keys, each with its JSON value.
 OPEN_RECORD = "map<string, variant>"
 
+# The SQL for the _type of a record that was read as a variant.
+RECORD_TYPE = "try_variant_get(record, '$._type', 'string')"
+
 BUNDLED_RECORD = """STRUCT<
     Stockcode: BIGINT, Barcode: VARIANT, Name: STRING, Brand: STRING, InstorePrice: DOUBLE,
     InstoreWasPrice: DOUBLE, InstoreHasCupPrice: BOOLEAN, InstoreCupString: STRING, Unit: STRING,
@@ -44,7 +47,7 @@ def scan_records(pages: DataFrame, feed: Feed, record_type: str = "variant") ->
 
 def scan_bundles(pages: DataFrame) -> DataFrame:
     """One row per unflattened ``bundle`` of parsed bundled pages, with its ``bundle_pos``."""
-    bundles = F.posexplode(elements("document", BUNDLED.items_path))
+    bundles = F.posexplode(elements("document", document_path(BUNDLED.items_path)))
     return pages.select(*_page_columns(pages), bundles.alias("bundle_pos", "bundle"))
 
 
@@ -82,7 +85,7 @@ def results_products(pages: DataFrame) -> DataFrame:
     results = F.from_json("body", schema, STRICT_NUMBERS)["pageProps"]["searchResults"]["results"]
     carried = _page_columns(pages)
     records = pages.select(*carried, F.posexplode(results).alias("item_pos", "record"))
-    return records.where(is_product(RESULTS, F.col("record._type"))).selectExpr(
+    return records.where(is_product(RESULTS, "record._type")).selectExpr(
         *carried,
         "item_pos",
         "record.id AS product_id",

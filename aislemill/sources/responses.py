@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from aislemill.feeds import Feed
 from aislemill.functions.json_values import integer_only
 from aislemill.functions.paging import COUNT_PAGE, page_count
-from aislemill.operators.evaluation import with_evaluated, with_json
+from aislemill.operators.evaluation import SEALED_ROOT, with_evaluated, with_sealed_json
 from aislemill.operators.latest import latest
 
 CATEGORY_KEY = ["crawl_id", "slug"]
 REQUEST_KEY = [*CATEGORY_KEY, "page"]
 
+_SUCCEEDED = "(status <=> 200)"
+
 
 def succeeded() -> Column:
     """Whether an answer came with status 200, the only one that yields data; never null."""
-    return F.expr("status <=> 200")
+    return F.expr(_SUCCEEDED)
 
 
 def throttled() -> Column:
@@ -32,17 +34,21 @@ def final_attempts(responses: DataFrame) -> DataFrame:
 
 def with_document(responses: DataFrame) -> DataFrame:
     """Add ``document``, the parsed body of each successful response that holds valid JSON."""
-    return with_json(responses, F.when(succeeded(), F.col("body")), "document")
+    return with_sealed_json(responses, f"if({_SUCCEEDED}, body, NULL)", "document")
 
 
-def verdict(well_shaped: Column) -> Column:
-    """The first that applies of bad_status, bad_json, bad_shape and ok."""
-    return (
-        F.when(~succeeded(), "bad_status")
-        .when(F.isnull("document"), "bad_json")
-        .when(well_shaped, "ok")
-        .otherwise("bad_shape")
-    )
+def document_path(path: str) -> str:
+    """The variant path that finds, in a ``document``, the body's value at the dotted ``path``."""
+    return f"{SEALED_ROOT}.{path}"
+
+
+def verdict(well_shaped: str) -> Column:
+    """The first that applies of bad_status, bad_json, bad_shape and ok, given a SQL shape test."""
+    return F.expr(f"""CASE
+        WHEN NOT {_SUCCEEDED} THEN 'bad_status'
+        WHEN document IS NULL THEN 'bad_json'
+        WHEN {well_shaped} THEN 'ok'
+        ELSE 'bad_shape' END""")
 
 
 def is_malformed() -> Column:
@@ -55,16 +61,16 @@ def record_lists(feed: Feed, record_type: str) -> Column:
 
     A feed without bundles has a single list. Whatever has the wrong kind is null.
     """
-    records = f"array<{record_type}>"
+    path, records = document_path(feed.items_path), f"array<{record_type}>"
     if feed.bundle_key is None:
-        return F.array(F.try_variant_get("document", feed.items_path, records))
+        return F.array(F.try_variant_get("document", path, records))
     bundles = f"array<struct<`{feed.bundle_key}`: {records}>>"
-    return F.try_variant_get("document", feed.items_path, bundles).getField(feed.bundle_key)
+    return F.try_variant_get("document", path, bundles).getField(feed.bundle_key)
 
 
-def is_product(feed: Feed, record_type: Column) -> Column:
-    """Whether a record with this ``_type`` is a product rather than advertising."""
-    return F.lit(True) if feed.product_type is None else record_type == feed.product_type
+def is_product(feed: Feed, record_type: str) -> str:
+    """The SQL test that tells a product from advertising, given the SQL for its ``_type``."""
+    return "true" if feed.product_type is None else f"{record_type} = '{feed.product_type}'"
 
 
 def check_responses(responses: DataFrame, feed: Feed) -> DataFrame:
@@ -73,30 +79,29 @@ def check_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     Adds ``document``; ``verdict``; ``total``, the integer total that it states; ``page_count``,
     the pages which that total needs; and the numbers of ``records`` and ``products`` on the page.
     """
-    is_count = F.col("page") == COUNT_PAGE
     parsed = with_evaluated(
         with_document(responses),
-        total=integer_only("document", feed.total_path),
-        _lists=F.when(~is_count, record_lists(feed, "struct<_type: string>")),
+        total=integer_only("document", document_path(feed.total_path)),
+        _lists=F.when(F.expr(f"page != {COUNT_PAGE}"), record_lists(feed, "struct<_type: string>")),
     )
-
-    def is_record_list(records: Column, position: Column) -> Column:
-        path = feed.items_path
-        if feed.bundle_key:
-            path = F.concat(F.lit(f"{path}["), position, F.lit(f"].{feed.bundle_key}"))
-        stated_null = F.is_variant_null(F.try_variant_get("document", path, "variant"))
-        return F.coalesce(F.forall(records, F.isnotnull), stated_null)
-
-    has_records = F.forall(F.transform("_lists", is_record_list), lambda sound: sound)
-    well_shaped = F.when(is_count, F.isnotnull("total")).otherwise(has_records)
-    records = F.flatten(F.array_compact("_lists"))
-    products = F.filter(records, lambda record: is_product(feed, record["_type"]))
-    counts = {
+    path = f"'{document_path(feed.items_path)}'"
+    if feed.bundle_key:
+        path += f" || '[' || position || '].{feed.bundle_key}'"
+    # A list that reads as null is sound only if the page says null, not if its key is missing.
+    has_records = f"""forall(
+        transform(_lists, (list, position) -> coalesce(
+            forall(list, record -> record IS NOT NULL),
+            is_variant_null(try_variant_get(document, {path})))),
+        sound -> sound)"""
+    records = "flatten(array_compact(_lists))"
+    products = f"filter({records}, record -> {is_product(feed, 'record._type')})"
+    facts = {
+        "verdict": verdict(f"if(page = {COUNT_PAGE}, total IS NOT NULL, {has_records})"),
         "page_count": page_count(F.col("total"), feed.page_size),
-        "records": F.array_size(records),
-        "products": F.array_size(products),
+        "records": F.expr(f"array_size({records})"),
+        "products": F.expr(f"array_size({products})"),
     }
-    return parsed.withColumns({"verdict": verdict(well_shaped), **counts}).drop("_lists")
+    return parsed.withColumns(facts).drop("_lists")
 
 
 def summarize_pages(responses: DataFrame, feed: Feed, *extra: Column | str) -> DataFrame:

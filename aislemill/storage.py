@@ -30,18 +30,30 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute narrow ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that readers of wide rows can skip columns."""
+    folder = new_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 class Location:
     """A file or folder on the file system that its URI names."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(uri)
-        self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        context = spark.sparkContext
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(uri)
+        self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+
+    @property
+    def uri(self) -> str:
+        """The absolute form, which means the same to the catalog as to a reader."""
+        return self._files.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -50,7 +62,9 @@ class Location:
         self._files.mkdirs(self._path)
 
     def children(self) -> list[str]:
-        """The sorted names in this folder."""
+        """The sorted names in this folder; none if it is absent."""
+        if not self.exists():
+            return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
     def move_to(self, other: Location) -> None:

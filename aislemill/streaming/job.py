@@ -33,10 +33,16 @@ class StreamingJob(ABC):
     """Applies the files that land under ``<landing>/<table>`` to tables in its own folder.
 
     All progress is in that folder, so a new instance on it resumes exactly where the last stopped.
+
+    Attributes:
+        sources: The input tables that the job reads as streams.
+        arrival_column: Their time of arrival, by which a replay orders them.
+        unused_columns: Their wide columns that the job never reads, and a replay doesn't copy.
     """
 
     sources: ClassVar[tuple[str, ...]]
     arrival_column: ClassVar[str]
+    unused_columns: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -84,7 +90,7 @@ class StreamingJob(ABC):
         """
         folder = f"{target}/{cls.__name__}" if target else new_folder(spark, cls.__name__)
         transit = new_folder(spark, "deliveries")
-        tables = {source: read_table(spark, data_dir, source) for source in cls.sources}
+        tables = {name: read_table(spark, data_dir, name).drop(*cls.unused_columns) for name in cls.sources}
         _write_slices(tables, cls.arrival_column, deliveries, f"{transit}/waiting")
         for delivery in range(deliveries):
             for source in cls.sources:

@@ -66,6 +66,7 @@ class FetchSessions(StreamingJob):
 
     sources = ("bundled_pages",)
     arrival_column = "received_at"
+    unused_columns = ("body",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -132,6 +133,7 @@ class RunMonitor(StreamingJob):
 
     sources = ("run_logs",)
     arrival_column = "run_timestamp"
+    unused_columns = ("run_config", "run_log")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

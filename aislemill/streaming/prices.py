@@ -54,6 +54,16 @@ class PriceAlerts(StreamingJob):
 
     sources = ("bundled_products",)
     arrival_column = "loaded_at"
+    unused_columns = (
+        "barcode",
+        "name",
+        "brand",
+        "instore_cup_string",
+        "unit",
+        "package_size",
+        "details_image_paths",
+        "additional_attributes",
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

@@ -53,10 +53,11 @@ def empty_tables(spark, tmp_path_factory):
 
 @pytest.fixture
 def hot_groups(monkeypatch):
-    """Treat every group of a few rows as hot, so that small inputs take the paths for skew."""
+    """Treat every group of a few rows as hot and every table as large, to take the paths for skew."""
     monkeypatch.setattr(groups, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(groups, "MIN_HOT_ROWS", 3)
     monkeypatch.setattr(groups, "HOT_TASK_SHARE", 0.0)
+    monkeypatch.setattr(groups, "BROADCAST_BYTES", -1)
 
 
 @pytest.fixture(params=["even", "skewed"])
