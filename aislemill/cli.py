@@ -21,7 +21,9 @@ from aislemill.sinks.database import BATCH_SIZE, Database
 from aislemill.sinks.namespace import LOAD_METHODS, Namespace
 from aislemill.sinks.run_log import DEFAULT_LOG_TABLE
 from aislemill.sources.fetch import http_transport
+from aislemill.sources.tables import table_path
 from aislemill.sources.templates import read_template_files
+from aislemill.storage import Location
 
 EXIT_FAILED_CRAWLS = 1
 
@@ -54,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     crawl.add_argument("--headers", type=_json_file, default={}, help="JSON file of request headers")
     crawl.add_argument("--connections", type=int, default=8, help="most requests in flight")
     crawl.add_argument("--timeout", type=float, default=30.0, help="seconds to wait for an answer")
+    crawl.add_argument("--retry", action="store_true", help="ask again for pages that were unusable")
 
     ingest.add_argument("--input", required=True, help="folder of the capture tables")
     ingest.add_argument("--namespace", required=True, help="catalog namespace of the raw tables")
@@ -94,7 +97,8 @@ def _crawl(options: argparse.Namespace) -> None:
     crawls = crawls.selectExpr("*", f"'{feed.name}' AS feed")
     templates = read_template_files(spark, options.templates) if options.templates else None
     transport = http_transport({feed.name: options.headers}, options.timeout)
-    Crawler(spark, options.output, transport, options.connections).run(crawls, templates, [feed])
+    crawler = Crawler(spark, options.output, transport, options.connections, retry=options.retry)
+    crawler.run(crawls, templates, [feed])
 
 
 def _ingest(options: argparse.Namespace) -> int:
@@ -115,13 +119,15 @@ def _ingest(options: argparse.Namespace) -> int:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a job or report, and write its result as Parquet or show its first rows."""
-    job = getattr(jobs, options.job)
+    spark, job = build_session(), getattr(jobs, options.job)
+    if not options.output:
+        job(spark, options.input).show()
+        return
+    path = table_path(options.output, options.job)
+    if Location(spark, path).exists():
+        raise SystemExit(f"{path} holds an earlier result; choose another --output")
     target = {"target": options.output} if "target" in inspect.signature(job).parameters else {}
-    result = job(build_session(), options.input, **target)
-    if options.output:
-        result.write.mode("overwrite").parquet(f"{options.output}/{options.job}.parquet")
-    else:
-        result.show()
+    job(spark, options.input, **target).write.parquet(path)
 
 
 def _list(_: argparse.Namespace) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislemill.operators.groups import Groups
-from aislemill.storage import materialize
+from aislemill.storage import materialize, stage
 
 # A contracted graph of at most this many edges, 8 MB of integers, is finished by one task.
 SMALL_GRAPH_EDGES = 500_000
@@ -31,13 +32,18 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
 
 def _contract(edges: DataFrame, small_graph_edges: int, step: int) -> DataFrame:
     winner = f"if(xxhash64(a, {step}) < xxhash64(b, {step}), a, b) AS winner"
-    merged = materialize(
-        edges.selectExpr("explode(array(a, b)) AS node", winner)
-        .groupBy("node")
-        .agg(F.expr(f"min_by(winner, xxhash64(winner, {step})) AS component"))
-    )
-    remaining = materialize(
-        _relabel(_relabel(edges, "a", merged, edges), "b", merged, edges)
+    ends = edges.selectExpr("explode(array(a, b)) AS node", winner)
+    hubs = Groups.measure(ends, ["node"])
+
+    def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+        joined = replace(hubs, keys=(column,)).join(rows, labels.toDF(column, "label"), "left")
+        return joined.withColumn(column, F.coalesce("label", column)).select(*rows.columns)
+
+    component = F.expr(f"min_by(winner, xxhash64(winner, {step})) AS component")
+    merged = materialize(ends.groupBy("node").agg(component))
+    # A written table has a true size. A checkpoint would inherit an estimate that squares each step.
+    remaining = stage(
+        relabel(relabel(edges, "a", merged), "b", merged)
         .where("a != b")
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         .distinct()
@@ -48,15 +54,8 @@ def _contract(edges: DataFrame, small_graph_edges: int, step: int) -> DataFrame:
     if size <= small_graph_edges:
         coarser = _finish_in_one_task(remaining)
     else:
-        coarser = materialize(_contract(remaining, small_graph_edges, step + 1))
-    return _relabel(merged, "component", coarser, merged)
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, measured: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels, if they have one."""
-    renamed = labels.selectExpr(f"node AS {column}", "component AS _label")
-    joined = Groups.measure(measured, [column]).join(rows, renamed, "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+        coarser = _contract(remaining, small_graph_edges, step + 1)
+    return materialize(relabel(merged, "component", coarser))
 
 
 def _finish_in_one_task(edges: DataFrame) -> DataFrame:

@@ -48,3 +48,8 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep a join from broadcasting rows that are far larger than their compressed files suggest."""
+    return rows.hint("merge")

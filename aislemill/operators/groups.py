@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislemill.session import shuffle_partitions
+from aislemill.operators.evaluation import never_broadcast
+from aislemill.session import parallelism
 from aislemill.storage import materialize
 
 SAMPLE_FRACTION = 0.005
@@ -51,7 +52,7 @@ class Groups:
             .limit(MAX_HOT_GROUPS + 1)
         )
         sizes = dict(counts.collect())
-        limit = HOT_TASK_SHARE * sizes.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+        limit = HOT_TASK_SHARE * sizes.pop(None, 0) / parallelism(rows.sparkSession)
         return cls(tuple(keys), tuple(key for key, size in sizes.items() if size > limit))
 
     def refine(self, rows: DataFrame, more_keys: Sequence[str]) -> Groups:
@@ -100,4 +101,4 @@ def join_per_group(
     (size,) = per_group.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(per_group), list(keys), how)
-    return Groups.measure(rows, keys).join(rows, per_group, how)
+    return Groups.measure(rows, keys).join(rows, never_broadcast(per_group), how)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislemill.operators.groups import Groups
-from aislemill.session import shuffle_partitions
+from aislemill.session import parallelism
 from aislemill.storage import materialize
 
 _SLICE = "_slice"
@@ -87,7 +87,7 @@ class OrderedGroups:
         keys = (*groups.keys, *within)
         if not groups.hot_hashes:
             return cls(rows, keys, tuple(order), sliced=False)
-        slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        slices = _SLICES_PER_TASK * parallelism(rows.sparkSession)
         hot = rows.where(groups.is_hot).repartitionByRange(slices, *keys, *order)
         # Range bounds come from a sample, so the slices are stored before anything relies on them.
         hot = materialize(hot.withColumn(_SLICE, F.spark_partition_id()))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislemill.session import shuffle_partitions
+from aislemill.session import parallelism
 
 BLOCK = 4096
 
@@ -24,7 +24,7 @@ def expand_range(
     blocks = (
         bounded.where("_first <= _last")
         .withColumn("_first", F.expr(f"explode(sequence(_first, _last, {BLOCK}L))"))
-        .repartition(shuffle_partitions(rows.sparkSession), *keys, "_first")
+        .repartition(parallelism(rows.sparkSession), *keys, "_first")
     )
     numbers = F.expr(f"explode(sequence(_first, least(_first + {BLOCK - 1}, _last)))")
     return blocks.withColumn(name, numbers).drop("_first", "_last")

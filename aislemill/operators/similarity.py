@@ -7,9 +7,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislemill.operators.evaluation import with_evaluated
-from aislemill.operators.groups import Groups
-from aislemill.session import shuffle_partitions
+from aislemill.operators.evaluation import never_broadcast, with_evaluated
+from aislemill.operators.groups import join_per_group
+from aislemill.session import parallelism
 from aislemill.storage import materialize
 
 # The left rows of one signature that a single task joins.
@@ -31,16 +31,17 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str) -> Dat
     Adaptive execution only sees the size of a join's input, but here it is the output that grows.
     """
     tiles = left.groupBy(key).agg(F.ceil(F.count("*") / TILE_ROWS).alias("_tiles"))
-    tiles = materialize(tiles.where("_tiles > 1"))
-    one_tile = F.expr(f"pmod(xxhash64({left_id}), coalesce(_tiles, 1))")
-    every_tile = F.expr("explode(sequence(0, coalesce(_tiles, 1) - 1))")
-    tasks = shuffle_partitions(left.sparkSession)
-
-    def tiled(rows: DataFrame, tile: Column) -> DataFrame:
-        rows = rows.join(tiles, key, "left").withColumn("_tile", tile).drop("_tiles")
-        return rows.repartition(tasks, key, "_tile")
-
-    return tiled(left, one_tile).join(tiled(right, every_tile), [key, "_tile"]).drop(key, "_tile")
+    tiles, keys = materialize(tiles.where("_tiles > 1")), [key]
+    if not tiles.isEmpty():
+        one_tile = F.expr(f"pmod(xxhash64({left_id}), coalesce(_tiles, 1))")
+        every_tile = F.expr("explode(sequence(0, coalesce(_tiles, 1) - 1))")
+        left, right = (
+            join_per_group(rows, tiles, [key], "left").withColumn("_tile", tile).drop("_tiles")
+            for rows, tile in ((left, one_tile), (right, every_tile))
+        )
+        keys.append("_tile")
+    left, right = (rows.repartition(parallelism(rows.sparkSession), *keys) for rows in (left, right))
+    return left.join(never_broadcast(right), keys).drop(*keys)
 
 
 def similar_token_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
@@ -100,8 +101,9 @@ def _signed(sets: DataFrame, side: str, threshold: float, by_pairs: str, by_sing
 def similar_large_sets(members: DataFrame, threshold: float) -> DataFrame:
     """Pairs of sets that are at least ``threshold`` similar, for sets of any size.
 
-    MinHash bands propose the pairs, missing a qualifying one with ``MISS_PROBABILITY`` at most and
-    equal sets never. Each proposed pair is then measured exactly.
+    Equal sets are found by a fingerprint, and only one of each takes part in the search. There,
+    MinHash bands propose the pairs, missing a qualifying one with ``MISS_PROBABILITY`` at most.
+    Each proposed pair is then measured exactly.
 
     Args:
         members: The integer columns ``set_id`` and ``item``; repeats don't matter.
@@ -110,13 +112,32 @@ def similar_large_sets(members: DataFrame, threshold: float) -> DataFrame:
         ``a`` and the greater ``b``, the number of items they have ``shared``, and ``jaccard``.
     """
     members = materialize(members.select("set_id", "item").distinct())
+    halves = "hex(bit_xor(xxhash64(item, 1))), hex(bit_xor(xxhash64(item, 2)))"
+    sets = members.groupBy("set_id").agg(
+        F.expr(f"concat_ws('-', {halves}) AS content"), F.count("*").alias("size")
+    )
+    sets = materialize(sets)
+    originals = sets.groupBy("content", "size").agg(F.min("set_id").alias("set_id"), F.count("*").alias("sets"))
+    distinct_members = join_per_group(members, originals.select("set_id", "content"), ["set_id"])
+    similar = _measured_pairs(distinct_members.selectExpr("content AS set_id", "item"), threshold)
+    equal = originals.where("sets > 1").selectExpr("content", "content", "size", "1D")
+
+    halfway = similar.union(equal).join(sets.selectExpr("content AS a", "set_id AS one"), "a")
+    halfway = materialize(halfway.withColumn("copies", F.expr("a = b")))
+    pairs = tiled_join(halfway, sets.selectExpr("content AS b", "set_id AS other"), "b", "one")
+    return pairs.where("one < other OR NOT copies").selectExpr(
+        "least(one, other) AS a", "greatest(one, other) AS b", "shared", "jaccard"
+    )
+
+
+def _measured_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """The proposed pairs that qualify. Sets are compared chunk by chunk, so none is ever whole."""
     candidates = materialize(_banded_candidates(members, threshold))
     largest = candidates.agg(F.max(F.greatest("size_a", "size_b"))).first()[0] or 1
     chunk = F.pmod(F.xxhash64("item"), F.lit(math.ceil(largest / CHUNK_ITEMS))).alias("chunk")
     involved = candidates.selectExpr("explode(array(a, b)) AS set_id").distinct()
     chunks = (
-        Groups.measure(members, ["set_id"])
-        .join(members, involved, "left_semi")
+        join_per_group(members, involved, ["set_id"], "left_semi")
         .groupBy("set_id", chunk)
         .agg(F.collect_list("item").alias("items"))
     )

@@ -33,7 +33,6 @@ def product_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     anchors = codes.groupBy(*PRODUCT_KEY).agg(F.min("gtin").alias("node"))
     links = Groups.measure(codes, PRODUCT_KEY).join(codes, anchors).where("gtin != node")
     linked = connected_components(materialize(links.selectExpr("node AS a", "gtin AS b").distinct()))
-    linked = materialize(linked)
 
     placed = Groups.measure(anchors, ["node"]).join(anchors, linked, "left")
     placed = materialize(placed.select(*PRODUCT_KEY, F.coalesce("component", "node").alias("component")))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from aislemill.functions.prices import nan_to_null
 from aislemill.functions.products import canonical_category, product_id
-from aislemill.functions.quantities import pack_size
 from aislemill.functions.text import capitalize_words, comparable_text
 from aislemill.operators.latest import latest
 from aislemill.sinks.namespace import Namespace
 from aislemill.sources.listings import PRODUCT_KEY, RECENCY, all_listings
+from aislemill.sources.quantities import with_pack_size
 from aislemill.sources.tables import read_table
 
 
@@ -57,13 +57,8 @@ def unified_catalog(spark: SparkSession, data_dir: str, target: str | None = Non
     """Write both retailers' products to the table ``unified``, with comparable brands and sizes."""
     listings = all_listings(spark, data_dir).where("product_key IS NOT NULL")
     listings = listings.select(*PRODUCT_KEY, *RECENCY, "store_id", "name", "brand", "package_size")
-    amount, measure = pack_size("package_size")
-    unified = latest(listings, PRODUCT_KEY, RECENCY, stores=F.count_distinct("store_id")).select(
-        *PRODUCT_KEY,
-        "name",
-        comparable_text("brand").alias("brand_key"),
-        amount.alias("amount"),
-        measure.alias("measure"),
-        "stores",
+    products = latest(listings, PRODUCT_KEY, RECENCY, stores=F.count_distinct("store_id"))
+    unified = with_pack_size(products, "package_size").select(
+        *PRODUCT_KEY, "name", comparable_text("brand").alias("brand_key"), "amount", "measure", "stores"
     )
     return Namespace.for_job(spark, "catalog", target).replace("unified", unified)

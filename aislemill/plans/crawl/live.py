@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from aislemill.feeds import FEEDS, Feed
 from aislemill.functions.paging import COUNT_PAGE, set_page_number
+from aislemill.operators.evaluation import never_broadcast
 from aislemill.operators.latest import earliest
 from aislemill.plans.crawl.requests import announced_totals, describe_requests, expand_to_pages
 from aislemill.sources.categories import kept_categories
 from aislemill.sources.fetch import Transport, fetch
-from aislemill.sources.responses import CATEGORY_KEY, REQUEST_KEY
+from aislemill.sources.responses import CATEGORY_KEY, REQUEST_KEY, summarize_pages
 from aislemill.sources.tables import read_table, table_path
 from aislemill.sources.templates import scan_templates
 from aislemill.storage import Location, materialize
@@ -26,11 +27,12 @@ from aislemill.storage import Location, materialize
 class Crawler:
     """Fetches lists, then counts, then pages, and appends the answers to the tables in ``folder``.
 
-    A request whose answer is stored is never sent again, so a stopped crawl resumes where it was.
+    A request whose answer is stored is not sent again, so a stopped crawl resumes where it was.
 
     Attributes:
         connections: The most requests in flight at a time.
         commit_every: About how many answers are stored together, and so at stake in a stop.
+        retry: Make a new attempt at each page whose last stored answer is unusable.
     """
 
     spark: SparkSession
@@ -38,6 +40,7 @@ class Crawler:
     transport: Transport
     connections: int = 8
     commit_every: int = 100_000
+    retry: bool = False
 
     def run(
         self,
@@ -52,7 +55,8 @@ class Crawler:
         """
         feeds = list(feeds)
         list_requests = [_list_requests(crawls, feed) for feed in feeds]
-        self._capture("category_lists", reduce(DataFrame.union, list_requests), ["crawl_id"])
+        answered = self.captured("category_lists").select("crawl_id")
+        self._capture("category_lists", reduce(DataFrame.union, list_requests), answered)
         for feed in feeds:
             lists = self.captured("category_lists").join(crawls, "crawl_id", "left_semi")
             categories = materialize(_categories(lists, template_files, feed))
@@ -74,22 +78,26 @@ class Crawler:
         payload = F.coalesce(own_payload, "payload").alias("payload")
         requests = describe_requests(pages, feed)
         requests = requests.select(*REQUEST_KEY, "feed", "store_id", "method", "url", payload)
-        self._capture(feed.pages_table, requests, REQUEST_KEY, numbered)
+        answered = self.captured(feed.pages_table)
+        if self.retry:
+            answered = summarize_pages(answered, feed).where("verdict = 'ok'")
+        self._capture(feed.pages_table, requests, answered.select(*REQUEST_KEY), numbered)
 
     def _capture(
         self,
         table: str,
         requests: DataFrame,
-        key: Sequence[str],
+        answered: DataFrame,
         complete: Callable[[DataFrame], DataFrame] = lambda answers: answers,
     ) -> None:
-        stored = self.captured(table)
-        pending = materialize(requests.join(stored, list(key), "left_anti"))
+        """Send the requests whose key is not among the ``answered``, and store them in portions."""
+        key, columns = answered.columns, self.captured(table).columns
+        pending = materialize(requests.join(answered.distinct(), key, "left_anti"))
         portions = math.ceil(pending.count() / self.commit_every)
         for portion in range(portions):
             chosen = pending.where(F.pmod(F.xxhash64(*key), F.lit(portions)) == portion)
             answers = complete(fetch(chosen, self.transport, self.connections))
-            writer = answers.select(*stored.columns).write.mode("append")
+            writer = answers.select(*columns).write.mode("append")
             writer.parquet(table_path(self.folder, table))
 
 
@@ -119,4 +127,4 @@ def _categories(lists: DataFrame, template_files: DataFrame | None, feed: Feed)
         .agg(F.min_by(F.to_json("template"), "template_pos").alias("template"))
     )
     crawls = lists.where(F.col("feed") == feed.name).select("crawl_id", "feed", "store_id")
-    return listed.join(crawls.join(templates, "store_id"), key, "full")
+    return listed.join(crawls.join(never_broadcast(templates), "store_id"), key, "full")

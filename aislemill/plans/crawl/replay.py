@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemill.feeds import Feed, across_feeds
+from aislemill.operators.evaluation import never_broadcast
 from aislemill.plans.crawl.requests import stored_plan
 from aislemill.sinks.namespace import Namespace
 from aislemill.sources.responses import REQUEST_KEY, check_responses, final_attempts
@@ -24,8 +25,8 @@ def answer_requests(requests: DataFrame, attempts: DataFrame, feed: Feed) -> Dat
     answer = ["response_id", "status", "body"]
     final = check_responses(final_attempts(attempts.select(*REQUEST_KEY, *answer)), feed)
     tries = attempts.groupBy(*REQUEST_KEY).agg(F.count_distinct("response_id").alias("attempts"))
-    answers = final.select(*REQUEST_KEY, *answer, "verdict").join(tries, REQUEST_KEY)
-    return requests.join(answers, REQUEST_KEY, "left").fillna(0, "attempts")
+    answers = tries.join(never_broadcast(final.select(*REQUEST_KEY, *answer, "verdict")), REQUEST_KEY)
+    return requests.join(never_broadcast(answers), REQUEST_KEY, "left").fillna(0, "attempts")
 
 
 def replay_page_fetch(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aislemill.feeds import BUNDLED, RESULTS, Feed
 from aislemill.functions.json_values import as_text, with_member
 from aislemill.functions.paging import COUNT_PAGE, page_url, post_payload, set_page_number
-from aislemill.operators.evaluation import spread, with_evaluated
+from aislemill.operators.evaluation import never_broadcast, spread, with_evaluated
 from aislemill.operators.ranges import expand_range
 from aislemill.sinks.namespace import Namespace
 from aislemill.sources.categories import kept_categories
@@ -75,7 +75,7 @@ def plan_template_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = with_member("template", "pageNumber", F.lit(None).cast("variant"))
     templates = with_evaluated(templates.where("slug IS NOT NULL"), key_count=F.size(keys))
     totals = announced_totals(read_table(spark, data_dir, "bundled_pages"), BUNDLED)
-    pages = expand_to_pages(totals.join(templates, ["store_id", "slug"]))
+    pages = expand_to_pages(totals.join(never_broadcast(templates), ["store_id", "slug"]))
     payload = set_page_number("template", F.col("page")).alias("payload")
     return pages.select("crawl_id", "store_id", "template_pos", "page", "slug", "key_count", payload)
 

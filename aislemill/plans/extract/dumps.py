@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislemill.feeds import BUNDLED
 from aislemill.functions.paging import COUNT_PAGE
-from aislemill.operators.evaluation import spread, with_evaluated, with_sealed_json
+from aislemill.operators.evaluation import never_broadcast, spread, with_evaluated, with_sealed_json
 from aislemill.operators.groups import join_per_group
 from aislemill.plans.crawl.requests import expand_to_pages, read_templates
 from aislemill.plans.extract.products import RECORD_KEY
@@ -39,18 +39,18 @@ BUNDLE_KEY = [*REQUEST_KEY, "bundle_pos"]
 _ENTRY_KEY = "crawl_id BIGINT, page INT, bundle_pos INT"
 
 
-def write_dump(template_files: DataFrame, responses: DataFrame, output: Namespace) -> str:
+def write_dump(templates: DataFrame, responses: DataFrame, output: Namespace) -> str:
     """Dump the categories that each store's templates name, and return the folder of the files.
 
     A lost page is skipped, while a malformed one cancels its category's dump. The table
     ``dump_problems`` lists both, and the counts that could not start a dump.
     """
-    wanted = scan_templates(template_files).select("store_id", "slug")
+    wanted = templates.select("store_id", "slug")
     counts = spread(responses.where(F.col("page") == COUNT_PAGE))
     counts = summarize_pages(counts, BUNDLED, "store_id", "status", unusable_body())
     counts = materialize(counts.join(wanted, ["store_id", "slug"], "left_semi"))
     needed = expand_to_pages(counts.select(*CATEGORY_KEY, "page_count")).drop("page_count")
-    answered = needed.join(final_pages(responses), REQUEST_KEY, "left")
+    answered = needed.join(never_broadcast(final_pages(responses)), REQUEST_KEY, "left")
     verdict = "if(response_id IS NULL, 'missing', verdict) AS verdict"
     pages = stage(check_responses(answered, BUNDLED).selectExpr(*answered.columns, verdict))
 
@@ -68,14 +68,19 @@ def write_dump(template_files: DataFrame, responses: DataFrame, output: Namespac
     return folder
 
 
-def _dump_captures(spark: SparkSession, data_dir: str, output: Namespace) -> str:
-    responses = read_table(spark, data_dir, "bundled_pages")
-    return write_dump(read_templates(spark, data_dir, output), responses, output)
+def _dump_captures(spark: SparkSession, data_dir: str, output: Namespace, first: int | None = None) -> str:
+    templates = scan_templates(read_templates(spark, data_dir, output), first)
+    return write_dump(templates, read_table(spark, data_dir, "bundled_pages"), output)
 
 
-def dump_bundles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the raw bundles of the categories that the templates name, and read them back."""
-    folder = _dump_captures(spark, data_dir, Namespace.for_job(spark, "dump", target))
+def dump_bundles(
+    spark: SparkSession, data_dir: str, target: str | None = None, first: int | None = None
+) -> DataFrame:
+    """Write the raw bundles of the categories that the templates name, and read them back.
+
+    For a trial run, ``first`` limits each store to that many of its templates.
+    """
+    folder = _dump_captures(spark, data_dir, Namespace.for_job(spark, "dump", target), first)
     outline = "bundle STRUCT<Layout: STRING, Products: ARRAY<STRUCT<Stockcode: STRING>>>"
     entries = with_evaluated(
         read_json_lines(spark, folder),

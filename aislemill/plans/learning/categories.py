@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
@@ -50,7 +52,8 @@ def categorize(products: DataFrame, model: PipelineModel) -> DataFrame:
 def predict_category(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Predict a bundled category for both retailers' products, and store the ``category_model``.
 
-    A bundled product's label is the category in which it was listed most often.
+    A bundled product's label is the category in which it was listed most often. Each training
+    stores its model in a folder of its own, named by the time.
     """
     listings = all_listings(spark, data_dir).where("product_key IS NOT NULL")
     names = latest(listings.select(*PRODUCT_KEY, *RECENCY, "name"), PRODUCT_KEY, RECENCY)
@@ -69,5 +72,5 @@ def predict_category(spark: SparkSession, data_dir: str, target: str | None = No
         return products.withColumn("predicted", F.lit(None).cast("string")).drop("name")
     model = fit_category_model(training)
     output = Namespace.for_job(spark, "models", target)
-    model.write().overwrite().save(f"{output.location}/category_model")
+    model.save(f"{output.location}/category_model/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
     return categorize(products, model).drop("name")

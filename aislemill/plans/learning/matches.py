@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from aislemill.feeds import BUNDLED, RESULTS
 from aislemill.functions.prices import is_price
-from aislemill.functions.quantities import pack_size
 from aislemill.operators.groups import Groups
 from aislemill.plans.catalog.identity import comparable_products
 from aislemill.plans.learning.categories import HOLD_OUT_EVERY
 from aislemill.plans.learning.scorer import Scorer
 from aislemill.sinks.namespace import Namespace
 from aislemill.sources.listings import feed_listings
+from aislemill.sources.quantities import with_pack_size
 from aislemill.sources.tables import read_table
 from aislemill.storage import materialize
 
@@ -37,16 +37,15 @@ def describe_pairs(pairs: DataFrame, bundled: DataFrame, results: DataFrame) ->
 
     Pairs with a product that the listings don't know are dropped.
     """
-    amount, measure = pack_size("size")
     description = F.struct(
         "brand",
         "tokens",
-        F.coalesce(F.concat(amount, measure), "size").alias("size"),
+        F.coalesce(F.concat("amount", "measure"), "size").alias("size"),
         F.when(is_price(F.col("price")), F.col("price")).alias("price"),
     )
     described = pairs
     for listings, key, side in ((bundled, "stockcode", "own"), (results, "product_id", "rival")):
-        products = comparable_products(listings, "price")
+        products = with_pack_size(comparable_products(listings, "price"), "size")
         products = products.select(F.col("product_key").alias(key), description.alias(side))
         described = Groups.measure(pairs, [key]).join(described, products)
     return described

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from aislemill.feeds import RESULTS
 from aislemill.functions.prices import is_price
-from aislemill.functions.quantities import pack_size
 from aislemill.functions.times import week_of
 from aislemill.operators.changes import successive_changes
-from aislemill.operators.evaluation import with_evaluated
 from aislemill.operators.groups import Groups
 from aislemill.operators.latest import latest
 from aislemill.operators.ordered import OrderedGroups, adjacent, number_stretches
 from aislemill.sinks.namespace import Namespace
 from aislemill.sources.listings import SHELF_KEY, feed_listings, shelf_prices
+from aislemill.sources.quantities import with_pack_size
 
 
 def price_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -108,8 +107,7 @@ def pack_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments at which a store's pack got smaller while its price did not fall."""
     prices = shelf_prices(spark, data_dir)
     shelves = Groups.measure(prices, SHELF_KEY)
-    amount, measure = pack_size("package_size")
-    sized = with_evaluated(shelves.gather(prices), amount=amount, measure=measure).where("amount > 0")
+    sized = with_pack_size(shelves.gather(prices), "package_size").where("amount > 0")
     pack = F.struct("measure", "amount", "price").alias("new")
     observed = sized.select(*SHELF_KEY, "run_at", "record_id", pack)
     observed = latest(observed, [*SHELF_KEY, "run_at"], ["record_id"])

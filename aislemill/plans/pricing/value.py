@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislemill.functions.prices import is_price
-from aislemill.functions.quantities import unit_price
-from aislemill.operators.evaluation import with_evaluated
 from aislemill.plans.load.snapshots import newest_snapshots
 from aislemill.sources.listings import all_listings
+from aislemill.sources.quantities import with_unit_price
 from aislemill.sources.tables import read_table
 
 BEST_VALUES = 3
@@ -19,26 +18,22 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 2000
 
 
-def _with_unit_price(records: DataFrame) -> DataFrame:
-    price, base_unit = unit_price("instore_cup_string")
-    return with_evaluated(records, base_unit=base_unit, unit_price=price)
-
-
 def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shelf label of each bundled record as a price per kilogram, litre or piece."""
     records = read_table(spark, data_dir, "bundled_products").where("instore_has_cup_price")
     labels = records.select("record_id", "instore_cup_string").distinct()
-    return _with_unit_price(labels).drop("instore_cup_string")
+    return with_unit_price(labels, "instore_cup_string").drop("instore_cup_string")
 
 
 def best_value_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three cheapest products by unit price in each of a store's current categories."""
     current = newest_snapshots(read_table(spark, data_dir, "bundled_products"))
+    labelled = current.where("stockcode IS NOT NULL AND instore_has_cup_price")
     shelf = ["store_id", "slug", "base_unit"]
     # Spark applies a limit on row numbers in every task before it shuffles.
     ranking = Window.partitionBy(*shelf).orderBy("unit_price", "stockcode")
     return (
-        _with_unit_price(current.where("stockcode IS NOT NULL AND instore_has_cup_price"))
+        with_unit_price(labelled, "instore_cup_string")
         .where("unit_price > 0")
         .groupBy(*shelf, "stockcode")
         .agg(F.round(F.min("unit_price"), 4).alias("unit_price"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aislemill.functions.barcodes import barcode_verdict, code_number, gtin14, is_valid_gtin
 from aislemill.functions.prices import is_price
+from aislemill.operators.counting import count_ids
 from aislemill.operators.evaluation import with_evaluated
 from aislemill.operators.flatten import nans_to_nulls
 from aislemill.operators.groups import Groups, join_per_group
@@ -37,13 +38,9 @@ OUTLIER_FACTOR = 4
 def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category snapshots that a store's later runs did not replace, and by how many runs."""
     store = ["feed", "store_id"]
-    snapshots = materialize(
-        all_listings(spark, data_dir)
-        .groupBy(*store, "slug", "run_at")
-        .agg(F.count_distinct("record_id").alias("records"))
-    )
+    snapshots = materialize(count_ids(all_listings(spark, data_dir), [*store, "slug", "run_at"], "record_id"))
     last = snapshots.groupBy(*store, "slug").agg(
-        F.max("run_at").alias("run_at"), F.max_by("records", "run_at").alias("stale_rows")
+        F.max("run_at").alias("run_at"), F.max_by("ids", "run_at").alias("stale_rows")
     )
     runs = snapshots.select(*store, "run_at").distinct()
     runs = OrderedGroups.of(runs, Groups.measure(snapshots, store), ["run_at"]).fold(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aislemill.functions.naming import table_name
 from aislemill.functions.times import seconds_between
+from aislemill.operators.counting import count_ids
 from aislemill.operators.evaluation import spread, with_evaluated
 from aislemill.sinks.run_log import ERROR, LOG_KEY
 from aislemill.sources.listings import all_listings
@@ -88,11 +89,9 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum(rows.try_cast("long")).alias("logged_rows"))
     )
     kept = (
-        all_listings(spark, data_dir)
-        .groupBy(*RUN_KEY, "slug")
-        .agg(F.count_distinct("record_id").alias("records"), F.count("*").alias("rows"))
+        count_ids(all_listings(spark, data_dir), [*RUN_KEY, "slug"], "record_id")
         .groupBy(*RUN_KEY, table_name("slug").alias("table_name"))
-        .agg(F.expr("sum(records) AS kept_rows"), F.expr("sum(rows - records) AS repeated_rows"))
+        .agg(F.expr("sum(ids) AS kept_rows"), F.expr("sum(rows - ids) AS repeated_rows"))
     )
     verdict = """CASE
         WHEN kept_rows IS NULL THEN 'not_kept'

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislemill.session import no_rows
+from aislemill.session import no_rows, parallelism
 from aislemill.sinks.commits import CommitNote
 
 
@@ -22,7 +22,7 @@ class MergeTable:
         schema: The columns, as DDL.
         locality: A SQL expression that is equal for rows that tend to arrive together. It decides
             the bucket, so it must depend on the table's key alone.
-        buckets: The number of buckets of a new table; by default, the cluster's cores.
+        buckets: The number of buckets of a new table; by default, the session's parallelism.
     """
 
     def __init__(
@@ -33,7 +33,7 @@ class MergeTable:
         self.schema = schema
         self._locality = locality
         self._note = CommitNote(spark, path)
-        self.buckets = self._note.content.get("buckets", buckets or spark.sparkContext.defaultParallelism)
+        self.buckets = self._note.content.get("buckets", buckets or parallelism(spark))
 
     @property
     def last_batch(self) -> int:
@@ -64,13 +64,18 @@ class MergeTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def merge(
-        self, batch_id: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+        self,
+        batch_id: int,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        buckets: list[int] | None = None,
     ) -> list[int]:
         """Upsert ``rows``: ``combine`` reduces them and their buckets' stored rows to the new state.
 
-        ``rows`` are read twice. Returns the touched buckets.
+        Returns the touched ``buckets``. Unless those are given, ``rows`` are read twice.
         """
-        buckets = self.touched_by(rows)
+        if buckets is None:
+            buckets = self.touched_by(rows)
         self.replace(batch_id, buckets, combine(self.read(buckets).unionByName(rows)))
         return buckets
 

@@ -42,7 +42,7 @@ class RunLog:
         """
         stored = self.read().select(*LOG_KEY, F.lit(True).alias("was_stored"))
         distinct = delivery.groupBy(*LOG_KEY).agg(
-            F.first(F.struct("run_config", "run_log")).alias("texts"), F.count("*").alias("copies")
+            F.min(F.struct("run_config", "run_log")).alias("texts"), F.count("*").alias("copies")
         )
         self.namespace.append_new(self.table, distinct.select(*LOG_KEY, "texts.*"), LOG_KEY)
         refusals = "if(was_stored, copies, copies - 1) AS refused_rows"

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aislemill.functions.times import period_number
-from aislemill.session import run_concurrently
+from aislemill.session import parallelism, run_concurrently
 from aislemill.sinks.merge_table import MergeTable
 from aislemill.sources.tables import SCHEMAS, read_table
-from aislemill.storage import Location, materialize, new_folder
+from aislemill.storage import Location, new_folder
 
 DELIVERIES = 3
 
@@ -73,13 +73,20 @@ class StreamingJob(ABC):
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: self.apply(materialize(batch), batch_id))
+            .foreachBatch(self._apply_cached)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**(trigger or {"availableNow": True}))
         )
-        with _settings(self.spark, _STATE_SETTINGS):
+        state_parts = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
+        with _settings(self.spark, _STATE_SETTINGS | state_parts):
             return writer.start()
 
+    def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
+        try:
+            self.apply(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
     @classmethod
     def replay(
         cls, spark: SparkSession, data_dir: str, target: str | None, deliveries: int = DELIVERIES

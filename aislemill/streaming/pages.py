@@ -32,37 +32,33 @@ class BundledProducts(StreamingJob):
         self.products = self.table(
             "products", f"{_REQUEST}, bundle_pos INT, item_pos INT, {product}", _NEARBY_CRAWLS
         )
-        self.attempts = self.table("attempts", f"{_REQUEST}, response_id BIGINT", _NEARBY_CRAWLS)
-        self.quarantine = self.table("quarantine", f"{_REQUEST}, {answer}", _NEARBY_CRAWLS)
+        self.attempts = self.products.companion(f"{folder}/attempts", f"{_REQUEST}, response_id BIGINT")
+        self.quarantine = self.products.companion(f"{folder}/quarantine", f"{_REQUEST}, {answer}")
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         answer = ["response_id", "store_id", "status", "body", "verdict"]
         return check_responses(pages, BUNDLED).select(*REQUEST_KEY, *answer)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        buckets = self.products.touched_by(batch)
         pages = batch.where(F.col("page") > COUNT_PAGE)
-        attempts = pages.select(*REQUEST_KEY, "response_id")
-        known = self.attempts.read(self.attempts.touched_by(pages))
-        # An attempt that is already known rewrites the same rows, so the tables commit in any order.
-        winners = (
-            final_attempts(pages)
-            .join(known.withColumnRenamed("response_id", "known_id"), REQUEST_KEY, "left")
-            .where("known_id IS NULL OR response_id >= known_id")
-        )
+        known = self.attempts.read(buckets).withColumnRenamed("response_id", "known_id")
 
-        def replace_products() -> None:
-            buckets = self.products.touched_by(pages)
-            kept = self.products.read(buckets).join(winners, REQUEST_KEY, "left_anti")
-            fresh = bundled_products(winners.where("verdict = 'ok'")).select(*kept.columns)
-            self.products.replace(batch_id, buckets, kept.union(fresh))
+        def winners(*columns: str) -> DataFrame:
+            """A known attempt wins again and rewrites its rows, so the tables commit in any order."""
+            final = final_attempts(pages.select(*REQUEST_KEY, "response_id", *columns))
+            return final.join(known, REQUEST_KEY, "left").where("(response_id < known_id) IS NOT TRUE")
 
+        kept = self.products.read(buckets).join(winners(), REQUEST_KEY, "left_anti")
+        fresh = bundled_products(winners("store_id", "body", "verdict").where("verdict = 'ok'"))
+        attempts = pages.select(*REQUEST_KEY, "response_id")
         unusable = batch.where("verdict != 'ok'").drop("store_id")
         run_concurrently(
             self.spark,
             [
-                replace_products,
-                lambda: self.attempts.merge(batch_id, attempts, final_attempts),
-                lambda: self.quarantine.merge(batch_id, unusable, DataFrame.distinct),
+                lambda: self.products.replace(batch_id, buckets, kept.union(fresh.select(*kept.columns))),
+                lambda: self.attempts.merge(batch_id, attempts, final_attempts, buckets),
+                lambda: self.quarantine.merge(batch_id, unusable, lambda rows: rows.distinct(), buckets),
             ],
         )
 

@@ -44,8 +44,10 @@ def test_ingest_tells_of_failed_crawls_and_refuses_other_load_methods(tmp_path,
     assert "bad_shape: category pet page 0" in capsys.readouterr().out
 
 
-def test_run_writes_a_result(spark, odd_tables, tmp_path):
+def test_run_writes_a_result_and_keeps_an_earlier_one(spark, odd_tables, tmp_path):
     assert run("run", "price_history", "--input", odd_tables, "--output", tmp_path) == 0
+    with pytest.raises(SystemExit, match="earlier result"):
+        run("run", "price_history", "--input", odd_tables, "--output", tmp_path)
     written = spark.read.parquet(str(tmp_path / "price_history.parquet"))
     assert tuples(written) == tuples(jobs.price_history(spark, odd_tables))
 

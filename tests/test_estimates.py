@@ -127,7 +127,7 @@ def test_every_product_gets_a_label_and_a_known_category(spark, data_dir):
 def test_categories_are_predicted_for_held_out_products(spark, request, tmp_path, tables, accuracy):
     held_out = jobs.predict_category(spark, request.getfixturevalue(tables), str(tmp_path)).where("held_out")
     assert held_out.where("predicted = label").count() >= accuracy * held_out.count()
-    model = PipelineModel.load(str(tmp_path / "models/category_model"))
+    model = PipelineModel.load(str(max(tmp_path.glob("models/category_model/*"))))
     later = spark.createDataFrame([("Cat Litter",), ("CAT LITTER",)], "name string")
     assert tuples(categorize(later, model), "predicted") == [("pet",)] * 2
 

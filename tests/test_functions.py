@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from aislemill.functions.barcodes import barcode_verdict, code_number
 from aislemill.functions.naming import abbreviate, abbreviate_name, category_name, slug_from_url
 from aislemill.functions.paging import page_count
-from aislemill.functions.quantities import pack_size, unit_price
 from aislemill.functions.text import capitalize_words
 from aislemill.functions.times import offer_week_of, week_of
 from aislemill.operators.evaluation import with_json
+from aislemill.sources.quantities import with_pack_size, with_unit_price
 
 LATIN_TEXTS = st.lists(st.text("abzABZéÉñ09 -'&\t ", max_size=12), min_size=1, max_size=40)
 
@@ -67,7 +67,8 @@ def test_spellings_of_one_pack_size_are_exactly_equal(spark):
         "2xeach": (None, None),
         "5g\n": (None, None),
     }
-    assert evaluate(spark, F.struct(*pack_size("value")), expected) == expected
+    sizes = with_pack_size(spark.createDataFrame(list(expected), "string"), "value")
+    assert dict(sizes.select("value", F.struct("amount", "measure")).collect()) == expected
 
 
 def test_unit_prices_are_per_kilogram_litre_or_piece(spark):
@@ -78,7 +79,8 @@ def test_unit_prices_are_per_kilogram_litre_or_piece(spark):
         "$2 / 0L": (None, None),
         "$2 per sheet": (None, None),
     }
-    assert evaluate(spark, F.struct(*unit_price("value")), expected) == expected
+    prices = with_unit_price(spark.createDataFrame(list(expected), "string"), "value")
+    assert dict(prices.select("value", F.struct("unit_price", "base_unit")).collect()) == expected
 
 
 def test_barcode_verdicts(spark):

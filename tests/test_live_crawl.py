@@ -59,6 +59,15 @@ def test_a_stopped_crawl_resumes_without_repeating_requests(spark, crawls, tmp_p
     ]
 
 
+def test_a_retry_asks_again_for_unusable_pages_only(spark, crawls, tmp_path):
+    site = made_up_site()
+    Crawler(spark, str(tmp_path), lambda request: (200, "") if request.get("page") == 2 else site(request)).run(crawls)
+    crawler = Crawler(spark, str(tmp_path), made_up_site(refused_pages=[None, 0, 1]), retry=True)
+    crawler.run(crawls)
+    assert tuples(crawler.captured("bundled_pages"), "page") == [(0,), (1,), (2,), (2,)]
+    assert tuples(jobs.scan_products_bundled(spark, str(tmp_path)), "stockcode") == [(1,), (2,)]
+
+
 def test_templates_replace_bodies_and_add_categories(spark, crawls, tmp_path):
     templates = [{"url": f"/shop/{slug}", "categoryId": "é", "pageNumber": 9} for slug in ("pet", "specials")]
     (tmp_path / "7.json").write_text(json.dumps(templates, ensure_ascii=False, indent=1), encoding="utf-8")
