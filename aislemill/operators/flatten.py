@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislemill.functions.json_values import is_object, json_kind, members
+from aislemill.functions.json_values import is_object, json_kind
 from aislemill.functions.prices import nan_to_null
 from aislemill.operators.evaluation import with_evaluated
 

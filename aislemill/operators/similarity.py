@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislemill.operators.evaluation import never_broadcast, with_evaluated
@@ -113,11 +113,11 @@ def similar_large_sets(members: DataFrame, threshold: float) -> DataFrame:
     """
     members = materialize(members.select("set_id", "item").distinct())
     halves = "hex(bit_xor(xxhash64(item, 1))), hex(bit_xor(xxhash64(item, 2)))"
-    sets = members.groupBy("set_id").agg(
-        F.expr(f"concat_ws('-', {halves}) AS content"), F.count("*").alias("size")
+    content = F.expr(f"concat_ws('-', {halves}) AS content")
+    sets = materialize(members.groupBy("set_id").agg(content, F.count("*").alias("size")))
+    originals = sets.groupBy("content", "size").agg(
+        F.min("set_id").alias("set_id"), F.count("*").alias("sets")
     )
-    sets = materialize(sets)
-    originals = sets.groupBy("content", "size").agg(F.min("set_id").alias("set_id"), F.count("*").alias("sets"))
     distinct_members = join_per_group(members, originals.select("set_id", "content"), ["set_id"])
     similar = _measured_pairs(distinct_members.selectExpr("content AS set_id", "item"), threshold)
     equal = originals.where("sets > 1").selectExpr("content", "content", "size", "1D")

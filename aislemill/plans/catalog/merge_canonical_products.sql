@@ -9,7 +9,7 @@ WITH listed AS (
     GROUP BY id
 )
 SELECT id, category_ids, stores, name, {{capitalized:brand}} AS brand,
-    nullif(instore_price, 'NaN') AS price, lower(package_size) AS package_size,
+    if(isnan(instore_price), NULL, instore_price) AS price, lower(package_size) AS package_size,
     details_image_paths[1] AS image_path
 FROM listed JOIN reach USING (id)
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_at DESC, record_id DESC) = 1

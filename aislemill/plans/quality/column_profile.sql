@@ -1,7 +1,7 @@
 WITH texts AS (
     SELECT DISTINCT record_id, slug, stockcode::VARCHAR AS stockcode, barcode, name, brand,
-        (nullif(instore_price, 'NaN') + 0.0)::VARCHAR AS instore_price,
-        (nullif(instore_was_price, 'NaN') + 0.0)::VARCHAR AS instore_was_price,
+        (if(isnan(instore_price), NULL, instore_price) + 0.0)::VARCHAR AS instore_price,
+        (if(isnan(instore_was_price), NULL, instore_was_price) + 0.0)::VARCHAR AS instore_was_price,
         instore_has_cup_price::VARCHAR AS instore_has_cup_price, instore_cup_string, unit, package_size
     FROM bundled_products
 ), cells AS (

@@ -51,38 +51,51 @@ def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def profile_columns(rows: DataFrame, group: str, columns: tuple[str, ...]) -> DataFrame:
-    """The missing, blank and exact distinct values of text, number and boolean columns per group."""
-    types = dict(rows.dtypes)
+def _count_gaps(records: DataFrame) -> DataFrame:
+    """Each column's distinct records, and those missing or blank. Only their flags are shuffled."""
+    types = dict(records.dtypes)
+
+    def state(name: str) -> str:
+        blank = f"trim({name}) = ''" if types[name] == "string" else "false"
+        return f"CASE WHEN {name} IS NOT NULL THEN {blank} END AS {name}"
+
+    flags = records.selectExpr("record_id", "slug", *map(state, PROFILED_COLUMNS))
+    return (
+        count_ids(flags, ["slug", *PROFILED_COLUMNS], "record_id")
+        .unpivot(["slug", "ids"], list(PROFILED_COLUMNS), "column_name", "is_blank")
+        .groupBy("slug", "column_name")
+        .agg(
+            F.expr("sum(ids) AS records"),
+            F.expr("sum(if(is_blank IS NULL, ids, 0)) AS missing"),
+            F.expr("sum(if(is_blank, ids, 0)) AS blank"),
+        )
+    )
+
+
+def _count_values(records: DataFrame) -> DataFrame:
+    """Each column's distinct values and longest text, which repeated records cannot change."""
+    types = dict(records.dtypes)
 
     def cell(name: str) -> str:
         """A value in the slot for its type, so that numbers need not be formatted as text."""
         slots = {"string": "NULL", "double": "NULL", "bigint": "NULL"}
-        slots[types[name] if types[name] in slots else "bigint"] = f"`{name}`"
+        slots[types[name] if types[name] in slots else "bigint"] = name
         typed = [f"cast({value} AS {slot}) AS as_{slot}" for slot, value in slots.items()]
         return f"struct('{name}' AS column_name, {', '.join(typed)})"
 
-    cells = nans_to_nulls(rows).selectExpr(group, f"inline(array({', '.join(map(cell, columns))}))")
-    missing = "as_string IS NULL AND as_double IS NULL AND as_bigint IS NULL"
+    cells = records.selectExpr("slug", f"inline(array({', '.join(map(cell, PROFILED_COLUMNS))}))")
+    filled = "as_string IS NOT NULL OR as_double IS NOT NULL OR as_bigint IS NOT NULL"
     return (
-        cells.groupBy(*cells.columns)
-        .count()
-        .groupBy(group, "column_name")
-        .agg(
-            F.expr("sum(count) AS records"),
-            F.expr(f"sum(if({missing}, count, 0)) AS missing"),
-            F.expr("sum(if(trim(as_string) = '', count, 0)) AS blank"),
-            F.expr(f"count_if(NOT ({missing})) AS distinct_values"),
-            F.expr("max(length(as_string)) AS max_length"),
-        )
+        cells.distinct()
+        .groupBy("slug", "column_name")
+        .agg(F.expr(f"count_if({filled}) AS distinct_values"), F.expr("max(length(as_string)) AS max_length"))
     )
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each product column of the bundled records is filled in each category."""
-    records = read_table(spark, data_dir, "bundled_products")
-    distinct = records.select("record_id", "slug", *PROFILED_COLUMNS).distinct()
-    return profile_columns(distinct, "slug", PROFILED_COLUMNS)
+    """The missing, blank and distinct values of each bundled product column in each category."""
+    records = nans_to_nulls(read_table(spark, data_dir, "bundled_products"))
+    return _count_gaps(records).join(_count_values(records), ["slug", "column_name"])
 
 
 def barcode_audit(spark: SparkSession, data_dir: str) -> DataFrame:

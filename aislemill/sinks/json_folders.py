@@ -14,12 +14,12 @@ def write_json_folders(rows: DataFrame, path: str) -> None:
     """Write each row as a JSON object, null fields included, under ``slug=<its slug>``.
 
     The folders that get rows are replaced and all others are left alone. Slugs are URL-encoded, so
-    that any file system accepts them. A large category is split over many tasks and files.
+    that any file system accepts them. Nothing is shuffled: every task writes its share of each folder.
     """
     fields = F.struct(*[name for name in rows.columns if name != "slug"])
     lines = rows.select(F.url_encode("slug").alias("slug"), json_with_nulls(fields).alias("value"))
-    writer = lines.hint("rebalance", "slug").write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy("slug").text(path)
+    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("slug").text(path)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -128,9 +128,8 @@ class Namespace:
         """
         slots = {table: str(self._free_slot(table)) for table in tables}
         routes = {"table": catalog_name_of(column, tables), "slot": lookup(column, slots)}
-        writer = rows.withColumns(routes).drop(column).hint("rebalance", "table").write
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*routes).parquet(self.location)
+        writer = rows.withColumns(routes).drop(column).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*routes).parquet(self.location)
         schema = rows.drop(column).schema
         run_concurrently(self.spark, [partial(self._switch, table, schema, {}) for table in tables])
 
@@ -197,8 +196,8 @@ class Namespace:
             if catalog.getTable(identifier).tableType != "EXTERNAL":
                 raise ValueError(f"the catalog has a table {identifier} that was not made here")
             self.spark.sql(f"DROP TABLE {identifier}")
-        description = self._note(table).content["name"]
-        catalog.createTable(identifier, self._current_folder(table), "parquet", self._schema(table), description)
+        folder, exact_name = self._current_folder(table), self._note(table).content["name"]
+        catalog.createTable(identifier, folder, "parquet", self._schema(table), description=exact_name)
 
     def _register_stored_tables(self) -> None:
         folders = Location(self.spark, self.location).children()

@@ -47,4 +47,5 @@ def with_unit_price(rows: DataFrame, text: str) -> DataFrame:
     dividend = _shifted(price, F.when(unit.isin("g", "ml"), "e9").otherwise("e6"))
     divisor = _shifted(quantity, F.lit("e6"))
     base_unit = F.when(divisor > 0, lookup(unit, {"g": "kg", "kg": "kg", "ml": "l", "l": "l", "ea": "ea"}))
-    return with_evaluated(parted, base_unit=base_unit, unit_price=F.try_divide(dividend, divisor)).drop("_parts")
+    unit_price = F.try_divide(dividend, divisor)
+    return with_evaluated(parted, base_unit=base_unit, unit_price=unit_price).drop("_parts")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from contextlib import nullcontext
 
 import pytest
 
-from aislemill.operators import groups
 from aislemill.session import build_session
 from tests.support.odd_tables import OddTables
+from tests.support.skew import everything_hot
 from tests.support.tables import write_tables
 
 
@@ -51,17 +52,8 @@ def empty_tables(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def hot_groups(monkeypatch):
-    """Treat every group of a few rows as hot and every table as large, to take the paths for skew."""
-    monkeypatch.setattr(groups, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(groups, "MIN_HOT_ROWS", 3)
-    monkeypatch.setattr(groups, "HOT_TASK_SHARE", 0.0)
-    monkeypatch.setattr(groups, "BROADCAST_BYTES", -1)
-
-
-@pytest.fixture(params=["even", "skewed"])
+@pytest.fixture(params=[nullcontext, everything_hot], ids=["even", "skewed"])
 def any_groups(request):
     """Run a test once on the ordinary paths and once on those for skew."""
-    if request.param == "skewed":
-        request.getfixturevalue("hot_groups")
+    with request.param():
+        yield
