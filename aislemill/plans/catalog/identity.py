@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from aislemill.functions.text import without_spaces, words
 from aislemill.operators.components import connected_components
 from aislemill.operators.evaluation import with_evaluated
 from aislemill.operators.groups import Groups
-from aislemill.operators.similarity import similar_token_sets
+from aislemill.operators.prefix_filter import similar_token_sets
 from aislemill.plans.catalog.products import describe_products
 from aislemill.session import run_concurrently
 from aislemill.sources.listings import PRODUCT_KEY, all_listings, feed_listings
@@ -37,20 +39,17 @@ def product_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = Groups.measure(anchors, ["node"]).join(anchors, linked, "left")
     placed = materialize(placed.select(*PRODUCT_KEY, F.coalesce("component", "node").alias("component")))
     coded = placed.where("component IS NOT NULL")
-    groups = (
-        coded.groupBy("component")
-        .agg(F.min(F.struct(*PRODUCT_KEY)).alias("root"), F.count("*").alias("members"))
-        .join(linked.groupBy("component").count(), "component", "left")
+    root = F.min(F.struct(*PRODUCT_KEY)).alias("root")
+    barcodes = linked.groupBy("component").agg(F.count("*").alias("barcodes"))
+    groups = coded.groupBy("component").agg(root, F.count("*").alias("members"))
+    groups = groups.join(barcodes, "component", "left").fillna(1, "barcodes")
+    grouped = Groups.measure(coded, ["component"]).join(coded, groups)
+    alone = placed.where("component IS NULL").withColumns(
+        {"root": F.struct(*PRODUCT_KEY), "members": F.lit(1), "barcodes": F.lit(0)}
+    )
+    return grouped.unionByName(alone).selectExpr(
+        *PRODUCT_KEY, "root.feed AS root_feed", "root.product_key AS root_key", "members", "barcodes"
     )
-    identified = Groups.measure(coded, ["component"]).join(coded, groups)
-    alone = placed.where("component IS NULL").selectExpr(*PRODUCT_KEY, *PRODUCT_KEY, "1L", "0L")
-    return identified.selectExpr(
-        *PRODUCT_KEY,
-        "root.feed AS root_feed",
-        "root.product_key AS root_key",
-        "members",
-        "coalesce(count, 1) AS barcodes",
-    ).union(alone)
 
 
 def comparable_products(listings: DataFrame, *extra: str) -> DataFrame:
@@ -72,23 +71,23 @@ def match_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     def products(feed: Feed) -> DataFrame:
         comparable = comparable_products(feed_listings(spark, data_dir, feed))
         usable = comparable.where("brand != '' AND size IS NOT NULL AND size(tokens) > 0")
-        return usable.select("product_key", F.struct("brand", "size").alias("block"), "tokens")
+        return materialize(usable.select("product_key", F.struct("brand", "size").alias("block"), "tokens"))
+
+    def descriptions(products: DataFrame) -> DataFrame:
+        """Products that are described alike are compared once, however many there are."""
+        lowest_key = F.min("product_key").alias("set_id")
+        return products.groupBy(*description).agg(lowest_key, F.count("*").alias("products"))
 
-    # Products that are described alike are compared once, however many there are.
     description = ["block", "tokens"]
-    rivals = products(RESULTS).groupBy(*description)
-    rivals = rivals.agg(F.min("product_key").alias("product_id"), F.count("*").alias("products"))
-    own, rivals = run_concurrently(
-        spark, [lambda: materialize(products(BUNDLED)), lambda: materialize(rivals)]
-    )
+    own, rivals = run_concurrently(spark, [partial(products, feed) for feed in (BUNDLED, RESULTS)])
     best = (
-        similar_token_sets(own.select(*description).distinct(), rivals, NAME_SIMILARITY)
-        .selectExpr("`left`.*", "`right`.product_id", "`right`.products", "similarity")
+        similar_token_sets(descriptions(own), descriptions(rivals), NAME_SIMILARITY)
+        .select("left.block", F.sort_array("left.tokens").alias("tokens"), "right", "similarity")
         .groupBy(*description)
         .agg(
-            F.expr("min_by(product_id, struct(-similarity, product_id)) AS product_id"),
+            F.expr("min_by(`right`.set_id, struct(-similarity, `right`.set_id)) AS product_id"),
             F.max("similarity").alias("similarity"),
-            F.sum("products").alias("candidates"),
+            F.sum("right.products").alias("candidates"),
         )
     )
     matched = Groups.measure(own, description).join(own, best)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislemill.functions.text import capitalize_words
 from aislemill.functions.times import week_of
-from aislemill.operators.similarity import similar_large_sets
+from aislemill.operators.minhash import similar_large_sets
 from aislemill.sinks.namespace import Namespace
 from aislemill.sources.listings import all_listings
 from aislemill.sources.tables import read_table
