@@ -60,6 +60,20 @@ def _only(value: Column | str, path: str, data_type: str) -> Column:
     return F.when(found == data_type.upper(), F.try_variant_get(value, path, data_type))
 
 
+def nesting_levels(value: Column | str) -> Column:
+    """The numbers from 1 to the greatest depth of objects within a value, to loop over."""
+    unescaped = F.regexp_replace(F.to_json(value), r"\\.", "")
+    outside_texts = F.regexp_replace(unescaped, '"[^"]*"', "")
+    braces = F.regexp_extract_all(outside_texts, F.lit("[{}]"), 0)
+
+    def step(depths: Column, brace: Column) -> Column:
+        """Keep the current depth and the greatest so far."""
+        current = F.get(depths, 0) + F.when(brace == "{", 1).otherwise(-1)
+        return F.array(current, F.greatest(current, F.get(depths, 1)))
+
+    return F.sequence(F.lit(1), F.get(F.aggregate(braces, F.lit([0, 1]), step), 1))
+
+
 def with_member(value: Column | str, key: str, member: Column) -> Column:
     """The object ``value`` as a map, with ``key`` set to the variant ``member``."""
     others = F.map_filter(members(value), lambda name, _: name != key)

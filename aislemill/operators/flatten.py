@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislemill.functions.json_values import is_object, json_kind
+from aislemill.functions.json_values import is_object, json_kind, nesting_levels
 from aislemill.functions.prices import nan_to_null
 from aislemill.operators.evaluation import with_evaluated
 
@@ -49,8 +49,8 @@ def json_leaves(
     opened = rows.selectExpr(*carried, f"explode_outer({record}) AS (path, value)")
     for _ in range(_COMPILED_LEVELS):
         opened = descend(opened, f"explode_outer({_members('value')})")
-    remainder = F.when(is_object("value"), _deep_members(separator))
-    opened = descend(opened.withColumn("_deep", remainder), "inline_outer(_deep)")
+    opened = opened.withColumn("_levels", F.when(is_object("value"), nesting_levels("value")))
+    opened = descend(opened.withColumn("_deep", _deep_members(separator)), "inline_outer(_deep)")
     leaves = with_evaluated(opened, kind=json_kind("value"))
     return leaves.where(f"kind NOT IN ('object', 'null') OR ({mark_records} AND path IS NULL)")
 
@@ -60,15 +60,15 @@ def _members(value: str) -> str:
 
 
 def _deep_members(separator: str) -> Column:
-    """The paths and non-object values inside ``value``, opening one level per brace in its text."""
+    """The paths and non-object values inside ``value``, opened once for each of its ``_levels``."""
     opened = f"""coalesce(
         transform(map_entries({_members("parent.member")}), child -> named_struct(
             'path', concat_ws('{separator}', parent.path, child.key), 'member', child.value)),
         array(parent))"""
     return F.expr(f"""aggregate(
-        split(to_json(value), '[{{]'),
+        _levels,
         array(named_struct('path', cast(NULL AS STRING), 'member', value)),
-        (entries, brace) -> flatten(transform(entries, parent -> {opened})))""")
+        (entries, level) -> flatten(transform(entries, parent -> {opened})))""")
 
 
 def flatten_structs(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemill.feeds import Feed, across_feeds
-from aislemill.functions.json_values import as_text, elements
+from aislemill.functions.json_values import as_text, elements, nesting_levels
 from aislemill.operators.changes import successive_changes
 from aislemill.operators.evaluation import spread
 from aislemill.sinks.namespace import Namespace
@@ -84,15 +84,12 @@ def _unfold(lists: DataFrame, feed: Feed) -> DataFrame:
         )
 
     def descend(levels: Column, _: Column) -> Column:
-        deepest = F.element_at(levels, -1)
-        below = F.flatten(F.array_compact(F.transform(deepest, children)))
-        return F.when(F.size(deepest) > 0, F.concat(levels, F.array(below))).otherwise(levels)
+        below = F.flatten(F.array_compact(F.transform(F.element_at(levels, -1), children)))
+        return F.concat(levels, F.array(below))
 
     tops = parse_lists(lists, feed).select("crawl_id", F.posexplode("nodes").alias("index", "node"))
     top = entry(F.col("node"), F.col("index").cast("string"), F.lit(1), F.lit(""))
-    # A subtree has at most as many levels as its text has opening brackets.
-    brackets = F.split(F.to_json("node"), r"\[")
-    entries = F.flatten(F.aggregate(brackets, F.array(F.array(top)), descend))
+    entries = F.flatten(F.aggregate(nesting_levels("node"), F.array(F.array(top)), descend))
     return tops.select("crawl_id", F.inline(entries)).drop("children")
 
 
