@@ -120,7 +120,7 @@ class OrderedGroups:
         return replace(self, frame=frame)
 
     def _carried(self, folds: Mapping[str, tuple[Fold, bool]]) -> DataFrame:
-        """What each slice inherits from the others: at most one row per slice plus one per hot key."""
+        """What groups inherit across the edges of slices, which makes at most two rows per slice."""
         summaries = [fold.summary(self.order, ahead).alias(n) for n, (fold, ahead) in folds.items()]
         inherited = {
             name: replace(fold, value=name).over(self.keys, [_SLICE], ahead)

@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.ui.showConsoleProgress": "false",
