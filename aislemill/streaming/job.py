@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -21,12 +22,13 @@ from aislemill.storage import Location, new_folder
 DELIVERIES = 3
 
 # Keyed state lives on the executors' disks, and only its changes are checkpointed.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 class StreamingJob(ABC):
@@ -61,6 +63,7 @@ class StreamingJob(ABC):
         """The job's answer for everything that has arrived."""
 
     def table(self, name: str, schema: str, locality: str) -> MergeTable:
+        """One of the tables in the job's folder."""
         return MergeTable(self.spark, f"{self.folder}/{name}", schema, locality)
 
     def start(self, landing: str, **trigger: Any) -> StreamingQuery:
@@ -77,8 +80,7 @@ class StreamingJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**(trigger or {"availableNow": True}))
         )
-        state_parts = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
-        with _settings(self.spark, _STATE_SETTINGS | state_parts):
+        with _state_settings(self.spark):
             return writer.start()
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
@@ -138,13 +140,22 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the moment, those settings that the session doesn't make itself."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Set up the state store just while a stream starts and takes its copy of the settings."""
+    settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+    settings["spark.sql.shuffle.partitions"] = str(parallelism(spark))
+    with _STARTING:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            _configure(spark, settings)
+            yield
+        finally:
+            _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
             spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

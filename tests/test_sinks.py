@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from aislemill.sinks.database import embedded_database
+from aislemill.sinks.database import Database, embedded_database
 from aislemill.sinks.json_folders import read_json_lines, write_json_folders
 from aislemill.sinks.merge_table import MergeTable
 from aislemill.sinks.namespace import Namespace
@@ -144,6 +144,18 @@ def test_the_database_gets_every_row_once(spark, rows, batch_size):
     assert tuples(database.read(spark, "raw_Café", "id")) == [(number,) for number in range(rows)]
 
 
+def test_a_task_that_committed_twice_is_repaired(spark, monkeypatch):
+    write, repeats = Database._write, iter([2, 0])
+
+    def write_with_repeats(database, table, rows):
+        write(database, table, rows.union(rows.limit(next(repeats))))
+
+    monkeypatch.setattr(Database, "_write", write_with_repeats)
+    database = embedded_database(spark, uuid.uuid4().hex)
+    assert database.load("items", spark.range(3)) == 3
+    assert tuples(database.read(spark, "items", "id")) == [(0,), (1,), (2,)]
+
+
 def test_the_database_gets_flat_whole_values(spark):
     text = "é🌶\n" * 20_000
     rows = spark.createDataFrame(
