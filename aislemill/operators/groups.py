@@ -19,7 +19,7 @@ MAX_HOT_GROUPS = 10_000
 # A group is hot if it would fill more than this share of an average task.
 HOT_TASK_SHARE = 0.5
 
-# The most that is ever broadcast, measured as JSON text.
+# A table is broadcast whole up to this size, measured as JSON text.
 BROADCAST_BYTES = 32 * 2**20
 
 

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from aislemill.functions.prices import nan_to_null
 from aislemill.operators.latest import latest
-from aislemill.session import run_concurrently
+from aislemill.session import collect_metadata, run_concurrently
 from aislemill.sinks.merge_table import MergeTable
 from aislemill.sinks.namespace import Namespace
 from aislemill.sources.listings import RECENCY, SHELF_KEY
 from aislemill.sources.tables import read_table
-from aislemill.storage import Location, new_folder
+from aislemill.storage import stage
+
+MAX_MONTHS = 1200
 
 _SCHEMA = """
     store_id BIGINT, stockcode BIGINT, record_id BIGINT, run_at TIMESTAMP_NTZ,
@@ -60,11 +62,8 @@ def merge_current_catalog(spark: SparkSession, data_dir: str, target: str | None
     catalog = CurrentCatalog(Namespace.for_job(spark, "catalog", target))
     records = read_table(spark, data_dir, "bundled_products")
     # Sorting the records into months first lets every delivery read only its own.
-    folder = new_folder(spark, "months")
-    dated = records.withColumn("month", F.expr("100 * year(loaded_at) + month(loaded_at)"))
-    dated.write.partitionBy("month").parquet(folder)
-    names = Location(spark, folder).children()
-    months = sorted(int(name.removeprefix("month=")) for name in names if name.startswith("month="))
-    for month in months + months[:1]:
-        catalog.upsert(spark.read.schema(records.schema).parquet(f"{folder}/month={month}"))
+    dated = stage(records.withColumn("month", F.expr("100 * year(loaded_at) + month(loaded_at)")), "month")
+    months = sorted(collect_metadata(dated.select("month").distinct(), MAX_MONTHS, "months"))
+    for (month,) in months + months[:1]:
+        catalog.upsert(dated.where(F.col("month") == month).drop("month"))
     return catalog.read()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,7 +20,7 @@ from aislemill.sources.fetch import Transport, fetch
 from aislemill.sources.responses import CATEGORY_KEY, REQUEST_KEY, summarize_pages
 from aislemill.sources.tables import read_table, table_path
 from aislemill.sources.templates import scan_templates
-from aislemill.storage import Location, materialize
+from aislemill.storage import Location, materialize, stage
 
 
 @dataclass(frozen=True)
@@ -93,12 +93,20 @@ class Crawler:
         """Send the requests whose key is not among the ``answered``, and store them in portions."""
         key, columns = answered.columns, self.captured(table).columns
         pending = materialize(requests.join(answered.distinct(), key, "left_anti"))
-        portions = math.ceil(pending.count() / self.commit_every)
-        for portion in range(portions):
-            chosen = pending.where(F.pmod(F.xxhash64(*key), F.lit(portions)) == portion)
-            answers = complete(fetch(chosen, self.transport, self.connections))
-            writer = answers.select(*columns).write.mode("append")
-            writer.parquet(table_path(self.folder, table))
+        for portion in _portions(pending, key, self.commit_every):
+            answers = complete(fetch(portion, self.transport, self.connections))
+            answers.select(*columns).write.mode("append").parquet(table_path(self.folder, table))
+
+
+def _portions(requests: DataFrame, key: list[str], size: int) -> Iterator[DataFrame]:
+    """The requests in ranges of about ``size``, each readable without scanning the others."""
+    count = math.ceil(requests.count() / size)
+    if count == 1:
+        yield requests
+    elif count:
+        ranged = requests.repartitionByRange(count, *key).withColumn("portion", F.spark_partition_id())
+        staged = stage(ranged, "portion")
+        yield from (staged.where(F.col("portion") == number).drop("portion") for number in range(count))
 
 
 def _list_requests(crawls: DataFrame, feed: Feed) -> DataFrame:

@@ -28,7 +28,6 @@ from aislemill.sources.responses import (
     is_malformed,
     summarize_pages,
     unusable_body,
-    with_document,
 )
 from aislemill.sources.tables import read_table
 from aislemill.sources.templates import scan_templates
@@ -57,13 +56,16 @@ def write_dump(templates: DataFrame, responses: DataFrame, output: Namespace) ->
     cancelled = pages.where(is_malformed()).select(*CATEGORY_KEY).distinct()
     good = pages.where("verdict = 'ok'")
     dumped = join_per_group(good, cancelled, CATEGORY_KEY, "left_anti")
-    bundles = scan_bundles(with_document(dumped)).select(*BUNDLE_KEY, "bundle")
+    bundles = scan_bundles(dumped).select(*BUNDLE_KEY, "bundle")
     problems = pages.unionByName(counts.select(*pages.columns)).where("verdict != 'ok'")
     problems = problems.withColumn("cancels_dump", is_malformed() | (F.col("page") == COUNT_PAGE))
     folder = f"{output.location}/bundles"
     run_concurrently(
         output.spark,
-        [lambda: write_json_folders(bundles, folder), lambda: output.report("dump_problems", problems)],
+        [
+            lambda: write_json_folders(bundles, folder, embedded="bundle"),
+            lambda: output.report("dump_problems", problems),
+        ],
     )
     return folder
 

@@ -35,7 +35,7 @@ def split_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_bundles_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bundle on the usable bundled pages, unflattened, as JSON."""
     bundles = scan_bundles(_usable_pages(spark, data_dir, BUNDLED))
-    return bundles.select(*REQUEST_KEY, "bundle_pos", F.to_json("bundle").alias("bundle"))
+    return bundles.select(*REQUEST_KEY, "bundle_pos", "bundle")
 
 
 def filter_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,20 @@ from aislemill.session import no_rows
 from aislemill.storage import Location
 
 
-def write_json_folders(rows: DataFrame, path: str) -> None:
+def write_json_folders(rows: DataFrame, path: str, embedded: str | None = None) -> None:
     """Write each row as a JSON object, null fields included, under ``slug=<its slug>``.
 
     The folders that get rows are replaced and all others are left alone. Slugs are URL-encoded, so
     that any file system accepts them. Nothing is shuffled: every task writes its share of each folder.
+
+    Args:
+        embedded: A column of compact JSON texts, which go into the last field as they are.
     """
-    fields = F.struct(*[name for name in rows.columns if name != "slug"])
-    lines = rows.select(F.url_encode("slug").alias("slug"), json_with_nulls(fields).alias("value"))
+    line = json_with_nulls(F.struct(*[name for name in rows.columns if name not in ("slug", embedded)]))
+    if embedded:
+        unclosed = F.regexp_replace(line, r"\}\z", "")
+        line = F.concat(unclosed, F.lit(f',"{embedded}":'), F.coalesce(embedded, F.lit("null")), F.lit("}"))
+    lines = rows.select(F.url_encode("slug").alias("slug"), line.alias("value"))
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("slug").text(path)
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislemill.session import no_rows, parallelism
 from aislemill.sinks.commits import CommitNote
+from aislemill.storage import Location
 
 
 class MergeTable:
@@ -94,12 +95,12 @@ class MergeTable:
         second = ", ".join(str(bucket) for bucket, slot in free.items() if slot)
         slot = F.expr(f"if(bucket IN ({second}), 1, 0)" if second else "0")
         routed = rows.withColumn("bucket", self._bucket()).withColumn("slot", slot)
-        filled = Observation()
-        routed = routed.hint("rebalance", "bucket")
-        writer = routed.observe(filled, F.collect_set("bucket").alias("buckets")).write
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("bucket", "slot").parquet(self.path)
-        return list(filled.get["buckets"])
+        folders = {bucket: Location(self.spark, self._folder(bucket, free[bucket])) for bucket in free}
+        older_files = {bucket: folder.children() for bucket, folder in folders.items()}
+        writer = routed.hint("rebalance", "bucket").write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "slot").parquet(self.path)
+        # A folder that got no rows was left alone, and every write names its files anew.
+        return [bucket for bucket, folder in folders.items() if folder.children() != older_files[bucket]]
 
     def _bucket(self) -> Column:
         return F.expr(f"pmod(xxhash64({self._locality}), {self.buckets})")

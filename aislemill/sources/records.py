@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislemill.feeds import BUNDLED, RESULTS, Feed
-from aislemill.functions.json_values import as_text, elements
-from aislemill.sources.responses import document_path, is_product, record_lists
+from aislemill.feeds import RESULTS, Feed
+from aislemill.functions.json_values import as_text
+from aislemill.sources.responses import is_product, record_lists
 
 # The record type for flattening: its top-level keys, each with its JSON value.
 OPEN_RECORD = "map<string, variant>"
@@ -46,8 +46,8 @@ def scan_records(pages: DataFrame, feed: Feed, record_type: str = "variant") ->
 
 
 def scan_bundles(pages: DataFrame) -> DataFrame:
-    """One row per unflattened ``bundle`` of parsed bundled pages, with its ``bundle_pos``."""
-    bundles = F.posexplode(elements("document", document_path(BUNDLED.items_path)))
+    """One row per ``bundle`` of usable bundled pages, as compact JSON, with its ``bundle_pos``."""
+    bundles = F.posexplode(F.from_json("body", "Bundles ARRAY<STRING>")["Bundles"])
     return pages.select(*_page_columns(pages), bundles.alias("bundle_pos", "bundle"))
 
 
