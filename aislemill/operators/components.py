@@ -2,73 +2,73 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislemill.operators.groups import Groups
-from aislemill.storage import materialize, stage
+from aislemill.storage import stage
 
-# A contracted graph of at most this many edges, 8 MB of integers, is finished by one task.
-SMALL_GRAPH_EDGES = 500_000
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every ``node`` of an undirected graph with the smallest node of its ``component``.
 
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """Label every ``node`` of an undirected graph with a ``component`` that only its own shares.
-
-    Each step merges every node into the neighbour with the lowest hash. That shrinks any graph,
-    a long chain too, by a constant factor, so the number of steps is logarithmic.
+    Each step merges every node into its lowest neighbour, until no edge is left. Nodes are
+    ranked by their number while that halves the edges, which ends stars and cliques at once.
+    Otherwise they are ranked by a new hash each step. That shrinks any graph, a long chain too,
+    by a constant factor, so the number of steps is logarithmic.
 
     Args:
         edges: The integer columns ``a`` and ``b``. They are read several times.
-        small_graph_edges: The counted size at which further steps cost more than they save.
     """
-    return _contract(edges, small_graph_edges, step=0)
-
-
-def _contract(edges: DataFrame, small_graph_edges: int, step: int) -> DataFrame:
-    winner = f"if(xxhash64(a, {step}) < xxhash64(b, {step}), a, b) AS winner"
-    ends = edges.selectExpr("explode(array(a, b)) AS node", winner)
-    hubs = Groups.measure(ends, ["node"])
+    steps: list[_Step] = []
+    size, halved, hashed = edges.count(), True, False
+    while size or not steps:
+        hashed |= not halved
+        rank = F.col("component") if halved else F.xxhash64("component", F.lit(len(steps)))
+        steps.append(_Step.merging(edges, rank))
+        edges = steps[-1].contract(edges)
+        remaining = edges.count()
+        size, halved = remaining, 2 * remaining <= size
+
+    labels = steps.pop().merged
+    for step in reversed(steps):
+        labels = stage(step.relabel(step.merged, "component", labels))
+    return _named_by_smallest(labels) if hashed else labels
+
+
+@dataclass(frozen=True)
+class _Step:
+    """The ``component`` that each ``node`` was merged into, and the nodes with very many edges.
+
+    Results are written as tables, which have a true size. A checkpoint would inherit an
+    estimate that squares with each step.
+    """
 
-    def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-        joined = replace(hubs, keys=(column,)).join(rows, labels.toDF(column, "label"), "left")
+    merged: DataFrame
+    hubs: Groups
+
+    @classmethod
+    def merging(cls, edges: DataFrame, rank: Column) -> _Step:
+        ends = edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
+        choices = ends.selectExpr("node", "explode(array(a, b)) AS component")
+        lowest = choices.groupBy("node").agg(F.min_by("component", rank).alias("component"))
+        step = cls(stage(lowest), Groups.measure(ends, ["node"]))
+        # Following the choice of the chosen neighbour as well halves the number of steps.
+        return replace(step, merged=stage(step.relabel(step.merged, "component", step.merged)))
+
+    def contract(self, edges: DataFrame) -> DataFrame:
+        """The distinct edges that still join two components."""
+        between = self.relabel(self.relabel(edges, "a", self.merged), "b", self.merged).where("a != b")
+        return stage(between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+
+    def relabel(self, rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+        joined = replace(self.hubs, keys=(column,)).join(rows, labels.toDF(column, "label"), "left")
         return joined.withColumn(column, F.coalesce("label", column)).select(*rows.columns)
 
-    component = F.expr(f"min_by(winner, xxhash64(winner, {step})) AS component")
-    merged = materialize(ends.groupBy("node").agg(component))
-    # A written table has a true size. A checkpoint would inherit an estimate that squares each step.
-    remaining = stage(
-        relabel(relabel(edges, "a", merged), "b", merged)
-        .where("a != b")
-        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        .distinct()
-    )
-    size = remaining.count()
-    if size == 0:
-        return merged
-    if size <= small_graph_edges:
-        coarser = _finish_in_one_task(remaining)
-    else:
-        coarser = _contract(remaining, small_graph_edges, step + 1)
-    return materialize(relabel(merged, "component", coarser))
-
-
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        nodes, ends = np.unique([table["a"].to_numpy(), table["b"].to_numpy()], return_inverse=True)
-        left, right = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            pair = root[left], root[right]
-            np.minimum.at(root, np.maximum(*pair), np.minimum(*pair))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node BIGINT, component BIGINT")
+
+def _named_by_smallest(labels: DataFrame) -> DataFrame:
+    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+    named = Groups.measure(labels, ["component"]).join(labels, smallest)
+    return stage(named.selectExpr("node", "smallest AS component"))
