@@ -71,6 +71,10 @@ def widen(flags: np.ndarray, width: int) -> np.ndarray:
     return covered
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of strings or binary values without nulls. Nothing is copied."""
     wide = texts.cast(pa.large_binary())

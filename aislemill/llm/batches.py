@@ -5,10 +5,10 @@ from __future__ import annotations
 import io
 import math
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise, starmap
 from pathlib import Path
-from typing import Any, Iterator
+from typing import Any
 from weakref import WeakSet
 
 import numpy as np

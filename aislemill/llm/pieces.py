@@ -1,19 +1,12 @@
-"""SentencePiece encoding and decoding by a single Viterbi pass over an Aho-Corasick automaton.
+"""SentencePiece encoding and decoding of documents, for unigram and BPE models.
 
-After each character, the automaton's output links list the pieces that end there, and each one
-relaxes the best score of that position. In a unigram model a piece adds its log-probability.
-The scores of a BPE model are only merge ranks, so there a piece adds 0 if the merges would leave
-it and the piece before it as they are, and minus infinity if not. Exactly one path is then finite,
-and it is the one that merging the whole text gives (Berglund and van der Merwe, 2023).
+Texts are cut between characters that no piece joins. Each distinct segment of a batch goes through
+the Viterbi search of :mod:`piece_lattice` once, and its ids are copied to wherever it occurs.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from array import array
-from collections import deque
-from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -22,24 +15,22 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from aislemill.llm import arrays
 from aislemill.llm.batches import Columns, fields_of, from_text, ship_library
+from aislemill.llm.piece_lattice import PieceLattice
 
 SPACE_MARK = "▁"
 
-# How far below the rarest piece a unigram model scores a character that it doesn't know.
-UNKNOWN_PENALTY = 10.0
-
-# Each worker remembers so many words and pairs of pieces, about 100 MB in all.
-CACHED_WORDS, CACHED_WORD_LENGTH, CACHED_PAIRS = 2**18, 40, 2**17
+# Larger batches than usual, because their segments repeat more.
+ENCODING_BATCH_BYTES = 4 * 2**20
 
 _Kind = ModelProto.SentencePiece
-_WORDS, _WHOLE_TEXT = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+"), re.compile("(?s).+")
+_PAIR_SLOTS = 2**20
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -76,8 +67,8 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
         same = pc.equal(pa.array(codec.decode(ids), texts.type), texts)
         return {"token_ids": ids, "n_tokens": pc.list_value_length(ids), "round_trip": same}
 
-    encoded = from_text("text", encode, "token_ids ARRAY<INT>, n_tokens BIGINT, round_trip BOOLEAN")
-    return docs.select("doc_id", fields_of(encoded))
+    schema = "token_ids ARRAY<INT>, n_tokens BIGINT, round_trip BOOLEAN"
+    return docs.select("doc_id", fields_of(from_text("text", encode, schema, ENCODING_BATCH_BYTES)))
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -94,75 +85,35 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.select("doc_id", F.arrow_udf(decode, "string")("token_ids").alias("text"))
 
 
-class PieceAutomaton:
-    """An Aho-Corasick automaton. State 0 is the root.
-
-    ``piece[s]`` is the piece that state ``s`` spells, if any. ``output[s]`` is the state of the
-    longest piece that is a proper suffix of it, or 0.
-    """
-
-    def __init__(self, pieces: Iterable[str]):
-        self.moves: list[dict[str, int]] = [{}]
-        self.piece: list[str] = [""]
-        for piece in pieces:
-            self._insert(piece)
-        self.failure, self.output = [0] * len(self.moves), [0] * len(self.moves)
-        waiting = deque(self.moves[0].values())
-        while waiting:
-            parent = waiting.popleft()
-            for character, state in self.moves[parent].items():
-                suffix = self.failure[state] = self.step(self.failure[parent], character)
-                self.output[state] = suffix if self.piece[suffix] else self.output[suffix]
-                waiting.append(state)
-
-    def step(self, state: int, character: str) -> int:
-        while state and character not in self.moves[state]:
-            state = self.failure[state]
-        return self.moves[state].get(character, 0)
-
-    def _insert(self, piece: str) -> None:
-        state = 0
-        for character in piece:
-            state = self.moves[state].setdefault(character, len(self.moves))
-            if state == len(self.moves):
-                self.moves.append({})
-                self.piece.append("")
-        self.piece[state] = piece
-
-
 class PieceCodec:
     """Encodes and decodes inside a task. The ``sentencepiece`` package only normalises the text."""
 
     def __init__(self, content: bytes):
         model = ModelProto.FromString(content)
+        scores = {piece.piece: piece.score for piece in model.pieces if piece.type == _Kind.NORMAL}
         self._normalise = SentencePieceProcessor(model_proto=content).normalize
-        self._strips_first_space = model.normalizer_spec.add_dummy_prefix
-        self._merges = model.trainer_spec.model_type == TrainerSpec.BPE
-        self._scores = {piece.piece: piece.score for piece in model.pieces if piece.type == _Kind.NORMAL}
-        self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
-        self._automaton = PieceAutomaton(self._scores)
+        self._lattice = PieceLattice(scores, model.trainer_spec.model_type == TrainerSpec.BPE)
+        pairs = arrays.code_points("".join(left + right for piece in scores for left, right in pairwise(piece)))
+        self._joined = np.zeros(_PAIR_SLOTS, bool)
+        self._joined[_pair_slots(pairs)[::2]] = True
 
         ids = {piece.piece: number for number, piece in enumerate(model.pieces)}
-        self._ids = {piece: ids[piece] for piece in self._scores}
+        self._ids = {piece: ids[piece] for piece in scores}
         self._unknown_id = next(ids[piece.piece] for piece in model.pieces if piece.type == _Kind.UNKNOWN)
         self._byte_ids = [ids[f"<0x{byte:02X}>"] for byte in range(256) if model.trainer_spec.byte_fallback]
         self._surfaces = pa.array([_surface(piece, model) for piece in model.pieces], pa.large_binary())
-        self._opens_word = [piece.piece.startswith(SPACE_MARK) for piece in model.pieces]
-
-        # If no piece reaches from one word into the next, each word has its own best path.
-        word_by_word = all(_WORDS.fullmatch(piece) for piece in self._scores)
-        self._segments = (_WORDS if word_by_word else _WHOLE_TEXT).findall
-        self._cached_ids = lru_cache(CACHED_WORDS)(self._packed_ids)
-        self._gain = lru_cache(CACHED_PAIRS)(self._merge_gain) if self._merges else self._unigram_gain
+        adds_space = model.normalizer_spec.add_dummy_prefix
+        self._has_added_space = [adds_space and piece.piece.startswith(SPACE_MARK) for piece in model.pieces]
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        cached, uncached = self._cached_ids, self._packed_ids
-        packed = [
-            b"".join([cached(word) if len(word) <= CACHED_WORD_LENGTH else uncached(word) for word in words])
-            for words in map(self._segments, map(self._normalise, texts))
-        ]
-        ids = np.frombuffer(b"".join(packed), np.intc)
-        return arrays.list_array(ids, arrays.offsets_of([len(text) // ids.itemsize for text in packed]))
+        segments, text_offsets = self._segments([self._normalise(text) for text in texts])
+        data, offsets = arrays.text_bytes(segments.dictionary)
+        symbols, offsets = self._lattice.best_paths(data.view(np.uint32), offsets // 4)
+        symbols = pc.dictionary_encode(symbols)
+        by_symbol = pa.array(map(self._ids_of, symbols.dictionary.to_pylist()), pa.list_(pa.int32()))
+        by_segment = _concatenated(by_symbol.take(symbols.indices), offsets)
+        by_text = _concatenated(by_segment.take(segments.indices), text_offsets)
+        return by_text if self._byte_ids else self._with_unknown_runs_merged(by_text)
 
     def decode(self, token_ids: pa.ListArray) -> list[str]:
         ids = token_ids.flatten().fill_null(-1).to_numpy()
@@ -170,64 +121,39 @@ class PieceCodec:
         data, starts = arrays.text_bytes(self._surfaces.take(ids))
         bounds = starts[arrays.offsets_of(pc.list_value_length(token_ids).fill_null(0).to_numpy())]
         first_visible = np.searchsorted(starts, bounds, "right") - 1
-        texts = []
-        for (start, end), first in zip(pairwise(bounds.tolist()), first_visible):
-            dummy_space = self._strips_first_space and start < end and self._opens_word[ids[first]]
-            texts.append(_as_text(data[start + dummy_space : end].tobytes()))
-        return texts
-
-    def best_path(self, text: str) -> list[str]:
-        """The pieces of a normalised text. A character that is no piece stands for itself."""
-        step, spelled, output = self._automaton.step, self._automaton.piece, self._automaton.output
-        gain, only_one_fits = self._gain, self._merges
-        best, last, state = [0.0], [""], 0
-        for character in text:
-            state = step(state, character)
-            link = state if spelled[state] else output[state]
-            top, winner = -math.inf, character
-            while True:
-                piece = spelled[link] or character
-                score = best[-len(piece)] + gain(last[-len(piece)], piece)
-                if score > top:
-                    top, winner = score, piece
-                    if only_one_fits:
-                        break
-                if len(piece) == 1:
-                    break
-                link = output[link]
-            best.append(top)
-            last.append(winner)
-
-        path, end = [], len(text)
-        while end:
-            path.append(last[end])
-            end -= len(last[end])
-        return path[::-1]
-
-    def _packed_ids(self, text: str) -> bytes:
-        ids = array("i")
-        for piece in self.best_path(text):
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            elif self._byte_ids:
-                ids.extend(self._byte_ids[byte] for byte in piece.encode())
-            elif not ids or ids[-1] != self._unknown_id:
-                ids.append(self._unknown_id)
-        return ids.tobytes()
-
-    def _unigram_gain(self, _: str, piece: str) -> float:
-        return self._scores.get(piece, self._unknown_score)
-
-    def _merge_gain(self, before: str, piece: str) -> float:
-        """0 if merging the characters of both pieces, best pair first, ends with just these pieces."""
-        parts = list(before + piece)
-        while len(parts) > 1:
-            scores = [self._scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
-            if (top := max(scores)) == -math.inf:
-                break
-            at = scores.index(top)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return 0.0 if parts == ([before, piece] if before else [piece]) else -math.inf
+        return [
+            _as_text(data[start + self._has_added_space[ids[first]] : end].tobytes()) if start < end else ""
+            for (start, end), first in zip(pairwise(bounds.tolist()), first_visible)
+        ]
+
+    def _segments(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The segments as UTF-32, and each text's offsets among them. A false join only saves less."""
+        letters, bounds = arrays.code_points("".join(texts)), arrays.offsets_of([len(text) for text in texts])
+        is_cut = np.ones(len(letters) + 1, bool)
+        is_cut[1:-1] = ~self._joined[_pair_slots(letters)]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return arrays.binary_array(letters, 4 * cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
+    def _ids_of(self, symbol: int) -> list[int]:
+        piece = self._lattice.spelling(symbol)
+        if piece in self._ids:
+            return [self._ids[piece]]
+        return [self._byte_ids[byte] for byte in piece.encode()] if self._byte_ids else [self._unknown_id]
+
+    def _with_unknown_runs_merged(self, token_ids: pa.ListArray) -> pa.ListArray:
+        ids, offsets = token_ids.values.to_numpy(), token_ids.offsets.to_numpy()
+        stays = (ids != self._unknown_id) | arrays.run_starts(ids) | arrays.run_starts(arrays.owners(offsets))
+        return arrays.list_array(ids[stays], arrays.offsets_of(arrays.count_true(stays, offsets)))
+
+
+def _pair_slots(letters: np.ndarray) -> np.ndarray:
+    return (letters[:-1] * np.uint32(1021) + letters[1:]) & np.uint32(_PAIR_SLOTS - 1)
+
+
+def _concatenated(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
+    """Join the lists from each offset to the next into one."""
+    return arrays.list_array(lists.values, lists.offsets.to_numpy()[offsets])
 
 
 @lru_cache(maxsize=1)

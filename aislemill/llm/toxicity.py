@@ -105,7 +105,7 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, _ = arrays.text_bytes(padded)
     plain = data.tobytes().translate(_PUNCTUATION_TO_SPACE).decode()
     offsets = arrays.offsets_of(pc.utf8_length(padded).to_numpy())
-    return np.frombuffer(plain.encode("utf-32-le"), "<u4"), offsets
+    return arrays.code_points(plain), offsets
 
 
 def _ngram_buckets(letters: np.ndarray) -> Iterator[np.ndarray]:
