@@ -1,243 +1,37 @@
-"""Every job and report in one place. Each takes a session and the folder of the input tables."""
+"""Every job and report by name, also as attributes: ``jobs.ingest_bundled(spark, data_dir)``.
 
-from aislemill.plans.catalog.current import merge_current_catalog
-from aislemill.plans.catalog.identity import match_by_name, product_identity
-from aislemill.plans.catalog.products import merge_canonical_products, unified_catalog
-from aislemill.plans.catalog.ranges import (
-    approx_range_counts,
-    brand_share,
-    category_overlap,
-    similar_store_ranges,
-)
-from aislemill.plans.crawl.audit import (
-    crawl_completeness,
-    failure_bursts,
-    paging_duplicates,
-    skipped_categories,
-    validate_responses,
-)
-from aislemill.plans.crawl.categories import category_changes, category_tree, plan_categories
-from aislemill.plans.crawl.replay import replay_page_fetch
-from aislemill.plans.crawl.requests import (
-    limit_templates,
-    plan_bundled_requests,
-    plan_results_requests,
-    plan_template_requests,
-)
-from aislemill.plans.extract.dumps import dump_bundles, reload_bundle_dump
-from aislemill.plans.extract.products import (
-    canonical_catalog,
-    scan_products_bundled,
-    scan_products_results,
-)
-from aislemill.plans.extract.schemas import (
-    abbreviate_columns,
-    flatten_records,
-    infer_table_schemas,
-    schema_drift,
-    union_drifting_pages,
-)
-from aislemill.plans.learning.categories import predict_category
-from aislemill.plans.learning.matches import learn_product_match
-from aislemill.plans.learning.promotions import predict_promotion
-from aislemill.plans.learning.zones import cluster_price_zones
-from aislemill.plans.load.feed_jobs import (
-    ingest_all_feeds,
-    ingest_bundled,
-    ingest_results,
-    ingest_resume_after_stop,
-)
-from aislemill.plans.load.snapshots import (
-    load_category_tables,
-    load_database_batched,
-    overwrite_flat_table,
-)
-from aislemill.plans.pricing.comparisons import (
-    compare_by_barcode,
-    rival_price_asof,
-    store_price_spread,
-)
-from aislemill.plans.pricing.history import (
-    pack_shrinkage,
-    price_history,
-    price_index,
-    snapshot_diff,
-    weekly_price_panel,
-)
-from aislemill.plans.pricing.offers import discount_rollup, promotion_spells, was_price_check
-from aislemill.plans.pricing.value import approx_price_quantiles, best_value_products, unit_prices
-from aislemill.plans.quality.records import (
-    barcode_audit,
-    column_profile,
-    price_outliers,
-    stale_tables,
-)
-from aislemill.plans.runs.outcomes import (
-    config_changes,
-    overlapping_runs,
-    run_outcomes,
-    run_reliability,
-)
-from aislemill.plans.runs.texts import (
-    category_extract_times,
-    load_reconciliation,
-    run_error_causes,
-    run_log_entries,
-)
-from aislemill.plans.runs.upkeep import append_run_log, redact_run_logs
-from aislemill.plans.steps.categories import (
-    category_name,
-    category_ordinal,
-    exclude_categories,
-    scan_categories_bundled,
-    scan_categories_results,
-    table_name,
-)
-from aislemill.plans.steps.records import (
-    attach_category,
-    canonical_product,
-    capitalize_words,
-    filter_product_rows,
-    nan_to_null,
-    product_id,
-    scan_bundles_raw,
-    skip_empty_categories,
-    split_by_status,
-    union_pages,
-)
-from aislemill.plans.steps.requests import (
-    expand_pages,
-    page_count,
-    page_url,
-    post_payload,
-    scan_request_templates,
-    set_page_number,
-    slug_from_url,
-)
-from aislemill.plans.steps.writes import (
-    ensure_namespace,
-    export_category_json,
-    load_counts,
-    next_run_id,
-    overwrite_jdbc_batched,
-    overwrite_table,
-    write_category_tables,
-)
-from aislemill.streaming.monitoring import (
-    stream_fetch_health,
-    stream_fetch_sessions,
-    stream_run_monitor,
-)
-from aislemill.streaming.pages import stream_category_ready, stream_ingest_bundled
-from aislemill.streaming.prices import stream_current_prices, stream_price_alerts
+A job is a public function of the plans or streams that needs just a session and the folder of the
+input tables. Writing one is all it takes to offer it here and on the command line.
+"""
 
-__all__ = [
-    "ingest_bundled",
-    "ingest_results",
-    "ingest_all_feeds",
-    "ingest_resume_after_stop",
-    "load_category_tables",
-    "load_database_batched",
-    "overwrite_flat_table",
-    "validate_responses",
-    "crawl_completeness",
-    "skipped_categories",
-    "paging_duplicates",
-    "failure_bursts",
-    "plan_categories",
-    "category_tree",
-    "category_changes",
-    "replay_page_fetch",
-    "plan_bundled_requests",
-    "plan_results_requests",
-    "plan_template_requests",
-    "limit_templates",
-    "dump_bundles",
-    "reload_bundle_dump",
-    "scan_products_bundled",
-    "scan_products_results",
-    "canonical_catalog",
-    "flatten_records",
-    "infer_table_schemas",
-    "abbreviate_columns",
-    "schema_drift",
-    "union_drifting_pages",
-    "run_outcomes",
-    "run_reliability",
-    "overlapping_runs",
-    "config_changes",
-    "run_log_entries",
-    "run_error_causes",
-    "category_extract_times",
-    "load_reconciliation",
-    "append_run_log",
-    "redact_run_logs",
-    "stale_tables",
-    "column_profile",
-    "barcode_audit",
-    "price_outliers",
-    "merge_current_catalog",
-    "product_identity",
-    "match_by_name",
-    "merge_canonical_products",
-    "unified_catalog",
-    "category_overlap",
-    "brand_share",
-    "approx_range_counts",
-    "similar_store_ranges",
-    "store_price_spread",
-    "compare_by_barcode",
-    "rival_price_asof",
-    "price_history",
-    "snapshot_diff",
-    "weekly_price_panel",
-    "price_index",
-    "pack_shrinkage",
-    "discount_rollup",
-    "promotion_spells",
-    "was_price_check",
-    "unit_prices",
-    "best_value_products",
-    "approx_price_quantiles",
-    "predict_category",
-    "learn_product_match",
-    "predict_promotion",
-    "cluster_price_zones",
-    "stream_fetch_health",
-    "stream_fetch_sessions",
-    "stream_run_monitor",
-    "stream_ingest_bundled",
-    "stream_category_ready",
-    "stream_current_prices",
-    "stream_price_alerts",
-    "scan_categories_bundled",
-    "scan_categories_results",
-    "exclude_categories",
-    "category_ordinal",
-    "category_name",
-    "table_name",
-    "split_by_status",
-    "scan_bundles_raw",
-    "filter_product_rows",
-    "attach_category",
-    "skip_empty_categories",
-    "union_pages",
-    "nan_to_null",
-    "canonical_product",
-    "product_id",
-    "capitalize_words",
-    "post_payload",
-    "page_url",
-    "page_count",
-    "expand_pages",
-    "scan_request_templates",
-    "slug_from_url",
-    "set_page_number",
-    "ensure_namespace",
-    "overwrite_table",
-    "overwrite_jdbc_batched",
-    "write_category_tables",
-    "export_category_json",
-    "load_counts",
-    "next_run_id",
-]
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame
+
+from aislemill import plans, streaming
+
+Job = Callable[..., DataFrame]
+
+
+def _find_jobs() -> Iterator[tuple[str, Job]]:
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+                parameters = inspect.signature(function).parameters.values()
+                required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+                if function.__module__ == module.name and required == ["spark", "data_dir"] and name[0] != "_":
+                    yield name, function
+
+
+JOBS = dict(sorted(_find_jobs()))
+
+
+def __getattr__(name: str) -> Job:
+    if name not in JOBS:
+        raise AttributeError(f"there is no job named {name!r}")
+    return JOBS[name]

@@ -54,4 +54,4 @@ def test_run_writes_a_result_and_keeps_an_earlier_one(spark, odd_tables, tmp_pat
 
 def test_list_names_every_job(capsys):
     run("list")
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == jobs.__all__
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(jobs.JOBS)
