@@ -10,6 +10,9 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Stands for the store of a crawl, in a feed's addresses and in request headers.
+STORE_PLACEHOLDER = "{store_id}"
+
 
 @dataclass(frozen=True)
 class Feed:

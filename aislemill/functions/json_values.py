@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aislemill.functions.json_parsing import whole_text
 from aislemill.functions.lookup import lookup
 
 # The JSON kind for the first two letters of each type that schema_of_variant reports.
@@ -15,14 +16,16 @@ _KINDS = {
     "DO": "number",
     "BO": "boolean",
     "AR": "array",
-    "OB": "object",
     "VO": "null",
 }
 
 
 def json_kind(value: Column | str) -> Column:
     """One of string, number, boolean, array, object and null; SQL null for an absent value."""
-    return lookup(F.substring(F.schema_of_variant(value), 1, 2), _KINDS)
+    # Spark would describe a whole container, at any depth, so those are told apart first.
+    has_element = F.isnotnull(F.try_variant_get(value, "$[0]", "variant"))
+    described = lookup(F.substring(F.schema_of_variant(value), 1, 2), _KINDS)
+    return F.when(is_object(value), "object").when(has_element, "array").otherwise(described)
 
 
 def is_object(value: Column | str, path: str = "$") -> Column:
@@ -60,9 +63,32 @@ def _only(value: Column | str, path: str, data_type: str) -> Column:
     return F.when(found == data_type.upper(), F.try_variant_get(value, path, data_type))
 
 
+def strictly(value: str, data_type: str) -> str:
+    """The SQL that reads a variant as a BIGINT, DOUBLE or BOOLEAN; null for a value of another kind."""
+    prefixes = [prefix for prefix, kind in _KINDS.items() if kind == "number"]
+    accepted = ", ".join(map(repr, prefixes if data_type == "DOUBLE" else [data_type[:2]]))
+    scalar = f"try_cast({value} AS {data_type})"
+    return f"if({scalar} IS NOT NULL AND left(schema_of_variant({value}), 2) IN ({accepted}), {scalar}, NULL)"
+
+
+def code_text(value: str) -> str:
+    """The SQL for a variant as text, in which a whole number is plain digits however it was sent.
+
+    Spark keeps a number that has an exponent as a double, and would print the exponent again.
+    """
+    is_whole = f"try_cast({value} AS DOUBLE) % 1 = 0 AND schema_of_variant({value}) = 'DOUBLE'"
+    digits = f"string(try_cast({value} AS DECIMAL(38, 0)))"
+    return f"coalesce(if({is_whole}, {digits}, NULL), try_cast({value} AS STRING))"
+
+
+def json_text(value: Column | str) -> Column:
+    """The compact JSON text of a variant, or of a map of variants, at any depth."""
+    return whole_text(F.to_json(value))
+
+
 def nesting_levels(value: Column | str) -> Column:
     """The numbers from 1 to the greatest depth of objects within a value, to loop over."""
-    unescaped = F.regexp_replace(F.to_json(value), r"\\.", "")
+    unescaped = F.regexp_replace(json_text(value), r"\\.", "")
     outside_texts = F.regexp_replace(unescaped, '"[^"]*"', "")
     braces = F.regexp_extract_all(outside_texts, F.lit("[{}]"), 0)
 

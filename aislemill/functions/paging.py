@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aislemill.functions.json_values import json_with_nulls, with_member
+from aislemill.functions.json_values import json_text, json_with_nulls, with_member
 
 # The page number under which the request for a category's total is stored.
 COUNT_PAGE = 0
@@ -41,7 +41,7 @@ def post_payload(
     return json_with_nulls(F.struct(*[value.alias(key) for key, value in body.items()]))
 
 
-def page_url(base_url: str, slug: Column, page: Column) -> Column:
+def page_url(base_url: Column | str, slug: Column, page: Column) -> Column:
     """The address of one page of a category. A count request names no page."""
     paging = F.when(page == COUNT_PAGE, "").otherwise(F.concat(F.lit("page="), page, F.lit("&")))
     return F.concat(F.lit(base_url), slug, F.lit(".json?"), paging, F.lit("slug="), slug)
@@ -49,4 +49,4 @@ def page_url(base_url: str, slug: Column, page: Column) -> Column:
 
 def set_page_number(template: Column | str, page: Column) -> Column:
     """The JSON text of a request object with its top-level pageNumber set or added."""
-    return F.to_json(with_member(template, "pageNumber", page.cast("variant")))
+    return json_text(with_member(template, "pageNumber", page.cast("variant")))

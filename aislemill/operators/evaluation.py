@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislemill.functions.json_parsing import parse_any_depth
+
 # The path of the parsed text within a sealed JSON value.
 SEALED_ROOT = "$[0]"
 
@@ -29,10 +31,11 @@ def with_sealed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     session is told to let the last one win.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    sealed = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
-    intact = f"try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64({text})"
-    checked = {name: F.expr(f"if({intact}, _sealed, NULL)")}
-    return with_evaluated(with_evaluated(rows, _sealed=sealed), **checked).drop("_sealed")
+    seal = f"xxhash64({text})"
+    rows = with_evaluated(rows, _text=F.expr(f"concat('[', {text}, ',', {seal}, ']')"))
+    rows = with_evaluated(rows, _sealed=F.expr(parse_any_depth("_text")))
+    checked = F.expr(f"if(try_variant_get(_sealed, '$[1]', 'bigint') = {seal}, _sealed, NULL)")
+    return with_evaluated(rows, **{name: checked}).drop("_text", "_sealed")
 
 
 def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:

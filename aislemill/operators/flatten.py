@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aislemill.functions.json_parsing import unfolded
 from aislemill.functions.json_values import is_object, json_kind, nesting_levels
 from aislemill.functions.prices import nan_to_null
 from aislemill.operators.evaluation import with_evaluated
@@ -63,7 +64,7 @@ def _deep_members(separator: str) -> Column:
     """The paths and non-object values inside ``value``, opened once for each of its ``_levels``."""
     opened = f"""coalesce(
         transform(map_entries({_members("parent.member")}), child -> named_struct(
-            'path', concat_ws('{separator}', parent.path, child.key), 'member', child.value)),
+            'path', concat_ws('{separator}', parent.path, child.key), 'member', {unfolded("child.value")})),
         array(parent))"""
     return F.expr(f"""aggregate(
         _levels,

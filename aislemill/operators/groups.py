@@ -89,6 +89,12 @@ class Groups:
         return rows.where(~hot).join(per_group, keys, how).unionByName(in_place)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Weigh computed rows, and tell whether they are few enough to be sent to every executor."""
+    (size,) = rows.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()
+    return size <= BROADCAST_BYTES
+
+
 def join_per_group(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -98,7 +104,6 @@ def join_per_group(
     its rows for hot groups are.
     """
     per_group = materialize(per_group)
-    (size,) = per_group.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()
-    if size <= BROADCAST_BYTES:
+    if fits_broadcast(per_group):
         return rows.join(F.broadcast(per_group), list(keys), how)
     return Groups.measure(rows, keys).join(rows, never_broadcast(per_group), how)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemill.feeds import Feed, across_feeds
-from aislemill.functions.json_values import as_text, elements, nesting_levels
+from aislemill.functions.json_parsing import unfolded
+from aislemill.functions.json_values import nesting_levels
 from aislemill.operators.changes import successive_changes
 from aislemill.operators.evaluation import spread
 from aislemill.sinks.namespace import Namespace
@@ -66,30 +67,20 @@ def category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def _unfold(lists: DataFrame, feed: Feed) -> DataFrame:
     """One row per node. Each top-level category is unfolded within its row, level by level."""
 
-    def entry(node: Column, position: Column, depth: Column, path_prefix: Column) -> Column:
-        slug = as_text(node, f"$.{feed.slug_key}")
-        return F.struct(
-            position.alias("position"),
-            depth.alias("depth"),
-            slug.alias("slug"),
-            F.concat_ws("", path_prefix, slug).alias("path"),
-            elements(node, f"$.{feed.children_key}").alias("children"),
-        )
-
-    def children(parent: Column) -> Column:
-        depth, prefix = parent.depth + 1, F.concat(parent.path, F.lit("/"))
-        return F.transform(
-            parent.children,
-            lambda node, index: entry(node, F.concat_ws(".", parent.position, index), depth, prefix),
-        )
-
-    def descend(levels: Column, _: Column) -> Column:
-        below = F.flatten(F.array_compact(F.transform(F.element_at(levels, -1), children)))
-        return F.concat(levels, F.array(below))
-
+    def entry(node: str, position: str, depth: str, path_prefix: str) -> str:
+        slug = f"try_variant_get({node}, '$.{feed.slug_key}', 'string')"
+        listed = unfolded(f"try_variant_get({node}, '$.{feed.children_key}')")
+        return f"""named_struct(
+            'position', {position}, 'depth', {depth}, 'slug', {slug}, 'path', concat_ws('', {path_prefix}, {slug}),
+            'children', transform(try_cast({listed} AS ARRAY<VARIANT>), below -> {unfolded("below")}))"""
+
+    child = entry("child", "concat_ws('.', parent.position, place)", "parent.depth + 1", "parent.path || '/'")
+    children = f"transform(element_at(levels, -1), parent -> transform(parent.children, (child, place) -> {child}))"
+    top = entry("node", "string(index)", "1", "''")
+    descend = f"(levels, level) -> levels || array(flatten(array_compact({children})))"
+    entries = F.expr(f"flatten(aggregate(_levels, array(array({top})), {descend}))")
     tops = parse_lists(lists, feed).select("crawl_id", F.posexplode("nodes").alias("index", "node"))
-    top = entry(F.col("node"), F.col("index").cast("string"), F.lit(1), F.lit(""))
-    entries = F.flatten(F.aggregate(nesting_levels("node"), F.array(F.array(top)), descend))
+    tops = tops.withColumn("_levels", nesting_levels("node"))
     return tops.select("crawl_id", F.inline(entries)).drop("children")
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislemill.feeds import BUNDLED, RESULTS, Feed
+from aislemill.feeds import BUNDLED, RESULTS, STORE_PLACEHOLDER, Feed
 from aislemill.functions.json_values import as_text, with_member
 from aislemill.functions.paging import COUNT_PAGE, page_url, post_payload, set_page_number
 from aislemill.operators.evaluation import never_broadcast, spread, with_evaluated
+from aislemill.operators.groups import Groups
+from aislemill.operators.ordered import OrderedGroups, adjacent
 from aislemill.operators.ranges import expand_range
 from aislemill.sinks.namespace import Namespace
 from aislemill.sources.categories import kept_categories
@@ -32,14 +34,42 @@ def expand_to_pages(categories: DataFrame, first: int = 1) -> DataFrame:
     return pages.withColumn("page", F.col("page").cast("int"))
 
 
+def needed_pages(categories: DataFrame, captured: DataFrame) -> DataFrame:
+    """The ``captured`` pages from 0 to each category's ``page_count``, and the gaps between them.
+
+    A gap is one row with the verdict missing, from ``page`` to ``last_page``. The work so follows
+    what arrived, whatever total a feed announces.
+
+    Args:
+        categories: One row per crawl and slug. They are read twice.
+        captured: One row per request with its ``verdict``. They are read several times.
+    """
+    groups = Groups.measure(captured, CATEGORY_KEY)
+    arrived = groups.join(captured.drop("page_count"), categories)
+    arrived = arrived.where(f"page BETWEEN {COUNT_PAGE} AND zeroifnull(page_count)")
+    carried = categories.columns
+    beyond_last = categories.selectExpr("*", "zeroifnull(page_count) + 1 AS page")
+    ordered = OrderedGroups.of(arrived.select(*carried, "page").union(beyond_last), groups, ["page"])
+    gaps = ordered.fold(before={"previous": adjacent("page")}).rows.selectExpr(
+        *carried, f"int(coalesce(previous + 1, {COUNT_PAGE})) AS page", "page - 1 AS last_page", "'missing' AS verdict"
+    )
+    arrived = arrived.withColumn("last_page", F.col("page").cast("long"))
+    return arrived.unionByName(gaps.where("page <= last_page"), allowMissingColumns=True)
+
+
+def for_store(address: str) -> Column:
+    """An address in which each row's ``store_id`` takes the place of the text ``{store_id}``."""
+    return F.replace(F.lit(address), F.lit(STORE_PLACEHOLDER), F.col("store_id").cast("string"))
+
+
 def describe_requests(pages: DataFrame, feed: Feed) -> DataFrame:
     """Add the ``method``, ``url`` and ``payload`` that ask for each page of a category."""
     slug, page = F.col("slug"), F.col("page")
     if feed.method == "POST":
-        url = F.lit(feed.product_url)
+        url = for_store(feed.product_url)
         payload = post_payload(F.col("node_id"), slug, F.col("label"), page, feed.page_size)
     else:
-        url, payload = page_url(feed.product_url, slug, page), F.lit(None).cast("string")
+        url, payload = page_url(for_store(feed.product_url), slug, page), F.lit(None).cast("string")
     return pages.withColumns({"method": F.lit(feed.method), "url": url, "payload": payload})
 
 

@@ -7,58 +7,53 @@ from pyspark.sql import functions as F
 
 from aislemill.feeds import BUNDLED
 from aislemill.functions.paging import COUNT_PAGE
-from aislemill.operators.evaluation import never_broadcast, spread, with_evaluated, with_sealed_json
+from aislemill.operators.evaluation import SEALED_ROOT, spread, with_evaluated, with_sealed_json
 from aislemill.operators.groups import join_per_group
-from aislemill.plans.crawl.requests import expand_to_pages, read_templates
+from aislemill.plans.crawl.requests import needed_pages, read_templates
 from aislemill.plans.extract.products import RECORD_KEY
 from aislemill.session import run_concurrently
 from aislemill.sinks.json_folders import read_json_lines, write_json_folders
 from aislemill.sinks.namespace import Namespace
-from aislemill.sources.records import (
-    BUNDLED_RECORD,
-    STRICT_NUMBERS,
-    bundled_product_columns,
-    scan_bundles,
-)
+from aislemill.sources.records import BUNDLED_RECORD, bundled_product_columns, scan_bundles
 from aislemill.sources.responses import (
     CATEGORY_KEY,
     REQUEST_KEY,
-    check_responses,
     final_pages,
     is_malformed,
+    succeeded,
     summarize_pages,
     unusable_body,
 )
 from aislemill.sources.tables import read_table
 from aislemill.sources.templates import scan_templates
-from aislemill.storage import materialize, stage
+from aislemill.storage import materialize
 
 BUNDLE_KEY = [*REQUEST_KEY, "bundle_pos"]
 
-_ENTRY_KEY = "crawl_id BIGINT, page INT, bundle_pos INT"
-
 
 def write_dump(templates: DataFrame, responses: DataFrame, output: Namespace) -> str:
     """Dump the categories that each store's templates name, and return the folder of the files.
 
     A lost page is skipped, while a malformed one cancels its category's dump. The table
-    ``dump_problems`` lists both, and the counts that could not start a dump.
+    ``dump_problems`` lists both, missing pages as ranges, and the counts that could not start a dump.
     """
+    summaries = materialize(summarize_pages(spread(responses), BUNDLED, "store_id", "status", unusable_body()))
     wanted = templates.select("store_id", "slug")
-    counts = spread(responses.where(F.col("page") == COUNT_PAGE))
-    counts = summarize_pages(counts, BUNDLED, "store_id", "status", unusable_body())
-    counts = materialize(counts.join(wanted, ["store_id", "slug"], "left_semi"))
-    needed = expand_to_pages(counts.select(*CATEGORY_KEY, "page_count")).drop("page_count")
-    answered = needed.join(never_broadcast(final_pages(responses)), REQUEST_KEY, "left")
-    verdict = "if(response_id IS NULL, 'missing', verdict) AS verdict"
-    pages = stage(check_responses(answered, BUNDLED).selectExpr(*answered.columns, verdict))
-
-    cancelled = pages.where(is_malformed()).select(*CATEGORY_KEY).distinct()
-    good = pages.where("verdict = 'ok'")
-    dumped = join_per_group(good, cancelled, CATEGORY_KEY, "left_anti")
-    bundles = scan_bundles(dumped).select(*BUNDLE_KEY, "bundle")
-    problems = pages.unionByName(counts.select(*pages.columns)).where("verdict != 'ok'")
-    problems = problems.withColumn("cancels_dump", is_malformed() | (F.col("page") == COUNT_PAGE))
+    counts = summaries.where(F.col("page") == COUNT_PAGE).join(wanted, wanted.columns, "left_semi")
+    pages, final = run_concurrently(
+        output.spark,
+        [
+            lambda: materialize(needed_pages(counts.select(*CATEGORY_KEY, "page_count"), summaries)),
+            lambda: final_pages(responses),
+        ],
+    )
+
+    sound = pages.groupBy(*CATEGORY_KEY, "page_count").agg(F.bool_or(is_malformed()).alias("cancelled"))
+    dumped = join_per_group(final, sound.where("NOT cancelled").drop("cancelled"), CATEGORY_KEY)
+    bundles = scan_bundles(dumped.where(succeeded()).where("page <= page_count")).select(*BUNDLE_KEY, "bundle")
+    cancels = (is_malformed() | (F.col("page") == COUNT_PAGE)).alias("cancels_dump")
+    problems = pages.where("verdict != 'ok'")
+    problems = problems.select(*REQUEST_KEY, "last_page", "response_id", "status", "body", "verdict", cancels)
     folder = f"{output.location}/bundles"
     run_concurrently(
         output.spark,
@@ -75,6 +70,13 @@ def _dump_captures(spark: SparkSession, data_dir: str, output: Namespace, first:
     return write_dump(templates, read_table(spark, data_dir, "bundled_pages"), output)
 
 
+def _read_entries(spark: SparkSession, folder: str, bundle_type: str) -> DataFrame:
+    """The lines of a dump, each with its typed ``entry``; that is null unless the line is valid JSON."""
+    entry_type = f"STRUCT<crawl_id: BIGINT, page: INT, bundle_pos: INT, bundle: {bundle_type}>"
+    lines = with_sealed_json(read_json_lines(spark, folder), "line", "document")
+    return with_evaluated(lines, entry=F.try_variant_get("document", SEALED_ROOT, entry_type))
+
+
 def dump_bundles(
     spark: SparkSession, data_dir: str, target: str | None = None, first: int | None = None
 ) -> DataFrame:
@@ -83,13 +85,10 @@ def dump_bundles(
     For a trial run, ``first`` limits each store to that many of its templates.
     """
     folder = _dump_captures(spark, data_dir, Namespace.for_job(spark, "dump", target), first)
-    outline = "bundle STRUCT<Layout: STRING, Products: ARRAY<STRUCT<Stockcode: STRING>>>"
-    entries = with_evaluated(
-        read_json_lines(spark, folder),
-        entry=F.from_json("line", f"{_ENTRY_KEY}, {outline}"),
-        # The bundle is the last field of its line, and is returned exactly as it was written.
-        bundle=F.regexp_extract("line", r'(?s)"bundle":(.*)\}\z', 1),
-    )
+    outline = "STRUCT<Layout: STRING, Products: ARRAY<STRUCT<>>>"
+    # The bundle is the last field of its line, and is returned exactly as it was written.
+    bundle = F.regexp_extract("line", r'(?s),"bundle":(.*)\}\z', 1)
+    entries = _read_entries(spark, folder, outline).withColumn("bundle", bundle)
     return entries.selectExpr(
         "entry.crawl_id",
         "slug",
@@ -107,10 +106,8 @@ def load_dump(folder: str, output: Namespace) -> DataFrame:
     Lines that are no whole entry go to the table ``unreadable_entries``.
     """
     spark = output.spark
-    schema = f"{_ENTRY_KEY}, bundle STRUCT<Products: ARRAY<{BUNDLED_RECORD}>>"
-    lines = with_sealed_json(read_json_lines(spark, folder), "line", "document")
-    lines = with_evaluated(lines, entry=F.from_json("line", schema, STRICT_NUMBERS))
-    required = ["document", "entry.crawl_id", "entry.page", "entry.bundle_pos", "entry.bundle"]
+    lines = _read_entries(spark, folder, f"STRUCT<Products: ARRAY<{BUNDLED_RECORD}>>")
+    required = ["entry.crawl_id", "entry.page", "entry.bundle_pos", "entry.bundle"]
     readable = " AND ".join(f"{name} IS NOT NULL" for name in required)
     lines = materialize(lines.selectExpr("slug", "entry.*", f"if({readable}, NULL, line) AS line"))
 

@@ -26,13 +26,14 @@ def _leading(rows: DataFrame, *first: str) -> DataFrame:
 def scan_products_bundled(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per product on the bundled feed's usable pages, with where it was found."""
     pages = usable(final_pages(read_table(spark, data_dir, "bundled_pages"), "store_id"), BUNDLED)
-    return _leading(bundled_products(pages).drop("response_id", "barcodes"), *RECORD_KEY)
+    products = bundled_products(pages).drop("response_id", "barcodes", "additional_attributes")
+    return _leading(products, *RECORD_KEY)
 
 
 def scan_products_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per product on the results feed's usable pages, without advertising tiles."""
     pages = usable(final_pages(read_table(spark, data_dir, "results_pages"), "store_id"), RESULTS)
-    return _leading(results_products(pages).drop("response_id"), *REQUEST_KEY, "item_pos")
+    return _leading(results_products(pages).drop("response_id", "pricing"), *REQUEST_KEY, "item_pos")
 
 
 def canonical_records(products: DataFrame, store: str = BUNDLED.name) -> DataFrame:
@@ -65,14 +66,18 @@ def canonical_catalog(spark: SparkSession, data_dir: str, target: str | None = N
     output = Namespace.for_job(spark, "canonical", target)
     folder = f"{output.location}/products"
     final = final_pages(read_table(spark, data_dir, "bundled_pages"))
-    pages = stage(check_responses(final, BUNDLED).select(*final.columns, "verdict"))
-    records = canonical_records(bundled_products(pages.where("verdict = 'ok'")))
+    checked = check_responses(final, BUNDLED).selectExpr(
+        *REQUEST_KEY,
+        "if(verdict = 'ok', document, NULL) AS document",
+        "if(verdict = 'ok', NULL, struct(response_id, status, body, verdict)) AS problem",
+    )
+    # One pass parses every page, and stores its typed products or else what is wrong with it.
+    found = stage(bundled_products(checked, keep_empty=True).drop("additional_attributes"))
+    records = canonical_records(found.where("item_pos IS NOT NULL"))
+    unusable = found.where("problem IS NOT NULL").select(*REQUEST_KEY, "problem.*")
     run_concurrently(
         spark,
-        [
-            lambda: write_json_folders(records, folder),
-            lambda: output.report("unusable_responses", pages.where("verdict != 'ok'")),
-        ],
+        [lambda: write_json_folders(records, folder), lambda: output.report("unusable_responses", unusable)],
     )
     stored = F.from_json("line", records.drop("slug").schema).alias("stored")
     lines = read_json_lines(spark, folder).select("slug", stored)

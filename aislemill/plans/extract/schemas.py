@@ -8,8 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislemill.feeds import BUNDLED, Feed, across_feeds
+from aislemill.functions.json_parsing import whole_text
 from aislemill.functions.naming import IDENTIFIER_BYTES, abbreviate
-from aislemill.operators.columns import discover_fields, fields_to_columns, infer_types, name_columns
+from aislemill.operators.columns import (
+    discover_fields,
+    fields_to_columns,
+    infer_types,
+    may_repeat_paths,
+    name_columns,
+    summarize_paths,
+)
+from aislemill.operators.evaluation import with_evaluated
 from aislemill.operators.flatten import json_leaves, quoted
 from aislemill.plans.extract.products import RECORD_KEY
 from aislemill.sinks.namespace import Namespace
@@ -36,6 +45,14 @@ def _open_records(spark: SparkSession, data_dir: str, feed: Feed, *extra: str) -
     return scan_records(usable(pages, feed), feed, OPEN_RECORD)
 
 
+def _countable_records(spark: SparkSession, data_dir: str, feed: Feed, *extra: str) -> DataFrame:
+    """The open records, with an ``identity`` for those that may have several values at one path."""
+    pages = usable(final_pages(read_table(spark, data_dir, feed.pages_table), *extra), feed)
+    records = scan_records(with_evaluated(pages, ambiguous=may_repeat_paths("body")), feed, OPEN_RECORD)
+    identity = "if(ambiguous, concat_ws('/', response_id, bundle_pos, item_pos), NULL) AS identity"
+    return records.selectExpr("slug", *extra, identity, "record")
+
+
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of every bundled record under its dotted path, with no field list assumed."""
     records = _open_records(spark, data_dir, BUNDLED).select(*RECORD_KEY, "record")
@@ -47,16 +64,16 @@ def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "CASE WHEN kind = 'number' THEN cast(value AS DOUBLE) END AS number_value",
         "CASE WHEN kind = 'array' THEN size(cast(value AS ARRAY<VARIANT>)) END AS array_length",
         "CASE WHEN kind = 'array' THEN to_json(value) END AS array_json",
-    )
+    ).withColumn("array_json", F.when(F.col("kind") == "array", whole_text(F.col("array_json"))))
 
 
 def infer_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each category's table: their type, and how many of its records fill them."""
-    records = across_feeds(lambda feed: _open_records(spark, data_dir, feed).select("slug", "record"))
+    records = across_feeds(lambda feed: _countable_records(spark, data_dir, feed))
     leaves = json_leaves(records, "record", mark_records=True)
     # A category has one row per column here, and its null path has counted its records.
     counted = F.expr("max(if(path IS NULL, filled, NULL))").over(Window.partitionBy("feed", "slug"))
-    columns = infer_types(leaves, ["feed", "slug"]).withColumn("records", counted)
+    columns = infer_types(leaves, ["feed", "slug"], F.col("identity")).withColumn("records", counted)
     return columns.where("path IS NOT NULL")
 
 
@@ -74,20 +91,13 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that appeared, vanished or changed kind since a feed's previous capture day."""
 
     def daily_records(feed: Feed) -> DataFrame:
-        records = _open_records(spark, data_dir, feed, "fetched_at")
-        return records.selectExpr("to_date(fetched_at) AS day", "record")
+        records = _countable_records(spark, data_dir, feed, "fetched_at")
+        return records.selectExpr("to_date(fetched_at) AS day", "identity", "record")
 
     key = ["feed", "day", "path"]
-    fields = materialize(
-        json_leaves(across_feeds(daily_records), "record", mark_records=True)
-        .groupBy(*key, "kind")
-        .count()
-        .groupBy(*key)
-        .agg(
-            F.expr("array_join(sort_array(collect_list(kind)), ',') AS kinds"),
-            F.sum("count").alias("records"),
-        )
-    )
+    leaves = json_leaves(across_feeds(daily_records), "record", mark_records=True)
+    fields = summarize_paths(leaves, ["feed", "day"], F.col("identity"))
+    fields = materialize(fields.selectExpr(*key, "array_join(kinds, ',') AS kinds", "filled AS records"))
     # The null path gives one row for each day that has records.
     by_day = Window.partitionBy("feed").orderBy("day")
     days = fields.where("path IS NULL").select(
@@ -112,10 +122,10 @@ def union_drifting_pages(spark: SparkSession, data_dir: str, target: str | None
     Columns are named by their dotted paths. Returns the columns that are known to drift.
     """
     pages = usable(final_pages(read_table(spark, data_dir, "bundled_pages")), BUNDLED)
-    found = discover_fields(scan_records(pages, BUNDLED, OPEN_RECORD), "record", F.lit("products"))
+    found = discover_fields(scan_records(pages, BUNDLED, OPEN_RECORD), "record")
     fields = [
         replace(field, column_type="string") if field.path in CODE_FIELDS else field
-        for field in found["products"]
+        for field in found
     ]
     names = name_columns(fields, reserved=RECORD_KEY)
     wide = fields_to_columns(scan_records(pages, BUNDLED), "record", RECORD_KEY, fields, names)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemill.feeds import FEEDS
-from aislemill.functions.json_values import is_object, text_only, with_member
+from aislemill.functions.json_values import is_object, json_text, text_only, with_member
 from aislemill.operators.evaluation import spread, with_evaluated
 from aislemill.sinks.namespace import Namespace
 from aislemill.sinks.run_log import LOG_KEY, STARTED, RunLog, following_run_id
@@ -46,7 +46,7 @@ def redact(log: DataFrame) -> DataFrame:
     extract = F.try_variant_get("settings", "$.extract", "variant")
     extract = with_member(extract, SECRET_SETTING, F.lit(MASK).cast("variant"))
     masked = {
-        "run_config": F.to_json(with_member("settings", "extract", F.to_variant_object(extract))),
+        "run_config": json_text(with_member("settings", "extract", F.to_variant_object(extract))),
         "run_log": F.replace("run_log", "secret", F.lit(MASK)),
     }
     had_secret = F.isnotnull("secret")

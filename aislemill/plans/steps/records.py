@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aislemill.feeds import BUNDLED, FEEDS, RESULTS, Feed, across_feeds
 from aislemill.functions import naming, products, text
+from aislemill.functions.json_values import json_text
 from aislemill.functions.paging import COUNT_PAGE
 from aislemill.operators.evaluation import spread
 from aislemill.operators.flatten import flatten_structs, nans_to_nulls
@@ -42,7 +43,7 @@ def filter_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results feed's records without advertising, each whole, as JSON."""
     records = scan_records(_usable_pages(spark, data_dir, RESULTS), RESULTS)
     kept = records.where(responses.is_product(RESULTS, RECORD_TYPE))
-    return kept.select(*REQUEST_KEY, "item_pos", F.to_json("record").alias("record"))
+    return kept.select(*REQUEST_KEY, "item_pos", json_text("record").alias("record"))
 
 
 def attach_category(spark: SparkSession, data_dir: str) -> DataFrame:

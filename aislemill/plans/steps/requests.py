@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aislemill.feeds import BUNDLED, RESULTS, Feed, across_feeds
 from aislemill.functions import paging
+from aislemill.functions.json_values import json_text
 from aislemill.plans.crawl.requests import announced_totals, describe_requests, expand_to_pages
 from aislemill.sources.categories import kept_categories
 from aislemill.sources.responses import CATEGORY_KEY, REQUEST_KEY
@@ -52,7 +53,7 @@ def _templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_request_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request body in the readable template files, as compact JSON."""
-    return _templates(spark, data_dir).select(*_TEMPLATE, F.to_json("template").alias("payload"))
+    return _templates(spark, data_dir).select(*_TEMPLATE, json_text("template").alias("payload"))
 
 
 def slug_from_url(spark: SparkSession, data_dir: str) -> DataFrame:

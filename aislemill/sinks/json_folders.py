@@ -2,36 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislemill.functions.json_parsing import STRING_PATTERN
 from aislemill.functions.json_values import json_with_nulls
 from aislemill.session import no_rows
 from aislemill.storage import Location
 
+_DIGEST_MARK = "~"
+
+
+def folder_name(slug: str) -> Column:
+    """A name that any file system accepts: a plain slug itself, else its plain start and a digest."""
+    plain = F.substring(F.regexp_replace(slug, r"[^a-z0-9-]", ""), 1, 64)
+    digested = F.concat(plain, F.lit(_DIGEST_MARK), F.substring(F.sha2(slug, 256), 1, 32))
+    return F.when(F.col(slug).rlike(r"\A[a-z0-9-]{1,64}\z"), F.col(slug)).otherwise(digested)
+
 
 def write_json_folders(rows: DataFrame, path: str, embedded: str | None = None) -> None:
-    """Write each row as a JSON object, null fields included, under ``slug=<its slug>``.
+    """Write each row as a JSON object, null fields included, under ``slug=<its folder name>``.
 
-    The folders that get rows are replaced and all others are left alone. Slugs are URL-encoded, so
-    that any file system accepts them. Nothing is shuffled: every task writes its share of each folder.
+    The exact slug is each line's first field. The folders that get rows are replaced and all others
+    are left alone. Nothing is shuffled: every task writes its share of each folder.
 
     Args:
         embedded: A column of compact JSON texts, which go into the last field as they are.
     """
-    line = json_with_nulls(F.struct(*[name for name in rows.columns if name not in ("slug", embedded)]))
+    line = json_with_nulls(F.struct("slug", *[name for name in rows.columns if name not in ("slug", embedded)]))
     if embedded:
         unclosed = F.regexp_replace(line, r"\}\z", "")
         line = F.concat(unclosed, F.lit(f',"{embedded}":'), F.coalesce(embedded, F.lit("null")), F.lit("}"))
-    lines = rows.select(F.url_encode("slug").alias("slug"), line.alias("value"))
+    lines = rows.select(folder_name("slug").alias("slug"), line.alias("value"))
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("slug").text(path)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each unparsed ``line`` of the folders under ``path``, with its folder's ``slug``."""
+    """Each unparsed ``line`` of the folders under ``path``, with its ``slug``.
+
+    A damaged line that doesn't tell its slug gets the name of its folder.
+    """
     if not any(name.startswith("slug=") for name in Location(spark, path).children()):
         return no_rows(spark, "slug STRING, line STRING")
     lines = spark.read.schema("value STRING, slug STRING").text(path)
-    # Spark reads the folder of the empty slug as null.
-    return lines.selectExpr("url_decode(coalesce(slug, '')) AS slug", "value AS line")
+    first_field = F.regexp_extract("value", rf'\A\{{"slug":{STRING_PATTERN}', 0)
+    stated = F.from_json(F.concat(first_field, F.lit("}")), "slug STRING")["slug"]
+    slug = F.coalesce(F.when(F.col("slug").contains(_DIGEST_MARK), stated), "slug")
+    return lines.select(slug.alias("slug"), F.col("value").alias("line"))

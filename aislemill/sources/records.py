@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislemill.feeds import RESULTS, Feed
-from aislemill.functions.json_values import as_text
+from aislemill.feeds import BUNDLED, RESULTS, Feed
+from aislemill.functions.json_parsing import STRING_PATTERN, parse_any_depth, whole_text
+from aislemill.functions.json_values import code_text, strictly
+from aislemill.operators.evaluation import with_evaluated
 from aislemill.sources.responses import is_product, record_lists
 
 # The record type for flattening: its top-level keys, each with its JSON value.
@@ -15,85 +17,110 @@ OPEN_RECORD = "map<string, variant>"
 # The SQL for the _type of a record that was read as a variant.
 RECORD_TYPE = "try_variant_get(record, '$._type', 'string')"
 
+# A cast would turn quoted digits into a number, so such fields stay JSON until their kind is known.
 BUNDLED_RECORD = """STRUCT<
-    Stockcode: BIGINT, Barcode: VARIANT, Name: STRING, Brand: STRING, InstorePrice: DOUBLE,
-    InstoreWasPrice: DOUBLE, InstoreHasCupPrice: BOOLEAN, InstoreCupString: STRING, Unit: STRING,
-    PackageSize: STRING, DetailsImagePaths: ARRAY<STRING>>"""
+    Stockcode: VARIANT, Barcode: VARIANT, Name: STRING, Brand: STRING, InstorePrice: VARIANT,
+    InstoreWasPrice: VARIANT, InstoreHasCupPrice: VARIANT, InstoreCupString: STRING, Unit: STRING,
+    PackageSize: STRING, DetailsImagePaths: ARRAY<STRING>,
+    AdditionalAttributes: STRUCT<MaximumSize: VARIANT, Display_Value: STRING>>"""
 
 RESULTS_RECORD = """STRUCT<
-    _type: STRING, id: BIGINT, gtin: STRING, name: STRING, brand: STRING, size: STRING,
-    pricing: STRUCT<now: DOUBLE, was: DOUBLE, unit: STRUCT<price: DOUBLE>>>"""
+    _type: STRING, id: VARIANT, gtin: VARIANT, name: STRING, brand: STRING, size: STRING,
+    pricing: STRUCT<
+        now: VARIANT, was: VARIANT, unit: STRUCT<quantity: VARIANT, measure: STRING, price: VARIANT>>>"""
 
-# Spark would otherwise read the texts "NaN" and "Infinity" as numbers.
-STRICT_NUMBERS = {"allowNonNumericNumbers": "false"}
+# The signs of a number that a double may not hold, and all that leads up to the next number.
+_LONG_NUMBER = r"[0-9](?:[0-9.]{16}|[eE][-+]?[0-9]{3})"
+_NEXT_NUMBER = rf'\G((?:{STRING_PATTERN}|[^"0-9-]++)*+)([-+.0-9eE]++)'
+
+# Marks a number that travels as text. It is random, so that no feed sends it.
+_QUOTED_NUMBER = "number-6f1d0c52a9e34b87:"
 
 
 def _page_columns(pages: DataFrame) -> list[str]:
     return [name for name in pages.columns if name not in ("status", "body", "document")]
 
 
-def _explode_records(pages: DataFrame, lists: Column) -> DataFrame:
-    carried = _page_columns(pages)
-    bundles = pages.select(*carried, F.posexplode(lists).alias("bundle_pos", "_records"))
-    return bundles.select(
-        *carried, "bundle_pos", F.posexplode("_records").alias("item_pos", "record")
-    )
-
+def scan_records(
+    pages: DataFrame, feed: Feed, record_type: str = "variant", keep_empty: bool = False
+) -> DataFrame:
+    """One row per ``record`` of parsed pages, advertising included, with its two positions.
 
-def scan_records(pages: DataFrame, feed: Feed, record_type: str = "variant") -> DataFrame:
-    """One row per ``record`` of parsed pages, advertising included, with its two positions."""
-    return _explode_records(pages, record_lists(feed, record_type))
+    With ``keep_empty``, a page or bundle without records gives one row of nulls.
+    """
+    carried, explode = _page_columns(pages), F.posexplode_outer if keep_empty else F.posexplode
+    bundles = pages.select(*carried, explode(record_lists(feed, record_type)).alias("bundle_pos", "_records"))
+    return bundles.select(*carried, "bundle_pos", explode("_records").alias("item_pos", "record"))
 
 
 def scan_bundles(pages: DataFrame) -> DataFrame:
-    """One row per ``bundle`` of usable bundled pages, as compact JSON, with its ``bundle_pos``."""
-    bundles = F.posexplode(F.from_json("body", "Bundles ARRAY<STRING>")["Bundles"])
-    return pages.select(*_page_columns(pages), bundles.alias("bundle_pos", "bundle"))
+    """One row per ``bundle`` of usable bundled pages, as compact JSON, with its ``bundle_pos``.
+
+    Spark copies fractions through doubles. On a page where that could change one, the numbers are
+    quoted for the way, and so keep their source text.
+    """
+    quoted = F.regexp_replace("body", _NEXT_NUMBER, f'$1"{_QUOTED_NUMBER}$2"')
+    unquoted = F.regexp_replace("bundle", f'"{_QUOTED_NUMBER}([^"]*)"', "$1")
+    at_risk = F.col("_at_risk")
+    rows = with_evaluated(pages, _at_risk=F.col("body").rlike(_LONG_NUMBER))
+    rows = with_evaluated(rows, _text=F.when(at_risk, quoted).otherwise(F.col("body")))
+    folded = f"try_variant_get({parse_any_depth('_text')}, '$.Bundles', 'array<string>')"
+    too_deep = F.transform(F.expr(folded), whole_text)
+    bundles = F.coalesce(F.from_json("_text", "Bundles ARRAY<STRING>")["Bundles"], too_deep)
+    rows = rows.select("*", F.posexplode(bundles).alias("bundle_pos", "bundle"))
+    bundle = F.when(at_risk, unquoted).otherwise(F.col("bundle"))
+    return rows.select(*_page_columns(pages), "bundle_pos", bundle.alias("bundle"))
 
 
 def bundled_product_columns() -> list[Column]:
     """The product columns of a typed bundled ``record``. ``barcodes`` lists all of its codes."""
-    listed = F.try_variant_get("record.Barcode", "$", "array<string>")
-    barcodes = F.coalesce(listed, F.array(as_text("record.Barcode")))
-    return [
-        F.expr("record.Stockcode AS stockcode"),
-        F.get(barcodes, 0).alias("barcode"),
-        F.expr("record.Name AS name"),
-        F.expr("record.Brand AS brand"),
-        F.expr("record.InstorePrice AS instore_price"),
-        F.expr("record.InstoreWasPrice AS instore_was_price"),
-        F.expr("record.InstoreHasCupPrice AS instore_has_cup_price"),
-        F.expr("record.InstoreCupString AS instore_cup_string"),
-        F.expr("record.Unit AS unit"),
-        F.expr("record.PackageSize AS package_size"),
-        F.expr("record.DetailsImagePaths AS details_image_paths"),
-        barcodes.alias("barcodes"),
-    ]
-
-
-def bundled_products(pages: DataFrame) -> DataFrame:
-    """One typed row per product on usable bundled pages. A value of the wrong kind is null."""
-    schema = f"Bundles ARRAY<STRUCT<Products: ARRAY<{BUNDLED_RECORD}>>>"
-    lists = F.from_json("body", schema, STRICT_NUMBERS)["Bundles"]["Products"]
-    position = [*_page_columns(pages), "bundle_pos", "item_pos"]
-    return _explode_records(pages, lists).select(*position, *bundled_product_columns())
+    codes = "coalesce(try_variant_get(record.Barcode, '$', 'array<variant>'), array(record.Barcode))"
+    attributes = "record.AdditionalAttributes"
+    columns = {
+        "stockcode": strictly("record.Stockcode", "BIGINT"),
+        "barcode": code_text(f"get({codes}, 0)"),
+        "name": "record.Name",
+        "brand": "record.Brand",
+        "instore_price": strictly("record.InstorePrice", "DOUBLE"),
+        "instore_was_price": strictly("record.InstoreWasPrice", "DOUBLE"),
+        "instore_has_cup_price": strictly("record.InstoreHasCupPrice", "BOOLEAN"),
+        "instore_cup_string": "record.InstoreCupString",
+        "unit": "record.Unit",
+        "package_size": "record.PackageSize",
+        "details_image_paths": "record.DetailsImagePaths",
+        "barcodes": f"transform({codes}, code -> {code_text('code')})",
+        "additional_attributes": f"""if({attributes} IS NULL, NULL, struct(
+            {strictly(f"{attributes}.MaximumSize", "BIGINT")} AS maximum_size,
+            {attributes}.Display_Value AS display_value))""",
+    }
+    return [F.expr(f"{value} AS {name}") for name, value in columns.items()]
+
+
+def bundled_products(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One typed row per product on parsed, usable bundled pages. A value of the wrong kind is null."""
+    records = scan_records(pages, BUNDLED, BUNDLED_RECORD, keep_empty)
+    return records.select(*_page_columns(pages), "bundle_pos", "item_pos", *bundled_product_columns())
 
 
 def results_products(pages: DataFrame) -> DataFrame:
-    """One typed row per product on usable results pages. Advertising keeps its ``item_pos`` free."""
-    schema = f"pageProps STRUCT<searchResults: STRUCT<results: ARRAY<{RESULTS_RECORD}>>>"
-    results = F.from_json("body", schema, STRICT_NUMBERS)["pageProps"]["searchResults"]["results"]
-    carried = _page_columns(pages)
-    records = pages.select(*carried, F.posexplode(results).alias("item_pos", "record"))
+    """One typed row per product on parsed, usable results pages. Advertising keeps its ``item_pos`` free."""
+    price, was_price, unit_price = (
+        strictly(f"record.pricing.{path}", "DOUBLE") for path in ("now", "was", "unit.price")
+    )
+    unit = f"""if(record.pricing.unit IS NULL, NULL, struct(
+        {strictly("record.pricing.unit.quantity", "BIGINT")} AS quantity,
+        record.pricing.unit.measure AS measure, {unit_price} AS price))"""
+    records = scan_records(pages, RESULTS, RESULTS_RECORD)
     return records.where(is_product(RESULTS, "record._type")).selectExpr(
-        *carried,
+        *_page_columns(pages),
         "item_pos",
-        "record.id AS product_id",
-        "record.gtin",
+        f"{strictly('record.id', 'BIGINT')} AS product_id",
+        f"{code_text('record.gtin')} AS gtin",
         "record.name",
         "record.brand",
         "record.size AS package_size",
-        "record.pricing.now AS price",
-        "record.pricing.was AS was_price",
-        "record.pricing.unit.price AS unit_price",
+        f"{price} AS price",
+        f"{was_price} AS was_price",
+        f"{unit_price} AS unit_price",
+        f"if(record.pricing IS NULL, NULL, struct({price} AS now, {was_price} AS was, {unit} AS unit)) AS pricing",
     )

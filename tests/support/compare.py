@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Collection, Iterable
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
@@ -31,7 +32,11 @@ def assert_same_rows(frame: DataFrame, expected: Iterable[dict], json_columns: C
 
 
 def _by_value(text: str | None) -> str | None:
-    return text and json.dumps(json.loads(text, parse_int=float), sort_keys=True)
+    return text and json.dumps(json.loads(text, parse_int=_exact, parse_float=_exact), sort_keys=True)
+
+
+def _exact(number: str) -> dict[str, str]:
+    return {"exactly": str(Fraction(number))}
 
 
 def _sort_key(row: Iterable) -> tuple:

@@ -14,6 +14,11 @@ def page_body(*products: dict, total: int | None = None) -> str:
     return json.dumps({"TotalRecordCount": total, "Bundles": [{"Products": list(products)}]})
 
 
+def raw_page_body(*products: str) -> str:
+    """A page of products that are given as JSON texts, so that their spelling stays."""
+    return f'{{"TotalRecordCount": {len(products)}, "Bundles": [{{"Products": [{", ".join(products)}]}}]}}'
+
+
 def list_body(*slugs: str) -> str:
     nodes = [{"NodeId": f"n-{slug}", "UrlFriendlyName": slug, "Description": slug} for slug in slugs]
     return json.dumps({"ListTopLevelPiesCategories": {"Categories": nodes}})
@@ -22,15 +27,16 @@ def list_body(*slugs: str) -> str:
 def write_crawls(folder: Path, *crawls: tuple[int, int, dict[str, str]]) -> str:
     """Write crawls given as crawl_id, store_id and the body of each slug's only page.
 
-    A higher crawl_id is a later crawl.
+    A higher crawl_id is a later crawl. A store's templates name the slugs of its last crawl.
     """
-    lists, pages = [], []
+    lists, pages, templates = [], [], {}
     for crawl_id, store_id, bodies in crawls:
         moment = datetime(2026, 4, 1) + timedelta(hours=crawl_id)
         crawl = {"crawl_id": crawl_id, "store_id": store_id, "fetched_at": moment, "status": 200}
         lists.append({**crawl, "feed": "bundled", "body": list_body(*bodies)})
+        templates[store_id] = {"store_id": store_id, "content": json.dumps([{"url": slug} for slug in bodies])}
         for slug, body in bodies.items():
             for page in (0, 1):
                 answer = {"response_id": 1000 * crawl_id + len(pages), "received_at": moment, "body": body}
                 pages.append({**crawl, "slug": slug, "page": page, **answer})
-    return write_tables(folder, category_lists=lists, bundled_pages=pages)
+    return write_tables(folder, category_lists=lists, bundled_pages=pages, request_templates=[*templates.values()])

@@ -21,22 +21,25 @@ def _barcodes(record):
     return [_text(code) for code in (barcode if isinstance(barcode, list) else [barcode])]
 
 
+def bundled_product(row):
+    value = row["record"].get
+    return pick(row, *POSITION, "store_id") | {
+        "stockcode": of_type(value("Stockcode"), int),
+        "barcode": next(iter(_barcodes(row["record"])), None),
+        "name": value("Name"),
+        "brand": value("Brand"),
+        "instore_price": of_type(value("InstorePrice"), float, int),
+        "instore_was_price": of_type(value("InstoreWasPrice"), float, int),
+        "instore_has_cup_price": of_type(value("InstoreHasCupPrice"), bool),
+        "instore_cup_string": value("InstoreCupString"),
+        "unit": value("Unit"),
+        "package_size": value("PackageSize"),
+        "details_image_paths": of_type(value("DetailsImagePaths"), list),
+    }
+
+
 def scan_products_bundled(data):
-    for row in captures.records(data, "bundled"):
-        value = row["record"].get
-        yield pick(row, *POSITION, "store_id") | {
-            "stockcode": of_type(value("Stockcode"), int),
-            "barcode": next(iter(_barcodes(row["record"])), None),
-            "name": value("Name"),
-            "brand": value("Brand"),
-            "instore_price": of_type(value("InstorePrice"), float, int),
-            "instore_was_price": of_type(value("InstoreWasPrice"), float, int),
-            "instore_has_cup_price": of_type(value("InstoreHasCupPrice"), bool),
-            "instore_cup_string": value("InstoreCupString"),
-            "unit": value("Unit"),
-            "package_size": value("PackageSize"),
-            "details_image_paths": of_type(value("DetailsImagePaths"), list),
-        }
+    return map(bundled_product, captures.records(data, "bundled"))
 
 
 def results_product(row):
@@ -88,15 +91,20 @@ def flatten_records(data):
         }
 
 
+def type_of(values):
+    kind, *others = set(map(kind_of, values))
+    if kind == "number" and not others:
+        return "bigint" if all(value % 1 == 0 and -(2**63) <= value < 2**63 for value in values) else "double"
+    return "string" if others else kind
+
+
 def infer_table_schemas(data):
     sizes = Counter((row["feed"], row["slug"]) for row in captures.records(data, *captures.FEEDS))
     for (feed, slug, _), rows in grouped(_values(data, *captures.FEEDS), "feed", "slug", "path").items():
-        kind, *others = {kind_of(row["value"]) for row in rows}
-        if kind == "number" and not others:
-            whole = all(row["value"] % 1 == 0 and -(2**63) <= row["value"] < 2**63 for row in rows)
-            kind = "bigint" if whole else "double"
-        typed = {"column_type": "string" if others else kind, "mixed": bool(others)}
-        yield pick(rows[0], "feed", "slug", "path", **typed, filled=len(rows), records=sizes[feed, slug])
+        values = [row["value"] for row in rows]
+        typed = {"column_type": type_of(values), "mixed": len(set(map(kind_of, values))) > 1}
+        counts = {"filled": len(grouped(rows, *POSITION)), "records": sizes[feed, slug]}
+        yield pick(rows[0], "feed", "slug", "path", **typed, **counts)
 
 
 def abbreviate_columns(data):
@@ -117,7 +125,7 @@ def schema_drift(data):
         for before, day in pairwise(sorted(set(map(day_of, captures.records(data, feed))))):
             for path in {path for _, path in kinds}:
                 old, new = kinds.get((before, path)), kinds.get((day, path))
-                field = {"feed": feed, "day": day, "path": path, "records": len(values[day, path])}
+                field = {"feed": feed, "day": day, "path": path, "records": len(grouped(values[day, path], *POSITION))}
                 change = "retyped" if old and new else "added" if new else "removed"
                 if old != new:
                     yield {**field, "change": change, "old_kinds": old, "new_kinds": new}

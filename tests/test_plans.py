@@ -7,6 +7,7 @@ import re
 import pytest
 
 from aislemill import jobs
+from aislemill.sources import responses
 
 
 @pytest.fixture
@@ -42,10 +43,14 @@ def test_no_python_no_nested_loop_and_no_single_task(plan_of, name):
 
 
 @pytest.mark.parametrize("name", ["scan_products_bundled", "scan_products_results", "flatten_records"])
-def test_pages_are_filtered_in_the_scan_then_shuffled_and_checked_once(plan_of, name):
+def test_pages_are_parsed_once_and_only_repeated_requests_are_shuffled(plan_of, monkeypatch, name):
+    # A large input has enough splits of its own.
+    monkeypatch.setattr(responses, "spread", lambda scan: scan)
     plan = plan_of(name)
     assert "GreaterThan(page,0)" in plan
-    assert (shuffles(plan), plan.count("parseJson")) == (1, 1)
+    assert (plan.count("parseJson(_text"), plan.count("from_json(body")) == (1, 0)
+    tree = plan.partition("\n\n")[0]
+    assert re.findall(r"LeftAnti|LeftSemi|\bExchange", tree) == ["LeftAnti", "Exchange", "LeftSemi"]
 
 
 @pytest.mark.parametrize("name", ["failure_bursts", "pack_shrinkage", "promotion_spells", "store_price_spread"])

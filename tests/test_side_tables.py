@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from aislemill import jobs
 from aislemill.plans.extract.dumps import load_dump
@@ -78,7 +79,8 @@ def test_the_dump_reports_skipped_pages_and_cancelled_categories(spark, request,
         for page in captures.needed(data_dir, count)
         if page["verdict"] != "ok"
     ]
-    assert tuples(problems.where("page > 0"), *captures.REQUEST, "verdict", "cancels_dump") == sorted(expected)
+    pages = problems.where("page > 0").withColumn("page", F.explode(F.sequence("page", "last_page")))
+    assert tuples(pages, *captures.REQUEST, "verdict", "cancels_dump") == sorted(expected)
     assert expected and dumped.join(problems.where("cancels_dump"), ["crawl_id", "slug"]).isEmpty()
 
 
