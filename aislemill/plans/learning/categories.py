@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislemill.feeds import BUNDLED
 from aislemill.functions.text import words
+from aislemill.operators.groups import Groups, join_per_group
 from aislemill.operators.latest import latest
 from aislemill.sinks.namespace import Namespace
 from aislemill.sources.listings import PRODUCT_KEY, RECENCY, all_listings
@@ -20,40 +16,48 @@ from aislemill.storage import materialize
 # One product in this many is kept out of training, so that accuracy can be measured.
 HOLD_OUT_EVERY = 5
 
-# The model knows this many of the most frequent words, which bounds its size.
-VOCABULARY = 100_000
-
 
 def _with_words(products: DataFrame) -> DataFrame:
-    """Every name also gets the empty word, so the vocabulary is never empty."""
-    return products.withColumn("words", F.array_append(words("name"), ""))
+    """Every name also gets the empty word, which all labels know, so that each of them is scored."""
+    return products.withColumn("words", F.sort_array(F.array_distinct(F.array_append(words("name"), ""))))
 
 
-def fit_category_model(products: DataFrame) -> PipelineModel:
-    """Learn the ``label`` of products from the words of their ``name``.
+def fit_category_model(products: DataFrame) -> DataFrame:
+    """Learn the ``label`` of products from their ``name``, as a table with a row for every ``word``.
 
-    Complement naive Bayes needs a single pass, and doesn't favour the large categories.
+    Complement naive Bayes (Rennie et al., ICML 2003) doesn't favour the large categories. A known
+    word adds a label's ``bonus`` to its score, and its own ``gain`` if it occurred under that label.
     """
-    indexer = StringIndexer(inputCol="label", outputCol="index", stringOrderType="alphabetAsc")
-    labels = indexer.fit(products)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY, binary=True),
-        NaiveBayes(labelCol="index", modelType="complement"),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
-    ]
-    return Pipeline(stages=stages).fit(labels.transform(_with_words(products)))
-
-
-def categorize(products: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the ``predicted`` category of each product's ``name``."""
-    return model.transform(_with_words(products)).select(*products.columns, "predicted")
+    occurrences = _with_words(products).select("label", F.explode("words").alias("word"))
+    counts = materialize(occurrences.groupBy("label", "word").count())
+    vocabulary, total = counts.selectExpr("count(DISTINCT word)", "zeroifnull(sum(count))").first()
+    bonuses = counts.groupBy("label").agg(F.ln(vocabulary + total - F.sum("count")).alias("bonus"))
+    # A word has at most one row per label.
+    smoothed = F.sum("count").over(Window.partitionBy("word")) + 1
+    gains = join_per_group(counts, bonuses, ["label"]).withColumn("gain", F.ln(smoothed / (smoothed - F.col("count"))))
+    return gains.groupBy("word").agg(F.collect_list(F.struct("label", "gain", "bonus")).alias("labels"))
+
+
+def categorize(products: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the ``predicted`` category of each product's ``name``; null if the model knows none."""
+    named = _with_words(products)
+    known = join_per_group(named.select("words").distinct().withColumn("word", F.explode("words")), model, ["word"])
+    best = (
+        known.groupBy("words")
+        .agg(F.count("*").alias("known"), F.flatten(F.collect_list("labels")).alias("labels"))
+        .select("words", "known", F.inline("labels"))
+        .groupBy("words", "label")
+        .agg(F.expr("round(sum(gain) + max(known * bonus), 9) AS score"))
+        .groupBy("words")
+        .agg(F.expr("min_by(label, struct(-score, label)) AS predicted"))
+    )
+    return Groups.measure(named, ["words"]).join(named, best, "left").select(*products.columns, "predicted")
 
 
 def predict_category(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Predict a bundled category for both retailers' products, and store the ``category_model``.
 
-    A bundled product's label is the category in which it was listed most often. Each training
-    stores its model in a folder of its own, named by the time.
+    A bundled product's label is the category in which it was listed most often.
     """
     listings = all_listings(spark, data_dir).where("product_key IS NOT NULL")
     names = latest(listings.select(*PRODUCT_KEY, *RECENCY, "name"), PRODUCT_KEY, RECENCY)
@@ -67,10 +71,6 @@ def predict_category(spark: SparkSession, data_dir: str, target: str | None = No
     held_out = f"label IS NOT NULL AND product_key % {HOLD_OUT_EVERY} = 0 AS held_out"
     products = names.join(labels, PRODUCT_KEY, "left")
     products = materialize(products.selectExpr(*PRODUCT_KEY, "label", held_out, "name"))
-    training = products.where("label IS NOT NULL AND NOT held_out")
-    if training.isEmpty():
-        return products.withColumn("predicted", F.lit(None).cast("string")).drop("name")
-    model = fit_category_model(training)
-    output = Namespace.for_job(spark, "models", target)
-    model.save(f"{output.location}/category_model/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
-    return categorize(products, model).drop("name")
+    model = fit_category_model(products.where("label IS NOT NULL AND NOT held_out"))
+    stored = Namespace.for_job(spark, "models", target).replace("category_model", model)
+    return categorize(products, stored).drop("name")

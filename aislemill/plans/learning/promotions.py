@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aislemill.functions.prices import is_offer
@@ -12,44 +12,50 @@ from aislemill.sources.listings import shelf_prices
 from aislemill.storage import materialize
 
 HELD_OUT_WEEKS = 2
-HISTORY_WEEKS = 52
 CYCLE_WEEKS = range(2, 9)
 
-_OFFER_RATE = "(bit_count(offered) + 0.2D) / (bit_count(seen) + 1)"
+_OFFER_RATE = "(offered + 0.2D) / (seen + 1)"
 
 
 def _cycle_vote(weeks: int) -> str:
     """What a cycle of ``weeks`` expects now, weighted by how well it explains the product's past."""
-    in_phase = sum(1 << ago for ago in range(weeks, HISTORY_WEEKS + 1, weeks))
-    expected = f"(bit_count(offered & {in_phase}) - {_OFFER_RATE} * bit_count(seen & {in_phase}))"
-    offered_before, seen_before = f"shiftright(offered, {weeks})", f"shiftright(seen, {weeks})"
-    repeats = f"bit_count(offered & {offered_before})"
-    breaks = f"bit_count((offered ^ {offered_before}) & seen & {seen_before})"
-    trust = f"({repeats} + 1) / ({repeats} + {breaks} + 1)"
-    return f"{trust} * {expected} / (bit_count(seen & {in_phase}) + 0.5D)"
+    expected = f"(offered_{weeks} - {_OFFER_RATE} * seen_{weeks})"
+    trust = f"(repeats_{weeks} + 1) / (repeats_{weeks} + breaks_{weeks} + 1)"
+    return f"{trust} * {expected} / (seen_{weeks} + 0.5D)"
 
 
 PROMOTION_FEATURES = {
     "offer_rate": _OFFER_RATE,
     "log_offer_rate": f"ln({_OFFER_RATE})",
-    "on_offer_last_week": "bit_get(offered, 1)",
+    "on_offer_last_week": "ago_1",
     **{f"cycle_of_{weeks}": _cycle_vote(weeks) for weeks in CYCLE_WEEKS},
 }
 
 
 def with_offer_history(weeks: DataFrame) -> DataFrame:
-    """Add the masks ``seen`` and ``offered``, whose bit k tells about the product k weeks earlier."""
-    numbered = weeks.withColumn("number", F.expr("floor(unix_date(offer_week) / 7)"))
-    earlier = Window.partitionBy("stockcode").orderBy("number").rangeBetween(-HISTORY_WEEKS, -1)
-    history = F.collect_list(F.struct("number", "on_offer")).over(earlier)
+    """Add running counts over all of a product's earlier weeks, of which it has one row each.
 
-    def mask(bit: str) -> str:
-        placed = f"shiftleft({bit}, int(number - week.number))"
-        return f"aggregate(past, 0L, (bits, week) -> bits | {placed})"
+    ``seen`` and ``offered`` count those weeks, and ``seen_N`` and ``offered_N`` the ones in the same
+    phase of an N-week cycle. ``ago_N`` is the state N weeks before. ``repeats_N`` counts the offers
+    that came again after N weeks, and ``breaks_N`` the times that the state had changed.
+    """
 
-    return numbered.withColumn("past", history).selectExpr(
-        *weeks.columns, f"{mask('1L')} AS seen", f"{mask('bigint(week.on_offer)')} AS offered"
-    )
+    def in_order(*phase: Column) -> WindowSpec:
+        return Window.partitionBy("stockcode", *phase).orderBy("number")
+
+    def count_earlier(condition: str, *phase: Column) -> Column:
+        return F.count_if(F.expr(condition)).over(in_order(*phase).rowsBetween(Window.unboundedPreceding, -1))
+
+    states = {f"ago_{n}": F.max("on_offer").over(in_order().rangeBetween(-n, -n)) for n in (1, *CYCLE_WEEKS)}
+    counts = {"seen": count_earlier("true"), "offered": count_earlier("on_offer")}
+    for n in CYCLE_WEEKS:
+        phase = F.pmod("number", F.lit(n))
+        counts[f"seen_{n}"] = count_earlier("true", phase)
+        counts[f"offered_{n}"] = count_earlier("on_offer", phase)
+        counts[f"repeats_{n}"] = count_earlier(f"on_offer AND ago_{n}")
+        counts[f"breaks_{n}"] = count_earlier(f"on_offer != ago_{n}")
+    numbered = weeks.withColumn("number", F.expr("floor(unix_date(offer_week) / 7)"))
+    return numbered.withColumns(states).withColumns(counts)
 
 
 def predict_promotion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from aislemill import jobs
 from aislemill.plans.learning.categories import categorize
@@ -17,6 +16,7 @@ from aislemill.plans.learning.matches import MATCH_FEATURES
 from aislemill.plans.learning.scorer import Scorer
 from aislemill.plans.learning.zones import cluster_on_line
 from aislemill.plans.pricing.value import QUANTILES
+from aislemill.sinks.namespace import Namespace
 from tests.support.captures import dig, grouped
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.tables import rows_of, run_sql, write_tables
@@ -127,7 +127,7 @@ def test_every_product_gets_a_label_and_a_known_category(spark, data_dir):
 def test_categories_are_predicted_for_held_out_products(spark, request, tmp_path, tables, accuracy):
     held_out = jobs.predict_category(spark, request.getfixturevalue(tables), str(tmp_path)).where("held_out")
     assert held_out.where("predicted = label").count() >= accuracy * held_out.count()
-    model = PipelineModel.load(str(max(tmp_path.glob("models/category_model/*"))))
+    model = Namespace.for_job(spark, "models", str(tmp_path)).read("category_model")
     later = spark.createDataFrame([("Cat Litter",), ("CAT LITTER",)], "name string")
     assert tuples(categorize(later, model), "predicted") == [("pet",)] * 2
 
