@@ -29,7 +29,7 @@ class CurrentCatalog:
 
     def __init__(self, output: Namespace):
         self._output = output
-        self._table = MergeTable(output.spark, f"{output.location}/current", _SCHEMA, "store_id")
+        self._table = MergeTable(output.spark, f"{output.location}/current", _SCHEMA, _newest_listings)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -39,12 +39,12 @@ class CurrentCatalog:
         listings = records.where("stockcode IS NOT NULL").withColumns(
             {"first_seen": F.col("run_at"), "instore_price": nan_to_null("instore_price")}
         )
-        listings = listings.select(*self.read().columns)
+        listings = listings.select(*self._table.columns)
         rejects = records.where("stockcode IS NULL").dropDuplicates(["record_id"])
         run_concurrently(
             self._output.spark,
             [
-                lambda: self._table.merge(self._table.last_batch + 1, listings, _newest_listings),
+                lambda: self._table.merge(self._table.last_batch + 1, listings),
                 lambda: self._output.append_new("rejects", rejects, ["record_id"]),
             ],
         )

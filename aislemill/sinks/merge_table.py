@@ -1,112 +1,100 @@
-"""A Parquet table that takes upserts batch by batch and rewrites only the buckets they touch."""
+"""A Parquet table that takes upserts batch by batch, at a cost that follows the size of the batch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+import math
+from collections import defaultdict
+from collections.abc import Callable
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislemill.session import no_rows, parallelism
+from aislemill.session import no_rows
 from aislemill.sinks.commits import CommitNote
-from aislemill.storage import Location
+
+# So many deltas of a similar size are merged into one.
+FAN_IN = 8
+
+
+class _Delta(NamedTuple):
+    folder: int
+    rows: int
 
 
 class MergeTable:
-    """A bucketed table with exactly-once, all-or-nothing batches.
+    """A table of exactly-once, all-or-nothing batches, which are resolved when it is read.
 
-    Each bucket has two folders. A batch writes its buckets to the folders that aren't in use and
-    then commits them together, so a stop at any point leaves the previous state readable.
+    A batch is reduced, written as a delta and then committed, so a stop leaves the previous state
+    readable. Only deltas of a similar size are ever merged. A row is therefore rewritten a
+    logarithmic number of times, and a small batch never rewrites a large table.
 
     Args:
-        schema: The columns, as DDL.
-        locality: A SQL expression that is equal for rows that tend to arrive together. It decides
-            the bucket, so it must depend on the table's key alone.
-        buckets: The number of buckets of a new table; by default, the session's parallelism.
+        schema: The columns, as DDL. Files are sorted by the first, so a filter on it reads little.
+        combine: Reduces rows to the state that they stand for. Its result must not depend on the
+            order of the rows, or on which of them were reduced before.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, locality: str, buckets: int | None = None
+        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._locality = locality
+        self.columns = StructType.fromDDL(schema).names
+        self._combine = combine
         self._note = CommitNote(spark, path)
-        self.buckets = self._note.content.get("buckets", buckets or parallelism(spark))
 
     @property
     def last_batch(self) -> int:
         """The number of the last committed batch, or -1."""
         return self._note.content.get("batch", -1)
 
-    @property
-    def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
-    def companion(self, path: str, schema: str) -> MergeTable:
-        """Another table with the same buckets, to be derived from this one bucket by bucket."""
-        return MergeTable(self.spark, path, schema, self._locality, self.buckets)
-
-    def touched_by(self, rows: DataFrame) -> list[int]:
-        """The buckets that ``rows`` fall into."""
-        return [row[0] for row in rows.select(self._bucket()).distinct().collect()]
-
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The committed rows of the given buckets, or of all."""
-        folders = [
-            self._folder(bucket, slot)
-            for bucket, slot in self._slots().items()
-            if buckets is None or bucket in buckets
-        ]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def merge(
-        self,
-        batch_id: int,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        buckets: list[int] | None = None,
-    ) -> list[int]:
-        """Upsert ``rows``: ``combine`` reduces them and their buckets' stored rows to the new state.
-
-        Returns the touched ``buckets``. Unless those are given, ``rows`` are read twice.
-        """
-        if buckets is None:
-            buckets = self.touched_by(rows)
-        self.replace(batch_id, buckets, combine(self.read(buckets).unionByName(rows)))
-        return buckets
-
-    def replace(self, batch_id: int, buckets: Collection[int], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``buckets``, unless this batch is already committed."""
+    def read(self) -> DataFrame:
+        """The committed state."""
+        deltas = self._deltas("deltas")
+        return self._reduce(self._scan(deltas)) if len(deltas) > 1 else self._scan(deltas)
+
+    def merge(self, batch_id: int, rows: DataFrame) -> None:
+        """Upsert ``rows``, unless this batch is already committed."""
         if batch_id <= self.last_batch:
             return
-        slots = self._slots()
-        free = {bucket: 1 - slots.pop(bucket, 1) for bucket in buckets}
-        if free:
-            slots |= {bucket: free[bucket] for bucket in self._write(rows, free)}
-        self._note.commit(batch=batch_id, buckets=self.buckets, slots=list(slots.items()))
-
-    def _write(self, rows: DataFrame, free: dict[int, int]) -> list[int]:
-        """Write each bucket's rows to its free slot, and return the buckets that have rows."""
-        second = ", ".join(str(bucket) for bucket, slot in free.items() if slot)
-        slot = F.expr(f"if(bucket IN ({second}), 1, 0)" if second else "0")
-        routed = rows.withColumn("bucket", self._bucket()).withColumn("slot", slot)
-        folders = {bucket: Location(self.spark, self._folder(bucket, free[bucket])) for bucket in free}
-        older_files = {bucket: folder.children() for bucket, folder in folders.items()}
-        writer = routed.hint("rebalance", "bucket").write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "slot").parquet(self.path)
-        # A folder that got no rows was left alone, and every write names its files anew.
-        return [bucket for bucket, folder in folders.items() if folder.children() != older_files[bucket]]
-
-    def _bucket(self) -> Column:
-        return F.expr(f"pmod(xxhash64({self._locality}), {self.buckets})")
-
-    def _slots(self) -> dict[int, int]:
-        return dict(self._note.content.get("slots", ()))
-
-    def _folder(self, bucket: int, slot: int) -> str:
-        return f"{self.path}/bucket={bucket}/slot={slot}"
+        before = self._deltas("deltas")
+        # Folders are used again once neither this state nor the one before needs them.
+        taken = {delta.folder for delta in (*before, *self._deltas("earlier"))}
+        free = (folder for folder in count() if folder not in taken)
+        deltas = [delta for delta in (*before, self._write(rows, next(free))) if delta.rows]
+        while crowded := _crowded_tier(deltas):
+            merged = self._write(self._scan(crowded), next(free))
+            deltas = [delta for delta in (*deltas, merged) if delta.rows and delta not in crowded]
+        self._note.commit(batch=batch_id, deltas=deltas, earlier=before)
+
+    def _deltas(self, state: str) -> list[_Delta]:
+        return [_Delta(*delta) for delta in self._note.content.get(state, ())]
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows).select(*self.columns)
+
+    def _scan(self, deltas: list[_Delta]) -> DataFrame:
+        if not deltas:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(self._folder(delta.folder) for delta in deltas))
+
+    def _write(self, rows: DataFrame, folder: int) -> _Delta:
+        written = Observation()
+        ordered = self._reduce(rows).sortWithinPartitions(self.columns[0])
+        ordered.observe(written, F.expr("count(*) AS `rows`")).write.mode("overwrite").parquet(self._folder(folder))
+        return _Delta(folder, written.get["rows"])
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/delta-{number}"
+
+
+def _crowded_tier(deltas: list[_Delta]) -> list[_Delta]:
+    """Deltas that differ in size by less than ``FAN_IN`` times, if there are that many of them."""
+    tiers = defaultdict(list)
+    for delta in deltas:
+        tiers[int(math.log(delta.rows, FAN_IN))].append(delta)
+    return next((tier for tier in tiers.values() if len(tier) >= FAN_IN), [])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial, reduce
 from typing import Any, ClassVar
@@ -62,9 +62,9 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer for everything that has arrived."""
 
-    def table(self, name: str, schema: str, locality: str) -> MergeTable:
+    def table(self, name: str, schema: str, combine: Callable[[DataFrame], DataFrame]) -> MergeTable:
         """One of the tables in the job's folder."""
-        return MergeTable(self.spark, f"{self.folder}/{name}", schema, locality)
+        return MergeTable(self.spark, f"{self.folder}/{name}", schema, combine)
 
     def start(self, landing: str, **trigger: Any) -> StreamingQuery:
         """Start the stream. Without a ``trigger``, it works off what has landed and then ends."""
@@ -85,7 +85,9 @@ class StreamingJob(ABC):
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
         try:
-            self.apply(batch.persist(), batch_id)
+            # A batch that is skipped as already applied must still advance the stream's own state.
+            batch.persist().write.format("noop").mode("overwrite").save()
+            self.apply(batch, batch_id)
         finally:
             batch.unpersist()
 

@@ -36,7 +36,8 @@ class FetchHealth(StreamingJob):
         super().__init__(spark, folder)
         measures = ", ".join(f"{name} BIGINT" for name in _HEALTH_MEASURES)
         schema = f"feed STRING, window_start TIMESTAMP_NTZ, {measures}"
-        self.windows = self.table("windows", schema, "year(window_start)")
+        sums = [F.sum(name).alias(name) for name in _HEALTH_MEASURES]
+        self.windows = self.table("windows", schema, lambda rows: rows.groupBy("feed", "window_start").agg(*sums))
 
     def prepare(self, *pages: DataFrame) -> DataFrame:
         tagged = [stream.withColumn("feed", F.lit(feed)) for feed, stream in zip(FEEDS, pages)]
@@ -49,10 +50,7 @@ class FetchHealth(StreamingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         windowed = batch.withColumn("window", F.window("fetched_at", HEALTH_WINDOW, HEALTH_STEP))
         counted = windowed.selectExpr("feed", "window.start AS window_start", *_HEALTH_MEASURES)
-        sums = [F.sum(name).alias(name) for name in _HEALTH_MEASURES]
-        self.windows.merge(
-            batch_id, counted, lambda rows: rows.groupBy("feed", "window_start").agg(*sums)
-        )
+        self.windows.merge(batch_id, counted)
 
     def result(self) -> DataFrame:
         return self.windows.read()
@@ -73,7 +71,7 @@ class FetchSessions(StreamingJob):
         schema = """
             store_id BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, crawl_id BIGINT,
             responses BIGINT, failures BIGINT"""
-        self.sessions = self.table("sessions", schema, "store_id")
+        self.sessions = self.table("sessions", schema, _join_sessions)
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         failures = (~succeeded()).cast("long").alias("failures")
@@ -88,7 +86,7 @@ class FetchSessions(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.sessions.merge(batch_id, batch, _join_sessions)
+        self.sessions.merge(batch_id, batch)
 
     def result(self) -> DataFrame:
         sessions = self.sessions.read().groupBy("store_id", "started_at", "ended_at")
@@ -137,30 +135,27 @@ class RunMonitor(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        run = "feed STRING, run_id BIGINT"
-        self.statuses = self.table(
-            "statuses", f"{run}, run_timestamp TIMESTAMP_NTZ, run_status STRING", "run_id div 65536"
-        )
-        self.runs = self.statuses.companion(
-            f"{folder}/runs", f"{run}, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, outcome STRING"
-        )
+        schema = "run_id BIGINT, feed STRING, run_timestamp TIMESTAMP_NTZ, run_status STRING"
+        self.statuses = self.table("statuses", schema, lambda rows: rows.distinct())
 
     def prepare(self, log: DataFrame) -> DataFrame:
         return log.where(F.col("run_status").isin(STARTED, COMPLETED, ERROR)).select(*LOG_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        buckets = self.statuses.merge(batch_id, batch, DataFrame.distinct)
-        statuses = self.statuses.read(buckets)
+        self.statuses.merge(batch_id, batch)
+
+    def runs(self) -> DataFrame:
+        """Each start with ``ended_at`` and ``outcome``, which are null without an end in time."""
+        statuses = self.statuses.read()
         is_start = F.col("run_status") == STARTED
         outcome = F.expr(f"if(any(run_status = '{ERROR}'), '{ERROR}', '{COMPLETED}') AS outcome")
         ends = statuses.where(~is_start).groupBy(*RUN_KEY, "run_timestamp").agg(outcome)
         runs = Groups.measure(statuses, RUN_KEY)
-        paired = asof_join(
+        return asof_join(
             statuses.where(is_start), ends, runs, "run_timestamp", RUN_TIME_LIMIT, forward=True
         ).selectExpr(
             *RUN_KEY, "run_timestamp AS started_at", "event.run_timestamp AS ended_at", "event.outcome"
         )
-        self.runs.replace(batch_id, buckets, paired)
 
     def result(self, now: datetime | None = None) -> DataFrame:
         """Runs without an end are Overdue, or Running if their time isn't up at ``now`` (UTC)."""
@@ -169,7 +164,7 @@ class RunMonitor(StreamingJob):
             deadline = F.col("started_at") + interval(RUN_TIME_LIMIT)
             in_time = deadline >= F.lit(now.isoformat()).cast("timestamp_ntz")
             open_run = F.when(in_time, "Running").otherwise(open_run)
-        return self.runs.read().withColumn("outcome", F.coalesce("outcome", open_run))
+        return self.runs().withColumn("outcome", F.coalesce("outcome", open_run))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

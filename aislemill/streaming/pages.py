@@ -6,17 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemill.feeds import BUNDLED
+from aislemill.functions.json_values import strictly
 from aislemill.functions.paging import COUNT_PAGE
+from aislemill.operators.evaluation import with_evaluated
+from aislemill.operators.groups import Groups
 from aislemill.operators.latest import earliest
-from aislemill.plans.crawl.requests import expand_to_pages
 from aislemill.session import run_concurrently
-from aislemill.sources.records import bundled_products
-from aislemill.sources.responses import CATEGORY_KEY, REQUEST_KEY, check_responses, final_attempts
+from aislemill.sources.responses import (
+    CATEGORY_KEY,
+    REQUEST_KEY,
+    check_responses,
+    final_attempts,
+    record_lists,
+    unusable_body,
+)
 from aislemill.streaming.job import StreamingJob
 
-# Crawls with close ids run at about the same time, so a batch touches few buckets.
-_NEARBY_CRAWLS = "crawl_id div 1024"
 _REQUEST = "crawl_id BIGINT, slug STRING, page INT"
+_PRODUCT = "bundle_pos INT, item_pos INT, store_id BIGINT, stockcode BIGINT, name STRING, instore_price DOUBLE"
 
 
 class BundledProducts(StreamingJob):
@@ -27,43 +34,32 @@ class BundledProducts(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        product = "store_id BIGINT, stockcode BIGINT, name STRING, instore_price DOUBLE"
-        answer = "response_id BIGINT, status INT, body STRING, verdict STRING"
-        self.products = self.table(
-            "products", f"{_REQUEST}, bundle_pos INT, item_pos INT, {product}", _NEARBY_CRAWLS
-        )
-        self.attempts = self.products.companion(f"{folder}/attempts", f"{_REQUEST}, response_id BIGINT")
-        self.quarantine = self.products.companion(f"{folder}/quarantine", f"{_REQUEST}, {answer}")
+        attempt = f"{_REQUEST}, response_id BIGINT"
+        self.pages = self.table("products", f"{attempt}, products ARRAY<STRUCT<{_PRODUCT}>>", final_attempts)
+        answer = f"{attempt}, status INT, body STRING, verdict STRING"
+        self.quarantine = self.table("quarantine", answer, lambda rows: rows.distinct())
 
     def prepare(self, pages: DataFrame) -> DataFrame:
-        answer = ["response_id", "store_id", "status", "body", "verdict"]
-        return check_responses(pages, BUNDLED).select(*REQUEST_KEY, *answer)
+        """Each page is parsed once, and goes on as its products or else as its unusable body."""
+        product = f"""struct(
+            bundle_pos, item_pos, store_id, {strictly("record.Stockcode", "BIGINT")},
+            record.Name, {strictly("record.InstorePrice", "DOUBLE")})::STRUCT<{_PRODUCT}>"""
+        by_bundle = f"transform(lists, (list, bundle_pos) -> transform(list, (record, item_pos) -> {product}))"
+        products = F.expr(f"if(verdict = 'ok', flatten(array_compact({by_bundle})), NULL) AS products")
+        lists = record_lists(BUNDLED, "STRUCT<Stockcode: VARIANT, Name: STRING, InstorePrice: VARIANT>")
+        checked = with_evaluated(check_responses(pages, BUNDLED).drop("products"), lists=lists)
+        return checked.select(*REQUEST_KEY, "response_id", "status", unusable_body(), "verdict", products)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        buckets = self.products.touched_by(batch)
-        pages = batch.where(F.col("page") > COUNT_PAGE)
-        known = self.attempts.read(buckets).withColumnRenamed("response_id", "known_id")
-
-        def winners(*columns: str) -> DataFrame:
-            """A known attempt wins again and rewrites its rows, so the tables commit in any order."""
-            final = final_attempts(pages.select(*REQUEST_KEY, "response_id", *columns))
-            return final.join(known, REQUEST_KEY, "left").where("(response_id < known_id) IS NOT TRUE")
-
-        kept = self.products.read(buckets).join(winners(), REQUEST_KEY, "left_anti")
-        fresh = bundled_products(winners("store_id", "body", "verdict").where("verdict = 'ok'"))
-        attempts = pages.select(*REQUEST_KEY, "response_id")
-        unusable = batch.where("verdict != 'ok'").drop("store_id")
+        pages = batch.where(F.col("page") > COUNT_PAGE).select(*self.pages.columns)
+        unusable = batch.where("verdict != 'ok'").select(*self.quarantine.columns)
         run_concurrently(
             self.spark,
-            [
-                lambda: self.products.replace(batch_id, buckets, kept.union(fresh.select(*kept.columns))),
-                lambda: self.attempts.merge(batch_id, attempts, final_attempts, buckets),
-                lambda: self.quarantine.merge(batch_id, unusable, lambda rows: rows.distinct(), buckets),
-            ],
+            [lambda: self.pages.merge(batch_id, pages), lambda: self.quarantine.merge(batch_id, unusable)],
         )
 
     def result(self) -> DataFrame:
-        return self.products.read()
+        return self.pages.read().select(*REQUEST_KEY, F.inline("products"))
 
 
 class CategoryProgress(StreamingJob):
@@ -74,36 +70,30 @@ class CategoryProgress(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        arrival = "received_at TIMESTAMP_NTZ, response_id BIGINT, page_count BIGINT"
-        progress = "expected_pages INT, arrived_pages INT, ready_at TIMESTAMP_NTZ"
-        self.arrivals = self.table("arrivals", f"{_REQUEST}, {arrival}", _NEARBY_CRAWLS)
-        self.categories = self.arrivals.companion(
-            f"{folder}/categories", f"crawl_id BIGINT, slug STRING, {progress}"
-        )
+        schema = f"{_REQUEST}, received_at TIMESTAMP_NTZ, response_id BIGINT, page_count BIGINT"
+        order = ["received_at", "response_id"]
+        self.arrivals = self.table("arrivals", schema, lambda rows: earliest(rows, REQUEST_KEY, order))
 
     def prepare(self, pages: DataFrame) -> DataFrame:
-        good = check_responses(pages, BUNDLED).where("verdict = 'ok'")
-        return good.select(*REQUEST_KEY, "received_at", "response_id", "page_count")
+        return check_responses(pages, BUNDLED).where("verdict = 'ok'").select(*self.arrivals.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        order = ["received_at", "response_id"]
-        buckets = self.arrivals.merge(batch_id, batch, lambda rows: earliest(rows, REQUEST_KEY, order))
-        arrivals = self.arrivals.read(buckets)
+        self.arrivals.merge(batch_id, batch)
+
+    def result(self) -> DataFrame:
+        """Only the pages that arrived are counted, so an absurd total costs nothing."""
+        arrivals = self.arrivals.read()
         counts = arrivals.where(F.col("page") == COUNT_PAGE).select(*CATEGORY_KEY, "page_count")
-        progress = (
-            expand_to_pages(counts, first=COUNT_PAGE)
-            .join(arrivals.drop("page_count"), REQUEST_KEY, "left")
+        counted = Groups.measure(arrivals, CATEGORY_KEY).join(arrivals.drop("page_count"), counts)
+        return (
+            counted.where(f"page BETWEEN {COUNT_PAGE} AND page_count")
             .groupBy(*CATEGORY_KEY)
             .agg(
-                F.expr("cast(count(*) - 1 AS INT) AS expected_pages"),
-                F.expr("cast(count(received_at) - 1 AS INT) AS arrived_pages"),
-                F.expr("if(count(received_at) = count(*), max(received_at), NULL) AS ready_at"),
+                F.expr("try_cast(max(page_count) AS INT) AS expected_pages"),
+                F.expr("cast(count(*) - 1 AS INT) AS arrived_pages"),
+                F.expr("if(count(*) > max(page_count), max(received_at), NULL) AS ready_at"),
             )
         )
-        self.categories.replace(batch_id, buckets, progress)
-
-    def result(self) -> DataFrame:
-        return self.categories.read()
 
 
 def stream_ingest_bundled(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

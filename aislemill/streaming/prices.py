@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemill.feeds import RESULTS
@@ -19,6 +19,12 @@ from aislemill.streaming.job import StreamingJob
 _ALERT = """
     store_id BIGINT, stockcode BIGINT, loaded_at TIMESTAMP_NTZ, price DOUBLE, previous_low DOUBLE"""
 
+_LISTED_STORES = 1000
+
+
+def _lowest_price() -> Column:
+    return F.min("price").alias("price")
+
 
 class CurrentPrices(StreamingJob):
     """Each store's most recently fetched price per product of the results feed."""
@@ -31,7 +37,8 @@ class CurrentPrices(StreamingJob):
         schema = """
             store_id BIGINT, product_id BIGINT, price DOUBLE, was_price DOUBLE,
             fetched_at TIMESTAMP_NTZ, response_id BIGINT, item_pos INT"""
-        self.prices = self.table("prices", schema, "store_id")
+        key, order = ["store_id", "product_id"], ["fetched_at", "response_id", "item_pos"]
+        self.prices = self.table("prices", schema, lambda sightings: latest(sightings, key, order))
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         products = results_products(usable(pages.where(F.col("page") > COUNT_PAGE), RESULTS))
@@ -39,8 +46,7 @@ class CurrentPrices(StreamingJob):
         return sightings.select(*self.prices.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key, order = ["store_id", "product_id"], ["fetched_at", "response_id", "item_pos"]
-        self.prices.merge(batch_id, batch, lambda sightings: latest(sightings, key, order))
+        self.prices.merge(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self.prices.read().drop("item_pos")
@@ -67,7 +73,8 @@ class PriceAlerts(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.lows = self.table("lows", "store_id BIGINT, stockcode BIGINT, price DOUBLE", "store_id")
+        schema = "store_id BIGINT, stockcode BIGINT, price DOUBLE"
+        self.lows = self.table("lows", schema, lambda rows: rows.groupBy(*SHELF_KEY).agg(_lowest_price()))
         self.alerts = f"{folder}/alerts"
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -76,18 +83,22 @@ class PriceAlerts(StreamingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.lows.last_batch:
             return
-        buckets = self.lows.touched_by(batch)
         shelves = Groups.measure(batch, SHELF_KEY)
         # A stored low has no arrival time, which sorts it before the batch's own arrivals.
-        prices = self.lows.read(buckets).unionByName(batch, allowMissingColumns=True)
-        lowest_price = F.min("price").alias("price")
-        arrivals = shelves.gather(prices).groupBy(*SHELF_KEY, "loaded_at").agg(lowest_price)
+        prices = self._lows_of(batch).unionByName(batch, allowMissingColumns=True)
+        arrivals = shelves.gather(prices).groupBy(*SHELF_KEY, "loaded_at").agg(_lowest_price())
         ordered = OrderedGroups.of(arrivals, shelves, ["loaded_at"])
         alerts = ordered.fold(before={"previous_low": lowest("price")}).rows
         # Alerts are written before the lows move, so a repeated batch writes the same ones again.
         writer = alerts.where("price < previous_low").write.mode("overwrite")
         writer.parquet(f"{self.alerts}/batch={batch_id}")
-        self.lows.replace(batch_id, buckets, prices.groupBy(*SHELF_KEY).agg(lowest_price))
+        self.lows.merge(batch_id, batch)
+
+    def _lows_of(self, batch: DataFrame) -> DataFrame:
+        """The stored lows of the batch's stores. If those are few, the scan skips all others."""
+        stores = [row.store_id for row in batch.select("store_id").distinct().take(_LISTED_STORES + 1)]
+        lows = self.lows.read()
+        return lows if len(stores) > _LISTED_STORES else lows.where(F.col("store_id").isin(stores))
 
     def result(self) -> DataFrame:
         Location(self.spark, self.alerts).make_folder()
