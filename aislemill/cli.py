@@ -6,21 +6,21 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from pathlib import Path
 from typing import Any
 
-from aislemill import jobs
 from aislemill.feeds import FEEDS, Feed
-from aislemill.plans.crawl.live import Crawler
+from aislemill.jobs import JOBS, Job
+from aislemill.plans.crawl.live import Crawler, live_site
 from aislemill.plans.load.feed_jobs import ingest_captures
 from aislemill.plans.load.settings import IngestSettings
 from aislemill.session import build_session
 from aislemill.sinks.database import BATCH_SIZE, Database
 from aislemill.sinks.namespace import LOAD_METHODS, Namespace
 from aislemill.sinks.run_log import DEFAULT_LOG_TABLE
-from aislemill.sources.fetch import http_transport
+from aislemill.sources.fetch import CONNECTIONS, http_transport
 from aislemill.sources.tables import table_path
 from aislemill.sources.templates import read_template_files
 from aislemill.storage import Location
@@ -48,15 +48,16 @@ def _parser() -> argparse.ArgumentParser:
     for feed_command in (crawl, ingest):
         feed_command.add_argument("--feed", required=True, choices=FEEDS)
         feed_command.add_argument("--category-url", help="the list's address; may hold {store_id}")
-        feed_command.add_argument("--product-url", help="the address, or base address, of pages")
+        feed_command.add_argument("--product-url", help="the (base) address of pages; may hold {store_id}")
 
     crawl.add_argument("--crawls", required=True, help="CSV with the header crawl_id,store_id")
     crawl.add_argument("--output", required=True, help="folder of the capture tables")
     crawl.add_argument("--templates", help="folder of request template files <store_id>.json")
     crawl.add_argument("--headers", type=_json_file, default={}, help="JSON file of request headers")
-    crawl.add_argument("--connections", type=int, default=8, help="most requests in flight")
+    crawl.add_argument("--list-headers", type=_json_file, help="JSON file of other headers for the list")
+    crawl.add_argument("--connections", type=int, default=CONNECTIONS, help="most requests in flight")
     crawl.add_argument("--timeout", type=float, default=30.0, help="seconds to wait for an answer")
-    crawl.add_argument("--retry", action="store_true", help="ask again for pages that were unusable")
+    crawl.add_argument("--retry", action="store_true", help="ask again for unusable lists and pages")
 
     ingest.add_argument("--input", required=True, help="folder of the capture tables")
     ingest.add_argument("--namespace", required=True, help="catalog namespace of the raw tables")
@@ -67,15 +68,30 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--jdbc-properties", type=_json_file, default={}, help="JSON file with login")
     ingest.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="rows per insert")
 
-    run = command("run", _run)
-    run.add_argument("job", choices=jobs.__all__, metavar="job")
-    run.add_argument("--input", required=True, help="folder of the input tables")
-    run.add_argument("--output", help="folder for the result and the job's tables; else a preview")
-
+    add_job_arguments(command("run", _run), JOBS)
     command("list", _list)
     return parser
 
 
+def add_job_arguments(parser: argparse.ArgumentParser, jobs: Mapping[str, Job]) -> None:
+    parser.add_argument("job", choices=jobs, metavar="job")
+    parser.add_argument("--input", required=True, help="folder of the input tables")
+    parser.add_argument("--output", help="folder for the result and the job's tables; else a preview")
+
+
+def run_job(job: Job, data_dir: str, output: str | None) -> None:
+    """Write a job's result to ``<output>/<job>.parquet``, or show its first rows."""
+    spark = build_session()
+    if not output:
+        job(spark, data_dir).show()
+        return
+    path = table_path(output, job.__name__)
+    if Location(spark, path).exists():
+        raise SystemExit(f"{path} holds an earlier result; choose another --output")
+    target = {"target": output} if "target" in inspect.signature(job).parameters else {}
+    job(spark, data_dir, **target).write.parquet(path)
+
+
 def _json_file(path: str) -> dict[str, str]:
     """Secrets come from files, so that they show neither in the process list nor in the history."""
     return json.loads(Path(path).read_text(encoding="utf-8"))
@@ -96,8 +112,9 @@ def _crawl(options: argparse.Namespace) -> None:
     crawls = spark.read.csv(options.crawls, "crawl_id BIGINT, store_id BIGINT", header=True)
     crawls = crawls.selectExpr("*", f"'{feed.name}' AS feed")
     templates = read_template_files(spark, options.templates) if options.templates else None
-    transport = http_transport({feed.name: options.headers}, options.timeout)
-    crawler = Crawler(spark, options.output, transport, options.connections, retry=options.retry)
+    list_headers = {} if options.list_headers is None else {feed.name: options.list_headers}
+    transport = http_transport({feed.name: options.headers}, options.timeout, list_headers=list_headers)
+    crawler = Crawler(spark, options.output, live_site(transport, options.connections), retry=options.retry)
     crawler.run(crawls, templates, [feed])
 
 
@@ -119,18 +136,10 @@ def _ingest(options: argparse.Namespace) -> int:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a job or report, and write its result as Parquet or show its first rows."""
-    spark, job = build_session(), getattr(jobs, options.job)
-    if not options.output:
-        job(spark, options.input).show()
-        return
-    path = table_path(options.output, options.job)
-    if Location(spark, path).exists():
-        raise SystemExit(f"{path} holds an earlier result; choose another --output")
-    target = {"target": options.output} if "target" in inspect.signature(job).parameters else {}
-    job(spark, options.input, **target).write.parquet(path)
+    run_job(JOBS[options.job], options.input, options.output)
 
 
 def _list(_: argparse.Namespace) -> None:
     """Name every job with its purpose."""
-    for name in jobs.__all__:
-        print(f"{name:26} {inspect.getdoc(getattr(jobs, name)).splitlines()[0]}")
+    for name, job in JOBS.items():
+        print(f"{name:26} {inspect.getdoc(job).splitlines()[0]}")

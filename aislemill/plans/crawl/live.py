@@ -5,22 +5,31 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislemill.feeds import FEEDS, Feed
+from aislemill.feeds import FEEDS, Feed, across_feeds
 from aislemill.functions.paging import COUNT_PAGE, set_page_number
 from aislemill.operators.evaluation import never_broadcast
 from aislemill.operators.latest import earliest
-from aislemill.plans.crawl.requests import announced_totals, describe_requests, expand_to_pages
-from aislemill.sources.categories import kept_categories
-from aislemill.sources.fetch import Transport, fetch
+from aislemill.plans.crawl.replay import describe_answers, recorded_answers
+from aislemill.plans.crawl.requests import announced_totals, describe_requests, expand_to_pages, for_store
+from aislemill.sources.categories import final_lists, kept_categories, parse_lists
+from aislemill.sources.fetch import CONNECTIONS, Transport, fetch
 from aislemill.sources.responses import CATEGORY_KEY, REQUEST_KEY, summarize_pages
 from aislemill.sources.tables import read_table, table_path
 from aislemill.sources.templates import scan_templates
-from aislemill.storage import Location, materialize, stage
+from aislemill.storage import Location, materialize, new_folder, stage
+
+# Adds status, body, fetched_at and received_at to a table of requests.
+Site = Callable[[DataFrame], DataFrame]
+
+
+def live_site(transport: Transport, connections: int = CONNECTIONS) -> Site:
+    """The site behind a transport, with at most ``connections`` requests in flight."""
+    return partial(fetch, transport=transport, connections=connections)
 
 
 @dataclass(frozen=True)
@@ -30,15 +39,14 @@ class Crawler:
     A request whose answer is stored is not sent again, so a stopped crawl resumes where it was.
 
     Attributes:
-        connections: The most requests in flight at a time.
+        site: What answers the requests, usually :func:`live_site`.
         commit_every: About how many answers are stored together, and so at stake in a stop.
-        retry: Make a new attempt at each page whose last stored answer is unusable.
+        retry: Make a new attempt at each list and page whose last stored answer is unusable.
     """
 
     spark: SparkSession
     folder: str
-    transport: Transport
-    connections: int = 8
+    site: Site
     commit_every: int = 100_000
     retry: bool = False
 
@@ -55,10 +63,12 @@ class Crawler:
         """
         feeds = list(feeds)
         list_requests = [_list_requests(crawls, feed) for feed in feeds]
-        answered = self.captured("category_lists").select("crawl_id")
-        self._capture("category_lists", reduce(DataFrame.union, list_requests), answered)
+        answered = self.captured("category_lists")
+        if self.retry:
+            answered = across_feeds(partial(parse_lists, answered)).where("verdict = 'ok'")
+        self._capture("category_lists", reduce(DataFrame.union, list_requests), answered.select("crawl_id"))
         for feed in feeds:
-            lists = self.captured("category_lists").join(crawls, "crawl_id", "left_semi")
+            lists = final_lists(self.captured("category_lists").join(crawls, "crawl_id", "left_semi"))
             categories = materialize(_categories(lists, template_files, feed))
             self._capture_pages(feed, categories.withColumn("page", F.lit(COUNT_PAGE)))
             totals = announced_totals(self.captured(feed.pages_table), feed).drop("store_id")
@@ -94,10 +104,31 @@ class Crawler:
         key, columns = answered.columns, self.captured(table).columns
         pending = materialize(requests.join(answered.distinct(), key, "left_anti"))
         for portion in _portions(pending, key, self.commit_every):
-            answers = complete(fetch(portion, self.transport, self.connections))
+            answers = complete(self.site(portion))
             answers.select(*columns).write.mode("append").parquet(table_path(self.folder, table))
 
 
+def fetch_pages_live(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    transport: Transport | None = None,
+    connections: int = CONNECTIONS,
+) -> DataFrame:
+    """Make every listed crawl anew into the folder ``captures``, and describe the stored answers.
+
+    The requests are sent over ``transport``. Without one, the crawl is rehearsed: the captures in
+    ``data_dir`` answer it.
+    """
+    site = live_site(transport, connections) if transport else partial(recorded_answers, spark, data_dir)
+    crawler = Crawler(spark, f"{target}/captures" if target else new_folder(spark, "captures"), site)
+    crawls = final_lists(read_table(spark, data_dir, "category_lists").drop("body"))
+    crawler.run(crawls.select("crawl_id", "feed", "store_id"), read_table(spark, data_dir, "request_templates"))
+    pages = across_feeds(lambda feed: crawler.captured(feed.pages_table))
+    answers = pages.unionByName(crawler.captured("category_lists"), allowMissingColumns=True)
+    return describe_answers(answers, "store_id")
+
+
 def _portions(requests: DataFrame, key: list[str], size: int) -> Iterator[DataFrame]:
     """The requests in ranges of about ``size``, each readable without scanning the others."""
     count = math.ceil(requests.count() / size)
@@ -110,14 +141,13 @@ def _portions(requests: DataFrame, key: list[str], size: int) -> Iterator[DataFr
 
 
 def _list_requests(crawls: DataFrame, feed: Feed) -> DataFrame:
-    """One request per crawl. The text ``{store_id}`` in the feed's address stands for its store."""
-    url = F.replace(F.lit(feed.category_url), F.lit("{store_id}"), F.col("store_id").cast("string"))
+    """One request per crawl."""
     return crawls.where(F.col("feed") == feed.name).select(
         "crawl_id",
         "feed",
         "store_id",
         F.lit("GET").alias("method"),
-        url.alias("url"),
+        for_store(feed.category_url).alias("url"),
         F.lit(None).cast("string").alias("payload"),
     )
 

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemill.feeds import Feed, across_feeds
+from aislemill.functions.times import utc_now
 from aislemill.operators.evaluation import never_broadcast
 from aislemill.plans.crawl.requests import stored_plan
 from aislemill.sinks.namespace import Namespace
+from aislemill.sources.categories import final_lists
+from aislemill.sources.fetch import CONNECTIONS, Transport, fetch
 from aislemill.sources.responses import REQUEST_KEY, check_responses, final_attempts
 from aislemill.sources.tables import read_table
 
@@ -18,6 +21,7 @@ from aislemill.sources.tables import read_table
 AnswerSource = Callable[[DataFrame, Feed], DataFrame]
 
 _REQUEST = ["crawl_id", "category_pos", "page", "feed", "method", "slug"]
+_MESSAGE = ["store_id", "url", "payload"]
 
 
 def answer_requests(requests: DataFrame, attempts: DataFrame, feed: Feed) -> DataFrame:
@@ -29,6 +33,39 @@ def answer_requests(requests: DataFrame, attempts: DataFrame, feed: Feed) -> Dat
     return requests.join(never_broadcast(answers), REQUEST_KEY, "left").fillna(0, "attempts")
 
 
+def recorded_answers(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
+    """Like ``fetch``, but each request gets the answer that the captures hold for it, or none."""
+    if "page" in requests.columns:
+        key = ["feed", *REQUEST_KEY]
+        captured = across_feeds(lambda feed: final_attempts(read_table(spark, data_dir, feed.pages_table)))
+    else:
+        key, captured = ["crawl_id"], final_lists(read_table(spark, data_dir, "category_lists"))
+    answered = requests.join(never_broadcast(captured.select(*key, "status", "body")), key, "left")
+    return answered.withColumns({"fetched_at": utc_now(), "received_at": utc_now()})
+
+
+def describe_answers(answers: DataFrame, *extra: str) -> DataFrame:
+    """Each answer's request, ``extra`` columns, status and size."""
+    body_bytes = F.octet_length("body").cast("long").alias("body_bytes")
+    return answers.select("feed", *REQUEST_KEY, *extra, "status", body_bytes)
+
+
+def fetch_pages(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    transport: Transport | None = None,
+    connections: int = CONNECTIONS,
+) -> DataFrame:
+    """Get an answer to each planned request of both feeds, and store it in the table ``responses``.
+
+    The requests are sent over ``transport``. Without one, the captures answer them.
+    """
+    requests = across_feeds(lambda feed: stored_plan(spark, data_dir, feed)).select(*_REQUEST, *_MESSAGE)
+    answers = fetch(requests, transport, connections) if transport else recorded_answers(spark, data_dir, requests)
+    return describe_answers(Namespace.for_job(spark, "fetch", target).replace("responses", answers), "category_pos")
+
+
 def replay_page_fetch(
     spark: SparkSession,
     data_dir: str,
@@ -42,7 +79,7 @@ def replay_page_fetch(
     """
 
     def answered(feed: Feed) -> DataFrame:
-        requests = stored_plan(spark, data_dir, feed).select(*_REQUEST, "url", "payload")
+        requests = stored_plan(spark, data_dir, feed).select(*_REQUEST, *_MESSAGE)
         attempts = source(requests, feed) if source else read_table(spark, data_dir, feed.pages_table)
         return answer_requests(requests, attempts, feed)
 
@@ -52,5 +89,5 @@ def replay_page_fetch(
         "refetch": F.expr("verdict IS DISTINCT FROM 'ok'"),
     }
     responses = output.replace("responses", across_feeds(answered).withColumns(derived))
-    output.report("refetch", responses.where("refetch").select(*_REQUEST, "url", "payload"))
+    output.report("refetch", responses.where("refetch").select(*_REQUEST, *_MESSAGE))
     return responses.select(*_REQUEST, "attempts", "response_id", "status", *derived)

@@ -9,9 +9,15 @@ from aislemill.feeds import Feed
 from aislemill.functions.json_values import as_text, elements
 from aislemill.functions.naming import table_name
 from aislemill.operators.evaluation import with_evaluated
+from aislemill.operators.latest import latest
 from aislemill.sources.responses import document_path, verdict, with_document
 
 
+def final_lists(lists: DataFrame) -> DataFrame:
+    """Each crawl's last attempt at its list. There are several only if a failed one was retried."""
+    return latest(lists, ["crawl_id", "feed"], ["fetched_at"])
+
+
 def parse_lists(lists: DataFrame, feed: Feed) -> DataFrame:
     """The feed's lists with a ``verdict`` and, if that is ok, their top-level ``nodes``."""
     parsed = with_document(lists.where(F.col("feed") == feed.name))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import http.client
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import zlib
 from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime, timezone
 from http import HTTPStatus
@@ -16,11 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from aislemill.feeds import STORE_PLACEHOLDER
+
 Answer = tuple[int | None, str | None]
 
 # Takes a request row, with at least method, url and payload, and gives a status and a body.
 Transport = Callable[[Mapping[str, Any]], Answer]
 
+CONNECTIONS = 8
 RETRIED_STATUSES = (None, 429, 500, 502, 503, 504)
 
 _ANSWER_COLUMNS = "status INT, body STRING, fetched_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ"
@@ -33,25 +38,45 @@ def http_transport(
     attempts: int = 3,
     pause: float = 1.0,
     open_url: Callable[..., Any] = urllib.request.urlopen,
+    list_headers: Mapping[str, Mapping[str, str]] | None = None,
 ) -> Transport:
     """A transport that sends requests over HTTP. A request without an answer gives two nulls.
 
-    It also reads ``file:`` addresses, so a crawl can be rehearsed on saved answers.
+    Answers in gzip or deflate are decompressed, and a damaged one counts as none. The transport
+    also reads ``file:`` addresses, so a crawl can be rehearsed on saved answers.
 
     Args:
-        headers: The request headers for each feed, such as its API key. They are never stored.
+        headers: The request headers for each feed. They are never stored. The text ``{store_id}``
+            in a value, such as a cookie, stands for the request's store.
         timeout: The seconds to wait for the connection, and for each read from it.
         attempts: How often a request is sent while it times out, is throttled or meets an outage.
         pause: The seconds before the second attempt, which double for each further one.
+        list_headers: For each feed, the headers that its category list gets instead, such as an
+            API key that must not go out with the pages.
     """
-    headers = headers or {}
+    page_headers = headers or {}
+    list_headers = {**page_headers, **(list_headers or {})}
+
+    def headers_of(request: Mapping[str, Any]) -> dict[str, str]:
+        own = (list_headers if request.get("page") is None else page_headers).get(request.get("feed"), {})
+        return {name: value.replace(STORE_PLACEHOLDER, str(request.get("store_id"))) for name, value in own.items()}
+
+    def text_of(response: Any) -> str:
+        content, encoding = response.read(), response.headers.get("Content-Encoding", "").strip().lower()
+        if encoding in ("gzip", "x-gzip"):
+            content = gzip.decompress(content)
+        elif encoding == "deflate":
+            # Some servers leave out the zlib header, whose first byte ends in 8.
+            has_header = content[:1] and content[0] & 0x0F == zlib.DEFLATED
+            content = zlib.decompress(content, zlib.MAX_WBITS if has_header else -zlib.MAX_WBITS)
+        return content.decode(errors="replace")
 
     def send_once(request: Mapping[str, Any]) -> Answer:
         payload = request["payload"]
         prepared = urllib.request.Request(
             urllib.parse.quote(request["url"], safe="%/:?&=@+,;"),
             data=None if payload is None else payload.encode(),
-            headers={"Content-Type": "application/json", **headers.get(request.get("feed"), {})},
+            headers={"Content-Type": "application/json", **headers_of(request)},
             method=request["method"],
         )
         try:
@@ -60,8 +85,8 @@ def http_transport(
             except urllib.error.HTTPError as refusal:
                 response = refusal
             with response:
-                return response.status or HTTPStatus.OK.value, response.read().decode(errors="replace")
-        except (OSError, http.client.HTTPException):
+                return response.status or HTTPStatus.OK.value, text_of(response)
+        except (OSError, EOFError, zlib.error, http.client.HTTPException):
             return None, None
 
     def send(request: Mapping[str, Any]) -> Answer:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import json
+import zlib
+from dataclasses import replace
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
 
 from aislemill import jobs
-from aislemill.plans.crawl.live import Crawler
+from aislemill.feeds import RESULTS
+from aislemill.plans.crawl.live import Crawler, live_site
 from aislemill.sources.fetch import fetch, http_transport
 from aislemill.sources.templates import read_template_files
 from tests.support.compare import tuples
@@ -36,6 +40,10 @@ def made_up_site(refused_pages=()):
     return answer
 
 
+def crawler_on(spark, folder, transport, **options):
+    return Crawler(spark, folder, live_site(transport), **options)
+
+
 @pytest.fixture
 def crawls(spark):
     return spark.sql("VALUES (1L, 'bundled', 7L), (2L, 'results', 8L) crawls(crawl_id, feed, store_id)")
@@ -44,10 +52,10 @@ def crawls(spark):
 def test_a_stopped_crawl_resumes_without_repeating_requests(spark, crawls, tmp_path):
     folder = str(tmp_path)
     with pytest.raises(Exception, match="stopped on purpose"):
-        Crawler(spark, folder, made_up_site(refused_pages=[2])).run(crawls.where("feed = 'bundled'"))
-    Crawler(spark, folder, made_up_site(refused_pages=[None, 0])).run(crawls.where("feed = 'bundled'"))
-    Crawler(spark, folder, made_up_site(), commit_every=1).run(crawls)
-    finished = Crawler(spark, folder, made_up_site(refused_pages=[None, 0, 1, 2]))
+        crawler_on(spark, folder, made_up_site(refused_pages=[2])).run(crawls.where("feed = 'bundled'"))
+    crawler_on(spark, folder, made_up_site(refused_pages=[None, 0])).run(crawls.where("feed = 'bundled'"))
+    crawler_on(spark, folder, made_up_site(), commit_every=1).run(crawls)
+    finished = crawler_on(spark, folder, made_up_site(refused_pages=[None, 0, 1, 2]))
     finished.run(crawls)
 
     pages = finished.captured("bundled_pages")
@@ -60,19 +68,33 @@ def test_a_stopped_crawl_resumes_without_repeating_requests(spark, crawls, tmp_p
 
 
 def test_a_retry_asks_again_for_unusable_pages_only(spark, crawls, tmp_path):
-    site = made_up_site()
-    Crawler(spark, str(tmp_path), lambda request: (200, "") if request.get("page") == 2 else site(request)).run(crawls)
-    crawler = Crawler(spark, str(tmp_path), made_up_site(refused_pages=[None, 0, 1]), retry=True)
+    site, folder = made_up_site(), str(tmp_path)
+    crawler_on(spark, folder, lambda request: (200, "") if request.get("page") == 2 else site(request)).run(crawls)
+    crawler = crawler_on(spark, str(tmp_path), made_up_site(refused_pages=[None, 0, 1]), retry=True)
     crawler.run(crawls)
     assert tuples(crawler.captured("bundled_pages"), "page") == [(0,), (1,), (2,), (2,)]
     assert tuples(jobs.scan_products_bundled(spark, str(tmp_path)), "stockcode") == [(1,), (2,)]
 
 
+def test_a_failed_list_is_retried_and_each_store_asks_for_its_own_pages(spark, tmp_path):
+    site, folder = made_up_site(), str(tmp_path)
+    crawls = spark.sql("VALUES (1L, 'results', 7L), (2L, 'results', 8L) crawls(crawl_id, feed, store_id)")
+    feeds = [replace(RESULTS, product_url="https://results.example/{store_id}/")]
+    first = crawler_on(spark, folder, lambda request: (503, "") if request["store_id"] == 8 else site(request))
+    first.run(crawls, feeds=feeds)
+    crawler_on(spark, folder, site, retry=True).run(crawls, feeds=feeds)
+    assert tuples(first.captured("category_lists"), "crawl_id", "status") == [(1, 200), (2, 200), (2, 503)]
+    assert tuples(jobs.scan_products_results(spark, folder).where("page = 1"), "name") == [
+        (f"https://results.example/{store}/pet.json?page=1&slug=pet",) for store in (7, 8)
+    ]
+    assert tuples(jobs.ingest_results(spark, folder), "crawl_id", "row_count") == [(1, 2), (2, 2)]
+
+
 def test_templates_replace_bodies_and_add_categories(spark, crawls, tmp_path):
     templates = [{"url": f"/shop/{slug}", "categoryId": "é", "pageNumber": 9} for slug in ("pet", "specials")]
     (tmp_path / "7.json").write_text(json.dumps(templates, ensure_ascii=False, indent=1), encoding="utf-8")
     folder = str(tmp_path / "captures")
-    Crawler(spark, folder, made_up_site()).run(crawls, read_template_files(spark, str(tmp_path)))
+    crawler_on(spark, folder, made_up_site()).run(crawls, read_template_files(spark, str(tmp_path)))
     products = tuples(jobs.scan_products_bundled(spark, folder), "slug", "stockcode", "name")
     assert products == [(slug, page, "é") for slug in ("pet", "specials") for page in (1, 2)]
 
@@ -109,6 +131,32 @@ class TestHttpTransport:
         assert (sent.full_url, sent.method) == ("https://shop.example/caf%C3%A9?a=1", "POST")
         assert (sent.data, sent.headers["Key"], timeout) == ('"é"'.encode(), "made-up", 4)
 
+    def test_lists_and_pages_have_headers_of_their_own(self):
+        open_url, calls = self.network(200, 200)
+        # The key and the cookie are made up for the test.
+        pages, lists = {"results": {"Cookie": "store={store_id}"}}, {"results": {"Key": "made-up"}}
+        send = http_transport(pages, open_url=open_url, list_headers=lists)
+        send(self.request)
+        send({**self.request, "page": 0, "store_id": 7})
+        sent = [(request.get_header("Key"), request.get_header("Cookie")) for request, _ in calls]
+        assert sent == [("made-up", None), (None, "store=7")]
+
+    @pytest.mark.parametrize(
+        ("encoding", "content", "answer"),
+        [
+            ("gzip", gzip.compress(b"{}"), (200, "{}")),
+            ("deflate", zlib.compress(b"{}"), (200, "{}")),
+            ("deflate", zlib.compress(b"{}")[2:-4], (200, "{}")),
+            ("gzip", gzip.compress(b"{}")[:-3], (None, None)),
+        ],
+        ids=["gzip", "deflate", "bare deflate", "cut off"],
+    )
+    def test_compressed_answers_are_decoded(self, encoding, content, answer):
+        def open_url(request, timeout):
+            return addinfourl(io.BytesIO(content), {"Content-Encoding": encoding}, request.full_url, 200)
+
+        assert http_transport(attempts=1, open_url=open_url)(self.request) == answer
+
     @pytest.mark.parametrize(
         ("outcomes", "answer"),
         [((429, None, 200), (200, "é")), ((404,), (404, "é")), ((503, 503, None), (None, None))],
