@@ -3,6 +3,7 @@
 Each table has two folders, its slots. A new version goes to the slot that isn't in use, and a
 commit note then switches over. So a table can be rebuilt from its own rows, a stop leaves the
 previous version readable, and a later session finds the tables even without a metastore.
+A large table can be cut into parts, each with two slots, of which a write replaces only some.
 A namespace expects one writer at a time.
 """
 
@@ -12,7 +13,7 @@ import hashlib
 import logging
 import re
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 from typing import Any
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislemill.functions.lookup import lookup
+from aislemill.operators.flatten import quoted
 from aislemill.session import run_concurrently
 from aislemill.sinks.commits import CommitNote
 from aislemill.storage import Location, new_folder
@@ -30,6 +32,9 @@ logger = logging.getLogger(__name__)
 LOAD_METHODS = ("overwrite",)
 MAX_TABLES = 100_000
 
+# The folder levels of a table in parts.
+PART, SLOT = "table_part", "table_slot"
+
 
 def check_load_method(load_method: str) -> None:
     if load_method not in LOAD_METHODS:
@@ -57,6 +62,10 @@ def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:12]
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class Namespace:
     """The tables under one catalog namespace and one folder. It is created if absent."""
 
@@ -64,8 +73,7 @@ class Namespace:
         self.spark = spark
         self.name = catalog_name(name)
         self.location = Location(spark, str(location)).uri
-        literal = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.name}` LOCATION '{literal}'")
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.name}` LOCATION {_literal(self.location)}")
         self._notes: dict[str, CommitNote] = {}
         self._register_stored_tables()
 
@@ -86,11 +94,14 @@ class Namespace:
         """What was stored with the table's current version; empty if there is no such table."""
         return self._note(table).content.get("properties", {})
 
-    def read(self, table: str) -> DataFrame:
-        """The rows that the table holds now. Later appends don't show in the returned frame."""
+    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows that the table, or some ``parts`` of it, hold now. Later appends don't show."""
         if not self.exists(table):
             raise KeyError(f"there is no table {table} in {self.location}")
-        rows = self.spark.read.schema(self._schema(table)).parquet(self._current_folder(table))
+        stored = self._part_folders(table)
+        folders = [stored[part] for part in stored.keys() & set(stored if parts is None else parts)]
+        reader = self.spark.read.schema(self._schema(table))
+        rows = reader.parquet(*sorted(folders) if stored else [self._current_folder(table)])
         return rows.limit(0) if self.properties(table).get("never_written") else rows
 
     def replace(self, table: str, rows: DataFrame, **properties: Any) -> DataFrame:
@@ -99,6 +110,26 @@ class Namespace:
         self._switch(table, rows.schema, properties)
         return self.read(table)
 
+    def replace_parts(
+        self, table: str, rows: DataFrame, part: Column, parts: Collection[str], **properties: Any
+    ) -> None:
+        """Replace some parts of a table together, and leave the files of all others alone.
+
+        The schema becomes that of ``rows``. Other parts read as null in the columns that they lack.
+
+        Args:
+            part: Each row's part: a text of word characters and hyphens.
+            parts: Its distinct values.
+        """
+        slots = self._note(table).content.get("parts", {})
+        free = {name: 1 - slots.get(name, 1) for name in parts}
+        second = ", ".join(f"'{name}'" for name in ["", *filter(free.get, free)])
+        routed = rows.withColumn(PART, part).withColumn(SLOT, F.expr(f"int({PART} IN ({second}))"))
+        writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(PART, SLOT).parquet(self._table_folder(table))
+        self._note(table).commit(name=table, parts=slots | free, schema=rows.schema.jsonValue(), properties=properties)
+        self._register(table)
+
     def load(self, table: str, rows: DataFrame, load_method: str = "overwrite", **properties: Any) -> int:
         """Replace the table's rows and schema and count them. No rows leave it as it was."""
         check_load_method(load_method)
@@ -152,18 +183,20 @@ class Namespace:
         The table is created if absent. Keys must be unique within ``rows`` and may hold nulls.
         """
         self.create(table, rows.schema)
-        stored, note = self.read(table), self._note(table)
         same_key = " AND ".join(f"offered.`{name}` <=> kept.`{name}`" for name in key)
-        new = rows.alias("offered").join(stored.alias("kept"), F.expr(same_key), "left_anti")
+        self.append(table, rows.alias("offered").join(self.read(table).alias("kept"), F.expr(same_key), "left_anti"))
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Append to an existing table. Columns that it doesn't have are left out."""
         if self.properties(table).get("never_written"):
-            note.commit(**note.content | {"properties": {}})
-        new.to(stored.schema).write.mode("append").parquet(self._current_folder(table))
+            self._note(table).commit(**self._note(table).content | {"properties": {}})
+        rows.to(self.read(table).schema).write.mode("append").parquet(self._current_folder(table))
         self.spark.catalog.refreshTable(self.identifier(table))
 
     def _note(self, table: str) -> CommitNote:
         name = catalog_name(table)
         if name not in self._notes:
-            self._notes[name] = CommitNote(self.spark, f"{self.location}/table={name}")
+            self._notes[name] = CommitNote(self.spark, self._table_folder(table))
         return self._notes[name]
 
     def _schema(self, table: str) -> StructType:
@@ -172,11 +205,18 @@ class Namespace:
     def _free_slot(self, table: str) -> int:
         return 1 - self._note(table).content.get("slot", 1)
 
+    def _table_folder(self, table: str) -> str:
+        return f"{self.location}/table={catalog_name(table)}"
+
+    def _part_folders(self, table: str) -> dict[str, str]:
+        slots = self._note(table).content.get("parts", {})
+        return {part: f"{self._table_folder(table)}/{PART}={part}/{SLOT}={slot}" for part, slot in slots.items()}
+
     def _current_folder(self, table: str) -> str:
-        return f"{self.location}/table={catalog_name(table)}/slot={1 - self._free_slot(table)}"
+        return f"{self._table_folder(table)}/slot={1 - self._free_slot(table)}"
 
     def _next_folder(self, table: str) -> str:
-        return f"{self.location}/table={catalog_name(table)}/slot={self._free_slot(table)}"
+        return f"{self._table_folder(table)}/slot={self._free_slot(table)}"
 
     def _write_counted(self, table: str, rows: DataFrame) -> int:
         written = Observation()
@@ -196,8 +236,16 @@ class Namespace:
             if catalog.getTable(identifier).tableType != "EXTERNAL":
                 raise ValueError(f"the catalog has a table {identifier} that was not made here")
             self.spark.sql(f"DROP TABLE {identifier}")
-        folder, exact_name = self._current_folder(table), self._note(table).content["name"]
-        catalog.createTable(identifier, folder, "parquet", self._schema(table), description=exact_name)
+        schema, exact_name = self._schema(table), self._note(table).content["name"]
+        if not (folders := self._part_folders(table)):
+            catalog.createTable(identifier, self._current_folder(table), "parquet", schema, description=exact_name)
+            return
+        columns = "".join(f"{quoted(field.name)} {field.dataType.simpleString()}, " for field in schema)
+        self.spark.sql(f"""
+            CREATE TABLE {identifier} ({columns}{PART} STRING) USING parquet PARTITIONED BY ({PART})
+            LOCATION {_literal(self._table_folder(table))} COMMENT {_literal(exact_name)}""")
+        partitions = (f"PARTITION ({PART} = '{part}') LOCATION {_literal(folder)}" for part, folder in folders.items())
+        self.spark.sql(f"ALTER TABLE {identifier} ADD {' '.join(partitions)}")
 
     def _register_stored_tables(self) -> None:
         folders = Location(self.spark, self.location).children()

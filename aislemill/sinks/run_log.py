@@ -1,13 +1,17 @@
-"""The append-only audit log of ingestion runs."""
+"""The append-only audit log of ingestion runs, in a namespace or in a relational database."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from abc import ABC, abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aislemill.sinks.database import Database
 from aislemill.sinks.namespace import Namespace
 from aislemill.sources.tables import SCHEMAS
+from aislemill.storage import materialize
 
 STARTED, COMPLETED, ERROR = "Started", "Completed", "Error"
 LOG_KEY = ["feed", "run_id", "run_timestamp", "run_status"]
@@ -19,17 +23,16 @@ def following_run_id() -> Column:
     return F.coalesce(F.max("run_id"), F.lit(0)) + 1
 
 
-class RunLog:
+class AuditLog(ABC):
     """A log table with a fixed schema that enforces its key. It is created if absent."""
 
-    def __init__(self, namespace: Namespace, table: str = DEFAULT_LOG_TABLE):
-        self.namespace = namespace
-        self.table = table
-        namespace.create(table, StructType.fromDDL(SCHEMAS["run_logs"]))
-
+    @abstractmethod
     def read(self) -> DataFrame:
         """The rows stored so far. Later appends don't show in the returned frame."""
-        return self.namespace.read(self.table)
+
+    @abstractmethod
+    def _append_new(self, rows: DataFrame) -> None:
+        """Store those of some rows with distinct keys whose key isn't stored yet."""
 
     def next_run_id(self, feed: str) -> int:
         return self.read().where(F.col("feed") == feed).agg(following_run_id()).first()[0]
@@ -44,7 +47,47 @@ class RunLog:
         distinct = delivery.groupBy(*LOG_KEY).agg(
             F.min(F.struct("run_config", "run_log")).alias("texts"), F.count("*").alias("copies")
         )
-        self.namespace.append_new(self.table, distinct.select(*LOG_KEY, "texts.*"), LOG_KEY)
+        self._append_new(distinct.select(*LOG_KEY, "texts.*"))
         refusals = "if(was_stored, copies, copies - 1) AS refused_rows"
         offered = distinct.join(stored, LOG_KEY, "left").selectExpr(*LOG_KEY, "texts.*", refusals)
         return offered.where("refused_rows > 0")
+
+
+class RunLog(AuditLog):
+    """The log as a table of a namespace."""
+
+    def __init__(self, namespace: Namespace, table: str = DEFAULT_LOG_TABLE):
+        self.namespace = namespace
+        self.table = table
+        namespace.create(table, StructType.fromDDL(SCHEMAS["run_logs"]))
+
+    def read(self) -> DataFrame:
+        return self.namespace.read(self.table)
+
+    def _append_new(self, rows: DataFrame) -> None:
+        self.namespace.append_new(self.table, rows, LOG_KEY)
+
+
+class DatabaseRunLog(AuditLog):
+    """One feed's log as a table of its database schema, with a primary key."""
+
+    def __init__(self, spark: SparkSession, database: Database, table: str = DEFAULT_LOG_TABLE):
+        self.spark = spark
+        self.database = database
+        self.table = table
+        key = {"run_timestamp": "TIMESTAMP", "run_id": "BIGINT", "run_status": "VARCHAR(255)"}
+        others = {"feed": "VARCHAR(255)", "run_config": database.text_type, "run_log": database.text_type}
+        database.ensure_table(spark, table, key, others)
+
+    def read(self) -> DataFrame:
+        return materialize(self._scan())
+
+    def next_run_id(self, feed: str) -> int:
+        return self._scan().agg(following_run_id()).first()[0]
+
+    def _append_new(self, rows: DataFrame) -> None:
+        # The table is read to its end first, so that no insert waits for that reader's locks.
+        self.database.append(self.table, materialize(rows.join(self._scan(), LOG_KEY, "left_anti")))
+
+    def _scan(self) -> DataFrame:
+        return self.database.read(self.spark, self.table, split_by="run_id")

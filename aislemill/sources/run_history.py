@@ -47,7 +47,7 @@ def fold_runs(log: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def scan_entries(log: DataFrame) -> DataFrame:
+def scan_entries(log: DataFrame, *extra: str) -> DataFrame:
     """One row per entry of each log text, with ``entry_pos``, ``entry`` and ``next_entry``.
 
     An entry runs from its prefix up to the next line that starts with one, so a traceback stays
@@ -57,8 +57,8 @@ def scan_entries(log: DataFrame) -> DataFrame:
     split = with_evaluated(log, _pieces=pieces)
     pairs = F.expr("""arrays_zip(
         slice(_pieces, 2, array_size(_pieces)), slice(_pieces, 3, array_size(_pieces)))""")
-    return split.select(*LOG_KEY, F.posexplode(pairs).alias("entry_pos", "_pair")).selectExpr(
-        *LOG_KEY, "entry_pos", "_pair.`0` AS entry", "_pair.`1` AS next_entry"
+    return split.select(*LOG_KEY, *extra, F.posexplode(pairs).alias("entry_pos", "_pair")).selectExpr(
+        *LOG_KEY, *extra, "entry_pos", "_pair.`0` AS entry", "_pair.`1` AS next_entry"
     )
 
 

@@ -6,13 +6,13 @@ from functools import partial
 
 from aislemill import jobs
 from aislemill.plans.equivalent_sql import equivalent_sql
-from tests.support import expected_crawl, expected_extract, expected_history, expected_steps
+from tests.support import expected_crawl, expected_extract, expected_history, expected_loads, expected_steps
 from tests.support.tables import run_sql
 
 BRUTE_FORCE = {
     name: getattr(module, name)
-    for module in (expected_crawl, expected_extract, expected_history, expected_steps)
-    for name in jobs.__all__
+    for module in (expected_crawl, expected_extract, expected_history, expected_loads, expected_steps)
+    for name in jobs.JOBS
     if hasattr(module, name)
 }
 EXPECTED = {

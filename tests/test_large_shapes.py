@@ -1,23 +1,85 @@
-"""Single inputs that are far wider or deeper than usual."""
+"""Single inputs that are far wider, deeper or longer than usual."""
 
 from __future__ import annotations
 
 import json
-from datetime import datetime
-from functools import reduce
+from datetime import date, datetime, timedelta
+
+import pytest
 
 from aislemill import jobs
-from tests.support.compare import assert_same_rows
-from tests.support.expected import EXPECTED
+from aislemill.functions.json_values import json_text
+from aislemill.operators.evaluation import with_json
+from aislemill.plans.learning.categories import categorize, fit_category_model
+from aislemill.plans.learning.promotions import with_offer_history
+from aislemill.sinks.namespace import Namespace
+from tests.support.compare import tuples
+from tests.support.crawls import page_body, raw_page_body, write_crawls
 from tests.support.tables import write_tables
 
 
 def test_very_wide_and_very_deep_category_trees(spark, tmp_path):
-    def node(slug, children):
-        return {"seoToken": slug, "catalogGroupView": children}
-
-    deep = reduce(lambda child, level: node(f'}}"{level}', [child]), range(150), node(None, None))
-    wide = node("wide", [node(str(number), []) for number in range(20_000)])
-    crawl = {"crawl_id": 1, "feed": "results", "store_id": 1, "fetched_at": datetime(2026, 4, 1), "status": 200}
-    data_dir = write_tables(tmp_path, category_lists=[{**crawl, "body": json.dumps(node("", [deep, wide]))}])
-    assert_same_rows(jobs.category_tree(spark, data_dir), EXPECTED["category_tree"](data_dir))
+    def node(slug, children=""):
+        return f'{{"seoToken": {json.dumps(slug)}, "catalogGroupView": [{children}]}}'
+
+    slugs, deep = [f'}}"{level}' for level in range(600)], ""
+    for slug in reversed(slugs):
+        deep = node(slug, deep)
+    wide = node("wide", ",".join(node(str(number)) for number in range(20_000)))
+    crawl = {"feed": "results", "store_id": 1, "fetched_at": datetime(2026, 4, 1), "status": 200}
+    bodies = [node("", f"{tree},{node('flat')}") for tree in (deep, wide)]
+    lists = [{**crawl, "crawl_id": crawl_id, "body": body} for crawl_id, body in enumerate(bodies)]
+    expected = [
+        *((0, ".".join("0" * n), n, slugs[n - 1], "/".join(slugs[:n]), 600 - n) for n in range(1, 601)),
+        *((1, f"0.{n}", 2, str(n), f"wide/{n}", 0) for n in range(20_000)),
+        (1, "0", 1, "wide", "wide", 20_000),
+        *((crawl_id, "1", 1, "flat", "flat", 0) for crawl_id in (0, 1)),
+    ]
+    assert tuples(jobs.category_tree(spark, write_tables(tmp_path, category_lists=lists))) == sorted(expected)
+
+
+@pytest.mark.parametrize("levels", [1100, 5000])
+def test_a_very_deep_record_loses_nothing_of_its_page(spark, tmp_path, levels):
+    deep = '{"k":' * levels + '[1,null,{"a":"]"}]' + "}" * levels
+    data_dir = write_crawls(tmp_path, (1, 1, {"pet": raw_page_body(deep, '{"Stockcode":7}')}))
+    flattened = tuples(jobs.flatten_records(spark, data_dir), "path", "number_value", "array_json")
+    assert flattened == [("Stockcode", 7.0, None), (".".join("k" * levels), None, '[1,null,{"a":"]"}]')]
+    assert tuples(jobs.scan_products_bundled(spark, data_dir), "item_pos", "stockcode") == [(0, None), (1, 7)]
+    assert tuples(jobs.scan_bundles_raw(spark, data_dir), "bundle") == [(f'{{"Products":[{deep},{{"Stockcode":7}}]}}',)]
+
+
+def test_very_deep_values_reach_the_raw_table(spark, tmp_path):
+    nested = "[" * 1100 + '"a%b+c"' + "]" * 1100
+    data_dir = write_crawls(tmp_path / "in", (1, 1, {"pet": raw_page_body('{"k":' * 300 + nested + "}" * 300)}))
+    jobs.ingest_bundled(spark, data_dir, str(tmp_path))
+    assert tuples(Namespace.for_job(spark, "bundled", str(tmp_path)).read("raw_PetProducts"), "k" * 300) == [(nested,)]
+
+
+def test_deep_texts_are_checked_as_strictly_as_others(spark):
+    # The corrupted texts are made up for the test.
+    valid, invalid = ["", '{"\\"[":{}},[],1'], ["[}", "{]", "[] []", "{[]: 1}", "1,", '"', "{'a': 1}", "[", "]"]
+    texts = {core: "[" * 1198 + core + "]" * 1198 for core in valid + invalid}
+    parsed = with_json(spark.createDataFrame(list(texts.items()), ["core", "text"]), "text", "value")
+    assert dict(parsed.select("core", json_text("value")).collect()) == texts | dict.fromkeys(invalid)
+
+
+def test_an_absurd_total_is_reported_as_one_range(spark, tmp_path):
+    data_dir = write_crawls(tmp_path / "in", (1, 1, {"pet": page_body({"Name": "x"}, total=99_999_999)}))
+    assert tuples(jobs.ingest_bundled(spark, data_dir, str(tmp_path)), "run_status", "row_count") == [("Completed", 1)]
+    assert jobs.dump_bundles(spark, data_dir, str(tmp_path)).count() == 1
+    for label, table in (("bundled", "rejects"), ("dump", "dump_problems")):
+        problems = Namespace.for_job(spark, label, str(tmp_path)).read(table)
+        assert tuples(problems, "verdict", "page", "last_page") == [("missing", 2, 4_166_667)]
+    assert tuples(jobs.stream_category_ready(spark, data_dir)) == [(1, "pet", 4_166_667, 1, None)]
+
+
+def test_the_category_model_knows_every_word(spark):
+    letters = "translate(string(id), '0123456789', 'abcdefghij')"
+    products = spark.range(120_000).selectExpr(f"{letters} AS name", "string(id % 3) AS label")
+    assert categorize(products, fit_category_model(products)).where("predicted = label").count() == 120_000
+
+
+def test_an_offer_sixty_weeks_back_still_counts(spark):
+    weeks = [(1, date(2026, 1, 7) + timedelta(weeks=week), week == 0) for week in (0, 59, 60)]
+    history = with_offer_history(spark.createDataFrame(weeks, ["stockcode", "offer_week", "on_offer"]))
+    assert tuples(history, "seen", "offered", "offered_4", "offered_7")[-1] == (2, 1, 1, 0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import sys
 import uuid
@@ -12,6 +13,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from aislemill.sinks import merge_table
 from aislemill.sinks.database import Database, embedded_database
 from aislemill.sinks.json_folders import read_json_lines, write_json_folders
 from aislemill.sinks.merge_table import MergeTable
@@ -93,47 +95,49 @@ def test_json_folders_are_replaced_one_by_one(spark, tmp_path):
     def write(text, *slugs):
         write_json_folders(spark.createDataFrame([(s, text) for s in slugs], "slug string, a string"), str(tmp_path))
 
-    write("é\n", "pet", "Pet", "", "007", "a/b é")
+    untouched = dict.fromkeys(["Pet", "", "007", "a/b é", '"~', "я" * 100], "é\n")
+    write("é\n", "pet", *untouched)
     write(None, "pet")
-    untouched = {slug: '{"a":"é\\n"}' for slug in ("Pet", "", "007", "a/b é")}
-    assert dict(tuples(read_json_lines(spark, str(tmp_path)))) == {**untouched, "pet": '{"a":null}'}
+    stored = {slug: json.loads(line) for slug, line in tuples(read_json_lines(spark, str(tmp_path)))}
+    assert stored == {slug: {"slug": slug, "a": text} for slug, text in {**untouched, "pet": None}.items()}
 
 
 class TestMergeTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return lambda: MergeTable(spark, str(tmp_path), "id BIGINT, n BIGINT", "id", buckets=4)
+        def add(rows):
+            return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    @staticmethod
-    def add(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+        return lambda: MergeTable(spark, str(tmp_path), "id BIGINT, n BIGINT", add)
 
-    def test_a_batch_counts_once_and_rewrites_only_its_buckets(self, spark, table):
-        ones = spark.range(40).withColumn("n", F.lit(1))
-        table().merge(0, ones, self.add)
-        files = set(table().read().inputFiles())
-        for _ in range(2):
-            table().merge(1, ones.where("id = 5"), self.add)
-        assert tuples(table().read()) == [(key, 2 if key == 5 else 1) for key in range(40)]
-        assert len(files - set(table().read().inputFiles())) == 1
+    @pytest.fixture
+    def ones(self, spark):
+        return lambda count: spark.range(count).withColumn("n", F.lit(1))
 
-    def test_a_stopped_merge_leaves_the_previous_state(self, spark, table):
-        ones = spark.range(3).withColumn("n", F.lit(1))
+    def test_a_small_batch_counts_once_and_writes_only_its_own_rows(self, spark, table, ones, tmp_path):
+        table().merge(0, ones(30_000))
+        for _ in range(2):
+            table().merge(1, ones(20))
+        assert tuples(table().read()) == [(key, 2 if key < 20 else 1) for key in range(30_000)]
+        assert spark.read.parquet(f"{tmp_path}/delta-*").count() == 30_020
+
+    def test_small_deltas_are_merged_without_the_large_one(self, table, ones, tmp_path, monkeypatch):
+        monkeypatch.setattr(merge_table, "FAN_IN", 3)
+        table().merge(0, ones(1000))
+        large = set(table().read().inputFiles())
+        for batch_id in range(1, 13):
+            table().merge(batch_id, ones(0 if batch_id == 9 else 2))
+        assert tuples(table().read().where("n > 1")) == [(0, 12), (1, 12)]
+        assert large <= set(table().read().inputFiles())
+        assert len(list(tmp_path.glob("delta-*"))) <= 6
+
+    def test_a_stopped_merge_leaves_the_previous_state(self, table, ones):
         for batch_id in (0, 1):
-            table().merge(batch_id, ones, self.add)
+            table().merge(batch_id, ones(3))
         with pytest.raises(PySparkException, match="stopped on purpose"):
-            table().merge(2, ones, failing)
+            table().merge(2, failing(ones(3)))
         assert (table().last_batch, tuples(table().read(), "n")) == (1, [(2,)] * 3)
 
-    def test_an_emptied_bucket_never_shows_older_rows(self, spark, table):
-        one = spark.range(1).withColumn("n", F.lit(1))
-        for batch_id in (0, 1):
-            table().merge(batch_id, one, self.add)
-        table().merge(2, one, lambda rows: rows.where("n < 0"))
-        assert table().read().isEmpty()
-        table().merge(3, one, self.add)
-        assert tuples(table().read()) == [(0, 1)]
-
 
 @pytest.mark.parametrize(("rows", "batch_size"), [(1, 2500), (2500, 2500), (2501, 2500), (30, 7), (30, 0)])
 def test_the_database_gets_every_row_once(spark, rows, batch_size):
@@ -156,7 +160,7 @@ def test_a_task_that_committed_twice_is_repaired(spark, monkeypatch):
     assert tuples(database.read(spark, "items", "id")) == [(0,), (1,), (2,)]
 
 
-def test_the_database_gets_flat_whole_values(spark):
+def test_the_database_gets_flat_whole_values(spark, caplog):
     text = "é🌶\n" * 20_000
     rows = spark.createDataFrame(
         [(1, (math.nan, text), ["a", None]), (2, (-math.inf, None), None)],
@@ -167,6 +171,7 @@ def test_the_database_gets_flat_whole_values(spark):
     stored = database.read(spark, "items", "id")
     assert stored.columns == ["id", "item.price", "item.text", "tags"]
     assert tuples(stored) == [(1, None, text, '["a",null]'), (2, -sys.float_info.max, None, None)]
+    assert "1 rows of items" in caplog.text
 
 
 def test_a_cluster_must_name_its_shared_folder():
