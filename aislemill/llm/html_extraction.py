@@ -38,6 +38,7 @@ from aislemill.operators.groups import join_per_group
 _PARSED = """
     host BIGINT, shard BIGINT, shards BIGINT, host_pages BIGINT, identity BIGINT, page_id BIGINT, url STRING,
     page BINARY"""
+_EXTRACTED = "page_id BIGINT, url STRING, text STRING, repeated_blocks BIGINT"
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,7 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
     counted = to_every_shard(proposed).applyInArrow(count, "host BIGINT, shards BIGINT, substring BIGINT, pages BIGINT")
     counted = counted.groupBy("host", "shards", "substring").agg(F.sum("pages").alias("pages"))
     counted = counted.groupBy("host", "shards").agg(F.collect_list(F.struct("substring", "pages")).alias("counts"))
-    return to_every_shard(counted).applyInArrow(extract, "page_id BIGINT, url STRING, text STRING, repeated_blocks BIGINT")
+    return to_every_shard(counted).applyInArrow(extract, _EXTRACTED)
 
 
 def _parsed_shards(pages: DataFrame, boilerplate: Boilerplate) -> DataFrame:
@@ -134,7 +135,7 @@ def _pack(page: Page) -> bytes:
 def _unpack(structure: bytes, stream: bytes) -> Page:
     elements, blocks = json.loads(structure)
     texts = (line.partition(" ")[2] for line in stream.decode().split("\n"))
-    return Page([Element(*element) for element in elements], [Block(*block, text) for block, text in zip(blocks, texts)])
+    return Page(list(map(Element._make, elements)), [Block(*block, text) for block, text in zip(blocks, texts)])
 
 
 def _open(packed: pa.ChunkedArray) -> tuple[list[bytes], list[bytes]]:

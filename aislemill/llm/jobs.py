@@ -128,7 +128,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_corpus_table(spark, data_dir, "pages")
     rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     listed = spark.range(1, numPartitions=1).select(F.inline(rules)).toDF("host", "path", "verdict")
-    return filter_urls(pages, listed, mine_url_rules(labelled_urls(pages, read_corpus_table(spark, data_dir, "labels"))))
+    labelled = labelled_urls(pages, read_corpus_table(spark, data_dir, "labels"))
+    return filter_urls(pages, listed, mine_url_rules(labelled))
 
 
 def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
@@ -158,3 +159,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        archived_pages,
+        url_verdicts,
+        page_texts,
+        license_findings,
+        toxicity_scores,
+        quality_verdicts,
+        near_duplicate_groups,
+        benchmark_leaks,
+        token_counts,
+        piece_ids,
+    )
+}

@@ -19,7 +19,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislemill.llm.batches import BATCH_BYTES, Columns, by_bytes, map_batches, valid_text
+from aislemill.llm.batches import BATCH_BYTES, Columns, by_bytes, map_batches
 from aislemill.llm.warc_records import Record, header, pack_record, read_records, sha1_base32, split_header
 from aislemill.operators.evaluation import with_evaluated
 from aislemill.operators.groups import join_per_group
