@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from datetime import date
+from operator import itemgetter
 from statistics import fmean
 
 from tests.support import captures, expected_crawl, expected_extract
@@ -55,18 +56,20 @@ def ingest_later_crawls(data):
     for feed in captures.FEEDS:
         runs = _runs(data, feed, lambda load: not date(2026, 4, 1) <= load["fetched_at"].date() <= date(2026, 4, 6))
         current = [load | {"run_id": run_id} for run_id, loads in runs.items() for load in loads if load["is_current"]]
-        values = [
-            {"load": load, "table_name": load["table_name"].lower(), "path": path, "value": value}
-            for load in current
-            for record in _current_records([load])
-            for path, value in leaves(record)
-        ]
-        for column in grouped(values, "table_name", "path").values():
-            column_type = expected_extract.type_of([row["value"] for row in column])
-            for rows in grouped(column, lambda row: row["load"]["store_id"]).values():
-                digits = sum(column_type == "string" and _is_digits(row["value"]) for row in rows)
-                load = pick(rows[0]["load"], "store_id", "crawl_id", "run_id", "row_count", feed=feed, filled=len(rows))
-                yield pick(rows[0], "table_name", "path", column_type=column_type, digit_values=digits) | load
+        for (table,), loads in grouped(current, lambda load: load["table_name"].lower()).items():
+            records = [(load["store_id"], row["record"]) for load in loads for row in load["products"]]
+            cells = [(store_id, *leaf) for store_id, record in records for leaf in leaves(record)]
+            by_store = grouped(cells, itemgetter(0), itemgetter(1))
+            for (path,), column in grouped(cells, itemgetter(1)).items():
+                column_type = expected_extract.type_of([value for _, _, value in column])
+                for load in loads:
+                    own = [value for _, _, value in by_store[load["store_id"], path]]
+                    yield pick(load, "store_id", "crawl_id", "run_id", "row_count", feed=feed, table_name=table) | {
+                        "path": path,
+                        "column_type": column_type,
+                        "filled": len(own),
+                        "digit_values": sum(column_type == "string" and _is_digits(value) for value in own),
+                    }
 
 
 def recover_failed_loads(data):
