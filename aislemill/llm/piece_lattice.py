@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import deque
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache
 from itertools import pairwise
 
@@ -26,6 +26,9 @@ UNKNOWN_PENALTY = 10.0
 # How many moves of the automaton, and how many pairs of pieces, a worker remembers.
 CACHED_PAIRS = 2**18
 
+# A longer text would be alone in the arrays for most of their steps, so it is searched on its own.
+LOCKSTEP_LETTERS = 256
+
 
 class PieceAutomaton:
     """An Aho-Corasick automaton over code points. State 0 is the root, and piece 0 the empty one.
@@ -53,6 +56,13 @@ class PieceAutomaton:
             state = self._failure[state]
         return self._moves[state].get(letter, 0)
 
+    def pieces_ending_in(self, state: int) -> Iterator[int]:
+        """The pieces along the output links from a state, longest first."""
+        while state:
+            if piece := self.piece.item(state):
+                yield piece
+            state = self.output.item(state)
+
     def _insert(self, piece: str) -> int:
         state = 0
         for letter in map(ord, piece):
@@ -77,14 +87,22 @@ class PieceLattice:
         # Where no piece is left to try, the last character stands for itself.
         self._lengths = np.array([1, *map(len, scores)])
         self._log_probabilities = np.array([min(scores.values()) - UNKNOWN_PENALTY, *scores.values()])
-        self._step, self._gains = _for_arrays(self._automaton.step), _for_arrays(self._merge_gain)
+        self._step, self._merge_gain = _Remembered(self._automaton.step), _Remembered(self._try_merges)
 
     def spelling(self, symbol: int) -> str:
         return self._pieces[symbol] if symbol < len(self._pieces) else chr(symbol - len(self._pieces))
 
     def best_paths(self, letters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols of many texts and their offsets. All texts advance together, letter by letter."""
-        order = np.argsort(-np.diff(offsets), kind="stable")
+        """The symbols of many texts and their offsets."""
+        is_long = np.diff(offsets) > LOCKSTEP_LETTERS
+        ending_at = self._search_together(letters, offsets, np.flatnonzero(~is_long))
+        for start, end in zip(offsets[:-1][is_long], offsets[1:][is_long]):
+            ending_at[start:end] = self._search_alone(letters[start:end].tolist())
+        return ending_at[ending_at > 0], arrays.offsets_of(arrays.count_true(ending_at, offsets))
+
+    def _search_together(self, letters: np.ndarray, offsets: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """The chosen symbol that ends with each letter of some texts, or 0. They advance in lockstep."""
+        order = texts[np.argsort(-np.diff(offsets)[texts], kind="stable")]
         firsts, lengths = offsets[order], np.diff(offsets)[order]
         # Each text has a position before its first letter and one after every letter.
         bounds = offsets + np.arange(len(offsets))
@@ -95,14 +113,16 @@ class PieceLattice:
 
         for read, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
             letter = letters[firsts[:unfinished] + read]
-            states = self._step(states[:unfinished], letter)
+            states = self._step.of_arrays(states[:unfinished], letter)
             ends = origins[:unfinished] + read + 1
             links = np.where(self._automaton.piece[states], states, self._automaton.output[states])
             while len(ends):
                 piece = self._automaton.piece[links]
                 symbol, length = np.where(piece, piece, len(self._pieces) + letter), self._lengths[piece]
-                gain = self._gains(last[ends - length], symbol) if self._by_merges else self._log_probabilities[piece]
-                score = best[ends - length] + gain
+                if self._by_merges:
+                    score = best[ends - length] + self._merge_gain.of_arrays(last[ends - length], symbol)
+                else:
+                    score = best[ends - length] + self._log_probabilities[piece]
                 better = score > best[ends]
                 relaxed = ends[better]
                 best[relaxed], last[relaxed], last_length[relaxed] = score[better], symbol[better], length[better]
@@ -113,9 +133,31 @@ class PieceLattice:
         while len(ends := ends[last[ends] > 0]):
             on_path[ends] = True
             ends -= last_length[ends]
-        return last[on_path], arrays.offsets_of(arrays.count_true(on_path, bounds))
-
-    def _merge_gain(self, before: int, symbol: int) -> float:
+        return np.delete(last * on_path, bounds[:-1])
+
+    def _search_alone(self, letters: list[int]) -> np.ndarray:
+        """The same search for one text, without arrays."""
+        best, last, last_length, state = [0.0], [0], [0], 0
+        for letter in letters:
+            state = self._automaton.step(state, letter)
+            winner = -math.inf, 0, 1
+            for piece in (*self._automaton.pieces_ending_in(state), 0):
+                symbol, length = piece or len(self._pieces) + letter, len(self._pieces[piece]) or 1
+                gain = self._merge_gain.of(last[-length], symbol) if self._by_merges else self._log_probabilities[piece]
+                if best[-length] + gain > winner[0]:
+                    winner = best[-length] + gain, symbol, length
+                if length == 1:
+                    break
+            for column, value in zip((best, last, last_length), winner):
+                column.append(value)
+
+        ending_at, end = np.zeros(len(letters), np.int32), len(letters)
+        while end:
+            ending_at[end - 1] = last[end]
+            end -= last_length[end]
+        return ending_at
+
+    def _try_merges(self, before: int, symbol: int) -> float:
         """0 if merging the characters of both symbols, best pair first, ends with just these two."""
         wanted = [self.spelling(each) for each in (before, symbol) if each]
         parts = list("".join(wanted))
@@ -128,15 +170,15 @@ class PieceLattice:
         return 0.0 if parts == wanted else -math.inf
 
 
-def _for_arrays(function: Callable[[int, int], float]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """Apply a function of two numbers to arrays, once for each distinct pair that isn't remembered."""
-    remembered = lru_cache(CACHED_PAIRS)(lambda pair: function(*divmod(pair, 2**32)))
+class _Remembered:
+    """A function of two numbers that is computed once for each pair that was asked lately."""
+
+    def __init__(self, function: Callable[[int, int], float]):
+        self._of_pair = lru_cache(CACHED_PAIRS)(lambda pair: function(*divmod(pair, 2**32)))
 
-    def apply(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        pairs = first.astype(np.int64) << 32 | second
-        if len(pairs) < 100:
-            return np.array(list(map(remembered, pairs.tolist())))
-        distinct = pc.dictionary_encode(pairs)
-        return np.array(list(map(remembered, distinct.dictionary.to_numpy().tolist())))[distinct.indices]
+    def of(self, first: int, second: int) -> float:
+        return self._of_pair(first << 32 | second)
 
-    return apply
+    def of_arrays(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        pairs = pc.dictionary_encode(first.astype(np.int64) << 32 | second)
+        return np.array(list(map(self._of_pair, pairs.dictionary.to_numpy().tolist())))[pairs.indices]

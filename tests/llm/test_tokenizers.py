@@ -66,6 +66,11 @@ def test_any_ids_are_decoded_as_by_the_library(codec, library, lists):
     assert codec.decode(pa.array(framed, pa.list_(pa.int32()))) == library.decode(framed)
 
 
+def test_very_long_words_are_encoded_as_by_merging(codec, library):
+    texts = ["a" * 100_000, "short " + "".join(Random(0).choices("acgt", k=50_000)) + " 🌶" + " " * 1000]
+    assert codec.encode(texts).to_pylist() == library.encode(texts)
+
+
 def test_null_and_foreign_ids_read_as_unknown(codec):
     assert codec.decode(pa.array([None, [None, -1, 10**6]], pa.list_(pa.int32()))) == ["", " ⁇ " * 3]
 
@@ -79,6 +84,7 @@ def test_a_hand_made_model_without_byte_fallback(model_type):
         model.pieces.add(piece=piece, score=-random.randint(1, 64) / 8)
     content = model.SerializeToString()
     texts = ["".join(random.choices("aabbcc de", k=random.randint(0, 40))) for _ in range(300)]
+    texts += ["".join(random.choices("abcd", k=3000))]
     assert PieceCodec(content).encode(texts).to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts)
 
 
