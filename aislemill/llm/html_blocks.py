@@ -42,6 +42,7 @@ _FURNITURE_WORDS = frozenset(
     pager pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -92,11 +93,12 @@ class _BlockParser(HTMLParser):
         self._texts: list[str] = []
         self._link_length = 0
         self._in_link = self._after_break = False
-        self._invisible_tag, self._invisible_depth = "", 0
+        self._invisible_tag = ""
+        self._open_invisibly: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._invisible_depth:
-            self._invisible_depth += tag == self._invisible_tag
+        if self._invisible_tag:
+            self._open_invisibly[tag] += 1
         elif tag in _BLOCKS:
             self.end_block()
             while self.page.elements[self._current].tag in ("p", *_ENDS.get(tag, ())):
@@ -109,22 +111,25 @@ class _BlockParser(HTMLParser):
             self._texts.append(" ")
             self._after_break = True
         elif tag in _INVISIBLE or (attrs and tag not in _VOID and tag != "html" and _is_hidden(dict(attrs))):
-            self._invisible_tag, self._invisible_depth = tag, 1
+            self._invisible_tag, self._open_invisibly = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in dict(attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._invisible_depth:
-            self._invisible_depth -= tag == self._invisible_tag
+        if self._invisible_tag and self._open_invisibly[tag]:
+            self._open_invisibly[tag] -= 1
+            if not self._open_invisibly[self._invisible_tag]:
+                self._invisible_tag = ""
         elif tag == "a":
             self._in_link = False
         elif self._open[tag]:
+            self._invisible_tag = ""
             self.end_block()
             while self._close_element() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._invisible_depth:
+        if not self._invisible_tag:
             self._texts.append(data)
             self._link_length += len(data.strip()) if self._in_link else 0
             self._after_break = self._after_break and data.isspace()
@@ -159,7 +164,10 @@ def _furniture_marks(tag: str, attributes: dict[str, str | None]) -> set[str]:
     marks = {tag} & _FURNITURE_TAGS
     if attributes:
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        marks |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORDS.findall(names)))
+        words = set(map(str.lower, _NAME_WORDS.findall(names)))
+        marks |= words & _FURNITURE_WORDS
+        if words & _ARTICLE_WORDS:
+            marks.discard("header")
         marks |= {attributes.get("role")} & _FURNITURE_ROLES
         if _is_hidden(attributes):
             marks.add("hidden")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from enum import IntEnum
+from itertools import filterfalse
 from typing import NamedTuple
 
 from aislemill.llm.html_blocks import HEADINGS, Element, Page
@@ -91,16 +92,20 @@ def _totals(elements: list[Element], values: Iterable[float]) -> list[float]:
 def _readable(page: Page, spreads: Sequence[int]) -> list[_Run]:
     """The blocks that are neither furniture nor links.
 
-    A wrapper of the title and most of the text is no furniture, even if it is a form or is named
-    after the sidebar that it has.
+    An article with a title is no furniture, even if it is named after the comments that it has.
+    Nor is a form or other wrapper around the title and most of the unique text.
     """
-    elements, lengths = page.elements, [0] * len(page.elements)
-    for block in page.blocks:
-        lengths[block.element] += len(block.text)
-    lengths = _totals(elements, lengths)
+    elements, weights = page.elements, [0.0] * len(page.elements)
+    for block, spread in zip(page.blocks, spreads):
+        weights[block.element] += len(block.text) * _WEIGHTS[spread]
+    weights = _totals(elements, weights)
     anchors = _totals(elements, (element.tag in ("h1", "main") for element in elements))
+
+    def holds_content(number: int) -> bool:
+        return anchors[number] > 0 and (elements[number].tag == "article" or 2 * weights[number] > weights[0])
+
     marked = (number for number, element in enumerate(elements) if element.is_furniture)
-    furniture = _below(elements, (top for top in marked if not (anchors[top] and 2 * lengths[top] > lengths[0])))
+    furniture = _below(elements, filterfalse(holds_content, marked))
     return [
         _Run(element, spread, text)
         for (element, is_link, text), spread in zip(page.blocks, spreads)

@@ -86,6 +86,9 @@ def test_repeated_rows_count_as_one_page(spark):
         ('<div class="has-sidebar"><h1>title</h1><p>body text</p><div class="sideBar ad">x</div>', "title\nbody text"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
         ("<nav>menu</nav>", ""),
+        ("<nav><button><div>never closed</div> menu</nav><p>kept", "kept"),
+        ('<div class="post-header"><h1>title</h1></div><div><p>body text</div>', "title\nbody text"),
+        ('<article class="comments-open"><h1>a</h1><p>b</article><div id="comments"><p>a long reply', "a\nb"),
     ],
 )
 def test_a_page_without_neighbours_is_judged_by_its_markup(markup, text):
