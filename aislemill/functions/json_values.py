@@ -16,16 +16,17 @@ _KINDS = {
     "DO": "number",
     "BO": "boolean",
     "AR": "array",
+    "OB": "object",
     "VO": "null",
 }
 
 
 def json_kind(value: Column | str) -> Column:
     """One of string, number, boolean, array, object and null; SQL null for an absent value."""
-    # Spark would describe a whole container, at any depth, so those are told apart first.
+    # Spark would describe all of an array's elements, at any depth, so those are told apart first.
     has_element = F.isnotnull(F.try_variant_get(value, "$[0]", "variant"))
     described = lookup(F.substring(F.schema_of_variant(value), 1, 2), _KINDS)
-    return F.when(is_object(value), "object").when(has_element, "array").otherwise(described)
+    return F.when(has_element, "array").otherwise(described)
 
 
 def is_object(value: Column | str, path: str = "$") -> Column:

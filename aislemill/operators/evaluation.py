@@ -44,13 +44,17 @@ def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     return with_evaluated(with_sealed_json(rows, text, "_parsed"), **{name: value}).drop("_parsed")
 
 
+def lacks_splits(scan: DataFrame) -> bool:
+    """Whether a scan would leave half of the cores idle, or more."""
+    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it has far fewer splits; a large scan is left as it is.
 
     JSON and log texts compress so well that one split can hold seconds of parsing.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if lacks_splits(scan) else scan
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aislemill.feeds import Feed
 from aislemill.functions.json_values import integer_only
 from aislemill.functions.paging import COUNT_PAGE, page_count
-from aislemill.operators.evaluation import SEALED_ROOT, spread, with_evaluated, with_sealed_json
+from aislemill.operators.evaluation import SEALED_ROOT, lacks_splits, with_evaluated, with_sealed_json
 from aislemill.operators.groups import fits_broadcast
 from aislemill.operators.latest import latest
 from aislemill.storage import materialize
@@ -117,16 +117,18 @@ def final_pages(responses: DataFrame, *extra: str) -> DataFrame:
 
     Most pages were captured once, and their bodies stay where they were read. The key columns
     alone tell which were not. Their hashes are broadcast if they fit, so that only those bodies,
-    and any whose hash collides, go through the aggregate.
+    and any whose hash collides, go through the aggregate. A small input all does, to reach every core.
     """
     pages = responses.where(F.col("page") > COUNT_PAGE)
     pages = pages.select(*REQUEST_KEY, "response_id", "status", "body", *extra)
+    if lacks_splits(pages):
+        return final_attempts(pages)
     request = F.xxhash64(*REQUEST_KEY)
     repeated = materialize(pages.groupBy(request.alias("_key")).count().where("count > 1").drop("count"))
     if not fits_broadcast(repeated):
         return final_attempts(pages)
     among_repeated = F.broadcast(repeated), request == F.col("_key")
-    single = spread(pages).join(*among_repeated, "left_anti")
+    single = pages.join(*among_repeated, "left_anti")
     return single.unionByName(final_attempts(pages.join(*among_repeated, "left_semi")))
 
 

@@ -8,6 +8,8 @@ import pytest
 
 from aislemill import jobs
 from aislemill.sources import responses
+from tests.support.compare import assert_same_rows
+from tests.support.expected import EXPECTED
 
 
 @pytest.fixture
@@ -45,7 +47,7 @@ def test_no_python_no_nested_loop_and_no_single_task(plan_of, name):
 @pytest.mark.parametrize("name", ["scan_products_bundled", "scan_products_results", "flatten_records"])
 def test_pages_are_parsed_once_and_only_repeated_requests_are_shuffled(plan_of, monkeypatch, name):
     # A large input has enough splits of its own.
-    monkeypatch.setattr(responses, "spread", lambda scan: scan)
+    monkeypatch.setattr(responses, "lacks_splits", lambda scan: False)
     plan = plan_of(name)
     assert "GreaterThan(page,0)" in plan
     assert (plan.count("parseJson(_text"), plan.count("from_json(body")) == (1, 0)
@@ -53,6 +55,11 @@ def test_pages_are_parsed_once_and_only_repeated_requests_are_shuffled(plan_of,
     assert re.findall(r"LeftAnti|LeftSemi|\bExchange", tree) == ["LeftAnti", "Exchange", "LeftSemi"]
 
 
+def test_leaving_single_captures_in_place_changes_no_row(spark, sample_tables, monkeypatch):
+    monkeypatch.setattr(responses, "lacks_splits", lambda scan: False)
+    assert_same_rows(jobs.scan_products_bundled(spark, sample_tables), EXPECTED["scan_products_bundled"](sample_tables))
+
+
 @pytest.mark.parametrize("name", ["failure_bursts", "pack_shrinkage", "promotion_spells", "store_price_spread"])
 def test_sequence_reports_shuffle_once_and_skip_wide_columns(plan_of, name):
     plan = plan_of(name)
