@@ -30,7 +30,7 @@ RESULTS_RECORD = """STRUCT<
         now: VARIANT, was: VARIANT, unit: STRUCT<quantity: VARIANT, measure: STRING, price: VARIANT>>>"""
 
 # The signs of a number that a double may not hold, and all that leads up to the next number.
-_LONG_NUMBER = r"[0-9](?:[0-9.]{16}|[eE][-+]?[0-9]{3})"
+_LONG_NUMBER = r"[0-9](?:[0-9.]{16}|[eE][-+]?[0-9]++\s*+[,\]}])"
 _NEXT_NUMBER = rf'\G((?:{STRING_PATTERN}|[^"0-9-]++)*+)([-+.0-9eE]++)'
 
 # Marks a number that travels as text. It is random, so that no feed sends it.

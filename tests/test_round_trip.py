@@ -13,7 +13,6 @@ from aislemill.operators.flatten import json_leaves
 from aislemill.sources.records import OPEN_RECORD, scan_records
 from aislemill.sources.responses import final_pages, usable
 from tests.support.captures import leaves
-from tests.support.compare import assert_same_rows
 from tests.support.crawls import page_body
 
 TEXTS = st.text(max_size=5)
@@ -22,6 +21,11 @@ VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner, max_size=3) | st.di
 RECORDS = st.lists(st.dictionaries(TEXTS, VALUES, max_size=4), min_size=5, max_size=20)
 
 
+def as_doubles(text):
+    """The records hold doubles, which come back equal although Java spells some with other digits."""
+    return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
+
+
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(records=RECORDS, page_size=st.integers(1, 6), partitions=st.integers(1, 5))
 def test_paging_then_flattening_keeps_every_value(spark, records, page_size, partitions):
@@ -33,9 +37,10 @@ def test_paging_then_flattening_keeps_every_value(spark, records, page_size, par
     scanned = scan_records(usable(final_pages(responses), BUNDLED), BUNDLED, OPEN_RECORD)
     number = F.expr(f"(page - 1) * {page_size} + item_pos AS number")
     expected = [
-        {"number": position, "path": path, "value": json.dumps(value)}
+        {"number": position, "path": path, "value": as_doubles(json.dumps(value))}
         for position, record in enumerate(records)
         for path, value in leaves(record)
     ]
     values = json_leaves(scanned, "record").select(number, "path", F.to_json("value").alias("value"))
-    assert_same_rows(values, expected, json_columns=["value"])
+    found = [row | {"value": as_doubles(row["value"])} for row in values.toArrow().to_pylist()]
+    assert len(found) == len(expected) and all(found.count(row) == expected.count(row) for row in expected)

@@ -17,7 +17,8 @@ def test_bundles_keep_their_numbers_and_long_slugs(spark, tmp_path, job):
     records = {
         "я" * 100: '{"a": 12345678901234567.89, "b": [-1, 0.5], "c\\" 1": "2 \\\\", "d": true}',
         "я" * 101: '{"a": 1e400, "b": -1E-400, "c": 123456789012345678901234567890123456789012}',
-        "plain": '{"a": 0.1, "b": 9.3e12}',
+        "exponent": '{"a": 2e23, "b": 9.3e12}',
+        "plain": '{"a": 0.1, "b": 12345678.5}',
     }
     data_dir = write_crawls(tmp_path, (1, 1, {slug: raw_page_body(record) for slug, record in records.items()}))
     bundles = tuples(job(spark, data_dir), "slug", "bundle")
