@@ -7,6 +7,8 @@ those rules that it has a chance to match (after Liu, Hsu and Ma, KDD 1998).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +21,11 @@ from aislemill.storage import stage
 
 ALLOW, BLOCK = "allow", "block"
 
-# FP-growth lists every subset of a frequent basket, so the tokens of a longer URL fill several.
+# FP-growth lists every subset of a frequent basket, so a URL with more frequent tokens fills several.
 BASKET_TOKENS = 12
 
+_HOLDS_RULE = "forall(rule.tokens, token -> array_contains(tokens, token))"
+
 
 def url_tokens(url: Column | str) -> Column:
     """The distinct words of a URL, marked with their part, like ``host:casino``. Numbers read ``0``."""
@@ -40,28 +44,28 @@ def mine_url_rules(
     """The rules ``tokens``, ``verdict``, ``confidence``, ``support`` and their rarest token, ``anchor``.
 
     A rule must hold for ``min_urls`` URLs and the share ``min_support`` of all, and be more
-    confident than the same rule with a token less. Tokens combine within a basket.
+    confident than the same rule with a token less. Rare tokens can be in no rule and are set aside
+    first. If a URL still has over ``BASKET_TOKENS``, it suggests only combinations within each of
+    its baskets, the most telling tokens together. Support and confidence always count whole URLs.
 
     Args:
         labelled: ``url`` and ``verdict``. All rows with ``allow`` or ``block`` are counted.
     """
-    tokenised = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict")
-    tokenised = with_evaluated(tokenised, tokens=url_tokens("url"))
-    starts = f"explode(sequence(1, greatest(size(tokens), 1), {BASKET_TOKENS})) AS start"
-    items = f"array_append(slice(tokens, start, {BASKET_TOKENS}), verdict) AS items"
-    baskets = stage(tokenised.selectExpr("*", starts).selectExpr(items))
-    count = baskets.count()
-    support = max(min_support, (min_urls - 0.5) / max(count, 1))
-    partitions = parallelism(labelled.sparkSession)
-    model = FPGrowth(minSupport=min(support, 1), minConfidence=min_confidence, numPartitions=partitions).fit(baskets)
+    known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(url_tokens("url").alias("tokens"), "verdict")
+    examples = stage(known.withColumn("example", F.monotonically_increasing_id()))
+    total = examples.count()
+    least = max(min_urls, math.ceil(min_support * total), 1)
 
-    rules = model.associationRules.selectExpr(
-        "sort_array(antecedent) AS tokens", "consequent[0] AS verdict", "confidence", "support"
-    )
-    rules = stage(rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("support") >= support)))
-    rarity = baskets.select(F.explode("items").alias("token")).groupBy("token").count()
-    postings = _without_redundant(rules).withColumn("token", F.explode("tokens")).join(rarity, "token")
-    return postings.groupBy(*rules.columns).agg(F.expr("min(struct(count, token)).token AS anchor"))
+    occurrences = examples.select("example", "verdict", F.explode("tokens").alias("token"))
+    blocked = F.count_if(F.col("verdict") == BLOCK).alias("blocked")
+    counts = stage(occurrences.groupBy("token").agg(F.count("*").alias("urls"), blocked).where(F.col("urls") >= least))
+    suggested = _without_redundant(_association_rules(_baskets(occurrences, counts, least), least, min_confidence))
+    postings = suggested.withColumn("token", F.explode("tokens")).join(counts, "token")
+    anchored = postings.groupBy("tokens", "verdict").agg(F.expr("min(struct(urls, token)).token AS anchor"))
+
+    confidence, support = F.col("agreeing") / F.col("matching"), F.col("agreeing") / max(total, 1)
+    rules = _count_matches(anchored, examples).where((F.col("agreeing") >= least) & (confidence >= min_confidence))
+    return rules.select("tokens", "verdict", confidence.alias("confidence"), support.alias("support"), "anchor")
 
 
 def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -93,6 +97,36 @@ def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, default:
     return Groups.measure(rows, ["url"]).join(rows, judged).drop("url")
 
 
+def _baskets(occurrences: DataFrame, counts: DataFrame, least: int) -> DataFrame:
+    """The ``items`` of each example: its verdict, and those tokens that go with it in ``least`` URLs."""
+    agreeing = F.expr(f"if(verdict = '{BLOCK}', blocked, urls - blocked)")
+    frequent = join_per_group(occurrences, counts, ["token"]).where(agreeing >= least)
+    by_confidence = F.sort_array(F.collect_list(F.struct(agreeing / F.col("urls"), "token")), asc=False)
+    ordered = frequent.groupBy("example", "verdict").agg(by_confidence["token"].alias("tokens"))
+    cut = ordered.selectExpr("*", f"explode(sequence(1, size(tokens), {BASKET_TOKENS})) AS start")
+    return stage(cut.selectExpr(f"array_append(slice(tokens, start, {BASKET_TOKENS}), verdict) AS items"))
+
+
+def _association_rules(baskets: DataFrame, least: int, min_confidence: float) -> DataFrame:
+    """The ``tokens`` that imply a ``verdict`` in ``least`` baskets, with enough ``confidence``."""
+    support = min((least - 0.5) / max(baskets.count(), 1), 1)
+    partitions = parallelism(baskets.sparkSession)
+    model = FPGrowth(minSupport=support, minConfidence=min_confidence, numPartitions=partitions).fit(baskets)
+    rules = model.associationRules.selectExpr(
+        "sort_array(antecedent) AS tokens", "consequent[0] AS verdict", "confidence"
+    )
+    return stage(rules.where(F.col("verdict").isin(ALLOW, BLOCK)))
+
+
+def _count_matches(rules: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add how many examples are ``matching`` each rule, and how many of those are ``agreeing`` with it."""
+    index = rules.groupBy("anchor").agg(F.collect_list(F.struct("*")).alias("rules"))
+    candidates = join_per_group(examples.withColumn("anchor", F.explode("tokens")), index, ["anchor"])
+    matches = candidates.selectExpr("verdict", f"explode(filter(rules, rule -> {_HOLDS_RULE})) AS rule")
+    counts = F.expr("count(*) AS matching"), F.expr("count_if(verdict = rule.verdict) AS agreeing")
+    return matches.groupBy("rule").agg(*counts).select("rule.*", "matching", "agreeing")
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
     shorter = rules.selectExpr("*", "explode(transform(tokens, token -> array_remove(tokens, token))) AS fewer")
     general = rules.selectExpr("tokens AS fewer", "verdict", "confidence AS general_confidence")
@@ -111,8 +145,7 @@ def _with_listed_rule(urls: DataFrame, listed: DataFrame) -> DataFrame:
 
 def _with_mined_rule(urls: DataFrame, mined: DataFrame) -> DataFrame:
     index = mined.selectExpr("anchor AS key", "struct(confidence, support, verdict, tokens) AS rule")
-    fits = "forall(rule.tokens, token -> array_contains(tokens, token))"
-    return _with_best_rule(urls, F.col("tokens"), index, fits, "mined")
+    return _with_best_rule(urls, F.col("tokens"), index, _HOLDS_RULE, "mined")
 
 
 def _with_best_rule(urls: DataFrame, keys: Column, index: DataFrame, fits: str, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from aislemill.llm import jobs
 from aislemill.llm.equivalent_sql import LISTED_URL_RULES_SQL
 from aislemill.llm.url_filters import filter_urls, mine_url_rules, url_tokens
 from aislemill.storage import stage
-from tests.llm.corpus import assert_matches_sql, frame, write_corpus
+from tests.llm.corpus import assert_matches_sql, frame, prose, write_corpus
 from tests.support.compare import tuples
 
 VERDICTS = {
@@ -57,13 +57,30 @@ def test_listed_rules_match_their_sql(spark, sample_tables, tmp_path):
     assert [row[1:] for row in tuples(judged, "page_id", "rule", "verdict")] == list(VERDICTS.values())
 
 
-def test_mined_rules_have_their_true_support_and_confidence(labelled, mined):
-    baskets, rules = labelled.select(url_tokens("url"), "verdict").collect(), mined.collect()
+def assert_true_figures(labelled, rules):
+    baskets = labelled.select(url_tokens("url"), "verdict").collect()
     for rule in rules:
         verdicts = [verdict for tokens, verdict in baskets if set(rule.tokens) <= set(tokens)]
         agreeing = verdicts.count(rule.verdict)
         assert (rule.support, rule.confidence) == pytest.approx((agreeing / len(baskets), agreeing / len(verdicts)))
         assert agreeing >= 10 and rule.confidence >= 0.8 and rule.anchor in rule.tokens
+
+
+def test_mined_rules_have_their_true_support_and_confidence(labelled, mined):
+    rules = mined.collect()
+    assert_true_figures(labelled, rules)
+    assert [rule.tokens for rule in rules if rule.verdict == "block"] == [["host:win", "path:cash"]]
+
+
+def test_words_far_apart_in_long_urls_still_form_a_rule(spark):
+    def padded(url, seed):
+        return url.replace(".example/", f".example/{prose(seed, 30).replace(' ', 'x-')}x/")
+
+    urls = [(padded(url, seed), verdict) for seed, (url, verdict) in enumerate(made_up_urls(0, 150))]
+    urls += [(padded("https://copied.example/", -1000), "allow")] * 12
+    labelled = spark.createDataFrame(urls, "url string, verdict string")
+    rules = mine_url_rules(labelled).collect()
+    assert_true_figures(labelled, rules)
     assert [rule.tokens for rule in rules if rule.verdict == "block"] == [["host:win", "path:cash"]]
 
 
