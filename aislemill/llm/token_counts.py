@@ -1,6 +1,6 @@
 """Exact token counts from a tokenizer library, in Arrow batches that return only lengths.
 
-Texts are cut at the spaces that no token reaches across. Even a huge text so becomes short
+Texts are cut at the white space that no token reaches across. Even a huge text so becomes short
 segments, and a segment that occurs many times in a batch is encoded once. Both the batches of
 texts and the calls to the library are balanced by bytes, which bounds a task's memory.
 """
@@ -26,8 +26,11 @@ from aislemill.llm.batches import Columns, by_bytes, fields_of, from_text
 TEXT_BATCH_BYTES = 16 * 2**20
 ENCODING_BATCH_BYTES = 2**16
 
-# A tokenizer whose count of this text changes when it is cut is given whole texts instead.
-_PROBE = "It's one of the 12 345  tests, isn't it ?\n\n  Yes :\tnaïve e \u0301 ΟΔΟΣ 東京 \u00a0 <s> in the end. "
+# Where texts may be cut, finest first. Line breaks matter for scripts that have no spaces.
+_SEPARATORS = (b" \t\n\r", b" ")
+
+# Separators are used only if cutting this text at them leaves its count as it is.
+_PROBE = "It's one of the 12 345  tests, isn't it ?\n\n  Yes :\tnaïve e \u0301 ΟΔΟΣ 東京 \u00a0 <s> in\nthe\r\nend. "
 
 
 @dataclass(frozen=True)
@@ -76,10 +79,12 @@ class TokenCounter:
             tokenizer.no_padding()
             self._encode = lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         probe = pa.array([_PROBE])
-        self.cuts_texts = self._count_segments(probe)[0] == self._count_whole(probe)[0]
+        (whole,) = self._count_whole(probe)
+        choices = [b" "] if self._adds_space else _SEPARATORS
+        self.separators = next((choice for choice in choices if self._count_segments(probe, choice)[0] == whole), b"")
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        return self._count_segments(texts) if self.cuts_texts else self._count_whole(texts)
+        return self._count_segments(texts, self.separators) if self.separators else self._count_whole(texts)
 
     def _count_whole(self, texts: pa.Array) -> np.ndarray:
         lengths = np.zeros(len(texts), np.int64)
@@ -87,9 +92,9 @@ class TokenCounter:
             lengths[part] = [len(encoding) for encoding in self._encode(texts[part].to_pylist())]
         return lengths
 
-    def _count_segments(self, texts: pa.Array) -> np.ndarray:
+    def _count_segments(self, texts: pa.Array, separators: bytes) -> np.ndarray:
         data, bounds = arrays.text_bytes(texts)
-        cuts = safe_cuts(data, bounds)
+        cuts = safe_cuts(data, bounds, separators)
         if self._adds_space:
             data, bounds = np.delete(data, cuts), bounds - np.searchsorted(cuts, bounds)
             cuts = cuts - np.arange(len(cuts))
@@ -100,13 +105,15 @@ class TokenCounter:
         return np.diff(running[np.searchsorted(starts, bounds)])
 
 
-def safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The spaces inside texts that follow something other than white space.
+def safe_cuts(data: np.ndarray, bounds: np.ndarray, separators: bytes = b" ") -> np.ndarray:
+    """The ``separators`` inside texts that follow something other than white space.
 
     Tokenizers attach such a space to what comes after it, or drop it. Within a run of white
     space, on the other hand, they may merge.
     """
-    is_inner_space = np.append(data == ord(" "), False)
+    is_inner_space = np.zeros(len(data) + 1, bool)
+    for separator in separators:
+        is_inner_space[:-1] |= data == separator
     is_inner_space[bounds] = is_inner_space[bounds - 1] = False
     spaces = np.flatnonzero(is_inner_space)
     before = data[spaces - 1]

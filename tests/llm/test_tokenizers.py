@@ -13,15 +13,15 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Tokenizer
 
-from aislemill.llm import jobs
+from aislemill.llm import arrays, jobs
 from aislemill.llm.jobs import COUNTING_VOCABULARY, PIECE_MODEL, tokenizer_file
 from aislemill.llm.pieces import PieceCodec, PieceModel, decode_documents
-from aislemill.llm.token_counts import TokenCounter, Vocabulary, count_tokens
+from aislemill.llm.token_counts import TokenCounter, Vocabulary, count_tokens, safe_cuts
 from tests.llm.corpus import ODD_TEXTS, frame, prose
 from tests.support.compare import tuples
 from tests.support.tables import rows_of
 
-FRAGMENTS = [*"the ing er a 's 1 . é e\u0301 Σ 東 🌶 ▁ <s> <|endoftext|>".split(), " ", " ", "  ", "\n", "\t", "\u00a0"]
+FRAGMENTS = [*"the ing er a 's 1 . é e\u0301 Σ 東 🌶 ▁ <s> <|endoftext|>".split(), *"  \n\r\t\u00a0", "  "]
 MIXTURES = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1, max_size=5)
 
 
@@ -98,7 +98,7 @@ def test_documents_get_the_counts_of_the_library(spark, sample_tables):
 @pytest.mark.parametrize("name", [COUNTING_VOCABULARY, "byte_bpe_50k.json", PIECE_MODEL])
 def test_cutting_never_changes_a_count(name):
     counter, count = TokenCounter(Vocabulary.load(tokenizer_file(name))), library_counter(tokenizer_file(name))
-    assert counter.cuts_texts
+    assert counter.separators == (b" " if name == PIECE_MODEL else b" \t\n\r")
 
     @settings(deadline=None, max_examples=300)
     @given(MIXTURES | st.just([text or "" for text in ODD_TEXTS]))
@@ -112,7 +112,14 @@ def test_a_tokenizer_that_cuts_would_change_gets_whole_texts():
     settings_with_prefix = json.loads(tokenizer_file("byte_bpe_50k.json").read_bytes())
     settings_with_prefix["normalizer"] = {"type": "Prepend", "prepend": "?"}
     counter = TokenCounter(Vocabulary(json.dumps(settings_with_prefix).encode(), ".json"))
-    assert (counter.cuts_texts, counter.count(pa.array(["one two three"])).tolist()) == (False, [4])
+    assert (counter.separators, counter.count(pa.array(["one two three"])).tolist()) == (b"", [4])
+
+
+def test_a_text_without_spaces_is_cut_at_its_line_breaks():
+    path, texts = tokenizer_file(COUNTING_VOCABULARY), pa.array(["東京タワー。\r\n" * 500])
+    counter = TokenCounter(Vocabulary.load(path))
+    assert len(safe_cuts(*arrays.text_bytes(texts), counter.separators)) == 500
+    assert counter.count(texts).tolist() == [library_counter(path)(texts[0].as_py())]
 
 
 def test_the_batch_size_changes_no_count(spark):
