@@ -36,13 +36,17 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright footer gdpr header masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright footer gdpr header
+    masthead menu modal nav navbar navigation newsletter notice pager pagination popup related replies reply
+    share sharing sidebar signup social subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+
+# Elements that head a part of the text, not the site, even if their class says header.
+_HEADS_TEXT = frozenset("caption h2 h3 h4 h5 h6 th thead".split())
+
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -99,7 +103,7 @@ class _BlockParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._invisible_tag:
             self._open_invisibly[tag] += 1
-        elif tag in _BLOCKS:
+        elif tag in _BLOCKS or ("-" in tag and _furniture_marks(tag, dict(attrs))):
             self.end_block()
             while self.page.elements[self._current].tag in ("p", *_ENDS.get(tag, ())):
                 self._close_element()
@@ -110,10 +114,12 @@ class _BlockParser(HTMLParser):
                 self.end_block()
             self._texts.append(" ")
             self._after_break = True
-        elif tag in _INVISIBLE or (attrs and tag not in _VOID and tag != "html" and _is_hidden(dict(attrs))):
+        elif tag in _INVISIBLE or (attrs and tag not in _VOID and tag != "html" and _is_left_out(dict(attrs))):
             self._invisible_tag, self._open_invisibly = tag, Counter([tag])
         elif tag == "a":
-            self._in_link = "href" in dict(attrs)
+            target = dict(attrs).get("href")
+            is_permalink = self.page.elements[self._current].tag in HEADINGS and (target or "").startswith("#")
+            self._in_link = target is not None and not is_permalink
 
     def handle_endtag(self, tag: str) -> None:
         if self._invisible_tag and self._open_invisibly[tag]:
@@ -160,13 +166,22 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 
 
+def _is_left_out(attributes: dict[str, str | None]) -> bool:
+    """Whether an inline element is hidden or an advert. Other names, like ``comment`` in code, are no reason."""
+    return _is_hidden(attributes) or not _ADVERT_WORDS.isdisjoint(_words_in(attributes.get("class")))
+
+
+def _words_in(*names: str | None) -> set[str]:
+    return {word.lower() for name in filter(None, names) for word in _NAME_WORDS.findall(name)}
+
+
 def _furniture_marks(tag: str, attributes: dict[str, str | None]) -> set[str]:
-    marks = {tag} & _FURNITURE_TAGS
+    """What marks an element as furniture. A custom tag counts like a class; a heading's id only repeats its text."""
+    marks = _words_in(tag) & _FURNITURE_WORDS if "-" in tag else {tag} & _FURNITURE_TAGS
     if attributes:
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        words = set(map(str.lower, _NAME_WORDS.findall(names)))
+        words = _words_in(attributes.get("class"), None if tag in HEADINGS else attributes.get("id"))
         marks |= words & _FURNITURE_WORDS
-        if words & _ARTICLE_WORDS:
+        if words & _ARTICLE_WORDS or tag in _HEADS_TEXT:
             marks.discard("header")
         marks |= {attributes.get("role")} & _FURNITURE_ROLES
         if _is_hidden(attributes):

@@ -89,6 +89,11 @@ def test_repeated_rows_count_as_one_page(spark):
         ("<nav><button><div>never closed</div> menu</nav><p>kept", "kept"),
         ('<div class="post-header"><h1>title</h1></div><div><p>body text</div>', "title\nbody text"),
         ('<article class="comments-open"><h1>a</h1><p>b</article><div id="comments"><p>a long reply', "a\nb"),
+        ('<article><p>a <span class="inline-ad">buy <b>now</b></span> b<ins class="sponsored">c</ins>', "a b"),
+        ('<article><pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        ('<article><h2 id="related-work"><a href="#related-work">Related work</a></h2><p>a', "Related work\na"),
+        ('<div><h2 class="section-header">part</h2><p>body text</div>', "part\nbody text"),
+        ("<article><p>a <my-term>b</my-term> c</p><cookie-banner><p>accept</cookie-banner><p>d", "a b c\nd"),
     ],
 )
 def test_a_page_without_neighbours_is_judged_by_its_markup(markup, text):
