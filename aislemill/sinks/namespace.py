@@ -35,6 +35,9 @@ MAX_TABLES = 100_000
 # The folder levels of a table in parts.
 PART, SLOT = "table_part", "table_slot"
 
+# Spark would split JSON values into a column per key, anew for each file, and join them again on every read.
+_WHOLE_VARIANTS = {"spark.sql.variant.inferShreddingSchema": "false"}
+
 
 def check_load_method(load_method: str) -> None:
     if load_method not in LOAD_METHODS:
@@ -125,7 +128,7 @@ class Namespace:
         free = {name: 1 - slots.get(name, 1) for name in parts}
         second = ", ".join(f"'{name}'" for name in ["", *filter(free.get, free)])
         routed = rows.withColumn(PART, part).withColumn(SLOT, F.expr(f"int({PART} IN ({second}))"))
-        writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = routed.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **_WHOLE_VARIANTS)
         writer.partitionBy(PART, SLOT).parquet(self._table_folder(table))
         self._note(table).commit(name=table, parts=slots | free, schema=rows.schema.jsonValue(), properties=properties)
         self._register(table)

@@ -9,6 +9,7 @@ import uuid
 from datetime import datetime
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -33,6 +34,14 @@ def failing(rows):
     return rows.where(F.raise_error("stopped on purpose").isNull())
 
 
+def test_json_values_in_parts_are_stored_whole(spark, namespace, tmp_path):
+    rows = spark.sql("""SELECT parse_json('{"a":1,"b":{"c":"x"}}') AS record""")
+    namespace.replace_parts("records", rows, F.lit("only"), ["only"])
+    (file,) = tmp_path.rglob("*.parquet")
+    assert sorted(pq.read_metadata(file).schema.names) == ["metadata", "value"]
+    assert tuples(namespace.read("records").select(F.to_json("record"))) == [('{"a":1,"b":{"c":"x"}}',)]
+
+
 def test_a_load_replaces_rows_and_schema(spark, namespace):
     namespace.load("raw_CaféProducts", spark.range(3))
     assert namespace.load("RAW_CAFÉPRODUCTS", spark.sql("SELECT 'x' AS `a.b`")) == 1
