@@ -1,11 +1,11 @@
 """Main-text extraction that learns each host's boilerplate from a suffix array of its pages.
 
 Pages are parsed into token streams and shuffled once, into shards of one host and bounded size.
-The shards are then read three times, as in the partition algorithm for frequent sets (Savasere,
-Omiecinski and Navathe, VLDB 1995), so that a host of any size is never in one task:
+The shards are then read three times, with a uniform threshold as in Cao and Wang (PODC 2004), so
+that a host of any size is never in one task and its number of shards changes no result:
 
-1. The suffix array of a shard's concatenated streams gives the long substrings that are frequent
-   there. Whatever is frequent in the host is frequent in one of its shards.
+1. The suffix array of a shard's concatenated streams gives the long substrings that reach the
+   shard's quota of pages. Those stay that would be frequent if all silent shards had just missed it.
 2. Every shard counts its pages that hold each such substring of its host. The sums are exact.
 3. Blocks that frequent substrings cover are boilerplate, and the unique runs give the article.
 """
@@ -38,6 +38,7 @@ from aislemill.operators.groups import join_per_group
 _PARSED = """
     host BIGINT, shard BIGINT, shards BIGINT, host_pages BIGINT, identity BIGINT, page_id BIGINT, url STRING,
     page BINARY"""
+_PROPOSED = "host BIGINT, shards BIGINT, substring BIGINT, surplus BIGINT, needed BIGINT"
 _EXTRACTED = "page_id BIGINT, url STRING, text STRING, repeated_blocks BIGINT"
 
 
@@ -48,8 +49,7 @@ class Boilerplate:
     A substring has ``length`` tokens, which are words and the starts of blocks. It is repeated if
     two distinct pages and ``repeated_share`` of the host's pages hold it, and site-wide from
     ``site_wide_pages`` and ``site_wide_share`` on. A block takes the spread of the substrings that
-    cover ``block_share`` of its tokens. ``shard_bytes`` of HTML should hold ``1 / repeated_share``
-    pages or more; if not, a substring that no two pages of one shard share goes unnoticed.
+    cover ``block_share`` of its tokens. A task works on about ``shard_bytes`` of HTML at a time.
     """
 
     length: int = 8
@@ -89,7 +89,8 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
     def extract(shard: pa.Table, counted: pa.Table) -> pa.Table:
         return _extract(shard, counted, boilerplate)
 
-    proposed = shards.applyInArrow(propose, "host BIGINT, shards BIGINT, substring BIGINT")
+    proposed = shards.applyInArrow(propose, _PROPOSED).groupBy("host", "shards", "needed", "substring")
+    proposed = proposed.agg(F.sum("surplus").alias("surplus")).where("surplus >= needed")
     proposed = proposed.groupBy("host", "shards").agg(F.collect_set("substring").alias("substrings"))
     counted = to_every_shard(proposed).applyInArrow(count, "host BIGINT, shards BIGINT, substring BIGINT, pages BIGINT")
     counted = counted.groupBy("host", "shards", "substring").agg(F.sum("pages").alias("pages"))
@@ -166,10 +167,18 @@ def _per_host(shard: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
 
 
 def _propose(shard: pa.Table, boilerplate: Boilerplate) -> pa.Table:
+    """The substrings on more pages than a shard may leave unreported, with that ``surplus``.
+
+    The other shards together leave less than half of what makes a substring frequent unreported.
+    A host so has at most ``2 / repeated_share`` candidates for each token of its average page.
+    """
+    shards, frequent = shard["shards"][0].as_py(), boilerplate.repeated_from(shard["host_pages"][0].as_py())
+    unreported = (frequent - 1) // (2 * shards - 1)
     tokens = _distinct_pages(shard)
-    min_pages = boilerplate.repeated_from(len(tokens.counts))
-    starts = shared_substrings(tokens.hashes, tokens.offsets, boilerplate.length, min_pages)
-    return _per_host(shard, substring=window_hashes(tokens.hashes, range(boilerplate.length))[starts].view(np.int64))
+    starts, pages = shared_substrings(tokens.hashes, tokens.offsets, boilerplate.length, unreported + 1)
+    substrings = window_hashes(tokens.hashes, range(boilerplate.length))[starts].view(np.int64)
+    needed = np.full(len(starts), frequent - shards * unreported)
+    return _per_host(shard, substring=substrings, surplus=pages - unreported, needed=needed)
 
 
 def _count(shard: pa.Table, proposed: pa.Table, boilerplate: Boilerplate) -> pa.Table:

@@ -27,8 +27,10 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def shared_substrings(tokens: np.ndarray, offsets: np.ndarray, length: int, min_texts: int) -> np.ndarray:
-    """One start in ``tokens`` for each substring of ``length`` that ``min_texts`` texts hold, two at least.
+def shared_substrings(
+    tokens: np.ndarray, offsets: np.ndarray, length: int, min_texts: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each substring of ``length`` that ``min_texts`` texts hold: one start in ``tokens``, and how many do.
 
     Suffixes that begin alike are neighbours in the suffix array. A longer repeat shows as all
     its substrings of this length.
@@ -36,18 +38,19 @@ def shared_substrings(tokens: np.ndarray, offsets: np.ndarray, length: int, min_
     texts = len(offsets) - 1
     # A negative token of its own ends each text, so that no common prefix reaches beyond it.
     stream = np.insert(arrays.dense_ids(tokens), offsets[1:], -1 - np.arange(texts))
-    text_of = np.repeat(np.arange(texts), np.diff(offsets) + 1)
     order = suffix_array(stream)
+    owners = np.repeat(np.arange(texts), np.diff(offsets) + 1)[order]
+    starts = order - owners
+    long_enough = starts + length <= offsets[owners + 1]
+    starts, owners = starts[long_enough], owners[long_enough]
 
-    like_previous = np.arange(1, len(order))
+    like_previous = np.arange(1, len(starts))
     for depth in range(length):
-        same = stream[order[like_previous] + depth] == stream[order[like_previous - 1] + depth]
+        same = tokens[starts[like_previous] + depth] == tokens[starts[like_previous - 1] + depth]
         like_previous = like_previous[same]
+    opens_interval = np.ones(len(starts), bool)
+    opens_interval[like_previous] = False
 
-    opens_interval = arrays.run_starts(like_previous - np.arange(len(like_previous)))
-    interval = np.cumsum(opens_interval) - 1
-    firsts = order[like_previous[opens_interval] - 1]
-    holders = [interval * texts + text_of[order[like_previous]], np.arange(len(firsts)) * texts + text_of[firsts]]
-    holders = np.sort(np.concatenate(holders))
-    shared = firsts[np.bincount(holders[arrays.run_starts(holders)] // texts) >= min_texts]
-    return shared - text_of[shared]
+    holdings = np.sort((np.cumsum(opens_interval) - 1) * texts + owners)
+    holders = np.bincount(holdings[arrays.run_starts(holdings)] // texts)
+    return starts[opens_interval][holders >= min_texts], holders[holders >= min_texts]

@@ -69,6 +69,14 @@ def test_what_a_host_repeats_is_removed_however_it_is_sharded(spark):
     assert ABOUT in alone(pages[48][2])
 
 
+@pytest.mark.parametrize("shard_bytes", [2**22, 15_000, 50])
+def test_a_repeat_just_on_the_threshold_is_found_in_shards_of_any_size(spark, shard_bytes):
+    shared = [NOTICE] * 10 + [QUOTE] * 9 + [""] * 31
+    pages = [(n, f"http://a.example/{n}", f"<p>{prose(n, 20)}</p><div>{text}</div>") for n, text in enumerate(shared)]
+    texts = extract_main_text(frame(spark, "pages", pages), Boilerplate(repeated_share=0.2, shard_bytes=shard_bytes))
+    assert tuples(texts, "page_id", "repeated_blocks") == [(n, int(text == NOTICE)) for n, text in enumerate(shared)]
+
+
 def test_repeated_rows_count_as_one_page(spark):
     row = (1, "http://a.example/", f"<div>{NOTICE}</div>")
     texts = extract_main_text(frame(spark, "pages", [row] * 30), Boilerplate(shard_bytes=2000))
@@ -101,12 +109,13 @@ def test_a_page_without_neighbours_is_judged_by_its_markup(markup, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("ab", max_size=25), max_size=5), st.integers(1, 5), st.integers(2, 3))
+@given(st.lists(st.text("ab", max_size=25), max_size=5), st.integers(1, 5), st.integers(1, 3))
 def test_suffix_arrays_and_shared_substrings(texts, length, min_texts):
     joined = "".join(texts)
     tokens, offsets = arrays.code_points(joined), arrays.offsets_of(np.array(list(map(len, texts)), int))
     assert suffix_array(tokens).tolist() == sorted(range(len(joined)), key=lambda start: joined[start:])
     parts = [{text[at : at + length] for at in range(len(text) - length + 1)} for text in texts]
     holders = Counter(part for own in parts for part in own)
-    found = [joined[start : start + length] for start in shared_substrings(tokens, offsets, length, min_texts)]
-    assert sorted(found) == sorted(part for part, count in holders.items() if count >= min_texts)
+    starts, counts = shared_substrings(tokens, offsets, length, min_texts)
+    found = [(joined[start : start + length], count) for start, count in zip(starts, counts)]
+    assert sorted(found) == sorted((part, count) for part, count in holders.items() if count >= min_texts)
