@@ -39,33 +39,42 @@ def url_tokens(url: Column | str) -> Column:
 
 
 def mine_url_rules(
-    labelled: DataFrame, min_support: float = 0.002, min_urls: int = 10, min_confidence: float = 0.8
+    labelled: DataFrame,
+    min_support: float = 0.002,
+    min_urls: int = 10,
+    min_confidence: float = 0.8,
+    rule_tokens: int = 3,
 ) -> DataFrame:
     """The rules ``tokens``, ``verdict``, ``confidence``, ``support`` and their rarest token, ``anchor``.
 
-    A rule must hold for ``min_urls`` URLs and the share ``min_support`` of all, and be more
-    confident than the same rule with a token less. Rare tokens can be in no rule and are set aside
-    first. If a URL still has over ``BASKET_TOKENS``, it suggests only combinations within each of
-    its baskets, the most telling tokens together. Support and confidence always count whole URLs.
+    A rule combines up to ``rule_tokens`` tokens. It must hold for ``min_urls`` URLs and the share
+    ``min_support`` of all, and be more confident than the same rule with a token less. Every such
+    rule is found, however long the URLs are. Without labels there is none.
 
     Args:
         labelled: ``url`` and ``verdict``. All rows with ``allow`` or ``block`` are counted.
     """
+    if not 1 <= rule_tokens <= BASKET_TOKENS:
+        raise ValueError(f"a rule has 1 to {BASKET_TOKENS} tokens")
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(url_tokens("url").alias("tokens"), "verdict")
     examples = stage(known.withColumn("example", F.monotonically_increasing_id()))
     total = examples.count()
     least = max(min_urls, math.ceil(min_support * total), 1)
 
     occurrences = examples.select("example", "verdict", F.explode("tokens").alias("token"))
-    blocked = F.count_if(F.col("verdict") == BLOCK).alias("blocked")
-    counts = stage(occurrences.groupBy("token").agg(F.count("*").alias("urls"), blocked).where(F.col("urls") >= least))
-    suggested = _without_redundant(_association_rules(_baskets(occurrences, counts, least), least, min_confidence))
-    postings = suggested.withColumn("token", F.explode("tokens")).join(counts, "token")
-    anchored = postings.groupBy("tokens", "verdict").agg(F.expr("min(struct(urls, token)).token AS anchor"))
+    counts = stage(occurrences.groupBy("token").agg(F.count("*").alias("urls")).where(F.col("urls") >= least))
+    # A rare token can be in no rule, and without such tokens many URLs are alike.
+    frequent = join_per_group(occurrences, counts, ["token"]).groupBy("example", "verdict")
+    reduced = stage(frequent.agg(F.sort_array(F.collect_list("token")).alias("tokens")).drop("example"))
+
+    suggested = _frequent_combinations(_baskets(reduced, rule_tokens), least, rule_tokens)
+    postings = join_per_group(suggested.withColumn("token", F.explode("tokens")), counts, ["token"])
+    anchored = postings.groupBy("tokens").agg(F.expr("min(struct(urls, token)).token AS anchor"))
 
     confidence, support = F.col("agreeing") / F.col("matching"), F.col("agreeing") / max(total, 1)
-    rules = _count_matches(anchored, examples).where((F.col("agreeing") >= least) & (confidence >= min_confidence))
-    return rules.select("tokens", "verdict", confidence.alias("confidence"), support.alias("support"), "anchor")
+    rules = _count_matches(anchored, reduced).where((F.col("agreeing") >= least) & (confidence >= min_confidence))
+    rules = rules.select("tokens", "verdict", confidence.alias("confidence"), support.alias("support"), "anchor")
+    return _without_redundant(stage(rules))
 
 
 def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -97,34 +106,38 @@ def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, default:
     return Groups.measure(rows, ["url"]).join(rows, judged).drop("url")
 
 
-def _baskets(occurrences: DataFrame, counts: DataFrame, least: int) -> DataFrame:
-    """The ``items`` of each example: its verdict, and those tokens that go with it in ``least`` URLs."""
-    agreeing = F.expr(f"if(verdict = '{BLOCK}', blocked, urls - blocked)")
-    frequent = join_per_group(occurrences, counts, ["token"]).where(agreeing >= least)
-    by_confidence = F.sort_array(F.collect_list(F.struct(agreeing / F.col("urls"), "token")), asc=False)
-    ordered = frequent.groupBy("example", "verdict").agg(by_confidence["token"].alias("tokens"))
-    cut = ordered.selectExpr("*", f"explode(sequence(1, size(tokens), {BASKET_TOKENS})) AS start")
-    return stage(cut.selectExpr(f"array_append(slice(tokens, start, {BASKET_TOKENS}), verdict) AS items"))
-
+def _baskets(examples: DataFrame, rule_tokens: int) -> DataFrame:
+    """Baskets of ``items``, such that any ``rule_tokens`` tokens of an example meet its verdict in one.
 
-def _association_rules(baskets: DataFrame, least: int, min_confidence: float) -> DataFrame:
-    """The ``tokens`` that imply a ``verdict`` in ``least`` baskets, with enough ``confidence``."""
-    support = min((least - 0.5) / max(baskets.count(), 1), 1)
-    partitions = parallelism(baskets.sparkSession)
-    model = FPGrowth(minSupport=support, minConfidence=min_confidence, numPartitions=partitions).fit(baskets)
-    rules = model.associationRules.selectExpr(
-        "sort_array(antecedent) AS tokens", "consequent[0] AS verdict", "confidence"
-    )
-    return stage(rules.where(F.col("verdict").isin(ALLOW, BLOCK)))
+    The tokens are cut into slices, and every choice of ``rule_tokens`` slices fills a basket.
+    """
+    width = BASKET_TOKENS // rule_tokens
+    slices = f"greatest(int(ceil(size(tokens) / {width})), {rule_tokens})"
+    baskets = examples.selectExpr("tokens", "array(verdict) AS items", "0 AS chosen")
+    for later in reversed(range(rule_tokens)):
+        baskets = baskets.withColumn("chosen", F.expr(f"explode(sequence(chosen + 1, {slices} - {later}))"))
+        baskets = baskets.withColumn("items", F.expr(f"items || slice(tokens, (chosen - 1) * {width} + 1, {width})"))
+    return stage(baskets.select("items"))
 
 
-def _count_matches(rules: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add how many examples are ``matching`` each rule, and how many of those are ``agreeing`` with it."""
-    index = rules.groupBy("anchor").agg(F.collect_list(F.struct("*")).alias("rules"))
-    candidates = join_per_group(examples.withColumn("anchor", F.explode("tokens")), index, ["anchor"])
-    matches = candidates.selectExpr("verdict", f"explode(filter(rules, rule -> {_HOLDS_RULE})) AS rule")
-    counts = F.expr("count(*) AS matching"), F.expr("count_if(verdict = rule.verdict) AS agreeing")
-    return matches.groupBy("rule").agg(*counts).select("rule.*", "matching", "agreeing")
+def _frequent_combinations(baskets: DataFrame, least: int, rule_tokens: int) -> DataFrame:
+    """The ``tokens`` that go with a verdict in ``least`` baskets. A long URL may have filled several of those."""
+    support = min((least - 0.5) / max(baskets.count(), 1), 1)
+    model = FPGrowth(minSupport=support, numPartitions=parallelism(baskets.sparkSession)).fit(baskets)
+    tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK])))
+    itemsets = model.freqItemsets.where(F.size("items").between(2, rule_tokens + 1)).withColumn("tokens", tokens)
+    return stage(itemsets.where("size(tokens) < size(items)").select("tokens").distinct())
+
+
+def _count_matches(combinations: DataFrame, examples: DataFrame) -> DataFrame:
+    """Each combination with each ``verdict``, the examples ``matching`` it, and those ``agreeing`` too."""
+    index = combinations.groupBy("anchor").agg(F.collect_list(F.struct("*")).alias("rules"))
+    alike = examples.groupBy("tokens").pivot("verdict", [ALLOW, BLOCK]).count().fillna(0)
+    candidates = join_per_group(alike.withColumn("anchor", F.explode("tokens")), index, ["anchor"])
+    matches = candidates.selectExpr(ALLOW, BLOCK, f"explode(filter(rules, rule -> {_HOLDS_RULE})) AS rule")
+    sums = matches.groupBy("rule").agg(F.sum(ALLOW).alias("allowed"), F.sum(BLOCK).alias("blocked"))
+    verdicts = f"stack(2, '{ALLOW}', allowed, '{BLOCK}', blocked) AS (verdict, agreeing)"
+    return sums.selectExpr("rule.*", "allowed + blocked AS matching", verdicts)
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:

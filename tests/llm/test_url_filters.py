@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
@@ -84,6 +87,35 @@ def test_words_far_apart_in_long_urls_still_form_a_rule(spark):
     assert [rule.tokens for rule in rules if rule.verdict == "block"] == [["host:win", "path:cash"]]
 
 
+def all_rules(baskets, rule_tokens):
+    """Every rule that is frequent, confident and better than those with a token less."""
+    sizes = range(1, rule_tokens + 1)
+    agreeing = Counter(
+        (some, verdict) for tokens, verdict in baskets for size in sizes for some in combinations(sorted(tokens), size)
+    )
+    confidence = {
+        (some, verdict): count / (agreeing[some, "allow"] + agreeing[some, "block"])
+        for (some, verdict), count in agreeing.items()
+        if count >= 10
+    }
+    for (some, verdict), own in confidence.items():
+        if own >= 0.8 and all(confidence.get((fewer, verdict), 0) < own for fewer in combinations(some, len(some) - 1)):
+            yield list(some), verdict
+
+
+@pytest.mark.parametrize("rule_tokens", [2, 3])
+def test_no_rule_is_missed_among_many_frequent_tokens(spark, rule_tokens):
+    # No letter of these made-up URLs makes a rule by itself, and the telling ones lie in different slices.
+    random = Random(2)
+    paths = [random.sample(ascii_lowercase, random.choice([3, 12, 16])) for _ in range(120)]
+    telling = set("azm"[:rule_tokens])
+    urls = [(f"http://x/{'/'.join(path)}", "block" if telling <= set(path) else "allow") for path in paths]
+    labelled = spark.createDataFrame(urls, "url string, verdict string")
+    found = sorted((rule.tokens, rule.verdict) for rule in mine_url_rules(labelled, rule_tokens=rule_tokens).collect())
+    assert found == sorted(all_rules(labelled.select(url_tokens("url"), "verdict").collect(), rule_tokens))
+    assert (sorted(f"path:{letter}" for letter in telling), "block") in found
+
+
 def test_mined_rules_judge_new_urls_where_no_listed_rule_fits(spark, mined, any_groups, capsys):
     urls = [*made_up_urls(1, 200)] + [("https://win-b.example/cash/1", "block")] * 5
     listed = spark.sql("SELECT 'win-a.example' AS host, '/' AS path, 'allow' AS verdict")
