@@ -6,6 +6,8 @@ import json
 import math
 from datetime import datetime, timedelta
 
+import pytest
+
 from aislemill import jobs
 from tests.support.compare import tuples
 from tests.support.tables import write_tables
@@ -116,3 +118,103 @@ def test_a_burst_takes_three_distinct_failures_in_a_row(spark, tmp_path):
         (3, 3, 2, True),
         (7, 3, 0, False),
     ]
+
+
+def test_a_snapshot_is_stale_by_its_own_stores_later_runs(spark, tmp_path):
+    rows = [(1, "pet", day(0)), (1, "pet", day(0)), (1, "Pet", day(1)), (1, "tea", day(1) + TICK), (2, "pet", day(0))]
+    records = listings("store_id slug run_at", *rows)
+    stale = jobs.stale_tables(spark, write_tables(tmp_path, bundled_products=[*records, records[0]]))
+    assert tuples(stale, "store_id", "slug", "missed_runs", "stale_rows") == [(1, "Pet", 1, 1), (1, "pet", 2, 2)]
+
+
+def test_a_price_may_be_four_times_or_a_quarter_of_the_lower_median(spark, tmp_path):
+    prices = [0.99, 1.0, 4.0, 5.0, 16.0, 16.01, 0.0, math.inf, math.nan]
+    suspects = jobs.price_outliers(spark, one_product(tmp_path, "", *((day(0), price) for price in prices)))
+    assert tuples(suspects, "record_id", "median_price", "reason") == [
+        (0, 4.0, "low"),
+        (5, 4.0, "high"),
+        (6, 4.0, "impossible"),
+        (7, 4.0, "impossible"),
+    ]
+
+
+def test_a_barcode_gets_the_first_verdict_that_applies(spark, tmp_path):
+    verdicts = {
+        None: ("missing", None),
+        "  ": ("missing", None),
+        "0000000": ("malformed", None),
+        f"{BARCODE}\n": ("malformed", None),
+        "00000000": ("placeholder", None),
+        "4006381333932": ("bad_check", None),
+        "9638 5074": ("valid", "00000096385074"),
+    }
+    data_dir = write_tables(tmp_path, bundled_products=listings("stockcode barcode", *enumerate(verdicts)))
+    audited = tuples(jobs.barcode_audit(spark, data_dir), "product_key", "verdict", "gtin14")
+    assert [row[1:] for row in audited] == list(verdicts.values())
+
+
+def test_spellings_of_a_brand_count_together_and_unbranded_products_dilute_it(spark, tmp_path):
+    brands = ["ZED\u00a0co", " zed\tCO ", "e", "d", "c", "b", "a", None]
+    data_dir = write_tables(tmp_path, bundled_products=listings("stockcode brand", *enumerate(brands)))
+    assert tuples(jobs.brand_share(spark, data_dir), "place", "brand", "share") == [
+        (1, "Zed Co", 0.25),
+        *((place, brand, 0.125) for place, brand in enumerate("ABCD", 2)),
+    ]
+
+
+def test_categories_overlap_both_ways_but_not_through_unknown_products(spark, tmp_path):
+    rows = [("pet", 1), ("pet", 1), ("pet", 2), ("pet", None), ("Pet", 1), ("tea", None)]
+    overlap = jobs.category_overlap(spark, write_tables(tmp_path, bundled_products=listings("slug stockcode", *rows)))
+    assert tuples(overlap) == [("Pet", "pet", 1, 1.0, 0.5), ("pet", "Pet", 1, 0.5, 0.5)]
+
+
+def test_an_offer_week_turns_on_wednesday_and_each_store_counts_once(spark, tmp_path):
+    wednesday = day(3)
+    rows = [(1, wednesday - TICK, 1), (1, wednesday, 9), (1, day(9), 5), (2, day(4), 2), (3, day(4), 2), (4, day(4), 3)]
+    priced = [(store, at, {"now": float(price)}) for store, at, price in rows]
+    data_dir = write_tables(tmp_path, results_products=listings("store_id run_at pricing", *priced, product_id=7))
+    assert tuples(jobs.store_price_spread(spark, data_dir)) == [(7, wednesday.date(), 4, 2.0, 2.5, 5.0, 2)]
+
+
+def test_only_a_finite_higher_was_price_is_a_discount(spark, tmp_path):
+    rows = [(day(1), 0.0, 4.0), *((day(1), 3.0, was) for was in (4.0, 3.0, math.inf, math.nan))]
+    rollup = jobs.discount_rollup(spark, one_product(tmp_path, "instore_was_price", *rows))
+    assert tuples(rollup, "records", "offers", "offer_share", "mean_depth") == [(4, 1, 0.25, 0.25)] * 4
+
+
+def test_a_weekly_price_is_carried_over_gaps_but_not_beyond_the_last_sighting(spark, tmp_path):
+    rows = [(day(1), 1.0), (day(8) - TICK, 2.0), (day(9), math.nan), (day(15), 3.0), (day(22), 0.0)]
+    assert tuples(jobs.weekly_price_panel(spark, one_product(tmp_path, "", *rows)), "week", "price", "carried") == [
+        (day(1).date(), 2.0, False),
+        (day(8).date(), 2.0, True),
+        (day(15).date(), 3.0, False),
+    ]
+
+
+def test_the_price_index_links_only_adjacent_weeks(spark, tmp_path):
+    rows = [(day(1), 2.0), (day(8), 3.0), (day(9), 5.0), (day(22), 8.0), (day(29), 4.0)]
+    weeks = tuples(jobs.price_index(spark, one_product(tmp_path, "", *rows)), "week", "matched", "price_index")
+    assert [matched for _, matched, _ in weeks] == [0, 1, 0, 1]
+    assert [index for _, _, index in weeks] == pytest.approx([100, 150, 150, 75])
+
+
+def test_run_times_come_from_the_completed_runs_that_have_a_start(spark, tmp_path):
+    starts = [(run, "Started", 0) for run in (1, 2, 3, 4)]
+    ends = [(1, "Completed", 1.5), (2, "Completed", 2), (2, "Completed", 4), (3, "Error", 9), (5, "Completed", 9)]
+    weeks = jobs.run_reliability(spark, run_log(tmp_path, *starts, *ends))
+    assert tuples(weeks) == [("bundled", day(-6).date(), 4, 2, 1, 1, 0.5, 1.5, 4.0)]
+
+
+def test_identities_chain_through_the_other_feed_but_not_through_invalid_codes(spark, tmp_path):
+    own = [(8, BARCODE), (9, "96385074"), (9, "00000000"), (5, "00000000")]
+    data_dir = write_tables(
+        tmp_path,
+        bundled_products=listings("stockcode barcode", *own),
+        results_products=listings("product_id gtin", (1, f"0{BARCODE}"), (1, "0000 9638 5074")),
+    )
+    assert tuples(jobs.product_identity(spark, data_dir)) == [
+        ("bundled", 5, "bundled", 5, 1, 0),
+        ("bundled", 8, "bundled", 8, 3, 2),
+        ("bundled", 9, "bundled", 8, 3, 2),
+        ("results", 1, "bundled", 8, 3, 2),
+    ]
