@@ -89,6 +89,15 @@ class Groups:
         return rows.where(~hot).join(per_group, keys, how).unionByName(in_place)
 
 
+def join_adaptively(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join narrow ``rows`` to a table with at most one row per key, and let Spark split the hot keys.
+
+    Nothing is computed in advance. Spark splits a key only if both sides come straight from the
+    join's own shuffle, so the partitioning that an aggregate gave ``per_group`` is dissolved first.
+    """
+    return rows.join(per_group.hint("rebalance"), list(keys), how)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Weigh computed rows, and tell whether they are few enough to be sent to every executor."""
     (size,) = rows.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()

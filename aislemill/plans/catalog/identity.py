@@ -12,7 +12,7 @@ from aislemill.functions.barcodes import code_number, is_valid_gtin
 from aislemill.functions.text import without_spaces, words
 from aislemill.operators.components import connected_components
 from aislemill.operators.evaluation import with_evaluated
-from aislemill.operators.groups import Groups
+from aislemill.operators.groups import join_adaptively
 from aislemill.operators.prefix_filter import similar_token_sets
 from aislemill.plans.catalog.products import describe_products
 from aislemill.session import run_concurrently
@@ -33,17 +33,17 @@ def product_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = F.when(is_valid_gtin("gtin"), F.col("gtin")).alias("gtin")
     codes = materialize(codes.select(*PRODUCT_KEY, valid))
     anchors = codes.groupBy(*PRODUCT_KEY).agg(F.min("gtin").alias("node"))
-    links = Groups.measure(codes, PRODUCT_KEY).join(codes, anchors).where("gtin != node")
+    links = join_adaptively(codes, anchors, PRODUCT_KEY).where("gtin != node")
     linked = connected_components(materialize(links.selectExpr("node AS a", "gtin AS b").distinct()))
 
-    placed = Groups.measure(anchors, ["node"]).join(anchors, linked, "left")
+    placed = anchors.join(linked, "node", "left")
     placed = materialize(placed.select(*PRODUCT_KEY, F.coalesce("component", "node").alias("component")))
     coded = placed.where("component IS NOT NULL")
     root = F.min(F.struct(*PRODUCT_KEY)).alias("root")
     barcodes = linked.groupBy("component").agg(F.count("*").alias("barcodes"))
     groups = coded.groupBy("component").agg(root, F.count("*").alias("members"))
     groups = groups.join(barcodes, "component", "left").fillna(1, "barcodes")
-    grouped = Groups.measure(coded, ["component"]).join(coded, groups)
+    grouped = join_adaptively(coded, groups, ["component"])
     alone = placed.where("component IS NULL").withColumns(
         {"root": F.struct(*PRODUCT_KEY), "members": F.lit(1), "barcodes": F.lit(0)}
     )
@@ -90,5 +90,5 @@ def match_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("right.products").alias("candidates"),
         )
     )
-    matched = Groups.measure(own, description).join(own, best)
+    matched = join_adaptively(own, best, description)
     return matched.selectExpr("product_key AS stockcode", "product_id", "similarity", "candidates")

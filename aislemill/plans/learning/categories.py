@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislemill.feeds import BUNDLED
 from aislemill.functions.text import words
-from aislemill.operators.groups import Groups, join_per_group
+from aislemill.operators.groups import join_adaptively, join_per_group
 from aislemill.operators.latest import latest
 from aislemill.sinks.namespace import Namespace
 from aislemill.sources.listings import PRODUCT_KEY, RECENCY, all_listings
@@ -51,7 +51,7 @@ def categorize(products: DataFrame, model: DataFrame) -> DataFrame:
         .groupBy("words")
         .agg(F.expr("min_by(label, struct(-score, label)) AS predicted"))
     )
-    return Groups.measure(named, ["words"]).join(named, best, "left").select(*products.columns, "predicted")
+    return join_adaptively(named, best, ["words"], "left").select(*products.columns, "predicted")
 
 
 def predict_category(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislemill.feeds import BUNDLED, RESULTS
 from aislemill.functions.prices import is_price
-from aislemill.operators.groups import Groups
+from aislemill.operators.groups import join_adaptively
 from aislemill.plans.catalog.identity import comparable_products
 from aislemill.plans.learning.categories import HOLD_OUT_EVERY
 from aislemill.plans.learning.scorer import Scorer
@@ -47,7 +47,7 @@ def describe_pairs(pairs: DataFrame, bundled: DataFrame, results: DataFrame) ->
     for listings, key, side in ((bundled, "stockcode", "own"), (results, "product_id", "rival")):
         products = with_pack_size(comparable_products(listings, "price"), "size")
         products = products.select(F.col("product_key").alias(key), description.alias(side))
-        described = Groups.measure(pairs, [key]).join(described, products)
+        described = join_adaptively(described, products, [key])
     return described
 
 

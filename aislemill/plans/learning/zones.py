@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislemill.operators.groups import Groups
+from aislemill.operators.groups import Groups, join_adaptively
 from aislemill.operators.ranks import UPPER_MEDIAN, at_rank, ranked_values
 from aislemill.sources.listings import SHELF_KEY, shelf_prices
 from aislemill.storage import materialize
@@ -27,8 +27,7 @@ def store_price_levels(prices: DataFrame) -> DataFrame:
     usual = materialize(ranked_values(distinct, shelves, "price").agg(log_price))
     typical = usual.groupBy("stockcode").agg(F.avg("log_price").alias("mean"), F.count("*").alias("n"))
     return (
-        Groups.measure(usual, ["stockcode"])
-        .join(usual, typical.where("n > 1"))
+        join_adaptively(usual, typical.where("n > 1"), ["stockcode"])
         .groupBy("store_id")
         .agg(F.count("*").alias("products"), F.expr("exp(avg(log_price - mean)) AS price_level"))
     )

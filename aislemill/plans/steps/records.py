@@ -11,7 +11,7 @@ from aislemill.functions.json_values import json_text
 from aislemill.functions.paging import COUNT_PAGE
 from aislemill.operators.evaluation import spread
 from aislemill.operators.flatten import flatten_structs, nans_to_nulls
-from aislemill.operators.groups import Groups
+from aislemill.operators.groups import join_adaptively
 from aislemill.operators.union import union_drifting
 from aislemill.plans.extract.products import RECORD_KEY, canonical_records, scan_products_bundled
 from aislemill.sources import responses
@@ -55,8 +55,7 @@ def attach_category(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("category_name", naming.category_name("slug"))
     )
     listed = scan_products_bundled(spark, data_dir).select(*RECORD_KEY, "stockcode")
-    sizes = Groups.measure(read_table(spark, data_dir, "bundled_pages"), CATEGORY_KEY)
-    return sizes.join(listed, categories)
+    return join_adaptively(listed, categories, CATEGORY_KEY)
 
 
 def skip_empty_categories(spark: SparkSession, data_dir: str) -> DataFrame:
