@@ -1,13 +1,14 @@
 """Main-text extraction that learns each host's boilerplate from a suffix array of its pages.
 
 Pages are parsed into token streams and shuffled once, into shards of one host and bounded size.
-The shards are then read three times, with a uniform threshold as in Cao and Wang (PODC 2004), so
-that a host of any size is never in one task and its number of shards changes no result:
-
-1. The suffix array of a shard's concatenated streams gives the long substrings that reach the
-   shard's quota of pages. Those stay that would be frequent if all silent shards had just missed it.
-2. Every shard counts its pages that hold each such substring of its host. The sums are exact.
-3. Blocks that frequent substrings cover are boilerplate, and the unique runs give the article.
+The shards are then read three times. A task only meets a shard's worth of substrings, so a host of
+any size is never in one task, and its number of shards changes no result:
+
+1. Short fingerprints of all long substrings show which ones another shard may hold as well, and
+   miss none (the distributed Bloom filter of Sanders, Schlag and Müller, 2013).
+2. Every shard counts its pages that hold each of those. The exact sums go back to the holders alone.
+3. The suffix array of a shard's concatenated streams counts the rest. Blocks that repeated
+   substrings cover are boilerplate, and the unique runs give the article.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ from aislemill.operators.groups import join_per_group
 _PARSED = """
     host BIGINT, shard BIGINT, shards BIGINT, host_pages BIGINT, identity BIGINT, page_id BIGINT, url STRING,
     page BINARY"""
-_PROPOSED = "host BIGINT, shards BIGINT, substring BIGINT, surplus BIGINT, needed BIGINT"
+_FINGERPRINTS = "host BIGINT, shard BIGINT, bucket BIGINT, fingerprints BINARY"
+_COUNTS = "host BIGINT, shard BIGINT, bucket BIGINT, substrings ARRAY<BIGINT>, pages ARRAY<BIGINT>"
 _EXTRACTED = "page_id BIGINT, url STRING, text STRING, repeated_blocks BIGINT"
 
 
@@ -47,13 +49,14 @@ class Boilerplate:
     """When text counts as repeated by its host.
 
     A substring has ``length`` tokens, which are words and the starts of blocks. It is repeated if
-    two distinct pages and ``repeated_share`` of the host's pages hold it, and site-wide from
-    ``site_wide_pages`` and ``site_wide_share`` on. A block takes the spread of the substrings that
-    cover ``block_share`` of its tokens. A task works on about ``shard_bytes`` of HTML at a time.
+    two distinct pages hold it, however large the host is, and site-wide from ``site_wide_pages``
+    and ``site_wide_share`` on. To keep rare repeats, ask for a ``repeated_share`` of the host's
+    pages as well. A block takes the spread of the substrings that cover ``block_share`` of its
+    tokens. A task works on about ``shard_bytes`` of HTML at a time.
     """
 
     length: int = 8
-    repeated_share: float = 0.01
+    repeated_share: float = 0.0
     site_wide_share: float = 0.8
     site_wide_pages: int = 5
     block_share: float = 0.7
@@ -65,6 +68,11 @@ class Boilerplate:
     def site_wide_from(self, pages: int) -> int:
         return max(self.site_wide_pages, math.ceil(self.site_wide_share * pages))
 
+    @property
+    def bucket_width(self) -> int:
+        """So many fingerprints that few of a shard's worth of substrings share one by chance."""
+        return 8 * self.shard_bytes
+
 
 def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()) -> DataFrame:
     """For every row: ``page_id``, ``url``, the ``text`` of its article and ``repeated_blocks``.
@@ -76,26 +84,20 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
     """
     shards = _parsed_shards(pages, boilerplate).groupBy("host", "shard")
 
-    def to_every_shard(per_host: DataFrame) -> DataFrame:
-        dealt = per_host.withColumn("shard", F.explode(F.expr("sequence(0L, shards - 1)")))
-        return shards.cogroup(dealt.groupBy("host", "shard"))
+    def fingerprint(shard: pa.Table) -> pa.Table:
+        return _fingerprint(shard, boilerplate)
 
-    def propose(shard: pa.Table) -> pa.Table:
-        return _propose(shard, boilerplate)
+    def count(shard: pa.Table, shared: pa.Table) -> pa.Table:
+        return _count(shard, shared, boilerplate)
 
-    def count(shard: pa.Table, proposed: pa.Table) -> pa.Table:
-        return _count(shard, proposed, boilerplate)
+    def extract(shard: pa.Table, summed: pa.Table) -> pa.Table:
+        return _extract(shard, summed, boilerplate)
 
-    def extract(shard: pa.Table, counted: pa.Table) -> pa.Table:
-        return _extract(shard, counted, boilerplate)
-
-    proposed = shards.applyInArrow(propose, _PROPOSED).groupBy("host", "shards", "needed", "substring")
-    proposed = proposed.agg(F.sum("surplus").alias("surplus")).where("surplus >= needed")
-    proposed = proposed.groupBy("host", "shards").agg(F.collect_set("substring").alias("substrings"))
-    counted = to_every_shard(proposed).applyInArrow(count, "host BIGINT, shards BIGINT, substring BIGINT, pages BIGINT")
-    counted = counted.groupBy("host", "shards", "substring").agg(F.sum("pages").alias("pages"))
-    counted = counted.groupBy("host", "shards").agg(F.collect_list(F.struct("substring", "pages")).alias("counts"))
-    return to_every_shard(counted).applyInArrow(extract, _EXTRACTED)
+    fingerprints = shards.applyInArrow(fingerprint, _FINGERPRINTS)
+    shared = fingerprints.groupBy("host", "bucket").applyInArrow(_shared_fingerprints, _FINGERPRINTS)
+    counted = shards.cogroup(shared.groupBy("host", "shard")).applyInArrow(count, _COUNTS)
+    summed = counted.groupBy("host", "bucket").applyInArrow(_sum_counts, _COUNTS)
+    return shards.cogroup(summed.groupBy("host", "shard")).applyInArrow(extract, _EXTRACTED)
 
 
 def _parsed_shards(pages: DataFrame, boilerplate: Boilerplate) -> DataFrame:
@@ -146,56 +148,118 @@ def _open(packed: pa.ChunkedArray) -> tuple[list[bytes], list[bytes]]:
     return [part[0] for part in parts], [part[2] for part in parts]
 
 
-def _distinct_pages(shard: pa.Table) -> Words:
-    counting = shard.filter(pc.is_valid(shard["identity"]))
-    _, streams = _open(counting["page"].filter(arrays.first_occurrences(counting["identity"].to_numpy())))
-    return Words.split(pa.array(streams, pa.large_binary()))
-
-
-def _find(tokens: Words, substrings: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens at which one of the hashed substrings starts, and which one it is."""
-    starts = tokens.window_starts(length)
-    hashes = window_hashes(tokens.hashes, range(length))[starts].view(np.int64)
-    which = pc.index_in(hashes, substrings).fill_null(-1).to_numpy()
-    return starts[which >= 0], which[which >= 0]
-
+def _distinct_pages(shard: pa.Table) -> np.ndarray:
+    """Flags for the rows that count as a page: one of each set of equal rows, in all shards together."""
+    identified = np.flatnonzero(pc.is_valid(shard["identity"]).to_numpy())
+    flags = np.zeros(len(shard), bool)
+    flags[identified] = arrays.first_occurrences(shard["identity"].drop_null().to_numpy())
+    return flags
 
-def _per_host(shard: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
-    found = pa.table(columns)
-    keys = shard.select(["host", "shards"]).take(np.zeros(len(found), np.int64))
-    return pa.table([*keys.columns, *found.columns], [*keys.column_names, *found.column_names])
 
-
-def _propose(shard: pa.Table, boilerplate: Boilerplate) -> pa.Table:
-    """The substrings on more pages than a shard may leave unreported, with that ``surplus``.
-
-    The other shards together leave less than half of what makes a substring frequent unreported.
-    A host so has at most ``2 / repeated_share`` candidates for each token of its average page.
-    """
-    shards, frequent = shard["shards"][0].as_py(), boilerplate.repeated_from(shard["host_pages"][0].as_py())
-    unreported = (frequent - 1) // (2 * shards - 1)
-    tokens = _distinct_pages(shard)
-    starts, pages = shared_substrings(tokens.hashes, tokens.offsets, boilerplate.length, unreported + 1)
-    substrings = window_hashes(tokens.hashes, range(boilerplate.length))[starts].view(np.int64)
-    needed = np.full(len(starts), frequent - shards * unreported)
-    return _per_host(shard, substring=substrings, surplus=pages - unreported, needed=needed)
+def _tokens(streams: list[bytes]) -> Words:
+    return Words.split(pa.array(streams, pa.large_binary()))
 
 
-def _count(shard: pa.Table, proposed: pa.Table, boilerplate: Boilerplate) -> pa.Table:
-    tokens, substrings = _distinct_pages(shard), proposed["substrings"].combine_chunks().flatten()
-    starts, which = _find(tokens, substrings, boilerplate.length)
-    once_per_page = arrays.first_occurrences(tokens.owners[starts] << 32 | which)
-    present, pages = np.unique(which[once_per_page], return_counts=True)
-    return _per_host(shard, substring=substrings.take(present), pages=pages)
+def _substrings(tokens: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens at which a substring starts, and its hash."""
+    starts = tokens.window_starts(length)
+    return starts, window_hashes(tokens.hashes, range(length))[starts].view(np.int64)
+
+
+def _fingerprints_of(substrings: np.ndarray, shard: pa.Table, boilerplate: Boilerplate) -> np.ndarray:
+    """A host has as many buckets as shards, and each bucket is a range of fingerprints."""
+    return substrings % (shard["shards"][0].as_py() * boilerplate.bucket_width)
+
+
+def _deflate(ascending: np.ndarray) -> bytes:
+    """The gaps between the numbers, with their bytes ordered by significance so that they compress well."""
+    gaps = np.diff(ascending, prepend=0).astype("<i8")
+    return zstandard.compress(gaps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _inflate(packed: pa.ChunkedArray) -> list[np.ndarray]:
+    planes = (np.frombuffer(zstandard.decompress(gaps), np.uint8).reshape(8, -1) for gaps in packed.to_pylist())
+    return [np.cumsum(np.frombuffer(own.T.tobytes(), "<i8")) for own in planes]
+
+
+def _per_bucket(shard: pa.Table, buckets: np.ndarray, **columns: pa.Array) -> pa.Table:
+    keys = {name: pa.repeat(shard[name][0], len(buckets)) for name in ("host", "shard")}
+    return pa.table({**keys, "bucket": buckets, **columns})
+
+
+def _fingerprint(shard: pa.Table, boilerplate: Boilerplate) -> pa.Table:
+    """The fingerprints of all the shard's substrings, by bucket. A host's only shard has none to compare."""
+    _, streams = _open(shard["page"] if shard["shards"][0].as_py() > 1 else shard["page"][:0])
+    _, substrings = _substrings(_tokens(streams), boilerplate.length)
+    fingerprints = np.sort(_fingerprints_of(substrings, shard, boilerplate))
+    fingerprints = fingerprints[arrays.run_starts(fingerprints)]
+    buckets, firsts = np.unique(fingerprints // boilerplate.bucket_width, return_index=True)
+    packed = pa.array(map(_deflate, np.split(fingerprints, firsts)[1:]), pa.binary())
+    return _per_bucket(shard, buckets, fingerprints=packed)
+
+
+def _shared_fingerprints(bucket: pa.Table) -> pa.Table:
+    """For each shard, those of its fingerprints that another one has too."""
+    by_shard = _inflate(bucket["fingerprints"])
+    which = arrays.dense_ids(np.concatenate(by_shard))
+    flags = np.split(np.bincount(which)[which] > 1, np.cumsum(list(map(len, by_shard))))
+    packed = [_deflate(own[shared]) if shared.any() else None for own, shared in zip(by_shard, flags)]
+    return bucket.drop_columns("fingerprints").append_column("fingerprints", pa.array(packed, pa.binary())).drop_null()
+
+
+def _count(shard: pa.Table, shared: pa.Table, boilerplate: Boilerplate) -> pa.Table:
+    """The substrings with a shared fingerprint and their pages, which are 0 if only repeated rows hold them."""
+    _, streams = _open(shard["page"] if len(shared) else shard["page"][:0])
+    tokens = _tokens(streams)
+    starts, substrings = _substrings(tokens, boilerplate.length)
+    wanted = pa.chunked_array(_inflate(shared["fingerprints"]), pa.int64())
+    chosen = pc.is_in(_fingerprints_of(substrings, shard, boilerplate), wanted).to_numpy(zero_copy_only=False)
+    substrings, which = np.unique(substrings[chosen], return_inverse=True)
+    owners = tokens.owners[starts[chosen]]
+    once_per_page = arrays.first_occurrences(owners << 32 | which) & _distinct_pages(shard)[owners]
+    pages = np.bincount(which[once_per_page], minlength=len(substrings))
+
+    buckets = _fingerprints_of(substrings, shard, boilerplate) // boilerplate.bucket_width
+    order = np.argsort(buckets)
+    buckets, sizes = np.unique(buckets, return_counts=True)
+    substrings, pages = (arrays.list_array(values[order], arrays.offsets_of(sizes)) for values in (substrings, pages))
+    return _per_bucket(shard, buckets, substrings=substrings, pages=pages)
+
+
+def _flat_counts(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return pc.list_flatten(counts["substrings"]).to_numpy(), pc.list_flatten(counts["pages"]).to_numpy()
+
+
+def _sum_counts(bucket: pa.Table) -> pa.Table:
+    """For each shard, the host's pages of those repeats that other shards add pages to."""
+    substrings, pages = _flat_counts(bucket)
+    which = arrays.dense_ids(substrings)
+    sums = np.bincount(which, pages).astype(np.int64)[which]
+    raised = sums > np.maximum(pages, 1)
+    sizes = arrays.count_true(raised, arrays.offsets_of(pc.list_value_length(bucket["pages"]).to_numpy()))
+    substrings, sums = (arrays.list_array(values[raised], arrays.offsets_of(sizes)) for values in (substrings, sums))
+    keys = bucket.select(["host", "shard", "bucket"])
+    return keys.append_column("substrings", substrings).append_column("pages", sums).filter(sizes > 0)
+
+
+def _holders(tokens: Words, distinct: np.ndarray, summed: pa.Table, length: int) -> np.ndarray:
+    """For each token, how many of the host's pages hold the substring that starts there; 0 unless several do."""
+    hashes = tokens.hashes[distinct[tokens.owners]]
+    own_starts, own_pages = shared_substrings(hashes, arrays.offsets_of(tokens.counts[distinct]), length, 2)
+    own = window_hashes(hashes, range(length))[own_starts].view(np.int64)
+    shared, shared_pages = _flat_counts(summed)
+    starts, substrings = _substrings(tokens, length)
+    # The first match is taken, so the host's sum goes before the shard's own count.
+    which = pc.index_in(substrings, pa.array(np.concatenate([shared, own]))).fill_null(-1).to_numpy()
+    holders = np.zeros(len(tokens.starts), np.int64)
+    holders[starts] = np.concatenate([shared_pages, own_pages, [0]])[which]
+    return holders
 
 
-def _extract(shard: pa.Table, counted: pa.Table, boilerplate: Boilerplate) -> pa.Table:
+def _extract(shard: pa.Table, summed: pa.Table, boilerplate: Boilerplate) -> pa.Table:
     structures, streams = _open(shard["page"])
     pages = list(map(_unpack, structures, streams))
-    tokens, counts = Words.split(pa.array(streams, pa.large_binary())), counted["counts"].combine_chunks().flatten()
-    starts, which = _find(tokens, counts.field("substring"), boilerplate.length)
-    holders = np.zeros(len(tokens.starts), np.int64)
-    holders[starts] = counts.field("pages").to_numpy()[which]
+    holders = _holders(_tokens(streams), _distinct_pages(shard), summed, boilerplate.length)
 
     host_pages = pc.max(shard["host_pages"]).as_py() or 0
     sizes = np.array([block.text.count(" ") + 2 for page in pages for block in page.blocks], np.int64)

@@ -77,6 +77,18 @@ def test_a_repeat_just_on_the_threshold_is_found_in_shards_of_any_size(spark, sh
     assert tuples(texts, "page_id", "repeated_blocks") == [(n, int(text == NOTICE)) for n, text in enumerate(shared)]
 
 
+@pytest.mark.parametrize("shard_bytes", [2**22, 20_000, 1500])
+def test_two_pages_make_a_repeat_however_large_their_host_is(spark, shard_bytes):
+    notices = {0: NOTICE, 1: NOTICE, 2: QUOTE, 3: QUOTE, 4: QUOTE, 5: PROMOTION}
+    pages, expected = [], []
+    for n in [*range(500), *[0, 5] * 6]:
+        title, body, notice = prose(2000 + n, 4), prose(n, 20), notices.get(n, "")
+        pages.append((n, f"http://a.example/{n}", f"<article><h1>{title}</h1><p>{body}</p><div>{notice}</div>"))
+        expected.append((n, "\n".join([title, body, *[notice] * (n == 5)]), int(n < 5)))
+    texts = extract_main_text(frame(spark, "pages", pages), Boilerplate(shard_bytes=shard_bytes))
+    assert tuples(texts, "page_id", "text", "repeated_blocks") == sorted(expected)
+
+
 def test_repeated_rows_count_as_one_page(spark):
     row = (1, "http://a.example/", f"<div>{NOTICE}</div>")
     texts = extract_main_text(frame(spark, "pages", [row] * 30), Boilerplate(shard_bytes=2000))
