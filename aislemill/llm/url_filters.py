@@ -1,8 +1,9 @@
 """URL filtering by listed rules and by association rules, in DataFrame operations only.
 
-FP-growth finds the combinations of URL tokens that go with a verdict in labelled URLs. The rules
-that are frequent and confident enough are indexed by their rarest token, so a URL meets only
-those rules that it has a chance to match (after Liu, Hsu and Ma, KDD 1998).
+FP-growth finds the short combinations of URL tokens that go with a verdict in labelled URLs, and
+these are extended a token at a time while that can still give a better rule. The rules that are
+frequent and confident enough are indexed by their rarest token, so a URL meets only those rules
+that it has a chance to match (after Liu, Hsu and Ma, KDD 1998).
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ ALLOW, BLOCK = "allow", "block"
 # FP-growth lists every subset of a frequent basket, so a URL with more frequent tokens fills several.
 BASKET_TOKENS = 12
 
+# The baskets hold all combinations of so many tokens. Longer ones are grown from these.
+SEED_TOKENS = 3
+
+_ONE_TOKEN_LESS = "explode(transform(tokens, token -> array_remove(tokens, token))) AS fewer"
 _HOLDS_RULE = "forall(rule.tokens, token -> array_contains(tokens, token))"
 
 
@@ -43,19 +48,20 @@ def mine_url_rules(
     min_support: float = 0.002,
     min_urls: int = 10,
     min_confidence: float = 0.8,
-    rule_tokens: int = 3,
+    rule_tokens: int | None = None,
 ) -> DataFrame:
     """The rules ``tokens``, ``verdict``, ``confidence``, ``support`` and their rarest token, ``anchor``.
 
-    A rule combines up to ``rule_tokens`` tokens. It must hold for ``min_urls`` URLs and the share
-    ``min_support`` of all, and be more confident than the same rule with a token less. Every such
-    rule is found, however long the URLs are. Without labels there is none.
+    A rule must hold for ``min_urls`` URLs and the share ``min_support`` of all, and be more
+    confident than the same rule with a token less. Every such rule is found, however long it and
+    the URLs are. Without labels there is none.
 
     Args:
         labelled: ``url`` and ``verdict``. All rows with ``allow`` or ``block`` are counted.
+        rule_tokens: If given, only the rules of up to so many tokens are wanted.
     """
-    if not 1 <= rule_tokens <= BASKET_TOKENS:
-        raise ValueError(f"a rule has 1 to {BASKET_TOKENS} tokens")
+    if rule_tokens is not None and rule_tokens < 1:
+        raise ValueError("a rule has at least 1 token")
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(url_tokens("url").alias("tokens"), "verdict")
     examples = stage(known.withColumn("example", F.monotonically_increasing_id()))
     total = examples.count()
@@ -67,14 +73,20 @@ def mine_url_rules(
     frequent = join_per_group(occurrences, counts, ["token"]).groupBy("example", "verdict")
     reduced = stage(frequent.agg(F.sort_array(F.collect_list("token")).alias("tokens")).drop("example"))
 
-    suggested = _frequent_combinations(_baskets(reduced, rule_tokens), least, rule_tokens)
-    postings = join_per_group(suggested.withColumn("token", F.explode("tokens")), counts, ["token"])
-    anchored = postings.groupBy("tokens").agg(F.expr("min(struct(urls, token)).token AS anchor"))
+    def recount(combinations: DataFrame) -> DataFrame:
+        postings = join_per_group(combinations.withColumn("token", F.explode("tokens")), counts, ["token"])
+        anchored = postings.groupBy("tokens").agg(F.expr("min(struct(urls, token)).token AS anchor"))
+        return stage(_count_matches(anchored, reduced).where(F.col("agreeing") >= least))
+
+    size = min(rule_tokens or SEED_TOKENS, SEED_TOKENS)
+    counted = recount(_frequent_combinations(_baskets(reduced, size), least, size))
+    while size != rule_tokens and not (longer := _extensions(counted, size)).isEmpty():
+        counted, size = counted.unionByName(recount(longer)), size + 1
 
     confidence, support = F.col("agreeing") / F.col("matching"), F.col("agreeing") / max(total, 1)
-    rules = _count_matches(anchored, reduced).where((F.col("agreeing") >= least) & (confidence >= min_confidence))
+    rules = counted.where(confidence >= min_confidence)
     rules = rules.select("tokens", "verdict", confidence.alias("confidence"), support.alias("support"), "anchor")
-    return _without_redundant(stage(rules))
+    return _without_redundant(rules)
 
 
 def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -106,29 +118,48 @@ def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, default:
     return Groups.measure(rows, ["url"]).join(rows, judged).drop("url")
 
 
-def _baskets(examples: DataFrame, rule_tokens: int) -> DataFrame:
-    """Baskets of ``items``, such that any ``rule_tokens`` tokens of an example meet its verdict in one.
+def _baskets(examples: DataFrame, seed_tokens: int) -> DataFrame:
+    """Baskets of ``items``, such that any ``seed_tokens`` tokens of an example meet its verdict in one.
 
-    The tokens are cut into slices, and every choice of ``rule_tokens`` slices fills a basket.
+    The tokens are cut into slices, and every choice of ``seed_tokens`` slices fills a basket.
     """
-    width = BASKET_TOKENS // rule_tokens
-    slices = f"greatest(int(ceil(size(tokens) / {width})), {rule_tokens})"
+    width = BASKET_TOKENS // seed_tokens
+    slices = f"greatest(int(ceil(size(tokens) / {width})), {seed_tokens})"
     baskets = examples.selectExpr("tokens", "array(verdict) AS items", "0 AS chosen")
-    for later in reversed(range(rule_tokens)):
+    for later in reversed(range(seed_tokens)):
         baskets = baskets.withColumn("chosen", F.expr(f"explode(sequence(chosen + 1, {slices} - {later}))"))
         baskets = baskets.withColumn("items", F.expr(f"items || slice(tokens, (chosen - 1) * {width} + 1, {width})"))
     return stage(baskets.select("items"))
 
 
-def _frequent_combinations(baskets: DataFrame, least: int, rule_tokens: int) -> DataFrame:
+def _frequent_combinations(baskets: DataFrame, least: int, seed_tokens: int) -> DataFrame:
     """The ``tokens`` that go with a verdict in ``least`` baskets. A long URL may have filled several of those."""
     support = min((least - 0.5) / max(baskets.count(), 1), 1)
     model = FPGrowth(minSupport=support, numPartitions=parallelism(baskets.sparkSession)).fit(baskets)
     tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK])))
-    itemsets = model.freqItemsets.where(F.size("items").between(2, rule_tokens + 1)).withColumn("tokens", tokens)
+    itemsets = model.freqItemsets.where(F.size("items").between(2, seed_tokens + 1)).withColumn("tokens", tokens)
     return stage(itemsets.where("size(tokens) < size(items)").select("tokens").distinct())
 
 
+def _extensions(counted: DataFrame, size: int) -> DataFrame:
+    """The combinations of ``size + 1`` ``tokens`` whose parts of ``size`` can all be in a longer rule.
+
+    A frequent part cannot if no URL speaks against it, or if one of its tokens rules out none of
+    those URLs: any longer rule is then at least as confident with a token less.
+    """
+    figures = counted.selectExpr("tokens", "verdict", "matching - agreeing AS against")
+    imperfect = figures.where(f"size(tokens) = {size} AND against > 0")
+    general = figures.where(f"size(tokens) = {size - 1}").withColumnRenamed("tokens", "fewer")
+    padded = imperfect.selectExpr("*", _ONE_TOKEN_LESS).join(general, ["fewer", "verdict", "against"])
+    parts = stage(imperfect.join(padded, ["tokens", "verdict"], "left_anti").selectExpr("tokens AS fewer", "verdict"))
+
+    ends = parts.selectExpr("verdict", f"slice(fewer, 1, {size - 1}) AS stem", "element_at(fewer, -1) AS one")
+    pairs = ends.join(ends.withColumnRenamed("one", "other"), ["verdict", "stem"]).where("one < other")
+    longer = pairs.selectExpr("verdict", "stem || array(one, other) AS tokens").selectExpr("*", _ONE_TOKEN_LESS)
+    backed = longer.join(parts, ["fewer", "verdict"]).groupBy("tokens", "verdict").count()
+    return stage(backed.where(f"count = {size + 1}").select("tokens").distinct())
+
+
 def _count_matches(combinations: DataFrame, examples: DataFrame) -> DataFrame:
     """Each combination with each ``verdict``, the examples ``matching`` it, and those ``agreeing`` too."""
     index = combinations.groupBy("anchor").agg(F.collect_list(F.struct("*")).alias("rules"))
@@ -141,7 +172,7 @@ def _count_matches(combinations: DataFrame, examples: DataFrame) -> DataFrame:
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
-    shorter = rules.selectExpr("*", "explode(transform(tokens, token -> array_remove(tokens, token))) AS fewer")
+    shorter = rules.selectExpr("*", _ONE_TOKEN_LESS)
     general = rules.selectExpr("tokens AS fewer", "verdict", "confidence AS general_confidence")
     redundant = shorter.join(general, ["fewer", "verdict"]).where("general_confidence >= confidence")
     return rules.join(redundant, ["tokens", "verdict"], "left_anti")

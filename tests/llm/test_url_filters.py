@@ -116,6 +116,25 @@ def test_no_rule_is_missed_among_many_frequent_tokens(spark, rule_tokens):
     assert (sorted(f"path:{letter}" for letter in telling), "block") in found
 
 
+def test_rules_of_any_length_are_found(spark):
+    paths = [path for size in range(8) for path in combinations("abcdefg", size)] * 3
+    urls = [(f"http://x/{'/'.join(path)}", "block" if set("abcde") <= set(path) else "allow") for path in paths]
+    labelled = spark.createDataFrame(urls, "url string, verdict string")
+    found = sorted((rule.tokens, rule.verdict) for rule in mine_url_rules(labelled).collect())
+    assert found == sorted(all_rules(labelled.select(url_tokens("url"), "verdict").collect(), 8))
+    assert ([f"path:{letter}" for letter in "abcde"], "block") in found
+
+
+def test_a_long_rule_is_found_although_no_basket_holds_it(spark):
+    paths = {ascii_lowercase: "block"} | {ascii_lowercase.replace(letter, ""): "allow" for letter in "ahpz"}
+    urls = [(f"http://x/{'/'.join(path)}", verdict) for path, verdict in paths.items()] * 10
+    rules = mine_url_rules(spark.createDataFrame(urls, "url string, verdict string")).collect()
+    everywhere = ["host:x", *(f"path:{letter}" for letter in ascii_lowercase if letter not in "ahpz")]
+    expected = [([token], "allow", 0.8, 0.8) for token in everywhere]
+    expected.append(([f"path:{letter}" for letter in "ahpz"], "block", 1.0, 0.2))
+    assert sorted(rule[:4] for rule in rules) == sorted(expected)
+
+
 def test_mined_rules_judge_new_urls_where_no_listed_rule_fits(spark, mined, any_groups, capsys):
     urls = [*made_up_urls(1, 200)] + [("https://win-b.example/cash/1", "block")] * 5
     listed = spark.sql("SELECT 'win-a.example' AS host, '/' AS path, 'allow' AS verdict")
