@@ -3,11 +3,13 @@
 A seed is the hash of the words under a mask that ignores some positions, so it survives words
 being substituted there. Training and benchmark seeds are joined, and each hit is verified on the
 words around it. A Bloom filter of the benchmark's seeds keeps nearly all others out of the join.
+Items with too few words for a mask are found by the hash of their whole text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -19,54 +21,80 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislemill.llm import arrays
-from aislemill.llm.batches import Columns, from_text
+from aislemill.llm.batches import Columns, fields_of, from_text
 from aislemill.llm.bloom import BloomFilter
 from aislemill.llm.words import ALPHANUMERIC, Words, window_hashes
 from aislemill.operators.evaluation import with_evaluated
 from aislemill.operators.groups import join_per_group
 from aislemill.storage import stage
 
+logger = logging.getLogger(__name__)
+
 _SEEDS = "seeds ARRAY<STRUCT<seed: BIGINT, position: INT, words: INT, context: ARRAY<INT>>>"
+_ITEMS = "words BIGINT, units BIGINT, characters BIGINT, seed BIGINT"
+_PASSAGES = "passages ARRAY<STRUCT<seed: BIGINT, first_word: BIGINT, last_word: BIGINT>>"
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
 
+# A character of a script that puts no spaces between its words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Yi}\p{Javanese}\p{Balinese}]"
+
 # What stands beyond the ends of a text. The two sides differ, so that nothing there agrees.
 _TRAINING_FILLER, _BENCHMARK_FILLER = 0, 1
 
 
+def _places(masks: Sequence[str]) -> Iterator[list[int]]:
+    """For each mask, the positions that it hashes."""
+    return ([place for place, mark in enumerate(mask) if mark == "1"] for mask in masks)
+
+
+def _check_masks(masks: Sequence[str], words: int, substitutions: int) -> None:
+    placements = [
+        {start + place for place in places} for places in _places(masks) for start in range(words - places[-1])
+    ]
+    for changed in combinations(range(words), substitutions):
+        if not any(placement.isdisjoint(changed) for placement in placements):
+            raise ValueError(f"no mask finds an overlap of {words} words whose words {changed} are substituted")
+
+
 @dataclass(frozen=True)
 class SpacedSeeds:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
-    A shorter benchmark item overlaps where all its words agree, if it has ``min_item_words``.
-    In the ``masks``, 1 marks a word that is hashed. They must leave no such overlap without a
-    hit, which is checked, so the search is exact.
+    A shorter benchmark item overlaps where all its words but one agree, if it has ``min_item_words``.
+    In the ``masks``, and the ``short_masks`` for such items, 1 marks a word that is hashed. They
+    must leave no such overlap without a hit, which is checked, so the search is exact.
+
+    An item of still fewer words overlaps where it stands whole, if it has ``min_item_characters``
+    letters and digits. In a script without spaces, that may be in the middle of a clause.
     """
 
     window: int = 13
     substitutions: int = 2
     min_item_words: int = 7
     masks: tuple[str, ...] = ("1111111", "1110100111", "11001110101")
+    short_masks: tuple[str, ...] = ("11111", "110111", "111011")
+    min_item_characters: int = 20
 
     def __post_init__(self) -> None:
-        placements = [
-            {start + place for place in places}
-            for places in self.places()
-            for start in range(self.window - places[-1])
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"no mask finds an overlap whose words {changed} are substituted")
-        if self.min_item_words < min(map(len, self.masks)):
-            raise ValueError(f"no mask fits into an item of {self.min_item_words} words")
-
-    def places(self) -> Iterator[list[int]]:
-        """For each mask, the positions that it hashes."""
-        return ([place for place, mark in enumerate(mask) if mark == "1"] for mask in self.masks)
+        _check_masks(self.masks, self.window, self.substitutions)
+        _check_masks(self.short_masks, self.min_item_words, self.short_substitutions)
+        if self.min_item_characters < 1:
+            raise ValueError("an item needs at least 1 character")
+
+    @property
+    def short_substitutions(self) -> int:
+        """How many words may differ in an item that is shorter than the window."""
+        return min(self.substitutions, 1)
+
+    @property
+    def equal_words(self) -> int:
+        """How many words of a whole window must agree."""
+        return self.window - self.substitutions
 
     @property
     def margin(self) -> int:
         """How many words before a hit its window can begin."""
-        return self.window - min(map(len, self.masks))
+        return max(self.window - min(map(len, self.masks)), self.equal_words - min(map(len, self.short_masks)))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
@@ -83,7 +111,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
     Each row is judged by its own whole text, even if its id is null or repeated. Null and empty
     texts overlap nothing, on either side, and an empty benchmark flags nothing. Items without an
-    id count as one.
+    id count as one. A warning says how many :func:`unsearched_items` there are.
     """
     found = _overlaps(docs, benchmark, seeds).groupBy("document").count()
     judged = join_per_group(docs.select(_document()), found, ["document"], "left")
@@ -97,35 +125,130 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     return join_per_group(rows, found, ["document"], "left_anti").select("row.*")
 
 
+def unsearched_items(benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """The ``item_id``, ``words`` and ``characters`` of items so short that clean texts hold them by chance."""
+    return _measured(benchmark, seeds).where("NOT searched").select("item_id", "words", "characters")
+
+
 def _document() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
 
 
+def _measured(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    items = benchmark.select("item_id", fields_of(from_text("text", _sizes_of, _ITEMS)))
+    searched = f"words >= {seeds.min_item_words} OR characters >= {seeds.min_item_characters}"
+    return items.withColumn("searched", F.expr(searched))
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    def seeded(filler: int, keep: Callable[[np.ndarray], np.ndarray] | None = None) -> Column:
-        return F.inline(from_text("text", partial(_seeds_of, seeds, filler, keep), _SEEDS)["seeds"])
+    items = _measured(benchmark, seeds)
+    # Without spaces, a copy's first and last words merge with the text around it, and both seem substituted.
+    whole = f"searched AND (words < {seeds.min_item_words} OR words < least(units, {seeds.equal_words + 2}))"
+    unsearched, short, lengths = items.selectExpr(
+        "count_if(NOT searched)",
+        f"count_if(words BETWEEN {seeds.min_item_words} AND {seeds.equal_words})",
+        f"collect_set(units) FILTER (WHERE {whole})",
+    ).first()
+    if unsearched:
+        logger.warning("%d benchmark items are too short to be searched; unsearched_items lists them", unsearched)
+
+    spans = _seeded_spans(docs, benchmark, seeds, with_short=short > 0)
+    if lengths:
+        spans = spans.unionByName(_whole_spans(docs, items.where(whole), frozenset(lengths)))
+    return spans.groupBy("document", "item_id").agg(
+        F.min("first_word").cast("long").alias("first_word"), F.max("last_word").cast("long").alias("last_word")
+    )
+
+
+def _seeded_spans(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, with_short: bool) -> DataFrame:
+    def seeded(masks: Sequence[str], filler: int, keep: Callable[[np.ndarray], np.ndarray] | None = None) -> Column:
+        return F.inline(from_text("text", partial(_seeds_of, seeds, masks, filler, keep), _SEEDS)["seeds"])
 
-    tested = benchmark.select("item_id", seeded(_BENCHMARK_FILLER)).where(f"words >= {seeds.min_item_words}")
+    masks, tested = seeds.masks, benchmark.select("item_id", seeded(seeds.masks, _BENCHMARK_FILLER))
+    if with_short:
+        short = benchmark.select("item_id", seeded(seeds.short_masks, _BENCHMARK_FILLER))
+        masks, tested = masks + seeds.short_masks, tested.union(short.where(f"words <= {seeds.equal_words}"))
+    tested = tested.where(f"words >= {seeds.min_item_words}")
     tested = stage(tested.selectExpr("item_id", "seed", "words AS item_words", "context AS item_context").distinct())
-    bloom = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(tested, "seed"))
-    trained = docs.select(_document(), seeded(_TRAINING_FILLER, lambda hashes: bloom.value.may_hold(hashes)))
+    trained = docs.select(_document(), seeded(masks, _TRAINING_FILLER, _seed_filter(tested)))
     # Both sides come straight from a shuffle, so Spark can split the hits of a much-copied passage.
     spans = _verify(trained.join(tested, "seed"), seeds)
-    return spans.groupBy("document", "item_id").agg(
-        F.min(F.col("position") + F.col("first") - seeds.margin).cast("long").alias("first_word"),
-        F.max(F.col("position") + F.col("last") - seeds.margin).cast("long").alias("last_word"),
-    )
+    ends = (f"position + {end} - {seeds.margin} AS {end}_word" for end in ("first", "last"))
+    return spans.selectExpr("document", "item_id", *ends)
+
+
+def _whole_spans(docs: DataFrame, items: DataFrame, lengths: frozenset[int]) -> DataFrame:
+    tested = stage(items.select("item_id", "seed").distinct())
+    passages = from_text("text", partial(_passages_of, lengths, _seed_filter(tested)), _PASSAGES)
+    return docs.select(_document(), F.inline(passages["passages"])).join(tested, "seed").drop("seed")
+
+
+def _seed_filter(tested: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    bloom = tested.sparkSession.sparkContext.broadcast(BloomFilter.of(tested, "seed"))
+    return lambda hashes: bloom.value.may_hold(hashes)
+
+
+def _plain(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
+
+
+def _words_and_units(texts: pa.Array) -> tuple[Words, Words]:
+    """The units are the words again, but with each character of a script without spaces on its own."""
+    plain = _plain(texts)
+    apart = pc.replace_substring_regex(plain, _UNSPACED, r" \0 ")
+    return Words.split(plain, ALPHANUMERIC), Words.split(apart, ALPHANUMERIC)
+
+
+def _sizes_of(texts: pa.Array) -> Columns:
+    """For each text, its size and the hash of all its units."""
+    words, units = _words_and_units(texts)
+    characters = arrays.offsets_of(pc.utf8_length(words.values().cast(pa.large_string())).to_numpy())
+    hashes, unfinished = np.zeros(len(texts), np.uint64), np.arange(len(texts))
+    for place in range(units.counts.max(initial=0)):
+        unfinished = unfinished[units.counts[unfinished] > place]
+        hashes[unfinished] = arrays.scramble(hashes[unfinished] + units.hashes[units.offsets[unfinished] + place])
+    return {
+        "words": words.counts,
+        "units": units.counts,
+        "characters": np.diff(characters[words.offsets]),
+        "seed": hashes.view(np.int64),
+    }
+
+
+def _passages_of(lengths: frozenset[int], keep: Callable[[np.ndarray], np.ndarray], texts: pa.Array) -> Columns:
+    """For each text, the passages of so many units whose hash ``keep`` accepts, with the words that they span."""
+    words, units = _words_and_units(texts)
+    hashes, found = np.zeros_like(units.hashes), []
+    for length in range(1, max(lengths) + 1):
+        following = units.hashes[length - 1 :]
+        hashes = arrays.scramble(hashes[: len(following)] + following)
+        if length in lengths:
+            starts = units.window_starts(length)
+            starts = starts[keep(hashes)[starts]]
+            found.append((hashes[starts], starts, starts + length - 1))
+
+    hashes, firsts, lasts = map(np.concatenate, zip(*found))
+    order = np.argsort(firsts, kind="stable")
+    # Words and units are made of the same bytes, so the number of bytes before a unit names its word.
+    word_bytes, unit_bytes = (arrays.offsets_of(parts.ends - parts.starts) for parts in (words, units))
+    word = np.searchsorted(word_bytes, unit_bytes[:-1], "right") - 1 - words.offsets[units.owners]
+    fields = {"seed": hashes[order].view(np.int64), "first_word": word[firsts[order]], "last_word": word[lasts[order]]}
+    offsets = np.searchsorted(firsts[order], units.offsets)
+    return {"passages": arrays.list_array(pa.record_batch(fields).to_struct_array(), offsets)}
 
 
 def _seeds_of(
-    seeds: SpacedSeeds, filler: int, keep: Callable[[np.ndarray], np.ndarray] | None, texts: pa.Array
+    seeds: SpacedSeeds,
+    masks: Sequence[str],
+    filler: int,
+    keep: Callable[[np.ndarray], np.ndarray] | None,
+    texts: pa.Array,
 ) -> Columns:
     """For each text, the seeds that ``keep`` accepts, with the hashes of the words around them."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
-    words = Words.split(plain, ALPHANUMERIC)
+    words = Words.split(_plain(texts), ALPHANUMERIC)
     spaced, firsts = words.spaced(seeds.window, filler)
     found_hashes, found_starts = [], []
-    for places in seeds.places():
+    for places in _places(masks):
         hashes = window_hashes(spaced, places)
         starts = arrays.ranges(firsts, np.maximum(words.counts - places[-1], 0))
         if keep:
@@ -151,7 +274,7 @@ def _seeds_of(
 def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The ``first`` and ``last`` place in a hit's context of each window with enough equal words."""
     places = f"sequence(0, {seeds.margin + seeds.window - 1})"
-    needed = f"least(item_words, {seeds.window - seeds.substitutions})"
+    needed = f"least(item_words - {seeds.short_substitutions}, {seeds.equal_words})"
     compared = with_evaluated(hits, equal=F.expr(f"filter({places}, i -> context[i] = item_context[i])"))
     stretches = f"transform(equal, (first, i) -> struct(first AS first, get(equal, i + {needed} - 1) AS last))"
     windows = f"inline(filter({stretches}, stretch -> stretch.last - stretch.first < {seeds.window}))"

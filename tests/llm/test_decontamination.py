@@ -10,7 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislemill.llm import bloom, jobs
-from aislemill.llm.decontamination import SpacedSeeds, find_overlaps, flag_contamination
+from aislemill.llm.decontamination import (
+    SpacedSeeds,
+    drop_contaminated,
+    find_overlaps,
+    flag_contamination,
+    unsearched_items,
+)
 from tests.llm.corpus import edited, frame, prose
 from tests.support.compare import tuples
 from tests.support.tables import rows_of
@@ -18,10 +24,12 @@ from tests.support.tables import rows_of
 
 def overlaps(text, item):
     words, tested = text.split(), item.split()
-    needed = min(len(tested), 11)
+    if len(tested) < 7:
+        return len("".join(tested)) >= 20 and any(words[at : at + len(tested)] == tested for at in range(len(words)))
+    needed = min(len(tested) - 1, 11)
     for shift in range(-len(tested), len(words)):
         equal = [at for at, word in enumerate(tested) if 0 <= at + shift < len(words) and words[at + shift] == word]
-        if len(tested) >= 7 and any(last - first < 13 for first, last in zip(equal, equal[needed - 1 :])):
+        if any(last - first < 13 for first, last in zip(equal, equal[needed - 1 :])):
             return True
     return False
 
@@ -49,9 +57,52 @@ def test_any_two_substitutions_are_seen_through_and_three_are_not(spark):
     assert tuples(found, "doc_id", "item_id") == pairs
 
 
+def test_one_substitution_hides_no_short_item_and_two_do(spark):
+    items = [(words, prose(words, words)) for words in range(7, 13)]
+    copies = [
+        (words, count, f"before {edited(item, *places)} after")
+        for words, item in items
+        for count in range(3)
+        for places in combinations(range(words), count)
+    ]
+    docs = frame(spark, "documents", enumerate(text for _, _, text in copies))
+    expected = [(number, words) for number, (words, count, _) in enumerate(copies) if count < 2]
+    assert tuples(find_overlaps(docs, frame(spark, "benchmark", items)), "doc_id", "item_id") == expected
+
+
+def test_items_of_few_words_are_found_whole(spark):
+    # The questions are made up for this test.
+    question, unspaced = "Which moon circles Velmora fastest?", "小明有三个红色的苹果，他送给妹妹一个以后还剩下几个"
+    clauses = "春天，夏天，秋天，冬天，早上，中午，晚上"
+    texts = [
+        "He asked: WHICH moon, circles Velmora fastest",
+        f"quiz one 老师问{unspaced}呢 end",
+        f"在{clauses}都行",
+        "which moon circles Velmora",
+        "fastest",
+        "sandwhich moon circles Velmora fastest",
+        unspaced[:-1],
+        None,
+    ]
+    docs = frame(spark, "documents", enumerate(texts)).coalesce(1)
+    benchmark = frame(spark, "benchmark", enumerate([question, unspaced, clauses]))
+    assert tuples(find_overlaps(docs, benchmark)) == [(0, 0, 2, 6), (1, 1, 2, 3), (2, 2, 0, 6)]
+    assert tuples(drop_contaminated(docs, benchmark)) == list(enumerate(texts))[3:]
+
+
+def test_items_too_short_to_search_are_reported(spark, caplog):
+    benchmark = frame(spark, "benchmark", enumerate(["It is so.", None, "é" * 19, "é" * 20]))
+    docs = frame(spark, "documents", enumerate(["and it is so", "", "é" * 19, "é" * 20]))
+    assert tuples(flag_contamination(docs, benchmark), "doc_id", "contaminated") == [(n, n == 3) for n in range(4)]
+    assert "3 benchmark items are too short" in caplog.text
+    assert tuples(unsearched_items(benchmark)) == [(0, 3, 6), (1, 0, 0), (2, 1, 19)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask finds"):
         SpacedSeeds(masks=("1111111",))
+    with pytest.raises(ValueError, match="no mask finds"):
+        SpacedSeeds(short_masks=("11111",))
 
 
 def test_case_and_punctuation_hide_nothing(spark):
