@@ -14,7 +14,7 @@ from aislemill.feeds import FEEDS, Feed, across_feeds
 from aislemill.functions.paging import COUNT_PAGE, set_page_number
 from aislemill.operators.evaluation import never_broadcast
 from aislemill.operators.latest import earliest
-from aislemill.plans.crawl.replay import describe_answers, recorded_answers
+from aislemill.plans.crawl.replay import RecordedSite, describe_answers
 from aislemill.plans.crawl.requests import announced_totals, describe_requests, expand_to_pages, for_store
 from aislemill.sources.categories import final_lists, kept_categories, parse_lists
 from aislemill.sources.fetch import CONNECTIONS, Transport, fetch
@@ -80,8 +80,13 @@ class Crawler:
         return read_table(self.spark, self.folder, table)
 
     def _capture_pages(self, feed: Feed, pages: DataFrame) -> None:
+        highest = 0
+
         def numbered(answers: DataFrame) -> DataFrame:
-            highest = self.captured(feed.pages_table).agg(F.max("response_id")).first()[0] or 0
+            nonlocal highest
+            # The condition lets the scan skip the files of all portions but the last.
+            newer = self.captured(feed.pages_table).where(F.col("response_id") > highest)
+            highest = newer.agg(F.max("response_id")).first()[0] or highest
             return answers.withColumn("response_id", F.monotonically_increasing_id() + highest + 1)
 
         own_payload = set_page_number(F.parse_json("template"), F.greatest("page", F.lit(1)))
@@ -120,7 +125,7 @@ def fetch_pages_live(
     The requests are sent over ``transport``. Without one, the crawl is rehearsed: the captures in
     ``data_dir`` answer it.
     """
-    site = live_site(transport, connections) if transport else partial(recorded_answers, spark, data_dir)
+    site = live_site(transport, connections) if transport else RecordedSite(spark, data_dir)
     crawler = Crawler(spark, f"{target}/captures" if target else new_folder(spark, "captures"), site)
     crawls = final_lists(read_table(spark, data_dir, "category_lists").drop("body"))
     crawler.run(crawls.select("crawl_id", "feed", "store_id"), read_table(spark, data_dir, "request_templates"))

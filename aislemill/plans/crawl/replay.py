@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemill.feeds import Feed, across_feeds
+from aislemill.functions.paging import COUNT_PAGE
 from aislemill.functions.times import utc_now
 from aislemill.operators.evaluation import never_broadcast
+from aislemill.operators.key_ranges import KeyRanges
 from aislemill.plans.crawl.requests import stored_plan
+from aislemill.session import task_count
 from aislemill.sinks.namespace import Namespace
 from aislemill.sources.categories import final_lists
 from aislemill.sources.fetch import CONNECTIONS, Transport, fetch
@@ -44,6 +49,45 @@ def recorded_answers(spark: SparkSession, data_dir: str, requests: DataFrame) ->
     return answered.withColumns({"fetched_at": utc_now(), "received_at": utc_now()})
 
 
+@dataclass(frozen=True)
+class RecordedSite:
+    """:func:`recorded_answers` for a crawler, which asks in many portions of neighbouring requests.
+
+    The captures are shuffled once, into ranges in the order in which a crawler asks. A portion is
+    broadcast to the ranges that it meets, so its cost doesn't depend on the other captures.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    answers_per_range: int = 10_000
+
+    def __call__(self, portion: DataFrame) -> DataFrame:
+        of_pages = "page" in portion.columns
+        captures, requests = (self._pages, _with_phase(portion)) if of_pages else (self._lists, portion)
+        key, nearby = list(captures.keys), captures.around(requests)
+        answered = nearby.select(*key, "status", "body").join(F.broadcast(requests), key)
+        answers = answered.unionByName(requests.join(nearby, key, "left_anti"), allowMissingColumns=True)
+        times = {"fetched_at": utc_now(), "received_at": utc_now()}
+        return answers.select(*portion.columns, "status", "body").withColumns(times)
+
+    @cached_property
+    def _lists(self) -> KeyRanges:
+        return self._final(read_table(self.spark, self.data_dir, "category_lists"), ["crawl_id", "feed"], "fetched_at")
+
+    @cached_property
+    def _pages(self) -> KeyRanges:
+        pages = across_feeds(lambda feed: read_table(self.spark, self.data_dir, feed.pages_table))
+        return self._final(_with_phase(pages), ["feed", "after_count", *REQUEST_KEY], "response_id")
+
+    def _final(self, attempts: DataFrame, key: list[str], order: str) -> KeyRanges:
+        count = task_count(self.spark, attempts.count(), self.answers_per_range)
+        return KeyRanges.of_latest(attempts.select(*key, order, "status", "body"), key, [order], count)
+
+
+def _with_phase(pages: DataFrame) -> DataFrame:
+    return pages.withColumn("after_count", F.col("page") > COUNT_PAGE)
+
+
 def describe_answers(answers: DataFrame, *extra: str) -> DataFrame:
     """Each answer's request, ``extra`` columns, status and size."""
     body_bytes = F.octet_length("body").cast("long").alias("body_bytes")

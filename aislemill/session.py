@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -13,6 +14,9 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
+# About so many narrow rows are sorted or aggregated together, however large the input is.
+ROWS_PER_TASK = 250_000
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -50,6 +54,11 @@ def parallelism(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def task_count(spark: SparkSession, rows: float, per_task: int | None = None) -> int:
+    """Enough tasks to use every core, and to give none of them more than ``per_task`` of the rows."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / (per_task or ROWS_PER_TASK)))
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so it never costs a task."""
     return spark.createDataFrame([], schema).limit(0)

@@ -37,10 +37,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str, **options: str) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, so that readers can skip columns and partitions."""
     folder = new_folder(rows.sparkSession, "staged")
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
