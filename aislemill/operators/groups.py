@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislemill.operators.evaluation import never_broadcast
-from aislemill.session import parallelism
+from aislemill.session import parallelism, task_count
 from aislemill.storage import materialize
 
 SAMPLE_FRACTION = 0.005
@@ -28,10 +28,14 @@ class Groups:
     """Key columns, and the hashes of the key values that hold an outsized share of the rows.
 
     Knowing the hot groups only changes how work is spread over tasks, never its result.
+
+    Attributes:
+        tasks: How many tasks the rows need to stay small in each; None if one per core will do.
     """
 
     keys: tuple[str, ...]
     hot_hashes: tuple[int, ...] = ()
+    tasks: int | None = None
 
     @classmethod
     def measure(
@@ -47,18 +51,21 @@ class Groups:
             sample.select(F.xxhash64(*keys).alias("hash"))
             .rollup("hash")
             .count()
-            .where(f"count >= {MIN_HOT_ROWS * SAMPLE_FRACTION}")
+            .where(f"hash IS NULL OR count >= {MIN_HOT_ROWS * SAMPLE_FRACTION}")
             .orderBy(F.desc("count"), "hash")
             .limit(MAX_HOT_GROUPS + 1)
         )
         sizes = dict(counts.collect())
-        limit = HOT_TASK_SHARE * sizes.pop(None, 0) / parallelism(rows.sparkSession)
-        return cls(tuple(keys), tuple(key for key, size in sizes.items() if size > limit))
+        spark, sampled = rows.sparkSession, sizes.pop(None, 0)
+        limit = HOT_TASK_SHARE * sampled / parallelism(spark)
+        hot = tuple(key for key, size in sizes.items() if size > limit)
+        tasks = task_count(spark, sampled / SAMPLE_FRACTION)
+        return cls(tuple(keys), hot, tasks if tasks > spark.sparkContext.defaultParallelism else None)
 
     def refine(self, rows: DataFrame, more_keys: Sequence[str]) -> Groups:
         """The finer groups by additional keys, which can only be hot inside a hot group."""
         keys = (*self.keys, *more_keys)
-        return Groups.measure(rows, keys) if self.hot_hashes else Groups(keys)
+        return Groups.measure(rows, keys) if self.hot_hashes else Groups(keys, tasks=self.tasks)
 
     @property
     def is_hot(self) -> Column:
@@ -73,7 +80,14 @@ class Groups:
         With a hot group the rows stay where they are, so that the next aggregate combines them
         before its shuffle and spreads them by its own, finer keys.
         """
-        return rows if self.hot_hashes else rows.repartition(*self.keys)
+        return rows if self.hot_hashes else self.deal(rows, self.keys)
+
+    def deal(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Shuffle into tasks of a bounded number of rows.
+
+        Spark would size them by compressed bytes, which sorts and aggregates need many times over.
+        """
+        return rows.repartition(self.tasks, *keys) if self.tasks else rows.repartition(*keys)
 
     def join(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to a table that has at most one row per group (inner or any left join).

@@ -87,12 +87,13 @@ class OrderedGroups:
         keys = (*groups.keys, *within)
         if not groups.hot_hashes:
             return cls(rows, keys, tuple(order), sliced=False)
-        slices = _SLICES_PER_TASK * parallelism(rows.sparkSession)
+        slices = max(_SLICES_PER_TASK * parallelism(rows.sparkSession), groups.tasks or 0)
         hot = rows.where(groups.is_hot).repartitionByRange(slices, *keys, *order)
         # Range bounds come from a sample, so the slices are stored before anything relies on them.
         hot = materialize(hot.withColumn(_SLICE, F.spark_partition_id()))
         others = rows.where(~groups.is_hot).withColumn(_SLICE, F.lit(_UNSLICED))
-        return cls(others.unionByName(hot), keys, tuple(order), sliced=True)
+        frame = others.unionByName(hot)
+        return cls(groups.deal(frame, [*keys, _SLICE]) if groups.tasks else frame, keys, tuple(order), sliced=True)
 
     @property
     def rows(self) -> DataFrame:
