@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aislemill.functions.prices import nan_to_null
 from aislemill.operators.latest import latest
-from aislemill.session import collect_metadata, run_concurrently
+from aislemill.session import collect_metadata, run_concurrently, task_count
 from aislemill.sinks.merge_table import MergeTable
 from aislemill.sinks.namespace import Namespace
 from aislemill.sources.listings import RECENCY, SHELF_KEY
@@ -54,15 +55,27 @@ def _newest_listings(listings: DataFrame) -> DataFrame:
     return latest(listings, SHELF_KEY, RECENCY, first_seen=F.min("first_seen"))
 
 
+def _by_month(records: DataFrame) -> DataFrame:
+    """The records stored by ``month`` of arrival, so that every delivery reads only its own.
+
+    Writing folders sorts each task's rows. So they are dealt into ranges of a bounded size, and
+    only the rejects, which are kept whole, carry the columns that the catalog doesn't have.
+    """
+    needed = [name for name in StructType.fromDDL(_SCHEMA).names if name in records.columns]
+    listings = records.where("stockcode IS NOT NULL").select(*needed, "loaded_at")
+    dated = records.where("stockcode IS NULL").unionByName(listings, allowMissingColumns=True)
+    dated = dated.withColumn("month", F.expr("100 * year(loaded_at) + month(loaded_at)"))
+    tasks = task_count(records.sparkSession, records.count())
+    return stage(dated.repartitionByRange(tasks, "month", *SHELF_KEY, "record_id"), "month")
+
+
 def merge_current_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Backfill the current catalog month by month of arrival, and return it.
 
     The first month is delivered once more at the end, to show that an old load changes nothing.
     """
     catalog = CurrentCatalog(Namespace.for_job(spark, "catalog", target))
-    records = read_table(spark, data_dir, "bundled_products")
-    # Sorting the records into months first lets every delivery read only its own.
-    dated = stage(records.withColumn("month", F.expr("100 * year(loaded_at) + month(loaded_at)")), "month")
+    dated = _by_month(read_table(spark, data_dir, "bundled_products"))
     months = sorted(collect_metadata(dated.select("month").distinct(), MAX_MONTHS, "months"))
     for (month,) in months + months[:1]:
         catalog.upsert(dated.where(F.col("month") == month).drop("month"))
