@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemill.feeds import BUNDLED, Feed
+from aislemill.functions.paging import COUNT_PAGE
 from aislemill.functions.prices import is_price
 from aislemill.functions.times import utc_now
-from aislemill.operators.groups import join_per_group
+from aislemill.operators.copies import drop_copies
+from aislemill.operators.groups import Groups
 from aislemill.plans.load.feed_jobs import FeedTarget, for_each_feed
 from aislemill.plans.load.settings import IngestSettings
+from aislemill.session import task_count
 from aislemill.sinks.namespace import Namespace
 from aislemill.sources.records import bundled_products, results_products
-from aislemill.sources.responses import CATEGORY_KEY, final_pages, usable
+from aislemill.sources.responses import CATEGORY_KEY, REQUEST_KEY, usable
 from aislemill.sources.tables import read_table
+from aislemill.storage import materialize
 
 ARCHIVE = "archive"
 
 _LISTING = ["run_id", "store_id", "run_at", "slug"]
 
+_PAGES_PER_TASK = 10_000
+
 # Each archive's columns for the product number, the barcode and the price.
 _MAIN_COLUMNS = {"bundled": ("stockcode", "barcode", "instore_price"), "results": ("product_id", "gtin", "pricing.now")}
 
@@ -27,21 +33,51 @@ _MAIN_COLUMNS = {"bundled": ("stockcode", "barcode", "instore_price"), "results"
 def append_to_archive(namespace: Namespace, feed: Feed, manifest: DataFrame, responses: DataFrame) -> None:
     """Append the products of all the manifest's loads, current or not, with unused record ids.
 
-    A page that the archive already has is left out, so a repeated delivery adds nothing.
+    A page that the archive already has is left out, so a repeated delivery adds nothing. The keys
+    alone decide that, so only the bodies of the other pages are moved.
     """
     loads = manifest.where("row_count > 0")
     loads = loads.selectExpr(*CATEGORY_KEY, "run_id", "store_id", "fetched_at AS run_at", "page_count")
-    pages = join_per_group(final_pages(responses), loads, CATEGORY_KEY).where("page <= page_count")
     stored = namespace.read(ARCHIVE)
     first_run = loads.agg(F.min("run_id")).first()[0]
     archived = stored.where(F.col("run_id") >= first_run).select(*_LISTING, "page").distinct()
-    pages = usable(join_per_group(pages, archived, archived.columns, "left_anti"), feed)
+    attempts = responses.where(F.col("page") > COUNT_PAGE)
+    final = attempts.groupBy(*REQUEST_KEY).agg(F.max("response_id").alias("response_id"))
+    due = final.join(loads, CATEGORY_KEY).where("page <= page_count").join(archived, archived.columns, "left_anti")
+    pages = usable(_with_bodies(materialize(due), attempts), feed)
 
     products = bundled_products(pages) if feed.name == BUNDLED.name else results_products(pages)
     record_id = F.monotonically_increasing_id() + stored.agg(F.zeroifnull(F.max("record_id"))).first()[0] + 1
     namespace.append(ARCHIVE, products.withColumns({"record_id": record_id, "loaded_at": utc_now()}))
 
 
+def _with_bodies(pages: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Give each page its response's status and body. One shuffle both finds them and drops copies."""
+    count, key = pages.count(), [*REQUEST_KEY, "response_id"]
+    tasks = task_count(pages.sparkSession, count, _PAGES_PER_TASK)
+    bodies = (attempts if count else attempts.limit(0)).select(*key, "status", "body").repartition(tasks, *key)
+    return bodies.join(pages.repartition(tasks, *key).hint("shuffle_hash"), key).dropDuplicates(key)
+
+
+def summarize_listings(archive: DataFrame, feed: Feed) -> DataFrame:
+    """Each listing's number of ``records``, distinct ``products`` and ``codes``, and its ``mean_price``."""
+    product, code, price = map(F.col, _MAIN_COLUMNS[feed.name])
+    values = product.alias("product"), code.alias("code"), F.when(is_price(price), price).alias("price")
+    records = Groups.measure(archive, _LISTING).gather(archive.select(*_LISTING, *values))
+    # Two distinct counts would shuffle every record three times. These halves stay where they are.
+    halves = """inline(array(
+        struct(product, NULL AS code, price, 1 AS n), struct(NULL AS product, code, NULL AS price, 0 AS n)))"""
+    distinct = records.selectExpr(*_LISTING, halves).groupBy(*_LISTING, "product", "code").agg(
+        F.sum("n").alias("n"), F.sum("price").alias("prices"), F.count("price").alias("priced")
+    )
+    return distinct.groupBy(*_LISTING).agg(
+        F.sum("n").alias("records"),
+        F.count("product").alias("products"),
+        F.count("code").alias("codes"),
+        F.try_divide(F.sum("prices"), F.sum("priced")).alias("mean_price"),
+    )
+
+
 def archive_crawls(spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = 2) -> DataFrame:
     """Ingest both feeds, add their products to each feed's ``archive``, and sum up its listings.
 
@@ -53,17 +89,10 @@ def archive_crawls(spark: SparkSession, data_dir: str, target: str | None = None
         namespace = Namespace.for_job(spark, feed.name, target)
         if not namespace.exists(ARCHIVE):
             earlier = read_table(spark, data_dir, f"{feed.name}_products")
-            namespace.replace(ARCHIVE, earlier.dropDuplicates(["record_id"]))
+            namespace.replace(ARCHIVE, drop_copies(earlier, ["record_id"]))
         output = FeedTarget(data_dir, IngestSettings(feed), namespace)
         for _ in range(deliveries):
             append_to_archive(namespace, feed, output.ingest().manifest, read_table(spark, data_dir, feed.pages_table))
-
-        product, code, price = _MAIN_COLUMNS[feed.name]
-        return namespace.read(ARCHIVE).groupBy(*_LISTING).agg(
-            F.count("*").alias("records"),
-            F.count_distinct(product).alias("products"),
-            F.count_distinct(code).alias("codes"),
-            F.avg(F.when(is_price(F.col(price)), F.col(price))).alias("mean_price"),
-        )
+        return summarize_listings(namespace.read(ARCHIVE), feed)
 
     return for_each_feed(spark, archive)
